@@ -23,7 +23,11 @@ QUANTILE_ACCURACY = 1_000
 
 def dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset that any table names, with its rows per table and its role in the benchmark."""
-    screens = Screens.open(spark, data_dir)
+    return count_table_rows(Screens.open(spark, data_dir))
+
+
+def count_table_rows(screens: Screens) -> DataFrame:
+    """The ``dataset_catalog`` of tables from any source."""
     sizes = [
         screens.table(table).groupBy("dataset").agg(F.count("*").alias(f"n_{table}"))
         for table in COUNTED_TABLES

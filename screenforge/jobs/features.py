@@ -23,10 +23,11 @@ from screenforge.plans.matrices import (
     gene_order,
     matrix_cells,
     matrix_genes,
-    sample_positions,
+    matrix_rows,
+    sample_axis,
 )
-from screenforge.plans.mutations import VARIANT_KEY, variant_reports
-from screenforge.plans.omics import merged_cells
+from screenforge.plans.mutations import VARIANT_KEY, count_mutations, variant_reports
+from screenforge.plans.omics import dataset_cells, merged_cells, omics_readings
 from screenforge.plans.response import number_response, with_labels
 from screenforge.schemas import OMICS_KINDS
 from screenforge.session import concurrently
@@ -52,6 +53,18 @@ def matrix_gene_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     return genes.select("matrix", gene_pos.alias("gene_pos"), *ANNOTATION)
 
 
+def matrix_sample_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample lines of each matrix, numbered in file order, with the first dataset to have each.
+
+    For expression and copy number that dataset owns the sample and supplies its whole line.
+    """
+    screens = Screens.open(spark, data_dir)
+    axes = concurrently(spark, [partial(sample_axis, screens, layout) for layout in MATRICES])
+    named = [axis.withColumn("matrix", F.lit(layout.name)) for axis, layout in zip(axes, MATRICES)]
+    first_dataset = screens.catalog.name_of("dataset_rank").alias("first_dataset")
+    return union_all(named).select("matrix", "sample_pos", "sample_label", first_dataset)
+
+
 def expression_matrix(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
@@ -60,6 +73,16 @@ def expression_matrix(
     return _export_matrix(data_dir, EXPRESSION, work).long_form("expression")
 
 
+def expression_sample_vectors(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Store the expression matrix as one array of ``values`` per sample, to load without parsing."""
+    work = WorkFolder.at(spark, work_dir, overwrite)
+    work.claim("expression_vectors")
+    matrix = feature_matrix(Screens.open(spark, data_dir), EXPRESSION)
+    return work.save(matrix.vectors(), "expression_vectors")
+
+
 def copy_number_matrix(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
@@ -110,6 +133,13 @@ def drug_smiles_table(
     return write_structures(Screens.open(spark, data_dir), path, overwrite)
 
 
+def dataset_omics_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's own mean reading per sample and gene, including those that the merge discards."""
+    screens = Screens.open(spark, data_dir)
+    readings = [omics_readings(screens, kind).withColumn("kind", F.lit(kind)) for kind in OMICS_KINDS]
+    return dataset_cells(union_all(readings), ["kind", "dataset"])
+
+
 def merged_omics_cells(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
@@ -139,6 +169,11 @@ def merged_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gene_mutation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct mutations per sample and reported gene: the count matrix without its filling."""
+    return count_mutations(matrix_rows(Screens.open(spark, data_dir), MUTATION_COUNT))
+
+
 def multi_omics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the four matrices on the samples and gene columns that all of them have."""
     screens = Screens.open(spark, data_dir)
@@ -201,13 +236,13 @@ def model_input_index(
         spark,
         [
             partial(number_response, screens.listed("experiments"), ["auc"]),
-            *[partial(sample_positions, screens, layout) for layout in MATRICES],
+            *[partial(sample_axis, screens, layout) for layout in MATRICES],
         ],
     )
     positions = (
-        expression.toDF("sample_id", "expression_pos")
-        .join(copy_number.toDF("sample_id", "copy_number_pos"), "sample_id", "left")
-        .join(mutations.toDF("sample_id", "mutation_pos"), "sample_id", "left")
+        expression.selectExpr("sample_id", "sample_pos AS expression_pos")
+        .join(copy_number.selectExpr("sample_id", "sample_pos AS copy_number_pos"), "sample_id", "left")
+        .join(mutations.selectExpr("sample_id", "sample_pos AS mutation_pos"), "sample_id", "left")
     )
     rows = lookup(response.rows.where(is_finite("auc")), positions, ["sample_id"])
     index = with_labels(lookup(rows, structures, ["drug_id"])).select(

@@ -149,11 +149,10 @@ def matrix_cells(screens: Screens, layout: MatrixLayout) -> DataFrame:
     return owned_cells(rows).withColumnRenamed("reading", "value")
 
 
-def sample_positions(screens: Screens, layout: MatrixLayout) -> DataFrame:
+def sample_axis(screens: Screens, layout: MatrixLayout) -> DataFrame:
     """Each sample's ``sample_pos`` in a matrix, without computing the cells."""
     samples = sample_owners(matrix_rows(screens, layout)).select("*", sample_label())
-    numbered = number_rows(samples, layout.sample_order, "sample_pos")
-    return numbered.rows.select("sample_id", "sample_pos")
+    return number_rows(samples, layout.sample_order, "sample_pos").rows
 
 
 def feature_matrix(screens: Screens, layout: MatrixLayout) -> FeatureMatrix:

@@ -4,6 +4,8 @@ Precedence goes by sample, not by cell. The first dataset with any row for a sam
 later datasets never fill its gaps, because their platforms measure on different scales.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,10 @@ def omics_readings(screens: Screens, kind: str) -> DataFrame:
     return screens.contributed(kind).where("entrez_id IS NOT NULL")
 
 
-def dataset_cells(readings: DataFrame, dataset: str = "dataset_rank") -> DataFrame:
-    """One row per dataset, sample and gene: the mean ``reading`` of its ``n_readings``."""
+def dataset_cells(readings: DataFrame, source: Sequence[str] = ("dataset_rank",)) -> DataFrame:
+    """One row per source, sample and gene: the mean ``reading`` of its ``n_readings``."""
     usable = nan_to_null("reading")
-    return readings.groupBy("sample_id", dataset, "entrez_id").agg(
+    return readings.groupBy(*source, "sample_id", "entrez_id").agg(
         F.avg(usable).alias("reading"), F.count(usable).alias("n_readings")
     )
 

@@ -7,20 +7,33 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these; they keep skewed joins split and plans quick to build.
-SESSION_DEFAULTS = {
+# No result depends on any of these settings.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+TUNING = {
+    # Screening tables compress to about three bytes a row, so by Spark's default sizes one task
+    # would get a million rows before a second task gets any.
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and partitions come from ``spark-submit``."""
     builder = SparkSession.builder.appName("screenforge")
-    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    return tune(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING`` wherever the session has no value of its own."""
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

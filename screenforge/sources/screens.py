@@ -1,12 +1,14 @@
 """The loaded tables of all datasets."""
 
 from collections.abc import Callable, Mapping
-from functools import cache, cached_property
+from threading import RLock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from screenforge.operators.bounded import small_table
 from screenforge.schemas import REQUIRED_COLUMNS, require_columns, schema_of
+from screenforge.session import tune
 from screenforge.sources.catalog import Catalog
 
 
@@ -22,9 +24,11 @@ class Screens:
         read_table: Callable[[str], DataFrame],
         contributors: Catalog | None = None,
     ):
-        self.spark = spark
-        self._read_table = cache(read_table)
+        self.spark = tune(spark)
+        self._read_table = read_table
         self._contributors = contributors
+        self._known: dict[str, Any] = {}
+        self._lock = RLock()
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Screens":
@@ -44,22 +48,22 @@ class Screens:
     def table(self, name: str, *also_required: str) -> DataFrame:
         """All rows of a table. Raises ``MissingColumnsError`` if it lacks required columns."""
         required = ("dataset", *REQUIRED_COLUMNS[name], *also_required)
-        return require_columns(self._read_table(name), required, name)
+        return require_columns(self._once(name, lambda: self._read_table(name)), required, name)
 
     def check(self, *names: str) -> None:
         """Check the columns of several tables now, rather than halfway through a long job."""
         for name in names:
             self.table(name)
 
-    @cached_property
+    @property
     def catalog(self) -> Catalog:
         """The listed datasets. Rows of any other dataset, such as a withdrawn one, are ignored."""
-        return Catalog.from_table(self.table("datasets"))
+        return self._once("catalog", lambda: Catalog.from_table(self.table("datasets")))
 
-    @cached_property
+    @property
     def tested(self) -> Catalog:
         """The listed datasets that have experiments rows."""
-        return self.catalog.found_in(self._read_table("experiments"))
+        return self._once("tested", lambda: self.catalog.found_in(self.table("experiments")))
 
     @property
     def contributors(self) -> Catalog:
@@ -74,3 +78,10 @@ class Screens:
         """A table's rows of contributing datasets, with their ``dataset_rank`` in the catalog."""
         rows = self.listed(name, *also_required)
         return self.contributors.keep(rows)
+
+    def _once(self, key: str, compute: Callable[[], Any]) -> Any:
+        """Compute a value on first use, and only once even if concurrent steps ask for it."""
+        with self._lock:
+            if key not in self._known:
+                self._known[key] = compute()
+            return self._known[key]

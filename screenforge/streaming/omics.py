@@ -39,7 +39,7 @@ class MergedCells:
         among the changed ones. Stored cells are read only if some sample changed hands.
         """
         label = batch_label(batch)
-        changed = materialize(self.catalog.ranked(changed), "changed-cells")
+        changed = self.catalog.ranked(materialize(changed, "changed-cells"))
         before = self.catalog.ranked(self.owners.read(before=label))
         claims = materialize(
             sample_owners(changed)
@@ -71,7 +71,8 @@ def stream_expression_merge(
     readings = datasets.keep(read_stream(spark, data_dir, "transcriptomics", files_per_batch))
     folder = WorkFolder.at(spark, work_dir).path("expression_stream")
     merged = MergedCells(spark, folder, datasets)
-    run_available(dataset_cells(readings.where("entrez_id IS NOT NULL"), "dataset"), folder, merged.apply)
+    cells = dataset_cells(readings.where("entrez_id IS NOT NULL"), ["dataset"])
+    run_available(cells, folder, merged.apply)
     return merged.cells.read()
 
 

@@ -43,6 +43,7 @@ def run_available(
 
     Progress and state are kept under ``folder``, so the next run continues from there. After a
     failure Spark repeats the last batch under the same number, so ``on_batch`` must be idempotent.
+    It must also compute a repeated batch in full, because that is what advances the state.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
@@ -62,7 +63,14 @@ def batch_label(batch: int) -> str:
 def maintain_table(aggregate: DataFrame, keys: list[str], folder: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a stored table, and return that."""
     table = StoredTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema.toDDL(), keys)
-    run_available(aggregate, folder, lambda rows, batch: table.upsert(rows, batch_label(batch)))
+
+    def on_batch(changed: DataFrame, batch: int) -> None:
+        if batch_label(batch) in table.labels():
+            changed.write.save(format="noop", mode="append")
+        else:
+            table.upsert(changed, batch_label(batch))
+
+    run_available(aggregate, folder, on_batch)
     return table.read()
 
 
