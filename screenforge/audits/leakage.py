@@ -11,15 +11,14 @@ from screenforge.schemas import EXPERIMENT_KEY
 from screenforge.sources.screens import Screens
 from screenforge.storage.scratch import materialize
 
-# What a held-out row can have in common with a train row.
+# What a held-out row can have in common with a train row, besides a structure.
 SHARED_COLUMNS = {
-    "n_seen_key": EXPERIMENT_KEY,
-    "n_seen_pair": ("sample_id", "drug_id"),
-    "n_seen_sample": ("sample_id",),
-    "n_seen_drug": ("drug_id",),
+    "key": EXPERIMENT_KEY,
+    "pair": ("sample_id", "drug_id"),
+    "sample": ("sample_id",),
+    "drug": ("drug_id",),
 }
 
-# The splits that train on a structure are the bits of one integer.
 MAX_SPLITS = 64
 
 
@@ -37,47 +36,57 @@ def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_leaks(rows: DataFrame, n_splits: int, structures: DataFrame) -> DataFrame:
     """The leak counts per ``dataset`` and ``split_no`` of list rows with their ``parts``.
 
-    The splits stay side by side in one array, so the rows are shuffled once rather than per split.
-    A group's held-out rows leak exactly if they are not all of its rows, which needs no join.
+    The splits that train on a row are the bits of one integer, so rows are shuffled once and not per
+    split. The leaked rows are those of all groups with any train row, less the train rows themselves,
+    so held-out rows never have to be joined to train rows.
     """
     if n_splits > MAX_SPLITS:
         raise ValueError(f"at most {MAX_SPLITS} splits can be audited at once")
-    splits = range(n_splits)
-    held_out = ", ".join(f"count_if(parts[{split}] != {TRAIN})" for split in splits)
-    groups = {
-        name: rows.groupBy("dataset", *columns).agg(
-            F.expr("count(*) AS size"), F.expr(f"array({held_out}) AS held_out")
-        )
-        for name, columns in SHARED_COLUMNS.items()
-    }
-    drugs = groups["n_seen_drug"] = materialize(groups["n_seen_drug"], "held-out-drugs")
-
-    def tally(rows: DataFrame, *counts: str) -> DataFrame:
-        per_split = rows.selectExpr("*", "posexplode(held_out) AS (split_no, held)")
-        return per_split.selectExpr("dataset", "split_no", *counts)
+    bits = f"aggregate(reverse(parts), 0L, (bits, part) -> shiftleft(bits, 1) | int(part = {TRAIN}))"
+    rows = rows.selectExpr("dataset", *EXPERIMENT_KEY, f"{bits} AS trained", "1L AS size")
+    rows = materialize(rows, "trained-rows")
 
-    tallies = union_all(
+    levels = {level: _groups(rows, *columns) for level, columns in SHARED_COLUMNS.items()}
+    known = _known_by_structure(levels["drug"], structures)
+    levels["structure"] = lookup(rows, known, ["dataset", "drug_id"], "left").withColumn(
+        "trained", F.expr("trained | coalesce(known, 0)")
+    )
+    groups = union_all(
         [
-            tally(drugs, "size AS n_rows", "held AS n_held_out"),
-            *[tally(groups[name], f"IF(held < size, held, 0) AS {name}") for name in groups],
-            tally(
-                drugs.join(_trained_structures(drugs, splits, structures), ["dataset", "drug_id"]),
-                "held * getbit(trained, split_no) AS n_seen_structure",
-            ),
+            groups.select("dataset", F.lit(level).alias("level"), "size", "trained")
+            for level, groups in (levels | {"row": rows}).items()
         ]
     )
-    totals = [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in tallies.columns[2:]]
-    return tallies.groupBy("dataset", "split_no").agg(*totals)
+    reached = ", ".join(f"sum(size * getbit(trained, {split}))" for split in range(n_splits))
+    return (
+        groups.groupBy("dataset", "level")
+        .agg(F.sum("size").alias("total"), F.expr(f"array({reached}) AS reached"))
+        .selectExpr("dataset", "level", "total", "posexplode(reached) AS (split_no, reached)")
+        .groupBy("dataset", "split_no", "total")
+        .pivot("level", ["row", *levels])
+        .sum("reached")
+        .selectExpr(
+            "dataset",
+            "split_no",
+            "total AS n_rows",
+            "total - row AS n_held_out",
+            *[f"{level} - row AS n_seen_{level}" for level in levels],
+        )
+    )
 
 
-def _trained_structures(drugs: DataFrame, splits: range, structures: DataFrame) -> DataFrame:
-    """Per dataset and drug, the bits of the splits that train on any of its structures."""
-    bits = " | ".join(f"shiftleft(bigint(held_out[{split}] < size), {split})" for split in splits)
-    own = drugs.selectExpr("dataset", "drug_id", f"{bits} AS trained")
-    by_structure = lookup(structures, own, ["drug_id"])
-    any_id = by_structure.groupBy("dataset", "smiles").agg(F.bit_or("trained").alias("trained"))
-    return (
-        lookup(by_structure.drop("trained"), any_id, ["dataset", "smiles"])
-        .groupBy("dataset", "drug_id")
-        .agg(F.bit_or("trained").alias("trained"))
+def _groups(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy("dataset", *columns).agg(
+        F.count("*").alias("size"), F.bit_or("trained").alias("trained")
+    )
+
+
+def _known_by_structure(drugs: DataFrame, structures: DataFrame) -> DataFrame:
+    """Per dataset and drug, the splits that train on any drug with one of its structures."""
+    by_structure = lookup(structures, drugs, ["drug_id"])
+    shared = lookup(
+        by_structure.select("dataset", "drug_id", "smiles"),
+        _groups(by_structure, "smiles"),
+        ["dataset", "smiles"],
     )
+    return _groups(shared, "drug_id").selectExpr("dataset", "drug_id", "trained AS known")

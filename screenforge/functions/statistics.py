@@ -43,5 +43,5 @@ def denoised(expression: str, noise: float = 1e-12) -> Column:
 
 
 def ranking_value(expression: str) -> Column:
-    """A statistic without its last digits, so that summation order cannot decide a rank."""
-    return F.expr(f"round({expression}, {RANKING_DECIMALS})")
+    """A sort key without a statistic's last digits, so that summation order cannot decide a rank."""
+    return F.expr(f"rint({expression} * 1e{RANKING_DECIMALS})")

@@ -112,7 +112,7 @@ def read_matrix_file(
     """Write the matrix of copy number calls, then rebuild a long table from that file alone."""
     work = WorkFolder.at(spark, work_dir, overwrite)
     calls = _export_calls(data_dir, work)
-    if calls.n_samples == 0:
+    if calls.lines.size == 0:
         return calls.long_form("cn_call").drop("sample_pos")
     cells = read_matrix(spark, work.path(BENCHMARK, CALLS_FILE), "int")
     return cells.withColumnRenamed("value", "cn_call")
@@ -121,7 +121,7 @@ def read_matrix_file(
 def write_structures(screens: Screens, path: str, overwrite: bool = False) -> DataFrame:
     """Write the distinct pairs of drug and structure, and return them."""
     structures = materialize(drug_structures(screens).toDF("chem_id", "smiles"), "structures")
-    write_table(structures, structures.columns, path, overwrite=overwrite)
+    write_table(structures, structures.count(), path, overwrite)
     return structures
 
 

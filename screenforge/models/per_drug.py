@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from screenforge.functions.arrays import dot
 from screenforge.operators.joins import lookup
-from screenforge.operators.ridge import Ridge, fit_ridge
+from screenforge.operators.ridge import NO_FLAGS, Ridge, fit_ridge
 from screenforge.plans.expression_vectors import ExpressionVectors
 from screenforge.plans.scores import pooled_scores
 from screenforge.sources.screens import Screens
@@ -43,7 +43,7 @@ def per_drug_ridge_models(
     design = examples.selectExpr(
         "drug_id",
         "array_prepend(vector, 1D) AS values",
-        "array_repeat(0, 0) AS flags",
+        f"{NO_FLAGS} AS flags",
         "score AS target",
     )
     fits = fit_ridge(design, ["drug_id"], Ridge(1 + expression.genes.width, [penalty]))

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenforge.session import shuffle_partitions
 from screenforge.storage.scratch import materialize
 
 
@@ -15,6 +16,12 @@ class Numbered(NamedTuple):
     rows: DataFrame
     size: int
 
+    def in_order(self, number: str) -> DataFrame:
+        """The rows sorted across partitions. Gapless numbers need no sampling pass to be divided."""
+        n_partitions = shuffle_partitions(self.rows.sparkSession)
+        partition = F.expr(f"int({number} DIV {self.size // n_partitions + 1})")
+        return self.rows.repartitionById(n_partitions, partition).sortWithinPartitions(number)
+
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> Numbered:
     """Number rows from 0 in ascending order, nulls last.

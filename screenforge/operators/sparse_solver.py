@@ -4,60 +4,54 @@ Each step is one join and one aggregation, so steps are costly and should be few
 diagonally preconditioned conjugate gradient with *deflation*: the unknowns fall in a few groups, and
 the common shift of each group, which converges most slowly, is solved exactly in every step. See
 Saad et al., "A Deflated Version of the Conjugate Gradient Algorithm", SIAM J. Sci. Comput. 2000.
+
+As in that paper, ``x`` is the solution so far, ``r`` its residual and ``p`` the search direction;
+``q`` is the matrix times ``p``.
 """
 
 from math import sqrt
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from screenforge.errors import NotConvergedError
 from screenforge.operators.joins import ROWS_PER_SALT, lookup, union_all
+from screenforge.session import shuffle_partitions
 from screenforge.storage.scratch import materialize
 
 MAX_STEPS = 2_000
 
+_LINK_KEY = ["other", "salt"]
+
 
 def solve_sparse(
-    unknowns: DataFrame, links: DataFrame, n_groups: int, max_residual: float
+    unknowns: DataFrame,
+    links: DataFrame,
+    n_groups: int,
+    max_residual: float,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """The solution ``x`` for each ``node``, with a residual no longer than ``max_residual``.
 
     ``unknowns`` has ``node``, ``group`` (from 0), ``diagonal`` and ``target``. ``links`` has the other
     entries of the matrix as ``node``, ``other`` and ``weight``, in both directions.
     """
-    groups = range(n_groups)
-    state, links = _prepare(unknowns, links, groups)
-    coarse, coarse_target = np.eye(n_groups), np.zeros(n_groups)
-    sums = [f"sum(coupling_{group})" for group in groups]
-    for group, target, *row in state.groupBy("group").agg(F.sum("r"), *map(F.expr, sums)).collect():
-        coarse[group], coarse_target[group] = row, target
-
-    # The first direction is the best shift of the groups, and the first step follows it in full.
-    shift = np.linalg.solve(coarse, coarse_target)
-    image = " + ".join(f"{_sql(shift[group])} * coupling_{group}" for group in groups)
-    state = state.withColumns({"p": F.expr(_by_group(shift)), "q": F.expr(image)})
-    for step in range(MAX_STEPS):
-        totals = _inner_products(state, groups)
-        length = totals.rz / totals.pq if step else 1.0
-        state = state.withColumns(
-            {"x": F.expr(f"x + {_sql(length)} * p"), "r": F.expr(f"r - {_sql(length)} * q")}
-        )
-        if sqrt(max(totals.rr - 2 * length * totals.rq + length**2 * totals.qq, 0)) <= max_residual:
-            return state.select("node", "x")
-
-        next_rz = totals.rz - 2 * length * totals.qz + length**2 * totals.qqz
-        carry = next_rz / totals.rz if step else 0.0
-        shift = np.linalg.solve(coarse, np.array(totals.coarse_r) - length * np.array(totals.coarse_q))
-        direction = F.expr(f"r / diagonal + {_by_group(shift)} + {_sql(carry)} * p")
-        state = materialize(_with_image(state.withColumn("p", direction), links), "solver-step")
-    raise NotConvergedError(f"the residual is still above {max_residual} after {MAX_STEPS} steps")
-
-
-def _prepare(unknowns: DataFrame, links: DataFrame, groups: range) -> tuple[DataFrame, DataFrame]:
-    """The stored start state and links. Each link is salted once, so no step has a hot key."""
-    degrees = links.groupBy("node").agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_SALT})) AS salts"))
+    state, links = _prepare(unknowns, links, range(n_groups), rows_per_salt)
+    # The links stay partitioned for the join, so a step shuffles only per-node values.
+    links = links.repartition(shuffle_partitions(links.sparkSession), *_LINK_KEY)
+    links = links.sortWithinPartitions(_LINK_KEY).persist()
+    try:
+        return _iterate(state, links, range(n_groups), max_residual)
+    finally:
+        links.unpersist()
+
+
+def _prepare(
+    unknowns: DataFrame, links: DataFrame, groups: range, rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
+    """The start state, with each node's ``coupling`` to each group, and the links, salted once."""
+    degrees = links.groupBy("node").agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS salts"))
     unknowns = materialize(unknowns.join(degrees, "node", "left").fillna(1, ["salts"]), "unknowns")
     links = materialize(
         lookup(links, unknowns.selectExpr("node AS other", "group", "salts"), ["other"]).selectExpr(
@@ -70,33 +64,67 @@ def _prepare(unknowns: DataFrame, links: DataFrame, groups: range) -> tuple[Data
         *[F.expr(f"sum(IF(group = {group}, weight, 0D)) AS coupling_{group}") for group in groups]
     )
     start = unknowns.selectExpr("node", "group", "salts", "diagonal", "0D AS x", "target AS r")
-    return materialize(start.join(couplings, "node"), "solver-step"), links
+    return materialize(start.join(couplings, "node"), "solver-start"), links.drop("group")
+
+
+def _iterate(state: DataFrame, links: DataFrame, groups: range, max_residual: float) -> DataFrame:
+    group_matrix, group_target = np.eye(len(groups)), np.zeros(len(groups))
+    couplings = [f"coupling_{group}" for group in groups]
+    for group, target, *row in state.groupBy("group").sum("r", *couplings).collect():
+        group_matrix[group], group_target[group] = row, target
+
+    # The first direction is the best shift of the groups, and the first step follows it in full.
+    shift = np.linalg.solve(group_matrix, group_target)
+    image = " + ".join(f"{_sql(amount)} * {coupling}" for amount, coupling in zip(shift, couplings))
+    state = state.withColumns({"p": F.expr(_by_group(shift)), "q": F.expr(image)})
+    for step in range(MAX_STEPS):
+        products = Observation()
+        state = materialize(state.observe(products, *_inner_products(groups)), "solver-step")
+        sums = {name: np.array(values, float) for name, values in products.get.items()}
+
+        length = sums["scaled"][0] / sums["curvature"] if step else 1.0
+        state = state.withColumns(
+            {"x": F.expr(f"x + {_sql(length)} * p"), "r": F.expr(f"r - {_sql(length)} * q")}
+        )
+        # The sums are from before this step. Expanding the square of r - length * q updates them.
+        square = np.array([1, -2 * length, length**2])
+        if sqrt(max(sums["plain"] @ square, 0)) <= max_residual:
+            return state.select("node", "x")
+
+        carry = sums["scaled"] @ square / sums["scaled"][0] if step else 0.0
+        shift = np.linalg.solve(group_matrix, sums["groups_r"] - length * sums["groups_q"])
+        direction = F.expr(f"r / diagonal + {_by_group(shift)} + {_sql(carry)} * p")
+        state = _with_image(state.withColumn("p", direction), links)
+    raise NotConvergedError(f"the residual is still above {max_residual} after {MAX_STEPS} steps")
 
 
 def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Set ``q`` to the matrix times the direction ``p``."""
+    """Set ``q`` to the matrix times ``p``."""
     spread = state.selectExpr("node AS other", "explode(sequence(0, salts - 1)) AS salt", "p")
-    linked = links.join(spread, ["other", "salt"]).groupBy("node").agg(F.expr("sum(weight * p) AS sum"))
-    image = F.expr("diagonal * p + coalesce(sum, 0D)")
-    return state.join(linked, "node", "left").withColumn("q", image).drop("sum")
-
-
-def _inner_products(state: DataFrame, groups: range):
-    """All the sums that one step needs, in one pass."""
-    products = {
-        "pq": "p * q",
-        "rr": "r * r",
-        "rq": "r * q",
-        "qq": "q * q",
-        "rz": "r * r / diagonal",
-        "qz": "q * r / diagonal",
-        "qqz": "q * q / diagonal",
+    terms = [
+        state.withColumn("q", F.expr("diagonal * p")),
+        links.join(spread, _LINK_KEY).selectExpr("node", "weight * p AS q"),
+    ]
+    carried = [F.expr(f"max({column}) AS {column}") for column in state.drop("node", "q").columns]
+    return union_all(terms).groupBy("node").agg(*carried, F.expr("sum(q) AS q"))
+
+
+def _inner_products(groups: range) -> list[Column]:
+    """All the sums that a step needs. They are taken while its state is written."""
+
+    def total(term: str) -> str:
+        return f"coalesce(sum({term}), 0D)"
+
+    squares = ["r * r", "r * q", "q * q"]
+    deflated = [f"(int(group = {group}) - coupling_{group} / diagonal)" for group in groups]
+    lists = {
+        "plain": squares,
+        "scaled": [f"{term} / diagonal" for term in squares],
+        "groups_r": [f"{term} * r" for term in deflated],
+        "groups_q": [f"{term} * q" for term in deflated],
     }
-    sums = [f"coalesce(sum({product}), 0D) AS {name}" for name, product in products.items()]
-    for vector in "rq":
-        parts = [f"sum((int(group = {g}) - coupling_{g} / diagonal) * {vector})" for g in groups]
-        sums.append(f"array({', '.join(parts)}) AS coarse_{vector}")
-    return state.selectExpr(*sums).first()
+    arrays = [f"array({', '.join(map(total, terms))}) AS {name}" for name, terms in lists.items()]
+    return [F.expr(sums) for sums in (f"{total('p * q')} AS curvature", *arrays)]
 
 
 def _by_group(values: np.ndarray) -> str:

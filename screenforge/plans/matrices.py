@@ -15,12 +15,13 @@ from screenforge.functions.values import (
     sample_label,
 )
 from screenforge.operators.bounded import collect_bounded
-from screenforge.operators.numbering import number_rows
+from screenforge.operators.numbering import Numbered, number_rows
 from screenforge.plans.genes import ANNOTATION, gene_annotations
 from screenforge.plans.mutations import count_mutations
 from screenforge.plans.omics import owned_cells, sample_owners
 from screenforge.schemas import UNMAPPED_GENE
 from screenforge.sources.screens import Screens
+from screenforge.storage.scratch import materialize
 
 # A line of a matrix file has a field per gene column. A human genome needs some 60,000.
 MAX_GENE_COLUMNS = 1_000_000
@@ -93,14 +94,13 @@ class FeatureMatrix:
 
     layout: MatrixLayout
     genes: GeneAxis
-    lines: DataFrame
-    n_samples: int
+    lines: Numbered
     fill: Column
 
     def vectors(self) -> DataFrame:
         """One row per sample, with all its ``values`` in gene order."""
         values = dense_array(F.col("cells"), self.genes.width, self.fill)
-        return self.lines.select("sample_label", "sample_pos", values.alias("values"))
+        return self.lines.rows.select("sample_label", "sample_pos", values.alias("values"))
 
     def long_form(self, value_name: str) -> DataFrame:
         """One annotated row per sample and gene column."""
@@ -112,7 +112,7 @@ class FeatureMatrix:
     def comma_separated(self) -> DataFrame:
         """One row per sample, with all its ``cells`` joined by commas."""
         text = dense_text(F.col("cells"), self.genes.width, self.fill, ",")
-        return self.lines.select(
+        return self.lines.rows.select(
             "sample_label", "sample_pos", F.substr(text, F.lit(2)).alias("cells")
         )
 
@@ -121,7 +121,7 @@ class FeatureMatrix:
     ) -> "FeatureMatrix":
         """The matrix with every value, measured or filled, replaced by the label of its bin."""
         cells = map_values(F.col("cells"), lambda value: discretize(value, edges, labels))
-        lines = self.lines.withColumn("cells", cells)
+        lines = Numbered(self.lines.rows.withColumn("cells", cells), self.lines.size)
         return replace(self, lines=lines, fill=discretize(self.fill, edges, labels))
 
 
@@ -142,17 +142,20 @@ def matrix_genes(screens: Screens, layout: MatrixLayout) -> DataFrame:
 
 
 def matrix_cells(screens: Screens, layout: MatrixLayout) -> DataFrame:
-    """A matrix's ``value`` per sample and gene with any row; null where it is to be filled."""
+    """A matrix's ``value`` per sample and gene with any row; null where it is to be filled.
+
+    ``dataset_rank`` is the sample's owner. Mutation counts have none, since all datasets add up.
+    """
     rows = matrix_rows(screens, layout)
     if layout.table == "mutations":
-        return count_mutations(rows).withColumnRenamed("n_mutations", "value")
+        counts = count_mutations(rows).withColumnRenamed("n_mutations", "value")
+        return counts.withColumn("dataset_rank", F.lit(None).cast("int"))
     return owned_cells(rows).withColumnRenamed("reading", "value")
 
 
 def sample_axis(screens: Screens, layout: MatrixLayout) -> DataFrame:
     """Each sample's ``sample_pos`` in a matrix, without computing the cells."""
-    samples = sample_owners(matrix_rows(screens, layout)).select("*", sample_label())
-    return number_rows(samples, layout.sample_order, "sample_pos").rows
+    return _number_samples(sample_owners(matrix_rows(screens, layout)), layout).rows
 
 
 def feature_matrix(screens: Screens, layout: MatrixLayout) -> FeatureMatrix:
@@ -161,9 +164,14 @@ def feature_matrix(screens: Screens, layout: MatrixLayout) -> FeatureMatrix:
     lines = (
         matrix_cells(screens, layout)
         .join(genes.columns, "entrez_id", "left")
-        .groupBy("sample_id", *({"dataset_rank"} & set(layout.sample_order)))
-        .agg(gather_cells("value").alias("cells"))
-        .select("*", sample_label())
+        .groupBy("sample_id")
+        .agg(F.min("dataset_rank").alias("dataset_rank"), gather_cells("value").alias("cells"))
     )
-    numbered = number_rows(lines, layout.sample_order, "sample_pos")
-    return FeatureMatrix(layout, genes, numbered.rows, numbered.size, F.lit(layout.fill))
+    lines = materialize(lines, f"{layout.name}-lines")
+    samples = _number_samples(lines.drop("cells"), layout)
+    placed = lines.select("sample_id", "cells").join(samples.rows, "sample_id", "left")
+    return FeatureMatrix(layout, genes, Numbered(placed, samples.size), F.lit(layout.fill))
+
+
+def _number_samples(owners: DataFrame, layout: MatrixLayout) -> Numbered:
+    return number_rows(owners.select("*", sample_label()), layout.sample_order, "sample_pos")

@@ -79,32 +79,30 @@ class Splitter:
 
         wanted = {
             dataset: [
-                [Cut(dataset, seed, end, n_units) for seed in options.split_seeds]
-                for end in options.part_ends(n_units)
+                (seed, [Cut(dataset, seed, end, n_units) for end in options.part_ends(n_units)])
+                for seed in options.split_seeds
             ]
             for dataset, n_units in units.groupBy("group").count().collect()
         }
-        asked = (cut for ends in wanted.values() for cuts in ends for cut in cuts if cut.k > 0)
-        draws = find_cuts(units, asked)
+        all_cuts = (cut for splits in wanted.values() for _, cuts in splits for cut in cuts)
+        draws = find_cuts(units, (cut for cut in all_cuts if cut.k > 0))
         records = [
-            (dataset, *[[draws.get(cut) for cut in cuts] for cuts in ends])
-            for dataset, ends in wanted.items()
+            (dataset, [(seed, *map(draws.get, cuts)) for seed, cuts in splits])
+            for dataset, splits in wanted.items()
         ]
-        schema = "dataset string, train_end array<bigint>, test_end array<bigint>"
+        schema = "dataset string, cuts array<struct<seed bigint, train_end bigint, test_end bigint>>"
         return cls(options, small_table(lists.sparkSession, records, schema))
 
     def with_parts(self, lists: DataFrame, name: str = "parts") -> DataFrame:
         """Add an array with the row's part (``TRAIN``, ``TEST`` or ``VAL``) in each split."""
-        parts = [
-            f"""CASE WHEN {draw_sql(seed, "unit")} <= train_end[{split_id}] THEN {TRAIN}Y
-                     WHEN {draw_sql(seed, "unit")} <= test_end[{split_id}] THEN {TEST}Y
-                     ELSE {VAL}Y END"""
-            for split_id, seed in enumerate(self.options.split_seeds)
-        ]
+        draw = draw_sql("cut.seed", "unit")
+        parts = f"""transform(cuts, cut -> CASE WHEN {draw} <= cut.train_end THEN {TRAIN}Y
+                                                WHEN {draw} <= cut.test_end THEN {TEST}Y
+                                                ELSE {VAL}Y END)"""
         return (
-            lists.join(F.broadcast(self.cuts), "dataset")
-            .withColumn("unit", F.expr(_fingerprint(SPLIT_UNITS[self.options.split_type])))
-            .selectExpr(*lists.columns, f"array({', '.join(parts)}) AS {name}")
+            lists.withColumn("unit", F.expr(_fingerprint(SPLIT_UNITS[self.options.split_type])))
+            .join(F.broadcast(self.cuts), "dataset")
+            .selectExpr(*lists.columns, f"{parts} AS {name}")
         )
 
 
@@ -143,7 +141,7 @@ def split_lists(lists: DataFrame, options: SplitOptions) -> DataFrame:
 
 def one_row_per_split(rows: DataFrame) -> DataFrame:
     """Unfold ``parts`` into a ``split_id`` and a named ``split_part``."""
-    unfolded = rows.select("*", F.posexplode("parts").alias("split_id", "part"))
+    unfolded = rows.select("*", F.posexplode_outer("parts").alias("split_id", "part"))
     return unfolded.withColumn("split_part", _pick(SPLIT_PARTS, "part")).drop("parts", "part")
 
 

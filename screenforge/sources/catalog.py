@@ -10,6 +10,8 @@ from screenforge.operators.bounded import collect_bounded
 
 MAX_DATASETS = 10_000
 
+_FIRST_LOOK = 2_000
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -35,8 +37,15 @@ class Catalog:
         return self.only(set(self.names) - set(names))
 
     def found_in(self, rows: DataFrame) -> "Catalog":
-        """These datasets, as far as ``rows`` has any row of them."""
-        return self.only(row.dataset for row in self.keep(rows).select("dataset").distinct().collect())
+        """These datasets, as far as ``rows`` has any row of them.
+
+        The first rows reveal most of them. The full scan then asks only for the others, which lets
+        Parquet skip nearly every row group by its dictionary.
+        """
+        names = rows.select("dataset")
+        found = {name for (name,) in names.take(_FIRST_LOOK)}
+        found.update(name for (name,) in self.without(found).keep(names).distinct().collect())
+        return self.only(found)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows of these datasets."""

@@ -47,15 +47,12 @@ def screen_files(files: DataFrame) -> DataFrame:
     required = " ".join(
         f"WHEN '{kind}' THEN array({_sql_list(REQUIRED_COLUMNS[kind])})" for kind in DOWNLOAD_KINDS
     )
+    header_line = F.regexp_replace(first_line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
+    files = files.withColumn("tabbed", F.col("file_name").endswith(".tsv"))
+    files = _computed_once(files, "header_line", header_line)
+    files = _computed_once(files, "header", F.transform(_by_separator(split_fields, "header_line"), unquote))
     return (
-        files.withColumns(
-            {
-                "tabbed": F.col("file_name").endswith(".tsv"),
-                "header_line": F.regexp_replace(first_line, rf"\A{_BYTE_ORDER_MARK}|\r\z", ""),
-            }
-        )
-        .withColumn("header", F.transform(_by_separator(split_fields, "header_line"), unquote))
-        .withColumn("missing", F.expr(f"array_except(CASE kind {required} END, header)"))
+        files.withColumn("missing", F.expr(f"array_except(CASE kind {required} END, header)"))
         .selectExpr(
             "*",
             "concat_ws(',', missing) AS missing_columns",

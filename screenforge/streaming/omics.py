@@ -20,43 +20,47 @@ from screenforge.streaming.runner import (
 
 _CELL = ["sample_id", "entrez_id"]
 _CELL_SCHEMA = "sample_id bigint, entrez_id bigint, dataset string, reading double, n_readings bigint"
+_OWNER = ["sample_id", "dataset"]
+_OWNER_SCHEMA = "sample_id bigint, dataset string"
 
 
 class MergedCells:
-    """The stored cells of each sample's owner, next to a much smaller table of the owners."""
+    """The stored cells of each sample's owner, next to a much smaller table of the owners.
+
+    The two tables are the stream's only state; a state store would hold every cell a second time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
         self.catalog = catalog
         self.cells = StoredTable(spark, f"{folder}/table", _CELL_SCHEMA, _CELL)
-        self.owners = StoredTable(
-            spark, f"{folder}/owners", "sample_id bigint, dataset string", ["sample_id"]
-        )
-
-    def apply(self, changed: DataFrame, batch: int) -> None:
-        """Take in the running means of all datasets' cells that changed in a batch.
+        self.owners = StoredTable(spark, f"{folder}/owners", _OWNER_SCHEMA, ["sample_id"])
 
-        A dataset takes a sample over with its very first row for it, so all of a new owner's cells are
-        among the changed ones. Stored cells are read only if some sample changed hands.
-        """
+    def apply(self, readings: DataFrame, batch: int) -> None:
+        """Merge a batch of readings. Stored cells are read only if it touches a known sample."""
         label = batch_label(batch)
-        changed = self.catalog.ranked(materialize(changed, "changed-cells"))
-        before = self.catalog.ranked(self.owners.read(before=label))
-        claims = materialize(
-            sample_owners(changed)
-            .join(before.selectExpr("sample_id", "dataset_rank AS previous"), "sample_id", "left")
-            .where("previous IS NULL OR dataset_rank <= previous"),
-            "claims",
-        )
-        measured = changed.where("n_readings > 0")
-        owned = measured.join(claims, ["sample_id", "dataset_rank"], "left_semi")
+        claims = self._claims(readings, label)
+        arrived = dataset_cells(readings, ["dataset"]).where("n_readings > 0")
+        changed, stale = arrived.join(claims, _OWNER, "left_semi"), None
+
+        known = claims.where("previous_rank IS NOT NULL")
+        if not known.isEmpty():
+            stored = self.cells.read(before=label).join(known, "sample_id", "left_semi")
+            stored = materialize(stored, "stored-cells")
+            changed = materialize(_with_earlier_readings(changed, stored), "changed-cells")
+            stale = stored.join(claims, _OWNER, "left_anti").join(changed, _CELL, "left_anti")
+        self.cells.upsert(changed, label, delete=stale)
+        self.owners.upsert(claims.where("dataset_rank IS DISTINCT FROM previous_rank"), label)
 
-        taken_over, stale = claims.where("dataset_rank < previous"), None
-        if not taken_over.isEmpty():
-            displaced = self.cells.read(before=label).join(taken_over, "sample_id", "left_semi")
-            stale = displaced.join(owned, _CELL, "left_anti")
-        self.cells.upsert(owned, label, delete=stale)
-        new_owners = claims.where("dataset_rank IS DISTINCT FROM previous")
-        self.owners.upsert(new_owners.withColumn("dataset", self.catalog.name_of("dataset_rank")), label)
+    def _claims(self, readings: DataFrame, label: str) -> DataFrame:
+        """The samples for which the batch has rows of the owner or of a better dataset."""
+        owners = self.catalog.ranked(self.owners.read(before=label))
+        claims = (
+            sample_owners(self.catalog.ranked(readings))
+            .join(owners.selectExpr("sample_id", "dataset_rank AS previous_rank"), "sample_id", "left")
+            .where("previous_rank IS NULL OR dataset_rank <= previous_rank")
+            .withColumn("dataset", self.catalog.name_of("dataset_rank"))
+        )
+        return materialize(claims, "claims")
 
 
 def stream_expression_merge(
@@ -71,8 +75,7 @@ def stream_expression_merge(
     readings = datasets.keep(read_stream(spark, data_dir, "transcriptomics", files_per_batch))
     folder = WorkFolder.at(spark, work_dir).path("expression_stream")
     merged = MergedCells(spark, folder, datasets)
-    cells = dataset_cells(readings.where("entrez_id IS NOT NULL"), ["dataset"])
-    run_available(cells, folder, merged.apply)
+    run_available(readings.where("entrez_id IS NOT NULL").drop("received_at"), folder, merged.apply)
     return merged.cells.read()
 
 
@@ -87,9 +90,7 @@ def stream_mutation_counts(
     datasets = Screens.open(spark, data_dir).contributors
     reports = datasets.keep(read_stream(spark, data_dir, "mutations", files_per_batch))
     counts = (
-        with_first_sightings(
-            reports.where("entrez_id IS NOT NULL"), list(VARIANT_KEY), "mutation IS NOT NULL"
-        )
+        with_first_sightings(reports.where("entrez_id IS NOT NULL"), [*VARIANT_KEY], "mutation IS NOT NULL")
         .groupBy(_CELL)
         .agg(
             F.count_if("first_sighting").alias("n_mutations"),
@@ -97,3 +98,16 @@ def stream_mutation_counts(
         )
     )
     return maintain_table(counts, _CELL, WorkFolder.at(spark, work_dir).path("mutation_stream"))
+
+
+def _with_earlier_readings(cells: DataFrame, stored: DataFrame) -> DataFrame:
+    """Fold in the stored mean of each cell that the same dataset measured before."""
+    key = [*_CELL, "dataset"]
+    return (
+        cells.unionByName(stored.join(cells, key, "left_semi"))
+        .groupBy(key)
+        .agg(
+            F.expr("sum(reading * n_readings) / sum(n_readings) AS reading"),
+            F.expr("sum(n_readings) AS n_readings"),
+        )
+    )

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from screenforge.schemas import schema_of
 from screenforge.storage.stored_table import StoredTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late here, so state never expires and must not live on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(
@@ -47,7 +52,7 @@ def run_available(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -75,13 +80,13 @@ def maintain_table(aggregate: DataFrame, keys: list[str], folder: str) -> DataFr
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is ever too late here, so state never expires and must not live on the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those ``STATE_SETTINGS`` that it lacks; a stream copies them as it starts."""
+    lent = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
+    for setting in lent:
+        spark.conf.set(setting, STATE_SETTINGS[setting])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for setting in lent:
+            spark.conf.unset(setting)

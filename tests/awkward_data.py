@@ -29,7 +29,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return NEW_YEAR + timedelta(days=170, hours=6 * rng.randrange(100))
 
     def reading(usual: float):
-        return pick([None, nan, None, nan, inf, -inf]) if rng.random() < 0.06 else usual
+        return pick([*[None, nan] * 15, inf, -inf]) if rng.random() < 0.06 else usual
 
     def experiment():
         drug = pick(DRUGS)
@@ -38,9 +38,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return (*key, metric, reading(0.25 if drug == "flat" else rng.random()), pick([None, moment()]))
 
     def omics(value):
-        gene = pick(GENES)
-        usual = 1.5 if gene == FLAT_GENE else value()
-        return (pick(SAMPLES), pick([*SENDERS, "untested"]), gene, reading(usual), moment())
+        sample, gene = pick(SAMPLES), pick(GENES)
+        sender = pick([*SENDERS[sample % 4 :], "untested"])
+        return (sample, sender, gene, reading(1.5 if gene == FLAT_GENE else value()), moment())
 
     def with_repeats(rows):
         return rows + rng.sample(rows, len(rows) // 20)

@@ -169,7 +169,7 @@ def test_the_command_line_builds_and_rebuilds(spark, tmp_path, capsys, caplog):
     command = ["build", data_dir, str(tmp_path), "--split-type", "drug-blind"]
     assert cli.main([*command, "--num-splits", "2", "--seeds", "5", "6"]) == 0
     assert "y_data/response.tsv\t4\t13\t4" in capsys.readouterr().out
-    assert "cancer_mutation_count.tsv would have no samples" in caplog.text
+    assert "cancer_mutation_count.tsv would have no data lines" in caplog.text
     assert not any(name.startswith("x_data") for name in all_files(tmp_path))
 
     assert cli.main(command) == 1
