@@ -58,6 +58,7 @@ def parse_integer(text: str) -> Column:
     shifted = f"rpad(replace({mantissa}, '.'), {n_digits}, '0')"
     return F.expr(
         f"""try_cast(CASE WHEN NOT {text} RLIKE r'{_NUMBER}' THEN NULL
-                          WHEN NOT {text} ILIKE '%e%' THEN substring_index({text}, '.', 1)
+                          WHEN NOT (contains({text}, 'e') OR contains({text}, 'E'))
+                          THEN substring_index({text}, '.', 1)
                           ELSE IF({text} LIKE '-%', '-0', '0') || {shifted} END AS BIGINT)"""
     )

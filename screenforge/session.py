@@ -19,8 +19,6 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Cells reach the step that gathers them into lines already sorted by sample.
-    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # The JVM never compiles a larger method, and stages such as line parsing would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

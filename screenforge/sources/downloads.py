@@ -5,7 +5,7 @@ A download is a row with ``file_id``, ``dataset``, ``kind``, ``file_name``, ``fi
 malformed file never stops the others.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,71 +43,75 @@ def screen_files(files: DataFrame) -> DataFrame:
 
     The verdict is ``ok``, ``no_splits`` if only the time or study column is missing, or ``rejected``.
     """
-    first_line = F.substring_index(F.coalesce("file_text", F.lit("")), "\n", 1)
-    required = " ".join(
-        f"WHEN '{kind}' THEN array({_sql_list(REQUIRED_COLUMNS[kind])})" for kind in DOWNLOAD_KINDS
-    )
-    header_line = F.regexp_replace(first_line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
-    files = files.withColumn("tabbed", F.col("file_name").endswith(".tsv"))
-    files = _computed_once(files, "header_line", header_line)
-    files = _computed_once(files, "header", F.transform(_by_separator(split_fields, "header_line"), unquote))
-    return (
-        files.withColumn("missing", F.expr(f"array_except(CASE kind {required} END, header)"))
-        .selectExpr(
+    first_line = r"substring_index(coalesce(file_text, ''), '\n', 1)"
+    required = " ".join(f"WHEN '{kind}' THEN {_sql_array(REQUIRED_COLUMNS[kind])}" for kind in DOWNLOAD_KINDS)
+    screened = (
+        files.selectExpr(
             "*",
-            "concat_ws(',', missing) AS missing_columns",
-            f"""CASE WHEN size(missing) = 0 THEN 'ok'
-                     WHEN size(array_except(missing, array({_sql_list(SPLIT_ONLY_COLUMNS)}))) = 0
-                     THEN 'no_splits'
-                     ELSE 'rejected' END AS verdict""",
+            "endswith(file_name, '.tsv') AS tabbed",
+            rf"regexp_replace({first_line}, r'\A{_BYTE_ORDER_MARK}|\r\z', '') AS header_line",
         )
-        .drop("missing")
+        .withColumn("header", F.transform(_by_separator(split_fields, "header_line"), unquote))
+        .withColumn("missing", F.expr(f"array_except(CASE kind {required} END, header)"))
+    )
+    return _computed_once(
+        screened,
+        files.columns,
+        "tabbed",
+        "header_line",
+        "header",
+        "concat_ws(',', missing) AS missing_columns",
+        f"""CASE WHEN size(missing) = 0 THEN 'ok'
+                 WHEN size(array_except(missing, {_sql_array(SPLIT_ONLY_COLUMNS)})) = 0 THEN 'no_splits'
+                 ELSE 'rejected' END AS verdict""",
     )
 
 
-def parse_lines(screened: DataFrame, kinds: Iterable[str] = DOWNLOAD_KINDS) -> DataFrame:
+def parse_lines(screened: DataFrame, kinds: Sequence[str] = DOWNLOAD_KINDS) -> DataFrame:
     """One row per data line of the accepted files of ``kinds``.
 
     A good line has its typed fields and a null ``reason``. A bad line has its ``line_text`` and the
     first reason that applies: ``repeated_header``, ``field_count``, ``bad_number`` or ``no_sample``.
     """
-    kinds_with = {}
-    for kind in kinds:
-        for column in _file_columns(kind):
-            kinds_with.setdefault(column, []).append(kind)
-    numbers = [column for column in kinds_with if COLUMN_TYPES[column] in _NUMBER_PARSERS]
-
-    # A field's place in the line is worked out once per file; it is -1 if there is no such field.
-    accepted = screened.where(f"verdict != 'rejected' AND kind IN ({_sql_list(kinds)})")
-    places = ", ".join(
-        f"IF(kind IN ({_sql_list(users)}), int(array_position(header, '{column}')), 0) - 1"
-        f" AS {column}"
-        for column, users in kinds_with.items()
-    )
-    layout = [*_ORIGIN, "tabbed", "header_line", "size(header) AS width", f"struct({places}) AS at"]
-    lines = _data_lines(accepted.selectExpr(*layout, "file_text"))
+    columns = list(dict.fromkeys(["sample_id", *(name for kind in kinds for name in _file_columns(kind))]))
+    numbers = [column for column in columns if COLUMN_TYPES[column] in _NUMBER_PARSERS]
+
+    def place(column: str) -> str:
+        """Where a file has this field, or -1 if it lacks it or its kind has no use for it."""
+        users = _sql_array(kind for kind in DOWNLOAD_KINDS if column in _file_columns(kind))
+        return f"IF(array_contains({users}, kind), int(array_position(header, '{column}')), 0) - 1 AS {column}"
 
     def text(column: str) -> Column:
-        field = unquote(F.expr(f"get(fields, at.{column})"))
-        return F.when(~field.isin(list(NULL_FIELDS)), field).alias(column)
+        return unquote(F.expr(f"get(fields, places.{column})"))
 
     def typed(column: str) -> Column:
-        parse = _NUMBER_PARSERS.get(COLUMN_TYPES[column], F.col)
-        return parse(f"text.{column}").alias(column)
-
-    lines = _computed_once(lines, "fields", _by_separator(split_fields, "line_text"))
-    lines = _computed_once(lines, "text", F.struct(*map(text, kinds_with)))
-    lines = _computed_once(lines, "typed", F.struct(*map(typed, kinds_with)))
-
-    misshapen = F.expr("size(fields) != width") | _by_separator(has_broken_quotes, "line_text")
-    reason = F.when(F.expr("line_text = header_line"), "repeated_header")
-    reason = reason.when(misshapen, "field_count")
-    for column in numbers:
-        reason = reason.when(F.expr(f"isnotnull(text.{column}) AND isnull(typed.{column})"), "bad_number")
-    if "sample_id" in kinds_with:
-        reason = reason.when(F.expr("at.sample_id >= 0 AND isnull(text.sample_id)"), "no_sample")
-    return lines.withColumn("reason", reason).selectExpr(
-        *_ORIGIN, "line_no", "reason", "IF(isnull(reason), NULL, line_text) AS line_text", "typed.*"
+        return _NUMBER_PARSERS[COLUMN_TYPES[column]](f"{column}_text")
+
+    accepted = screened.where(F.col("kind").isin(list(kinds)) & F.expr("verdict != 'rejected'")).selectExpr(
+        *_ORIGIN,
+        "file_text",
+        "tabbed",
+        "header_line",
+        "size(header) AS width",
+        f"struct({', '.join(map(place, columns))}) AS places",
+    )
+    nulls = ", ".join(f"'{field}'" for field in NULL_FIELDS)
+    junk = " OR ".join(f"{column}_text NOT IN ({nulls}) AND {column} IS NULL" for column in numbers)
+    reason = f"""CASE WHEN line_text = header_line THEN 'repeated_header'
+                      WHEN size(fields) != width OR broken_quotes THEN 'field_count'
+                      WHEN {junk} THEN 'bad_number'
+                      WHEN places.sample_id >= 0 AND sample_id IS NULL THEN 'no_sample' END"""
+    values = {name: F.expr(f"IF({name}_text IN ({nulls}), NULL, {name}_text)") for name in columns}
+    lines = (
+        _data_lines(accepted)
+        .withColumn("fields", _by_separator(split_fields, "line_text"))
+        .withColumn("broken_quotes", _by_separator(has_broken_quotes, "line_text"))
+        .withColumns({f"{column}_text": text(column) for column in columns})
+        .withColumns(values | {column: typed(column) for column in numbers})
+        .withColumn("reason", F.expr(reason))
+    )
+    return _computed_once(
+        lines, [*_ORIGIN, "line_no"], "reason", "nvl2(reason, line_text, NULL) AS line_text", *columns
     )
 
 
@@ -157,7 +161,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(files.sparkSession), "file_id", "chunk_no")
     )
     return (
-        chunks.selectExpr(*kept, "chunk_no", "posexplode(chunk) AS (place, line)")
+        chunks.selectExpr(*kept, "chunk_no", "posexplode_outer(chunk) AS (place, line)")
         .selectExpr(
             *kept,
             f"chunk_no * {CHUNK_LINES} + place + 1 AS line_no",
@@ -167,9 +171,10 @@ def _data_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly value, which Spark would otherwise copy into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _computed_once(rows: DataFrame, kept: Sequence[str], *costly: str) -> DataFrame:
+    """Select columns through a generator, or Spark would copy their parsing into every later filter."""
+    packed = rows.selectExpr(*kept, f"struct({', '.join(costly)}) AS costly")
+    return packed.selectExpr(*kept, "inline(array(costly))")
 
 
 def _by_separator(function: Callable[[Column, str], Column], line: str) -> Column:
@@ -186,5 +191,5 @@ def _file_columns(kind: str) -> list[str]:
     return [column for column in TABLE_COLUMNS[kind] if column not in (*_ORIGIN, "measured_at")]
 
 
-def _sql_list(names: Iterable[str]) -> str:
-    return ", ".join(f"'{name}'" for name in names)
+def _sql_array(names: Iterable[str]) -> str:
+    return "array(" + ", ".join(f"'{name}'" for name in names) + ")"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
@@ -52,7 +55,7 @@ def run_available(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with _state_settings(stream.sparkSession):
+    with _starting, _state_settings(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()

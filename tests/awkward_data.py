@@ -50,7 +50,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     on_edges = [(500, "a", gene, edge, moment()) for gene, edge in enumerate(COPY_RATIO_EDGES)]
     failed = [(501, "007", 1, nan, moment()), (501, "a", 1, 1.0, moment()), (502, "a", 0, 2.0, moment())]
     return {
-        "datasets": DATASETS,
+        "datasets": list(DATASETS),
         "genes": [
             (
                 pick(GENES[1:]),

@@ -1,6 +1,8 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from screenforge.session import build_session
@@ -42,3 +44,31 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def example_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("example"), **WORKED_EXAMPLE)
+
+
+@pytest.fixture
+def data_dir(request, tables) -> str:
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture
+def result(started_queries, query, tables) -> pa.Table:
+    """The result of the query that a test names with ``@runs``."""
+    return started_queries[query, tables].result()
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """Run a module's selected queries a few at a time; on small tables one leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (query, tables): pool.submit(run, query, request.getfixturevalue(tables))
+        for query, tables in dict.fromkeys((case["query"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)

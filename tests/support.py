@@ -2,7 +2,9 @@
 
 import csv
 import io
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from screenforge.plain_sql import plain_sql
@@ -26,6 +29,11 @@ _ARROW_TYPES = {
 }
 
 
+def runs(*queries: Callable, on: Sequence[str] = ("screens_dir", "awkward_dir")):
+    """Run a test for each query and folder of tables, with the fixtures ``result`` and ``data_dir``."""
+    return pytest.mark.parametrize(("query", "tables"), list(product(queries, on)))
+
+
 def append_rows(folder: Path, table: str, rows: list[tuple]) -> None:
     """Add a file to a table. Rows follow its columns; trailing timestamps may be left out."""
     columns = TABLE_COLUMNS[table]

@@ -7,21 +7,17 @@ import pytest
 from screenforge.analysis import sample_space
 from screenforge.audits.inventory import approx_dataset_cardinalities, approx_reading_quantiles
 from screenforge.schemas import METRICS, OMICS_KINDS
-from tests.support import centred_expression, frame
-
-
-@pytest.fixture(scope="module", params=["screens_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+from tests.support import centred_expression, frame, runs
 
 
 def listed_rows(data_dir: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{table}.parquet").merge(pd.read_parquet(f"{data_dir}/datasets.parquet"))
 
 
-def test_cardinalities_are_within_five_percent(spark, data_dir):
+@runs(approx_dataset_cardinalities)
+def test_cardinalities_are_within_five_percent(result, data_dir):
     experiments = listed_rows(data_dir, "experiments")
-    estimates = {dataset: figures for dataset, *figures in approx_dataset_cardinalities(spark, data_dir).collect()}
+    estimates = {dataset: figures for dataset, *figures in result.to_pandas().values}
     assert set(estimates) == {None, *experiments.dataset}
     for dataset, rows in [(None, experiments), *experiments.groupby("dataset")]:
         exact = [rows.sample_id.nunique(), rows.drug_id.nunique(), rows.groupby(["sample_id", "drug_id"]).ngroups]
@@ -29,12 +25,13 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
         assert estimates[dataset][1:] == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_quantile_ranks_are_within_one_percentage_point(spark, data_dir):
+@runs(approx_reading_quantiles)
+def test_quantile_ranks_are_within_one_percentage_point(result, data_dir):
     experiments = listed_rows(data_dir, "experiments").rename(columns={"metric": "measure"})
     omics = [listed_rows(data_dir, kind).assign(measure=kind) for kind in OMICS_KINDS]
     rows = pd.concat([experiments[experiments.measure.isin(METRICS)], *omics])
     groups = rows[np.isfinite(rows.reading)].groupby(["dataset", "measure"]).reading
-    estimates = approx_reading_quantiles(spark, data_dir).collect()
+    estimates = result.to_pandas().values
     assert len(estimates) == 7 * groups.ngroups
     for dataset, measure, percent, n_readings, estimate in estimates:
         readings = groups.get_group((dataset, measure))
@@ -43,10 +40,11 @@ def test_quantile_ranks_are_within_one_percentage_point(spark, data_dir):
         assert (readings <= estimate).sum() >= np.floor(n_readings * (percent - 1) / 100)
 
 
-def test_principal_components_equal_the_singular_vectors(spark, data_dir):
+@runs(sample_space.expression_principal_components)
+def test_principal_components_equal_the_singular_vectors(result, data_dir):
     vectors = centred_expression(data_dir)
     left, singular, _ = np.linalg.svd(vectors, full_matrices=False)
-    result = frame(sample_space.expression_principal_components(spark, data_dir))
+    result = result.to_pandas()
     assert set(result.component) == {1, 2, 3}
     for component, rows in result.sort_values("sample_id").groupby("component"):
         scores = left[:, component - 1] * singular[component - 1]
@@ -56,12 +54,11 @@ def test_principal_components_equal_the_singular_vectors(spark, data_dir):
         assert rows.variance_share.to_numpy() == pytest.approx(scores @ scores / (singular @ singular))
 
 
-def test_subtypes_are_settled_and_reproducible(spark, data_dir):
+@runs(sample_space.expression_subtypes)
+def test_subtypes_are_settled_and_reproducible(spark, result, data_dir):
     vectors = centred_expression(data_dir)
-    result, rerun = (
-        frame(sample_space.expression_subtypes(spark, data_dir)).set_index("sample_id").loc[vectors.index]
-        for _ in range(2)
-    )
+    rerun = frame(sample_space.expression_subtypes(spark, data_dir))
+    result, rerun = (rows.set_index("sample_id").loc[vectors.index] for rows in (result.to_pandas(), rerun))
     means = vectors.groupby(result.subtype).mean()
     distances = ((vectors.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     assert list(means.index) == list(range(8))
@@ -71,12 +68,12 @@ def test_subtypes_are_settled_and_reproducible(spark, data_dir):
     assert result.subtype.equals(rerun.subtype)
 
 
-def test_similar_samples_are_mostly_the_nearest(spark, data_dir):
+@runs(sample_space.approx_similar_samples)
+def test_similar_samples_are_mostly_the_nearest(result, data_dir):
     vectors = centred_expression(data_dir)
     points = vectors.to_numpy()
     distances = np.linalg.norm(points[:, None] - points, axis=2) + np.diag([np.inf] * len(points))
-    found = frame(sample_space.approx_similar_samples(spark, data_dir))
-    found = found.sort_values(["sample_id", "distance", "other_sample_id"])
+    found = result.to_pandas().sort_values(["sample_id", "distance", "other_sample_id"])
     own, other = (vectors.index.get_indexer(found[side]) for side in ("sample_id", "other_sample_id"))
     assert list(found.neighbor_rank) == [1, 2, 3, 4, 5] * len(points)
     assert found.distance.to_numpy() == pytest.approx(distances[own, other])

@@ -1,15 +1,11 @@
 """Every query with a fully determined result must equal its plain SQL statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
 from screenforge.analysis import alterations, biomarkers, drug_response, gene_expression
 from screenforge.audits import coverage, drug_identity, inventory, overlap
 from screenforge.jobs import features, intake, labels, updates
 from screenforge.models import baselines
 from screenforge.streaming import experiments, file_intake, omics
-from tests.support import assert_same_rows, run_plain_sql
+from tests.support import assert_same_rows, run_plain_sql, runs
 
 QUERIES = [
     labels.response_table,
@@ -75,27 +71,8 @@ QUERIES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """Run the selected cases a few at a time; on small tables one query leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-
-    def run(query, data_dir):
-        return query(spark, data_dir).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["query"], case["tables"]): pool.submit(
-            run, case["query"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["screens_dir", "awkward_dir"])
-@pytest.mark.parametrize("query", QUERIES)
-def test_query_equals_plain_sql(request, results, query, tables):
-    expected = run_plain_sql(query.__name__, request.getfixturevalue(tables))
+@runs(*QUERIES)
+def test_query_equals_plain_sql(query, data_dir, result):
+    expected = run_plain_sql(query.__name__, data_dir)
     assert len(expected) > 0
-    assert_same_rows(results[query, tables].result(), expected)
+    assert_same_rows(result, expected)

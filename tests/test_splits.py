@@ -1,5 +1,7 @@
 """The laws of the splits, and the reports on them against brute force."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,8 +11,9 @@ from screenforge.jobs.labels import split_cancer_blind, split_drug_blind, split_
 from screenforge.models.baselines import split_baseline_scores
 from screenforge.plans.response import list_rows, number_response_with_lists
 from screenforge.plans.splits import SplitOptions, split_lists
+from screenforge.session import concurrently
 from screenforge.sources.screens import Screens
-from tests.support import expected_frame, frame, rows_of
+from tests.support import expected_frame, frame, rows_of, runs
 
 KEY = ["sample_label", "chem_id", "time_h", "study"]
 SPLITS = {
@@ -23,7 +26,8 @@ SPLIT = ["split_type", "dataset", "split_id"]
 
 @pytest.fixture(scope="module")
 def splits(spark, awkward_dir) -> pd.DataFrame:
-    results = [frame(job(spark, awkward_dir)).assign(split_type=kind) for kind, (job, _) in SPLITS.items()]
+    results = concurrently(spark, [partial(job, spark, awkward_dir) for job, _ in SPLITS.values()])
+    results = [frame(rows).assign(split_type=kind) for kind, rows in zip(SPLITS, results)]
     return pd.concat(results).fillna({"chem_id": "<null>", "time_h": -1, "study": "<null>"})
 
 
@@ -76,7 +80,8 @@ def test_inconsistent_options_are_refused(options):
         SplitOptions(**options)
 
 
-def test_leakage_counts_equal_brute_force(spark, splits, awkward_dir):
+@runs(split_leakage_audit, on=["awkward_dir"])
+def test_leakage_counts_equal_brute_force(result, splits, awkward_dir):
     structures = expected_frame("drug_smiles_table", awkward_dir)
     expected = []
     for name, split in splits.groupby(SPLIT):
@@ -87,10 +92,11 @@ def test_leakage_counts_equal_brute_force(spark, splits, awkward_dir):
         known = structures.chem_id[structures.smiles.isin(trained)]
         expected.append((*name, len(split), len(held), *seen, held.chem_id.isin(known).sum()))
     assert any(kind == "drug-blind" and structure for kind, *_, structure in expected)
-    assert rows_of(split_leakage_audit(spark, awkward_dir)) == expected
+    assert sorted(tuple(row.values()) for row in result.to_pylist()) == expected
 
 
-def test_baseline_scores_equal_brute_force(spark, splits, awkward_dir):
+@runs(split_baseline_scores, on=["awkward_dir"])
+def test_baseline_scores_equal_brute_force(result, splits, awkward_dir):
     response = expected_frame("response_table", awkward_dir)
     labels = response[np.isfinite(response.auc) & response.chem_id.notna()][["row_index", "auc"]]
     expected = []
@@ -100,4 +106,4 @@ def test_baseline_scores_equal_brute_force(spark, splits, awkward_dir):
         rmse = ((split.auc - predicted) ** 2).groupby(split.split_part).mean() ** 0.5
         sizes = (len(split), len(train), (split.split_part == "test").sum())
         expected.append(pytest.approx((*name, *sizes, rmse.get("test"), rmse.get("val"))))
-    assert rows_of(split_baseline_scores(spark, awkward_dir)) == expected
+    assert sorted(tuple(row.values()) for row in result.to_pylist()) == expected

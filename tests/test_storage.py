@@ -67,8 +67,8 @@ def test_an_update_is_applied_once_and_a_failed_one_not_at_all(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(small_table(spark, [("a", 1)], SCHEMA), "first")
     table.upsert(small_table(spark, [("a", 2)], SCHEMA), "first")
-    failing = spark.range(9).selectExpr("string(id) AS key", "int(IF(id < 8, id, raise_error('lost'))) AS value")
-    with pytest.raises(Exception, match="lost"):
+    failing = spark.range(9).selectExpr("string(id) AS key", "int(IF(id < 8, id, raise_error('lost task'))) AS value")
+    with pytest.raises(Exception, match="lost task"):
         table.upsert(failing, "second")
     assert (table.labels(), rows_of(table.read())) == (["first"], [("a", 1)])
 

@@ -1,10 +1,13 @@
 """Batch boundaries, arrival order, crashes and restarts must not change a stream's result."""
 
 import random
+from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from screenforge.session import concurrently
 from screenforge.storage.files import FileSystem
 from screenforge.streaming import experiments, file_intake, omics
 from tests.awkward_data import awkward_tables
@@ -20,30 +23,38 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_three_deliveries_and_a_crash_give_the_batch_result(spark, tmp_path, monkeypatch, job):
+def test_three_deliveries_and_a_crash_give_the_batch_results(spark, tmp_path, monkeypatch, subtests):
     tables = awkward_tables(seed=1)
-    for table in STREAMS[job]:
-        random.Random(0).shuffle(tables[table])
-    data_dir = write_tables(tmp_path / "in", **tables | {table: tables[table][:100] for table in STREAMS[job]})
-    job(spark, data_dir, work_dir=tmp_path)
+    for rows in tables.values():
+        random.Random(0).shuffle(rows)
+    folders = {job: tmp_path / job.__name__ for job in STREAMS}
 
-    for table in STREAMS[job]:
-        append_rows(data_dir, table, tables[table][100::2])
-        append_rows(data_dir, table, tables[table][101::2])
-    rename = FileSystem.rename
+    def run(job):
+        return job(spark, str(folders[job]), work_dir=folders[job], files_per_batch=1)
 
-    def crash_after_publishing(files, source, target):
+    def crash(job):
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            run(job)
+
+    def crash_after_publishing(files, source, target, rename=FileSystem.rename):
         rename(files, source, target)
-        raise OSError("crash")
+        raise OSError("simulated crash")
+
+    for job, streamed in STREAMS.items():
+        write_tables(folders[job], **tables | {table: tables[table][:100] for table in streamed})
+    concurrently(spark, [partial(run, job) for job in STREAMS])
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+    for job, streamed in STREAMS.items():
+        for table, start in product(streamed, (100, 101)):
+            append_rows(folders[job], table, tables[table][start::2])
+    with monkeypatch.context() as patch:
         patch.setattr(FileSystem, "rename", crash_after_publishing)
-        job(spark, data_dir, work_dir=tmp_path, files_per_batch=1)
+        concurrently(spark, [partial(crash, job) for job in STREAMS])
 
-    result = job(spark, data_dir, work_dir=tmp_path, files_per_batch=1)
-    assert sorted(commit.name for commit in tmp_path.glob("*/checkpoint/commits/[0-9]")) == ["0", "1", "2"]
-    assert_same_rows(result.toArrow(), run_plain_sql(job.__name__, data_dir))
+    for job, result in zip(STREAMS, concurrently(spark, [partial(run, job) for job in STREAMS])):
+        with subtests.test(job.__name__):
+            assert len(list(folders[job].glob("*/checkpoint/commits/[0-9]"))) == 3
+            assert_same_rows(result.toArrow(), run_plain_sql(job.__name__, folders[job]))
 
 
 def test_a_preferred_dataset_takes_a_sample_over_whole(spark, tmp_path):
