@@ -79,7 +79,8 @@ def parse_lines(screened: DataFrame, kinds: Sequence[str] = DOWNLOAD_KINDS) -> D
     def place(column: str) -> str:
         """Where a file has this field, or -1 if it lacks it or its kind has no use for it."""
         users = _sql_array(kind for kind in DOWNLOAD_KINDS if column in _file_columns(kind))
-        return f"IF(array_contains({users}, kind), int(array_position(header, '{column}')), 0) - 1 AS {column}"
+        position = f"int(array_position(header, '{column}'))"
+        return f"IF(array_contains({users}, kind), {position}, 0) - 1 AS {column}"
 
     def text(column: str) -> Column:
         return unquote(F.expr(f"get(fields, places.{column})"))

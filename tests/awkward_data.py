@@ -16,7 +16,8 @@ from tests.support import NEW_YEAR, write_tables
 DATASETS = [("untested", -3), ("o'brien µ", 7), ("a_split_1", 2), ("007", 5), ("a", 9), ("idle", 11)]
 SENDERS = ["o'brien µ", "a_split_1", "007", "a", "withdrawn"]
 SAMPLES = [-4, 0, 2, 10, 2**40, *range(100, 135), *[7] * 20]
-DRUGS = [None, "", "d", "D", "d ", 'say "d"', "tab\td", "#d", "é", "\U0001f48a", "￮", "flat"]
+DRUGS = [None, "", "d", "D", "d ", 'say "d"', "tab\td", "#d", "é", "\U0001f48a", "\uffee", "flat"]
+NAMES = [" Name", "name ", "NAME", "Näme", "nÄme"]
 GENES = [None, 0, -5, 2**33, *range(1, 13)]
 FLAT_GENE = 12
 
@@ -74,7 +75,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             (
                 pick([*DRUGS, *"klmnopqrstuvw"]),
                 pick([*SENDERS, "untested"]),
-                pick([None, "", " ", pick([" Name", "name ", "NAME", "Näme", "nÄme"]) + str(rng.randrange(30))]),
+                pick([None, "", " ", pick(NAMES) + str(rng.randrange(30))]),
                 pick([None, "", "C\\C#N" + "C" * rng.randrange(30), "name1"]) if rng.random() < 0.6 else None,
             )
             for _ in range(80)

@@ -137,7 +137,9 @@ def test_a_run_restarted_after_a_stop_ends_with_the_same_files(
     assert all_files(tmp_path) == all_files(built_example)
 
 
-@pytest.mark.parametrize("job", [build_benchmark, build_benchmark_from_files, response_table, dataset_row_lists])
+@pytest.mark.parametrize(
+    "job", [build_benchmark, build_benchmark_from_files, response_table, dataset_row_lists]
+)
 def test_existing_output_is_refused(spark, example_dir, built_example, job):
     with pytest.raises(OutputExistsError):
         job(spark, example_dir, work_dir=built_example)
@@ -151,7 +153,8 @@ def test_the_seed_count_is_checked_before_any_work(spark, tmp_path):
 
 def test_all_missing_columns_are_named(spark, example_dir, tmp_path):
     screens = Screens.open(spark, example_dir)
-    tables = {"datasets": screens.table("datasets"), "genes": screens.table("genes").drop("other_id", "entrez_id")}
+    genes = screens.table("genes").drop("other_id", "entrez_id")
+    tables = {"datasets": screens.table("datasets"), "genes": genes}
     with pytest.raises(MissingColumnsError, match="genes lacks required columns: entrez_id, other_id$"):
         write_benchmark(Screens.of(tables), WorkFolder.at(spark, tmp_path), SplitOptions())
 
@@ -165,7 +168,8 @@ def test_there_is_no_benchmark_without_usable_experiments(spark, tmp_path):
 
 
 def test_the_command_line_builds_and_rebuilds(spark, tmp_path, capsys, caplog):
-    data_dir = write_tables(tmp_path, **{table: WORKED_EXAMPLE[table] for table in ("datasets", "experiments")})
+    labels_only = {table: WORKED_EXAMPLE[table] for table in ("datasets", "experiments")}
+    data_dir = write_tables(tmp_path, **labels_only)
     command = ["build", data_dir, str(tmp_path), "--split-type", "drug-blind"]
     assert cli.main([*command, "--num-splits", "2", "--seeds", "5", "6"]) == 0
     assert "y_data/response.tsv\t4\t13\t4" in capsys.readouterr().out
@@ -204,7 +208,8 @@ def test_malformed_downloads_cost_only_what_they_lack(spark, tmp_path):
         ("x_data/drug_SMILES.tsv", 1),
         ("y_data/response.tsv", 2),
     ]
-    flawed, bad = (spark.read.parquet(f"{tmp_path}/data_loaded/{name}") for name in ("flawed_files", "bad_lines"))
+    flawed = spark.read.parquet(f"{tmp_path}/data_loaded/flawed_files")
+    bad = spark.read.parquet(f"{tmp_path}/data_loaded/bad_lines")
     assert rows_of(flawed, "file_id", "verdict") == [(1, "rejected"), (2, "no_splits"), (3, "rejected")]
     assert rows_of(bad) == [(0, 3, "bad_number", "2,d,72h,s,auc,0.5")]
     assert (tmp_path / "data_in_tmp/dataset=broken/kind=drugs").is_dir()

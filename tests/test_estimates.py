@@ -11,7 +11,8 @@ from tests.support import centred_expression, frame, runs
 
 
 def listed_rows(data_dir: str, table: str) -> pd.DataFrame:
-    return pd.read_parquet(f"{data_dir}/{table}.parquet").merge(pd.read_parquet(f"{data_dir}/datasets.parquet"))
+    datasets = pd.read_parquet(f"{data_dir}/datasets.parquet")
+    return pd.read_parquet(f"{data_dir}/{table}.parquet").merge(datasets)
 
 
 @runs(approx_dataset_cardinalities)

@@ -96,7 +96,10 @@ def bundles(spark, tmp_path_factory):
 
 def test_bundles_are_aligned_by_column_name_whatever_their_format(bundles):
     experiments = bundles.screens.table("experiments").drop("measured_at", "received_at")
-    assert rows_of(experiments) == [(1, "z", "d", None, "s", "auc", 0.5), (2, "m", "d", None, None, "auc", 0.25)]
+    assert rows_of(experiments) == [
+        (1, "z", "d", None, "s", "auc", 0.5),
+        (2, "m", "d", None, None, "auc", 0.25),
+    ]
     assert rows_of(bundles.screens.table("transcriptomics"), "sample_id", "entrez_id") == [(3, 1), (3, None)]
 
 

@@ -67,7 +67,8 @@ def test_correlations_between_two_matrices(spark):
 def test_ridge_weights_solve_the_normal_equations(spark, free_intercept):
     rng = np.random.default_rng(0)
     keys = np.repeat(["one row", "few rows", "many rows", "hot"], [1, 4, 40, 3000])
-    x = np.column_stack([np.ones(len(keys)), rng.normal(size=(len(keys), 3)), rng.random((len(keys), 3)) < 0.3])
+    shape = (len(keys), 3)
+    x = np.column_stack([np.ones(len(keys)), rng.normal(size=shape), rng.random(shape) < 0.3])
     y = x @ rng.normal(size=7) + rng.normal(size=len(keys))
     records = [(key, row[:4], 4 + np.flatnonzero(row[4:]), target) for key, row, target in zip(keys, x, y)]
     rows = small_table(spark, records, "key string, values array<double>, flags array<int>, target double")

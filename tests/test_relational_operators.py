@@ -63,7 +63,8 @@ def test_a_salted_join_spreads_its_hot_key(spark, no_broadcasts):
 
 
 def test_null_keys_match_in_a_null_safe_join(spark):
-    left = small_table(spark, [(None, 1, "l1"), ("a", None, "l2"), ("", 0, "l3")], "k string, t int, l string")
+    left_rows = [(None, 1, "l1"), ("a", None, "l2"), ("", 0, "l3")]
+    left = small_table(spark, left_rows, "k string, t int, l string")
     right = small_table(spark, [(None, 1, "r1"), (None, None, "r2")], "k string, t int, r string")
     joined = joins.join_null_safe(left, right, ["k", "t"], "left")
     assert rows_of(joined) == [("", 0, "l3", None), ("a", None, "l2", None), (None, 1, "l1", "r1")]

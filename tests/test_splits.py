@@ -68,12 +68,14 @@ def test_splits_are_independent_draws_unrelated_to_row_order(lists):
 
 def test_other_ratios_are_met(lists):
     rows = frame(split_lists(lists, SplitOptions("cancer-blind", 1, ratio=(0, 3, 1))))
-    for _, own in rows.assign(part=rows.parts.str[0]).drop_duplicates(["dataset", "sample_id"]).groupby("dataset"):
-        assert np.bincount(own.part, minlength=3) == pytest.approx(np.array([0, 0.75, 0.25]) * len(own), abs=0.5)
+    for _, samples in rows.drop_duplicates(["dataset", "sample_id"]).groupby("dataset"):
+        sizes = np.bincount(samples.parts.str[0], minlength=3)
+        assert sizes == pytest.approx(np.array([0, 0.75, 0.25]) * len(samples), abs=0.5)
 
 
 @pytest.mark.parametrize(
-    "options", [{"split_type": "random"}, {"num_splits": 0}, {"seeds": [1]}, {"ratio": (1, 1)}, {"ratio": (0, 0, 0)}]
+    "options",
+    [{"split_type": "random"}, {"num_splits": 0}, {"seeds": [1]}, {"ratio": (1, 1)}, {"ratio": (0, 0, 0)}]
 )
 def test_inconsistent_options_are_refused(options):
     with pytest.raises(ValueError):

@@ -53,7 +53,13 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.parametrize("commits_per_snapshot", [2, 50])
 def test_a_stored_table_follows_its_upserts_and_deletes(spark, tmp_path, commits_per_snapshot):
     table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], commits_per_snapshot)
-    steps = [({"a": 1, "b": 1, None: 1}, []), ({None: 2}, ["a"]), ({"c": 3}, [None]), ({"a": 4}, []), ({}, ["b"])]
+    steps = [
+        ({"a": 1, "b": 1, None: 1}, []),
+        ({None: 2}, ["a"]),
+        ({"c": 3}, [None]),
+        ({"a": 4}, []),
+        ({}, ["b"]),
+    ]
     versions = [{}]
     for number, (upserts, deletes) in enumerate(steps):
         doomed = small_table(spark, [(key,) for key in deletes], "key string")
@@ -67,7 +73,8 @@ def test_an_update_is_applied_once_and_a_failed_one_not_at_all(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(small_table(spark, [("a", 1)], SCHEMA), "first")
     table.upsert(small_table(spark, [("a", 2)], SCHEMA), "first")
-    failing = spark.range(9).selectExpr("string(id) AS key", "int(IF(id < 8, id, raise_error('lost task'))) AS value")
+    value = "int(IF(id < 8, id, raise_error('lost task'))) AS value"
+    failing = spark.range(9).selectExpr("string(id) AS key", value)
     with pytest.raises(Exception, match="lost task"):
         table.upsert(failing, "second")
     assert (table.labels(), rows_of(table.read())) == (["first"], [("a", 1)])

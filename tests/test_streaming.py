@@ -59,9 +59,8 @@ def test_three_deliveries_and_a_crash_give_the_batch_results(spark, tmp_path, mo
 
 def test_a_preferred_dataset_takes_a_sample_over_whole(spark, tmp_path):
     datasets = [("best", 0), ("good", 1), ("poor", 2)]
-    data_dir = write_tables(
-        tmp_path / "in", datasets=datasets, experiments=[(1, name, "d", 1, "s", "auc", 1.0) for name, _ in datasets]
-    )
+    tested = [(1, name, "d", 1, "s", "auc", 1.0) for name, _ in datasets]
+    data_dir = write_tables(tmp_path / "in", datasets=datasets, experiments=tested)
     steps = [
         ([(1, "poor", 1, 1.0), (1, "poor", 2, 2.0)], [(1, "poor", 1.0), (2, "poor", 2.0)]),
         ([(1, "good", 2, 4.0), (1, "poor", 3, 3.0)], [(2, "good", 4.0)]),
