@@ -12,18 +12,18 @@ from screenforge.operators.pair_moments import ItemMatrix, moments_within
 from screenforge.operators.ranking import tie_ranges
 from screenforge.plans.mutations import count_mutations, gene_variant_reports, mutated_genes
 from screenforge.plans.omics import gene_cells
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
 
 SKETCH_BUCKETS = 2**16
 
 
-def gene_alteration_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_alteration_frequencies(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count the samples in which each gene is mutated, lost or gained.
 
     ``n_altered`` counts a sample once if it is mutated, deeply deleted or amplified.
     """
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     mutations = gene_variant_reports(screens).selectExpr("sample_id", "entrez_id", "true AS mutated")
     cells = (
         union_all([mutations, _calls(screens).withColumn("measured", F.lit(True))])
@@ -42,9 +42,9 @@ def gene_alteration_frequencies(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def sample_alteration_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_alteration_burden(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each sample's mutation burden and share of copy-altered genes, to spot unstable genomes."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     burdens = materialize(
         count_mutations(gene_variant_reports(screens))
         .groupBy("sample_id")
@@ -67,7 +67,7 @@ def sample_alteration_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutation_cooccurrence(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     *,
     min_samples: int = 5,
     min_share: Fraction = Fraction(1, 100),
@@ -76,7 +76,7 @@ def mutation_cooccurrence(
 
     A pair cannot be commoner than its genes, so rare genes are dropped before any are paired.
     """
-    mutated = mutated_genes(Screens.open(spark, data_dir))
+    mutated = mutated_genes(Screens.open(spark, tables))
     n_sequenced = mutated.select("sample_id").distinct().count()
     support = max(min_samples, ceil(min_share * n_sequenced))
     pairs = moments_within(ItemMatrix.of(mutated, "entrez_id", "1", support), support)
@@ -91,7 +91,7 @@ def mutation_cooccurrence(
 
 
 def approx_mutation_hotspots(
-    spark: SparkSession, data_dir: str, *, min_share: Fraction = Fraction(1, 50)
+    spark: SparkSession, tables: Tables, *, min_share: Fraction = Fraction(1, 50)
 ) -> DataFrame:
     """The few variants that recur in at least ``min_share`` of the samples, and in at least two.
 
@@ -100,7 +100,7 @@ def approx_mutation_hotspots(
     count the samples of just the variants in the full buckets.
     """
     bucket = F.expr(f"pmod(xxhash64(entrez_id, mutation), {SKETCH_BUCKETS})")
-    reports = gene_variant_reports(Screens.open(spark, data_dir)).withColumn("bucket", bucket)
+    reports = gene_variant_reports(Screens.open(spark, tables)).withColumn("bucket", bucket)
     support = max(2, ceil(min_share * reports.select("sample_id").distinct().count()))
     full_buckets = reports.groupBy("bucket").count().where(f"count >= {support}")
     return (

@@ -11,14 +11,15 @@ from screenforge.plans.mutations import mutated_genes, variant_reports
 from screenforge.plans.omics import finite_cells
 from screenforge.plans.scores import pooled_scores
 from screenforge.session import concurrently
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
+from screenforge.storage.scratch import materialize
 
 
 def expression_response_biomarkers(
-    spark: SparkSession, data_dir: str, *, k: int = 10, min_samples: int = 10
+    spark: SparkSession, tables: Tables, *, k: int = 10, min_samples: int = 10
 ) -> DataFrame:
     """The ``k`` genes whose expression best tracks each drug's score, in either direction."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     expression = finite_cells(screens, "transcriptomics")
     pairs = _drug_gene_moments(pooled_scores(screens), expression, "reading", min_samples)
     fits = pairs.where("pearson IS NOT NULL").selectExpr(
@@ -35,7 +36,7 @@ def expression_response_biomarkers(
 
 
 def mutation_response_association(
-    spark: SparkSession, data_dir: str, *, min_group: int = 5
+    spark: SparkSession, tables: Tables, *, min_group: int = 5
 ) -> DataFrame:
     """Welch's t, per drug and gene, for the scores of mutated against wild samples.
 
@@ -44,9 +45,9 @@ def mutation_response_association(
     """
     if min_group < 2:
         raise ValueError("a group needs at least two samples to have a variance")
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     sequenced = variant_reports(screens).select("sample_id").distinct()
-    scores = lookup(pooled_scores(screens), sequenced, ["sample_id"], "left_semi")
+    scores = materialize(lookup(pooled_scores(screens), sequenced, ["sample_id"], "left_semi"), "scores")
     totals = scores.groupBy("drug_id").agg(
         F.count("*").alias("n"),
         F.avg("score").alias("mean"),

@@ -13,15 +13,15 @@ from screenforge.operators.ranking import exact_quantiles, top_k
 from screenforge.plans.response import has_auc_label, widen_metrics
 from screenforge.plans.scores import dataset_scores, pooled_scores
 from screenforge.schemas import METRICS
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
 
 QUARTILES = {"q1_score": 0.25, "median_score": 0.5, "q3_score": 0.75}
 
 
-def drug_sensitivity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_sensitivity_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """The mean, spread and exact quartiles of each drug's scores in each dataset."""
-    scores = materialize(dataset_scores(Screens.open(spark, data_dir)), "scores")
+    scores = materialize(dataset_scores(Screens.open(spark, tables)), "scores")
     drug = ["dataset", "drug_id"]
     moments = scores.groupBy(drug).agg(
         F.count("*").alias("n_samples"),
@@ -34,10 +34,10 @@ def drug_sensitivity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selective_drugs_per_sample(
-    spark: SparkSession, data_dir: str, *, k: int = 5, min_samples: int = 5
+    spark: SparkSession, tables: Tables, *, k: int = 5, min_samples: int = 5
 ) -> DataFrame:
     """The ``k`` drugs to which each sample is most unusually sensitive, by the drug's z-score."""
-    scores = materialize(pooled_scores(Screens.open(spark, data_dir)), "scores")
+    scores = materialize(pooled_scores(Screens.open(spark, tables)), "scores")
     norms = (
         scores.groupBy("drug_id")
         .agg(
@@ -54,10 +54,10 @@ def selective_drugs_per_sample(
     )
 
 
-def exposure_time_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_time_effect(spark: SparkSession, tables: Tables) -> DataFrame:
     """How auc changes from one exposure time to the next in otherwise equal experiments."""
     response = widen_metrics(
-        Screens.open(spark, data_dir).listed("experiments").where("metric = 'auc'"), ["auc"]
+        Screens.open(spark, tables).listed("experiments").where("metric = 'auc'"), ["auc"]
     )
     series = Window.partitionBy("dataset", "sample_id", "drug_id", "study").orderBy("time_h")
     steps = (
@@ -77,9 +77,9 @@ def exposure_time_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_correlations(spark: SparkSession, tables: Tables) -> DataFrame:
     """How closely each two response metrics track each other in a dataset, to choose a label."""
-    response = widen_metrics(Screens.open(spark, data_dir).listed("experiments"))
+    response = widen_metrics(Screens.open(spark, tables).listed("experiments"))
     finite = response.withColumns({name: F.when(is_finite(name), F.col(name)) for name in METRICS})
     pairs = ", ".join(
         f"""named_struct('metric_a', '{a}', 'metric_b', '{b}',
@@ -94,10 +94,10 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drug_profile_similarity(
-    spark: SparkSession, data_dir: str, *, k: int = 5, min_samples: int = 10
+    spark: SparkSession, tables: Tables, *, k: int = 5, min_samples: int = 10
 ) -> DataFrame:
     """Each drug's ``k`` most correlated drugs across samples, a hint of a shared mechanism."""
-    scores = pooled_scores(Screens.open(spark, data_dir))
+    scores = pooled_scores(Screens.open(spark, tables))
     pairs = moments_within(ItemMatrix.of(scores, "drug_id", "score", min_samples), min_samples)
     directed = in_both_directions(pairs.where("pearson IS NOT NULL"), "n_samples", "pearson")
     nearest = top_k(directed, ["item"], [ranking_value("pearson").desc(), "other"], k, "rank")

@@ -9,12 +9,12 @@ from screenforge.operators.pair_moments import ItemMatrix, in_both_directions, m
 from screenforge.operators.ranking import top_k
 from screenforge.plans.genes import gene_symbols
 from screenforge.plans.omics import finite_cells
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 
 
-def gene_expression_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_expression_variability(spark: SparkSession, tables: Tables) -> DataFrame:
     """Rank the genes by the variance of their measured expression, as for feature selection."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     genes = (
         finite_cells(screens, "transcriptomics")
         .groupBy("entrez_id")
@@ -38,10 +38,10 @@ def gene_expression_variability(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def copy_number_expression_correlation(
-    spark: SparkSession, data_dir: str, *, min_samples: int = 10
+    spark: SparkSession, tables: Tables, *, min_samples: int = 10
 ) -> DataFrame:
     """How strongly each gene's copy number drives its expression."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     cell = ["sample_id", "entrez_id"]
     expression = finite_cells(screens, "transcriptomics").selectExpr(*cell, "reading AS expression")
     copy_ratio = finite_cells(screens, "copy_number").selectExpr(*cell, "reading AS copy_ratio")
@@ -58,10 +58,10 @@ def copy_number_expression_correlation(
 
 
 def gene_coexpression(
-    spark: SparkSession, data_dir: str, *, k: int = 10, min_samples: int = 10
+    spark: SparkSession, tables: Tables, *, k: int = 10, min_samples: int = 10
 ) -> DataFrame:
     """The co-expression network: each gene's ``k`` most strongly correlated genes."""
-    cells = finite_cells(Screens.open(spark, data_dir), "transcriptomics")
+    cells = finite_cells(Screens.open(spark, tables), "transcriptomics")
     pairs = moments_within(ItemMatrix.of(cells, "entrez_id", "reading", min_samples), min_samples)
     directed = in_both_directions(pairs.where("pearson IS NOT NULL"), "n_samples", "pearson")
     nearest = top_k(directed, ["item"], [ranking_value("abs(pearson)").desc(), "other"], k, "rank")

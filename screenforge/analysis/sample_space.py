@@ -10,14 +10,14 @@ from screenforge.operators.clustering import k_means
 from screenforge.operators.neighbors import nearest_neighbors
 from screenforge.operators.principal_axes import PrincipalAxes
 from screenforge.plans.expression_vectors import ExpressionVectors
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 
 
 def expression_principal_components(
-    spark: SparkSession, data_dir: str, *, n_components: int = 3
+    spark: SparkSession, tables: Tables, *, n_components: int = 3
 ) -> DataFrame:
     """Place every sample on the main axes of expression variation."""
-    vectors = ExpressionVectors.of(Screens.open(spark, data_dir)).vectors
+    vectors = ExpressionVectors.of(Screens.open(spark, tables)).vectors
     axes = PrincipalAxes.fit(vectors, n_components)
     variances = small_table(
         spark,
@@ -32,17 +32,17 @@ def expression_principal_components(
     )
 
 
-def expression_subtypes(spark: SparkSession, data_dir: str, *, n_subtypes: int = 8) -> DataFrame:
+def expression_subtypes(spark: SparkSession, tables: Tables, *, n_subtypes: int = 8) -> DataFrame:
     """Cluster the samples into expression subtypes with k-means."""
-    expression = ExpressionVectors.of(Screens.open(spark, data_dir))
+    expression = ExpressionVectors.of(Screens.open(spark, tables))
     typical_length = sqrt(sum(expression.genes.values("variance")))
     clusters = k_means(expression.vectors, n_subtypes, typical_length)
     return clusters.toDF("sample_id", "subtype", "squared_distance")
 
 
-def approx_similar_samples(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+def approx_similar_samples(spark: SparkSession, tables: Tables, *, k: int = 5) -> DataFrame:
     """Each sample's nearest samples by expression, such as cell lines to stand in for an organoid."""
-    vectors = ExpressionVectors.of(Screens.open(spark, data_dir)).vectors
+    vectors = ExpressionVectors.of(Screens.open(spark, tables)).vectors
     return nearest_neighbors(vectors, k).selectExpr(
         "id AS sample_id", "rank AS neighbor_rank", "other AS other_sample_id", "distance"
     )

@@ -21,12 +21,12 @@ from screenforge.plans.matrices import (
 from screenforge.plans.omics import finite_cells
 from screenforge.plans.response import widen_metrics
 from screenforge.schemas import UNMAPPED_GENE
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 
 
-def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count, per dataset and study, the response rows that have each kind of feature."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     in_matrix = [
         matrix_rows(screens, layout).selectExpr("sample_id", f"true AS {layout.name}")
         for layout in MATRICES
@@ -47,9 +47,9 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def matrix_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_fill_rates(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show how much of each sample's expression and copy number line is filled, not measured."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
 
     def rates(layout: MatrixLayout) -> DataFrame:
         genes = GeneAxis.of(matrix_genes(screens, layout))
@@ -71,12 +71,12 @@ def matrix_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([rates(EXPRESSION), rates(COPY_NUMBER)])
 
 
-def gene_annotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_annotation_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the measured genes that the annotation leaves unnamed or duplicates.
 
     ``named_elsewhere`` tells whether another dataset's dictionary could supply the name.
     """
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     measured = union_all(
         [
             screens.contributed(layout.table)
@@ -111,13 +111,13 @@ def gene_annotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def expression_batch_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_batch_effects(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find genes whose merged expression reflects the source dataset rather than the sample.
 
     ``dataset_share`` is the part of a gene's variance that lies between the datasets' means.
     """
     batches = (
-        finite_cells(Screens.open(spark, data_dir), "transcriptomics")
+        finite_cells(Screens.open(spark, tables), "transcriptomics")
         .groupBy("entrez_id", "dataset_rank")
         .agg(
             F.expr("count(*) AS n"),

@@ -9,13 +9,13 @@ from screenforge.operators.graphs import connected_components, count_neighbors
 from screenforge.operators.joins import lookup, union_all
 from screenforge.plans.drugs import drug_structures
 from screenforge.plans.response import widen_metrics
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
 
 
-def drug_structure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_structure_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per drug, its response rows, its structures and its twins: other ids with one of those."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     structures = materialize(drug_structures(screens), "structures")
     tested = (
         widen_metrics(screens.listed("experiments"), ())
@@ -32,12 +32,12 @@ def drug_structure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drug_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_identity_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Group the drug ids that are linked, through any chain, by a shared structure or name.
 
     A drug-blind split that separates two ids of one group has not held that compound out.
     """
-    drugs = Screens.open(spark, data_dir).listed("drugs", "chem_name").where("drug_id IS NOT NULL")
+    drugs = Screens.open(spark, tables).listed("drugs", "chem_name").where("drug_id IS NOT NULL")
     name = F.translate(F.trim("chem_name"), ascii_uppercase, ascii_lowercase)
     aliases = materialize(
         drugs.select("drug_id", F.posexplode(F.array("smiles", name)).alias("kind", "alias"))

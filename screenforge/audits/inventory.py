@@ -8,7 +8,7 @@ from screenforge.functions.values import is_finite, nan_to_null
 from screenforge.operators.joins import union_all
 from screenforge.plans.response import is_response_metric
 from screenforge.schemas import DOWNLOAD_KINDS, EXPERIMENT_KEY, OMICS_KINDS
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 
 COUNTED_TABLES = ("experiments", "genes", *DOWNLOAD_KINDS[1:])
 
@@ -21,13 +21,9 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 QUANTILE_ACCURACY = 1_000
 
 
-def dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_catalog(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every dataset that any table names, with its rows per table and its role in the benchmark."""
-    return count_table_rows(Screens.open(spark, data_dir))
-
-
-def count_table_rows(screens: Screens) -> DataFrame:
-    """The ``dataset_catalog`` of tables from any source."""
+    screens = Screens.open(spark, tables)
     sizes = [
         screens.table(table).groupBy("dataset").agg(F.count("*").alias(f"n_{table}"))
         for table in COUNTED_TABLES
@@ -42,12 +38,12 @@ def count_table_rows(screens: Screens) -> DataFrame:
     )
 
 
-def metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Profile every reported metric, per dataset and overall, including those left unused.
 
     A misspelt metric shows up here with ``in_response`` false. The overall rows have no dataset.
     """
-    experiments = Screens.open(spark, data_dir).listed("experiments")
+    experiments = Screens.open(spark, tables).listed("experiments")
     return (
         experiments.withColumn("finite", F.when(is_finite("reading"), F.col("reading")))
         .groupingSets([["dataset", "metric"], ["metric"]], "dataset", "metric")
@@ -63,12 +59,12 @@ def metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replicate_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_variability(spark: SparkSession, tables: Tables) -> DataFrame:
     """The noise among repeated measurements, which the response table averages away.
 
     Rows that are equal in every column were merely sent twice and do not count as replicates.
     """
-    experiments = Screens.open(spark, data_dir).listed("experiments")
+    experiments = Screens.open(spark, tables).listed("experiments")
     replicates = (
         experiments.where(is_response_metric() & is_finite("reading"))
         .drop("dataset_rank")
@@ -89,7 +85,7 @@ def replicate_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_dataset_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_dataset_cardinalities(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate the samples, drugs and tested pairs per dataset and, with no dataset, overall.
 
     One scan fills HyperLogLog sketches per dataset; the overall row merges those.
@@ -107,7 +103,7 @@ def approx_dataset_cardinalities(spark: SparkSession, data_dir: str) -> DataFram
         F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS approx_{name}") for name in counted
     ]
     return (
-        Screens.open(spark, data_dir)
+        Screens.open(spark, tables)
         .listed("experiments")
         .groupBy("dataset")
         .agg(F.count("*").alias("n"), *sketches)
@@ -116,9 +112,9 @@ def approx_dataset_cardinalities(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reading_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate each dataset's distribution of every measure, to see if their scales agree."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     metrics = screens.listed("experiments").where(is_response_metric())
     readings = union_all(
         [

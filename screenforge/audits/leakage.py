@@ -8,7 +8,7 @@ from screenforge.plans.drugs import drug_structures
 from screenforge.plans.response import list_rows, number_response_with_lists
 from screenforge.plans.splits import TRAIN, AllSplits
 from screenforge.schemas import EXPERIMENT_KEY
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
 
 # What a held-out row can have in common with a train row, besides a structure.
@@ -22,12 +22,12 @@ SHARED_COLUMNS = {
 MAX_SPLITS = 64
 
 
-def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_leakage_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """For every split of every type, count the held-out rows that training knows in some way.
 
     ``n_seen_structure`` exposes what even a drug-blind split lets through: one compound under two ids.
     """
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     lists = list_rows(number_response_with_lists(screens.listed("experiments"), ()).rows)
     splits = AllSplits.draw(lists)
     return splits.named(count_leaks(splits.rows, splits.size, drug_structures(screens)))

@@ -14,18 +14,18 @@ from screenforge.plans.response import widen_metrics
 from screenforge.plans.scores import auc_readings
 from screenforge.schemas import EXPERIMENT_KEY, OMICS_KINDS, UNMAPPED_GENE
 from screenforge.sources.catalog import Catalog
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
 
 _PAIR = ["rank_a", "rank_b"]
 
 
-def cross_study_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_study_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count the samples, drugs, tested pairs and experiments that each two datasets share.
 
     Whatever they share is not new to a model trained on one of them and tested on the other.
     """
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     levels = {
         "n_samples": ["sample_id"],
         "n_drugs": ["drug_id"],
@@ -52,10 +52,10 @@ def cross_study_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_study_response_agreement(
-    spark: SparkSession, data_dir: str, *, min_pairs: int = 3
+    spark: SparkSession, tables: Tables, *, min_pairs: int = 3
 ) -> DataFrame:
     """Compare each two datasets' scores for the samples and drugs that both tested."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     scores = (
         auc_readings(screens.listed("experiments"))
         .groupBy("sample_id", "drug_id")
@@ -85,9 +85,9 @@ def cross_study_response_agreement(
     return _named(agreement.where(f"n_pairs >= {min_pairs}"), screens.catalog)
 
 
-def mutation_report_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def mutation_report_agreement(spark: SparkSession, tables: Tables) -> DataFrame:
     """Measure how far each two datasets report the same variants for samples both sequenced."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     catalog = screens.catalog
     variants = variant_reports(screens).select("dataset_rank", *VARIANT_KEY).distinct()
     per_sample = variants.groupBy("sample_id").agg(catalog.per_dataset("sum(1)").alias("sizes"))
@@ -110,13 +110,13 @@ def mutation_report_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(agreement, catalog)
 
 
-def omics_precedence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def omics_precedence_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Compare each omics profile that the merge discards with the one it keeps.
 
     ``n_lost`` counts the genes that go unmeasured as a result. A low correlation suggests that one
     of the two datasets mislabelled the sample.
     """
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     value = F.when(is_finite("reading") & (F.col("entrez_id") != UNMAPPED_GENE), F.col("reading"))
     owners_value = F.expr("max(IF(dataset_rank = owner_rank, reading, NULL))")
     same_cell = Window.partitionBy("sample_id", "entrez_id")
@@ -144,9 +144,9 @@ def omics_precedence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([conflicts(kind) for kind in OMICS_KINDS])
 
 
-def dataset_withdrawal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_withdrawal_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show what the benchmark would lose, or take from elsewhere, without each dataset."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
 
     def first_supplier(rows: DataFrame, *item: str) -> DataFrame:
         return rows.groupBy(*item).agg(

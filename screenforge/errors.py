@@ -6,15 +6,14 @@ class ScreenforgeError(Exception):
 
 
 class MissingColumnsError(ScreenforgeError, KeyError):
-    """A table lacks required columns; ``missing`` names all of them."""
+    """Tables lack required columns; ``missing`` names all of them, by table."""
 
-    def __init__(self, table: str, missing: list[str]):
-        super().__init__(table, missing)
-        self.table = table
+    def __init__(self, missing: dict[str, list[str]]):
+        super().__init__(missing)
         self.missing = missing
 
     def __str__(self) -> str:
-        return f"{self.table} lacks required columns: {', '.join(self.missing)}"
+        return "; ".join(f"{table} lacks {', '.join(columns)}" for table, columns in self.missing.items())
 
 
 class NoExperimentsError(ScreenforgeError, ValueError):

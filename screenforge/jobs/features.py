@@ -33,19 +33,19 @@ from screenforge.schemas import OMICS_KINDS
 from screenforge.session import concurrently
 from screenforge.sinks.tsv import write_matrix, write_table
 from screenforge.sources.benchmark_files import read_matrix
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
 from screenforge.storage.work_folder import BENCHMARK, STRUCTURES_FILE, WorkFolder
 
 
-def gene_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_reference(spark: SparkSession, tables: Tables) -> DataFrame:
     """The symbols and Ensembl ids that head all matrices, from the first dataset's dictionary."""
-    return gene_annotations(Screens.open(spark, data_dir))
+    return gene_annotations(Screens.open(spark, tables))
 
 
-def matrix_gene_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_gene_axes(spark: SparkSession, tables: Tables) -> DataFrame:
     """The annotated gene columns of each matrix, numbered in file order."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     genes = union_all(
         [matrix_genes(screens, layout).withColumn("matrix", F.lit(layout.name)) for layout in MATRICES]
     )
@@ -53,12 +53,12 @@ def matrix_gene_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     return genes.select("matrix", gene_pos.alias("gene_pos"), *ANNOTATION)
 
 
-def matrix_sample_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_sample_axes(spark: SparkSession, tables: Tables) -> DataFrame:
     """The sample lines of each matrix, numbered in file order, with the first dataset to have each.
 
     For expression and copy number that dataset owns the sample and supplies its whole line.
     """
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     axes = concurrently(spark, [partial(sample_axis, screens, layout) for layout in MATRICES])
     named = [axis.withColumn("matrix", F.lit(layout.name)) for axis, layout in zip(axes, MATRICES)]
     first_dataset = screens.catalog.name_of("dataset_rank").alias("first_dataset")
@@ -66,52 +66,52 @@ def matrix_sample_axes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expression_matrix(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Write the merged expression matrix and return its cells; unmeasured genes are 0."""
     work = WorkFolder.at(spark, work_dir, overwrite)
-    return _export_matrix(data_dir, EXPRESSION, work).long_form("expression")
+    return _export_matrix(tables, EXPRESSION, work).long_form("expression")
 
 
 def expression_sample_vectors(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Store the expression matrix as one array of ``values`` per sample, to load without parsing."""
     work = WorkFolder.at(spark, work_dir, overwrite)
     work.claim("expression_vectors")
-    matrix = feature_matrix(Screens.open(spark, data_dir), EXPRESSION)
+    matrix = feature_matrix(Screens.open(spark, tables), EXPRESSION)
     return work.save(matrix.vectors(), "expression_vectors")
 
 
 def copy_number_matrix(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Write the merged copy ratio matrix and return its cells; unmeasured genes are normal, 1."""
     work = WorkFolder.at(spark, work_dir, overwrite)
-    return _export_matrix(data_dir, COPY_NUMBER, work).long_form("copy_ratio")
+    return _export_matrix(tables, COPY_NUMBER, work).long_form("copy_ratio")
 
 
 def copy_number_call_matrix(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Write the copy ratios as calls from -2 to 2 and return each sample's line of calls."""
-    return _export_calls(data_dir, WorkFolder.at(spark, work_dir, overwrite)).comma_separated()
+    return _export_calls(tables, WorkFolder.at(spark, work_dir, overwrite)).comma_separated()
 
 
 def mutation_count_matrix(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Write the distinct mutations per sample and named gene and return each sample's line."""
     work = WorkFolder.at(spark, work_dir, overwrite)
-    return _export_matrix(data_dir, MUTATION_COUNT, work).comma_separated()
+    return _export_matrix(tables, MUTATION_COUNT, work).comma_separated()
 
 
 def read_matrix_file(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Write the matrix of copy number calls, then rebuild a long table from that file alone."""
     work = WorkFolder.at(spark, work_dir, overwrite)
-    calls = _export_calls(data_dir, work)
+    calls = _export_calls(tables, work)
     if calls.lines.size == 0:
         return calls.long_form("cn_call").drop("sample_pos")
     cells = read_matrix(spark, work.path(BENCHMARK, CALLS_FILE), "int")
@@ -126,28 +126,28 @@ def write_structures(screens: Screens, path: str, overwrite: bool = False) -> Da
 
 
 def drug_smiles_table(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Collect every drug's distinct structures. Writes ``x_data/drug_SMILES.tsv``."""
     path = WorkFolder.at(spark, work_dir, overwrite).claim(BENCHMARK, STRUCTURES_FILE)
-    return write_structures(Screens.open(spark, data_dir), path, overwrite)
+    return write_structures(Screens.open(spark, tables), path, overwrite)
 
 
-def dataset_omics_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_omics_cells(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each dataset's own mean reading per sample and gene, including those that the merge discards."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     readings = [omics_readings(screens, kind).withColumn("kind", F.lit(kind)) for kind in OMICS_KINDS]
     return dataset_cells(union_all(readings), ["kind", "dataset"])
 
 
 def merged_omics_cells(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Store the measured cells behind the omics matrices, unfilled and with their dataset.
 
     Statistics need these rather than the matrices, whose fill values look like measurements.
     """
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     cells = union_all(
         [merged_cells(screens, kind).withColumn("kind", F.lit(kind)) for kind in OMICS_KINDS]
     )
@@ -156,9 +156,9 @@ def merged_omics_cells(
     return WorkFolder.at(spark, work_dir, overwrite).save(table, "merged_omics_cells", ("kind",))
 
 
-def merged_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_mutations(spark: SparkSession, tables: Tables) -> DataFrame:
     """The distinct mutations behind the count matrix, each with the datasets that report it."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     reported = screens.catalog.per_dataset("count(*)")
     ranks = F.transform("reported", lambda n, rank: F.when(n > 0, screens.catalog.name_of(rank)))
     return (
@@ -169,14 +169,14 @@ def merged_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gene_mutation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_mutation_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The distinct mutations per sample and reported gene: the count matrix without its filling."""
-    return count_mutations(matrix_rows(Screens.open(spark, data_dir), MUTATION_COUNT))
+    return count_mutations(matrix_rows(Screens.open(spark, tables), MUTATION_COUNT))
 
 
-def multi_omics_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_omics_table(spark: SparkSession, tables: Tables) -> DataFrame:
     """Align the four matrices on the samples and gene columns that all of them have."""
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     genes = GeneAxis.of(
         union_all([matrix_genes(screens, layout) for layout in MATRICES])
         .groupBy("entrez_id", "gene_symbol")
@@ -221,7 +221,7 @@ def multi_omics_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_input_index(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Store, for each response row that a model can use, its structure and its matrix lines.
 
@@ -230,7 +230,7 @@ def model_input_index(
     """
     work = WorkFolder.at(spark, work_dir, overwrite)
     work.claim("model_input_index")
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     structures = main_structures(screens)
     response, expression, copy_number, mutations = concurrently(
         spark,
@@ -251,15 +251,15 @@ def model_input_index(
     return work.save(index, "model_input_index", ("dataset",))
 
 
-def _export_matrix(data_dir: str, layout: MatrixLayout, work: WorkFolder) -> FeatureMatrix:
+def _export_matrix(tables: Tables, layout: MatrixLayout, work: WorkFolder) -> FeatureMatrix:
     path = work.claim(BENCHMARK, layout.file)
-    matrix = feature_matrix(Screens.open(work.spark, data_dir), layout)
+    matrix = feature_matrix(Screens.open(work.spark, tables), layout)
     write_matrix(matrix, path, work.overwrite)
     return matrix
 
 
-def _export_calls(data_dir: str, work: WorkFolder) -> FeatureMatrix:
+def _export_calls(tables: Tables, work: WorkFolder) -> FeatureMatrix:
     path = work.claim(BENCHMARK, CALLS_FILE)
-    calls = feature_matrix(Screens.open(work.spark, data_dir), COPY_NUMBER).discretized()
+    calls = feature_matrix(Screens.open(work.spark, tables), COPY_NUMBER).discretized()
     write_matrix(calls, path, work.overwrite)
     return calls

@@ -16,7 +16,7 @@ from screenforge.sources.downloads import (
     table_rows,
     traced_rows,
 )
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.publish import publishing_all
 from screenforge.storage.scratch import materialize
 from screenforge.storage.work_folder import DOWNLOADS, LOADED, WorkFolder
@@ -83,7 +83,7 @@ def place_and_load(screens: Screens, work: WorkFolder) -> Intake:
 
 
 def load_datasets(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Load all listed datasets' downloads and account for every file and line.
 
@@ -91,43 +91,43 @@ def load_datasets(
     """
     work = WorkFolder.at(spark, work_dir, overwrite)
     with publishing_all(spark, work.root, [DOWNLOADS, LOADED], overwrite) as draft:
-        intake = place_and_load(Screens.open(spark, data_dir), WorkFolder(spark, draft))
+        intake = place_and_load(Screens.open(spark, tables), WorkFolder(spark, draft))
     return intake.summary()
 
 
 def screen_dataset_files(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Check every download's header for its required columns, and store the files that fail."""
     work = WorkFolder.at(spark, work_dir, overwrite)
     work.claim(FLAWED_FILES)
-    screened = screen_files(Screens.open(spark, data_dir).table("download_files"))
+    screened = screen_files(Screens.open(spark, tables).table("download_files"))
     report = materialize(screened.select(*FILE_REPORT_COLUMNS), "screened-files")
     work.save(report.where("verdict != 'ok'"), FLAWED_FILES)
     return report
 
 
 def quarantine_bad_lines(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Store the downloaded lines that cannot be typed, each with its place and the reason."""
-    parsed = parse_lines(screen_files(Screens.open(spark, data_dir).table("download_files")))
+    parsed = parse_lines(screen_files(Screens.open(spark, tables).table("download_files")))
     return WorkFolder.at(spark, work_dir, overwrite).save(bad_lines(parsed), BAD_LINES)
 
 
 def load_experiment_files(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Store the rows of all experiment files, whatever their layout, partitioned by dataset."""
-    rows = _traced_downloads(Screens.open(spark, data_dir), "experiments")
+    rows = _traced_downloads(Screens.open(spark, tables), "experiments")
     return WorkFolder.at(spark, work_dir, overwrite).save(rows, "experiment_rows", ("dataset",))
 
 
 def load_drug_files(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Store the rows of all drug files, with names and structures exactly as published."""
-    rows = _traced_downloads(Screens.open(spark, data_dir), "drugs")
+    rows = _traced_downloads(Screens.open(spark, tables), "drugs")
     return WorkFolder.at(spark, work_dir, overwrite).save(rows, "drug_rows")
 
 

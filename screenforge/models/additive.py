@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from screenforge.operators.sparse_solver import solve_sparse
 from screenforge.plans.scores import dataset_scores
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
 
 FACTORS = {"dataset": "dataset", "sample": "sample_id", "drug": "drug_id"}
 
 
 def response_additive_effects(
-    spark: SparkSession, data_dir: str, *, penalty: float = 5.0, tolerance: float = 1e-7
+    spark: SparkSession, tables: Tables, *, penalty: float = 5.0, tolerance: float = 1e-7
 ) -> DataFrame:
     """Fit each score as the overall mean plus a dataset, a sample and a drug effect.
 
@@ -22,7 +22,7 @@ def response_additive_effects(
     remains of a member's mean once the other two factors are accounted for. The effects minimise the
     squared errors plus ``penalty`` times their squares, and each is within ``tolerance`` of that.
     """
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     scores = materialize(dataset_scores(screens), "scores")
     mean = scores.agg(F.avg("score")).first()[0] or 0.0
     nodes = [f"'{factor}:' || {column}" for factor, column in FACTORS.items()]

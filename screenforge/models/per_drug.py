@@ -8,7 +8,7 @@ from screenforge.operators.joins import lookup
 from screenforge.operators.ridge import NO_FLAGS, Ridge, fit_ridge
 from screenforge.plans.expression_vectors import ExpressionVectors
 from screenforge.plans.scores import pooled_scores
-from screenforge.sources.screens import Screens
+from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
 from screenforge.storage.work_folder import WorkFolder
 
@@ -17,7 +17,7 @@ MODELS_TABLE = "per_drug_ridge_models"
 
 def per_drug_ridge_models(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     *,
     penalty: float = 100.0,
     min_samples: int = 20,
@@ -31,7 +31,7 @@ def per_drug_ridge_models(
     """
     work = WorkFolder.at(spark, work_dir, overwrite)
     work.claim(MODELS_TABLE)
-    screens = Screens.open(spark, data_dir)
+    screens = Screens.open(spark, tables)
     expression = ExpressionVectors.of(screens)
     vectors = expression.vectors.rows.withColumnRenamed("id", "sample_id")
 

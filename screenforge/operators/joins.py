@@ -1,19 +1,21 @@
 """Joins that tolerate hot keys and null keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenforge.session import shuffle_partitions
+from screenforge.session import broadcast_limit, shuffle_partitions
 from screenforge.storage.files import FileSystem
 from screenforge.storage.scratch import materialize, materialize_at, scratch_path
 
-MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 100_000
 
+_ID_TYPES = ("string", "int", "bigint")
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
@@ -29,20 +31,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return packed(left).join(packed(right), "_key", how).select("_key.*", "*").drop("_key")
 
 
-def lookup(
-    facts: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``facts``, in which one key may hold most rows, to ``entries`` with few rows per key.
+@dataclass(frozen=True)
+class LookupTable:
+    """Stored ``entries`` with few rows per key, to be joined to facts in which one key may dominate."""
 
-    The entries are stored and measured first. Small ones are broadcast, and larger ones go through
-    ``salted_join``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    """
-    spark = facts.sparkSession
-    path = scratch_path(spark, "lookup")
-    entries = materialize_at(entries, path)
-    if FileSystem(spark, path).bytes_in(path) <= MAX_BROADCAST_BYTES:
-        return facts.join(F.broadcast(entries), list(keys), how)
-    return salted_join(facts, entries, keys, how)
+    entries: DataFrame
+    keys: Sequence[str]
+    n_bytes: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, keys: Sequence[str]) -> "LookupTable":
+        path = scratch_path(entries.sparkSession, "lookup")
+        stored = materialize_at(entries, path)
+        return cls(stored, keys, FileSystem(entries.sparkSession, path).bytes_in(path))
+
+    def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join: broadcast within the session's limit, salted beyond it."""
+        if self.n_bytes <= broadcast_limit(facts.sparkSession):
+            return facts.join(F.broadcast(self.entries), list(self.keys), how)
+        return salted_join(facts, self.entries, self.keys, how)
+
+
+def lookup(facts: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a ``LookupTable`` that is needed only once."""
+    return LookupTable.of(entries, keys).join_to(facts, how)
 
 
 def salted_join(
@@ -52,28 +64,34 @@ def salted_join(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """A shuffle join that deals the facts of each hot key out to several tasks.
+    """A shuffle join that deals the facts of each hot key out to several tasks, by their other ids.
 
     Only the entries of hot keys are copied. Keys beyond the ``MAX_HOT_KEYS`` largest are joined
     unsalted; none of them can hold more than a ten-thousandth of the facts.
     """
-    keys = list(keys)
     max_salts = shuffle_partitions(facts.sparkSession)
     hot_keys = materialize(
-        facts.groupBy(F.struct(*keys).alias("_hot_key"))
+        facts.groupBy(*keys)
         .count()
         .where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .selectExpr("_hot_key", f"least(ceil(count / {rows_per_salt}), {max_salts}) AS _salts"),
+        .select(
+            F.struct(*keys).alias("_hot_key"),
+            F.expr(f"least(ceil(count / {rows_per_salt}), {max_salts}) AS _salts"),
+        ),
         "hot-keys",
     )
+    if hot_keys.isEmpty():
+        return facts.join(entries, list(keys), how)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         marked = rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
         return marked.select(*rows.columns, F.expr(salt).alias("_salt"))
 
-    # The salt is a function of the row, so a task that is run again deals the same way.
-    dealt = salted(facts, f"IF(_salts > 1, pmod(xxhash64({', '.join(facts.columns)}), _salts), 0)")
+    # A task that is run again must deal its rows the same way. That rules out a random salt, and
+    # also hashing doubles, whose last bits depend on the order in which they were summed.
+    ids = ", ".join(["0", *(column for column, kind in facts.dtypes if kind in _ID_TYPES)])
+    dealt = salted(facts, f"IF(_salts > 1, pmod(xxhash64({ids}), _salts), 0)")
     copied = salted(entries, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

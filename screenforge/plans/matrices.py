@@ -160,6 +160,7 @@ def sample_axis(screens: Screens, layout: MatrixLayout) -> DataFrame:
 
 def feature_matrix(screens: Screens, layout: MatrixLayout) -> FeatureMatrix:
     """Merge all contributing datasets into one matrix."""
+    screens.check("datasets", "experiments", "genes", layout.table)
     genes = GeneAxis.of(matrix_genes(screens, layout).orderBy(gene_order()))
     lines = (
         matrix_cells(screens, layout)

@@ -60,6 +60,13 @@ def finite_cells(screens: Screens, kind: str) -> DataFrame:
     return gene_cells(screens, kind).where(is_finite("reading")).drop("n_readings")
 
 
+def measured_samples(screens: Screens, kind: str) -> DataFrame:
+    """The samples that have any merged cell, found without computing the cells."""
+    first_with_reading = F.min(F.when(nan_to_null("reading").isNotNull(), F.col("dataset_rank")))
+    measured = (first_with_reading == F.min("dataset_rank")).alias("measured")
+    return omics_readings(screens, kind).groupBy("sample_id").agg(measured).where("measured").drop("measured")
+
+
 def sample_owners(readings: DataFrame) -> DataFrame:
     """One row per sample, with its owner's ``dataset_rank``."""
     return readings.groupBy("sample_id").agg(F.min("dataset_rank").alias("dataset_rank"))

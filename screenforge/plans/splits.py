@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from screenforge.operators.bounded import small_table
 from screenforge.operators.draws import Cut, draw_sql, find_cuts
-from screenforge.schemas import EXPERIMENT_KEY
+from screenforge.schemas import EXPERIMENT_KEY, SPLIT_PARTS
 from screenforge.session import concurrently
 
-SPLIT_PARTS = ("train", "test", "val")
-TRAIN, TEST, VAL = range(3)
+TRAIN, TEST, VAL = range(len(SPLIT_PARTS))
 
 # What each type of split keeps together in one part.
 SPLIT_UNITS = {

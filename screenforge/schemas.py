@@ -1,4 +1,4 @@
-"""Names and types of the input tables."""
+"""Names and types that all jobs share."""
 
 from collections.abc import Iterable
 
@@ -12,6 +12,8 @@ METRICS = ("fit_auc", "fit_ic50", "fit_r2", "fit_ec50se", "fit_einf", "fit_hs",
 # What identifies an experiment within a dataset. Null is a key value like any other.
 EXPERIMENT_KEY = ("sample_id", "drug_id", "time_h", "study")
 
+SPLIT_PARTS = ("train", "test", "val")
+
 OMICS_KINDS = ("transcriptomics", "copy_number")
 
 # The tables that downloaded files can feed.
@@ -92,5 +94,5 @@ def require_columns(rows: DataFrame, required: Iterable[str], table: str) -> Dat
     present = set(rows.columns)
     missing = [column for column in dict.fromkeys(required) if column not in present]
     if missing:
-        raise MissingColumnsError(table, missing)
+        raise MissingColumnsError({table: missing})
     return rows

@@ -1,5 +1,6 @@
 """The Spark session and what jobs need to know about it."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -47,6 +48,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor() as pool:

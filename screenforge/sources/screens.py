@@ -1,11 +1,13 @@
 """The loaded tables of all datasets."""
 
 from collections.abc import Callable, Mapping
+from os import PathLike, fspath
 from threading import RLock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenforge.errors import MissingColumnsError
 from screenforge.operators.bounded import small_table
 from screenforge.schemas import REQUIRED_COLUMNS, require_columns, schema_of
 from screenforge.session import tune
@@ -31,9 +33,11 @@ class Screens:
         self._lock = RLock()
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Screens":
-        """The tables ``<data_dir>/<table>.parquet``, each a file or a folder."""
-        return cls(spark, lambda table: spark.read.parquet(f"{data_dir}/{table}.parquet"))
+    def open(cls, spark: SparkSession, tables: "Tables") -> "Screens":
+        """The tables ``<folder>/<table>.parquet``, each a file or a folder, or tables that are open."""
+        if isinstance(tables, Screens):
+            return tables
+        return cls(spark, lambda table: spark.read.parquet(f"{fspath(tables)}/{table}.parquet"))
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame], contributors: Catalog | None = None) -> "Screens":
@@ -52,8 +56,14 @@ class Screens:
 
     def check(self, *names: str) -> None:
         """Check the columns of several tables now, rather than halfway through a long job."""
+        missing = {}
         for name in names:
-            self.table(name)
+            try:
+                self.table(name)
+            except MissingColumnsError as error:
+                missing |= error.missing
+        if missing:
+            raise MissingColumnsError(missing)
 
     @property
     def catalog(self) -> Catalog:
@@ -85,3 +95,7 @@ class Screens:
             if key not in self._known:
                 self._known[key] = compute()
             return self._known[key]
+
+
+# What every batch job reads: a folder of Parquet tables, or tables from any other source.
+Tables = str | PathLike | Screens

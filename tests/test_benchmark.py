@@ -154,8 +154,9 @@ def test_the_seed_count_is_checked_before_any_work(spark, tmp_path):
 def test_all_missing_columns_are_named(spark, example_dir, tmp_path):
     screens = Screens.open(spark, example_dir)
     genes = screens.table("genes").drop("other_id", "entrez_id")
-    tables = {"datasets": screens.table("datasets"), "genes": genes}
-    with pytest.raises(MissingColumnsError, match="genes lacks required columns: entrez_id, other_id$"):
+    tables = {"datasets": screens.table("datasets"), "genes": genes, "drugs": screens.table("genes")}
+    message = "genes lacks entrez_id, other_id; drugs lacks drug_id, smiles"
+    with pytest.raises(MissingColumnsError, match=message):
         write_benchmark(Screens.of(tables), WorkFolder.at(spark, tmp_path), SplitOptions())
 
 

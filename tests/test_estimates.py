@@ -21,7 +21,7 @@ def test_cardinalities_are_within_five_percent(result, data_dir):
     estimates = {dataset: figures for dataset, *figures in result.to_pandas().values}
     assert set(estimates) == {None, *experiments.dataset}
     for dataset, rows in [(None, experiments), *experiments.groupby("dataset")]:
-        exact = [rows.sample_id.nunique(), rows.drug_id.nunique(), rows.groupby(["sample_id", "drug_id"]).ngroups]
+        exact = [rows.groupby(key).ngroups for key in ("sample_id", "drug_id", ["sample_id", "drug_id"])]
         assert estimates[dataset][0] == len(rows)
         assert estimates[dataset][1:] == pytest.approx(exact, rel=0.05, abs=2)
 

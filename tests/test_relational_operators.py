@@ -18,9 +18,8 @@ from tests.support import rows_of
 
 
 @pytest.fixture
-def no_broadcasts(spark, monkeypatch):
+def no_broadcasts(spark):
     """Plan as for tables that are too large to broadcast."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
