@@ -79,17 +79,24 @@ def exposure_time_effect(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def metric_correlations(spark: SparkSession, tables: Tables) -> DataFrame:
     """How closely each two response metrics track each other in a dataset, to choose a label."""
-    response = widen_metrics(Screens.open(spark, tables).listed("experiments"))
+    screens = Screens.open(spark, tables)
+    response = widen_metrics(screens.listed("experiments"))
     finite = response.withColumns({name: F.when(is_finite(name), F.col(name)) for name in METRICS})
-    pairs = ", ".join(
-        f"""named_struct('metric_a', '{a}', 'metric_b', '{b}',
-                         'x', nvl2({b}, {a}, NULL), 'y', nvl2({a}, {b}, NULL))"""
-        for a, b in combinations(sorted(METRICS), 2)
-    )
+    pairs = list(combinations(sorted(METRICS), 2))
+    values = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
+    names_a, names_b = (F.lit(list(names)) for names in zip(*pairs))
     return (
-        finite.selectExpr("dataset", f"inline(array({pairs}))")
-        .groupBy("dataset", "metric_a", "metric_b")
+        finite.selectExpr("dataset_rank", f"stack({len(pairs)}, {values}) AS (pair, a, b)")
+        .selectExpr("*", "nvl2(b, a, NULL) AS x", "nvl2(a, b, NULL) AS y")
+        .groupBy("dataset_rank", "pair")
         .agg(F.count("x").alias("n_rows"), pearson("x", "y", min_rows=3).alias("pearson"))
+        .select(
+            screens.catalog.name_of("dataset_rank").alias("dataset"),
+            F.get(names_a, "pair").alias("metric_a"),
+            F.get(names_b, "pair").alias("metric_b"),
+            "n_rows",
+            "pearson",
+        )
     )
 
 

@@ -2,7 +2,8 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,12 +54,28 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write(Screens.open(spark, args.input), work, args.splits)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    work = WorkFolder.at(spark, args.work_dir, args.overwrite)
+    work.claim(args.job.__name__)
+    return work.save(args.job(spark, args.input), args.job.__name__).selectExpr("count(*) AS n_rows")
+
+
+def _job(name: str) -> Callable:
+    module, _, function = name.rpartition(".")
+    try:
+        return pkgutil.resolve_name(f"{__package__}.{module}:{function}")
+    except (ImportError, AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"there is no job {name}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="screenforge")
     commands = parser.add_subparsers(dest="command", required=True)
     load = commands.add_parser("load", help="turn downloaded files into typed tables")
     build = commands.add_parser("build", help="write the whole benchmark")
-    for command, run in ((load, _load), (build, _build)):
+    report = commands.add_parser("report", help="store the result of an audit, analysis or model")
+    report.add_argument("job", type=_job, help="such as audits.leakage.split_leakage_audit")
+    for command, run in ((load, _load), (build, _build), (report, _report)):
         command.set_defaults(run=run)
         command.add_argument("input", help="the folder to read")
         command.add_argument("work_dir", help="the folder to write in")

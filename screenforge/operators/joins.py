@@ -14,7 +14,7 @@ from screenforge.storage.scratch import materialize, materialize_at, scratch_pat
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 100_000
 
-_ID_TYPES = ("string", "int", "bigint")
+_ID_TYPES = ("string", "int", "bigint", "timestamp")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -9,15 +9,15 @@ from screenforge.plans.response import LABELLED_KEY, is_response_metric, per_met
 from screenforge.plans.scores import auc_readings
 from screenforge.schemas import EXPERIMENT_KEY, METRICS, UNMAPPED_GENE
 from screenforge.sources.screens import Screens
-from screenforge.storage.scratch import materialize
 from screenforge.storage.stored_table import StoredTable
 from screenforge.storage.work_folder import WorkFolder
 from screenforge.streaming.runner import (
     batch_label,
+    commit_batch,
+    maintain_rollup,
     maintain_table,
     read_stream,
     run_available,
-    with_first_sightings,
 )
 
 LATE_AFTER_HOURS = 168
@@ -78,19 +78,20 @@ def stream_weekly_screening(
             F.when(F.expr("metric = 'auc'") & is_finite("reading"), F.col("reading")).alias("auc"),
         )
     )
-    on_time = "NOT first_sighting AND NOT late"
-    figures = (
-        with_first_sightings(rows, [*week, "sample_id"], "NOT late")
-        .groupBy(week)
-        .agg(
-            F.expr(f"count_if({on_time}) AS n_rows"),
-            F.expr("count_if(late) AS n_late"),
-            F.expr(f"count_if({on_time} AND missing) AS n_missing"),
-            F.expr("count_if(first_sighting) AS n_samples"),
-            F.expr(f"avg(IF({on_time}, auc, NULL)) AS mean_auc"),
-        )
+    per_sample = rows.groupBy(*week, "sample_id").agg(
+        F.expr("count_if(NOT late) AS n_rows"),
+        F.expr("count_if(late) AS n_late"),
+        F.expr("count_if(NOT late AND missing) AS n_missing"),
+        F.expr("sum(IF(late, NULL, auc)) AS auc_sum"),
+        F.expr("count(IF(late, NULL, auc)) AS n_auc"),
     )
-    return maintain_table(figures, week, WorkFolder.at(spark, work_dir).path("weekly_stream"))
+    totals = [
+        *[F.sum(count).alias(count) for count in ("n_rows", "n_late", "n_missing")],
+        F.expr("count_if(n_rows > 0) AS n_samples"),
+        F.expr("try_divide(sum(auc_sum), sum(n_auc)) AS mean_auc"),
+    ]
+    folder = WorkFolder.at(spark, work_dir).path("weekly_stream")
+    return maintain_rollup(per_sample, week, "sample_id", totals, folder)
 
 
 def stream_trainable_pairs(
@@ -123,9 +124,9 @@ def stream_trainable_pairs(
     pairs = StoredTable(spark, f"{folder}/table", f"sample_id bigint, drug_id string, {times}", pair)
 
     def on_batch(changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed, "changed-arrivals")
-        arrivals.upsert(changed, batch_label(batch))
-        pairs.upsert(_changed_pairs(changed, arrivals.read()), batch_label(batch))
+        commit_batch(arrivals, changed, batch)
+        label = batch_label(batch)
+        pairs.upsert(_changed_pairs(arrivals.changes(label), arrivals.read()), label)
 
     run_available(earliest, folder, on_batch)
     return pairs.read()

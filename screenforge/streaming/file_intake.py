@@ -15,10 +15,15 @@ from screenforge.storage.stored_table import append_once
 from screenforge.storage.work_folder import WorkFolder
 from screenforge.streaming.runner import read_stream, run_available
 
+# One row per batch and distinct delivery in it. It is also the stream's memory of what it has loaded.
 LEDGER = "ledger"
 
 _SOURCE = ["dataset", "kind"]
+_DELIVERY = [*_SOURCE, "file_name", "digest"]
 _COUNTS = ("n_files", "n_deliveries", "n_rejected", "n_bad_lines", "n_rows")
+_LEDGER_SCHEMA = ", ".join(
+    [*(f"{column} string" for column in _DELIVERY), *(f"{count} bigint" for count in _COUNTS), "batch bigint"]
+)
 
 
 def stream_file_intake(
@@ -30,40 +35,44 @@ def stream_file_intake(
 ) -> DataFrame:
     """Validate and load each download once, however often and however much later it is resent.
 
-    Good rows are appended to a table per kind, and flawed files and bad lines to a quarantine. The
-    stream remembers only a digest of each delivery. Returns the totals per dataset and kind.
+    Files with the same dataset, kind, name and text are one *delivery*. Its good rows are appended to
+    a table per kind, and flawed files and bad lines to a quarantine. Returns the totals so far.
     """
     catalog = Screens.open(spark, data_dir).catalog
     files = catalog.keep(read_stream(spark, data_dir, "download_files", files_per_batch))
-    deliveries = files.withColumn("digest", F.sha2("file_text", 256))
-    deliveries = deliveries.dropDuplicates([*_SOURCE, "file_name", "digest"])
-    receipts = files.select(*_SOURCE)
-
     folder = WorkFolder.at(spark, work_dir).path("intake_stream")
     FileSystem(spark, folder).make_folder(f"{folder}/{LEDGER}")
-    run_available(union_all([deliveries, receipts]), folder, partial(_load_batch, folder))
+    run_available(files, folder, partial(_load_batch, folder))
+    totals = [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in _COUNTS]
+    return _read_ledger(spark, folder).groupBy(_SOURCE).agg(*totals)
 
-    schema = f"dataset string, kind string, {' bigint, '.join(_COUNTS)} bigint"
-    ledger = spark.read.schema(schema).parquet(f"{folder}/{LEDGER}")
-    return ledger.groupBy(_SOURCE).agg(*[F.sum(count).alias(count) for count in _COUNTS])
 
+def _load_batch(folder: str, files: DataFrame, batch: int) -> None:
+    spark = files.sparkSession
+    deliveries = materialize(
+        files.withColumn("digest", F.expr("coalesce(sha2(file_text, 256), 'no text')"))
+        .groupBy(_DELIVERY)
+        .agg(F.min("file_id").alias("file_id"), F.count("*").alias("n_files")),
+        "deliveries",
+    )
+    new = deliveries.join(_read_ledger(spark, folder).where(f"batch < {batch}"), _DELIVERY, "left_anti")
+    intake = Intake.of(files.join(new, "file_id", "left_semi"))
 
-def _load_batch(folder: str, arrivals: DataFrame, batch: int) -> None:
-    """Load a batch of new deliveries and of receipts, which are the rows without a file id."""
-    arrivals = materialize(arrivals, "arrivals")
-    intake = Intake.of(arrivals.where("file_id IS NOT NULL"))
-    events = union_all(
-        [
-            arrivals.selectExpr(*_SOURCE, "file_id IS NULL AS n_files"),
-            intake.files.selectExpr(*_SOURCE, "true AS n_deliveries", "verdict = 'rejected' AS n_rejected"),
-            intake.lines.selectExpr(
-                *_SOURCE, "reason IS NOT NULL AS n_bad_lines", "reason IS NULL AS n_rows"
-            ),
-        ]
+    outcomes = (
+        union_all([intake.files, intake.lines])
+        .groupBy("file_id")
+        .agg(
+            F.expr("count(verdict) AS n_deliveries"),
+            F.expr("count_if(verdict = 'rejected') AS n_rejected"),
+            F.expr("count(reason) AS n_bad_lines"),
+            F.expr("count(line_no) - count(reason) AS n_rows"),
+        )
     )
-    ledger = events.groupBy(_SOURCE).agg(*[F.count_if(count).alias(count) for count in _COUNTS])
-    outputs = intake.tables() | intake.quarantine() | {LEDGER: ledger}
+    outputs = intake.tables() | intake.quarantine() | {LEDGER: deliveries.join(outcomes, "file_id", "left")}
     concurrently(
-        arrivals.sparkSession,
-        [partial(append_once, rows, f"{folder}/{name}", batch) for name, rows in outputs.items()],
+        spark, [partial(append_once, rows, f"{folder}/{name}", batch) for name, rows in outputs.items()]
     )
+
+
+def _read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(f"{folder}/{LEDGER}")

@@ -10,13 +10,7 @@ from screenforge.sources.screens import Screens
 from screenforge.storage.scratch import materialize
 from screenforge.storage.stored_table import StoredTable
 from screenforge.storage.work_folder import WorkFolder
-from screenforge.streaming.runner import (
-    batch_label,
-    maintain_table,
-    read_stream,
-    run_available,
-    with_first_sightings,
-)
+from screenforge.streaming.runner import batch_label, maintain_rollup, read_stream, run_available
 
 _CELL = ["sample_id", "entrez_id"]
 _CELL_SCHEMA = "sample_id bigint, entrez_id bigint, dataset string, reading double, n_readings bigint"
@@ -89,15 +83,11 @@ def stream_mutation_counts(
     """Keep the distinct mutations per sample and gene current; a repeated report counts once."""
     datasets = Screens.open(spark, data_dir).contributors
     reports = datasets.keep(read_stream(spark, data_dir, "mutations", files_per_batch))
-    counts = (
-        with_first_sightings(reports.where("entrez_id IS NOT NULL"), [*VARIANT_KEY], "mutation IS NOT NULL")
-        .groupBy(_CELL)
-        .agg(
-            F.count_if("first_sighting").alias("n_mutations"),
-            F.min("received_at").alias("first_received_at"),
-        )
-    )
-    return maintain_table(counts, _CELL, WorkFolder.at(spark, work_dir).path("mutation_stream"))
+    variants = reports.where("entrez_id IS NOT NULL").groupBy(*VARIANT_KEY)
+    variants = variants.agg(F.min("received_at").alias("received_at"))
+    totals = [F.count("mutation").alias("n_mutations"), F.min("received_at").alias("first_received_at")]
+    folder = WorkFolder.at(spark, work_dir).path("mutation_stream")
+    return maintain_rollup(variants, _CELL, "mutation", totals, folder)
 
 
 def _with_earlier_readings(cells: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from screenforge.operators.joins import lookup
 from screenforge.schemas import schema_of
 from screenforge.storage.stored_table import StoredTable
 
@@ -32,18 +33,6 @@ def read_stream(
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def with_first_sightings(stream: DataFrame, keys: list[str], condition: str = "true") -> DataFrame:
-    """The stream's rows, and once more, marked ``first_sighting``, the first row of each key.
-
-    Counting the marked rows gives an exact distinct count, which streams do not offer, next to plain
-    aggregates of the others. The state is one entry per key, never a set that grows in one entry.
-    """
-    firsts = stream.where(condition).dropDuplicates(keys)
-    return stream.withColumn("first_sighting", F.lit(False)).unionByName(
-        firsts.withColumn("first_sighting", F.lit(True))
-    )
-
-
 def run_available(
     stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None]
 ) -> None:
@@ -71,17 +60,40 @@ def batch_label(batch: int) -> str:
 def maintain_table(aggregate: DataFrame, keys: list[str], folder: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a stored table, and return that."""
     table = StoredTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema.toDDL(), keys)
+    run_available(aggregate, folder, partial(commit_batch, table))
+    return table.read()
+
+
+def maintain_rollup(
+    details: DataFrame, keys: list[str], detail_key: str, totals: list[Column], folder: str
+) -> DataFrame:
+    """Keep the ``totals`` per key of a streaming aggregate that is finer by one ``detail_key``.
+
+    This gives exact distinct counts, which streams do not offer. Unlike ``dropDuplicates``, the finer
+    aggregate is combined before the shuffle, so a flood of repeats does not land on one task.
+    """
+    spark = details.sparkSession
+    fine = StoredTable(spark, f"{folder}/details", details.schema.toDDL(), [*keys, detail_key])
+    table = StoredTable(spark, f"{folder}/table", details.groupBy(keys).agg(*totals).schema.toDDL(), keys)
 
     def on_batch(changed: DataFrame, batch: int) -> None:
-        if batch_label(batch) in table.labels():
-            changed.write.save(format="noop", mode="append")
-        else:
-            table.upsert(changed, batch_label(batch))
+        commit_batch(fine, changed, batch)
+        touched = fine.changes(batch_label(batch)).select(keys).distinct()
+        rolled_up = lookup(fine.read(), touched, keys, "left_semi").groupBy(keys).agg(*totals)
+        table.upsert(rolled_up, batch_label(batch))
 
-    run_available(aggregate, folder, on_batch)
+    run_available(details, folder, on_batch)
     return table.read()
 
 
+def commit_batch(table: StoredTable, changed: DataFrame, batch: int) -> None:
+    """Upsert a batch. One that is repeated after a failure is only computed, to advance the state."""
+    if batch_label(batch) in table.labels():
+        changed.write.save(format="noop", mode="append")
+    else:
+        table.upsert(changed, batch_label(batch))
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session those ``STATE_SETTINGS`` that it lacks; a stream copies them as it starts."""

@@ -184,6 +184,14 @@ def test_the_command_line_builds_and_rebuilds(spark, tmp_path, capsys, caplog):
         cli.main([*command, "--seeds", "5"])
 
 
+def test_the_command_line_stores_a_report(spark, example_dir, tmp_path):
+    assert cli.main(["report", "jobs.features.gene_reference", example_dir, str(tmp_path)]) == 0
+    stored = spark.read.parquet(f"{tmp_path}/gene_reference")
+    assert rows_of(stored) == [(101, "GA", "E9"), (102, "GB", "E2"), (102, "GB2", "E3")]
+    with pytest.raises(SystemExit):
+        cli.main(["report", "jobs.features.nothing", example_dir, str(tmp_path)])
+
+
 def test_malformed_downloads_cost_only_what_they_lack(spark, tmp_path):
     # Made-up downloads, some of them corrupted on purpose.
     header = "sample_id,drug_id,time_h,study,metric,reading\n"
