@@ -160,12 +160,12 @@ def merged_mutations(spark: SparkSession, tables: Tables) -> DataFrame:
     """The distinct mutations behind the count matrix, each with the datasets that report it."""
     screens = Screens.open(spark, tables)
     reported = screens.catalog.per_dataset("count(*)")
-    ranks = F.transform("reported", lambda n, rank: F.when(n > 0, screens.catalog.name_of(rank)))
+    origins = F.transform("reported", lambda n, rank: F.when(n > 0, screens.catalog.name_of(rank)))
     return (
         variant_reports(screens)
         .groupBy(*VARIANT_KEY)
         .agg(reported.alias("reported"), F.count("*").alias("n_reports"))
-        .select(*VARIANT_KEY, F.array_join(ranks, ",").alias("origins"), "n_reports")
+        .select(*VARIANT_KEY, F.array_join(origins, ",").alias("origins"), "n_reports")
     )
 
 

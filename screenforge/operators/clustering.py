@@ -1,15 +1,17 @@
-"""k-means clustering."""
+"""k-means clustering whose result depends on the vectors alone, not on their partitioning.
+
+A single start, as in MLlib, often ends with two centres in one cluster and none in another. Here the
+data is first cut into many small clusters, which are then merged by Ward's criterion.
+"""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenforge.functions.arrays import squared_distances
 from screenforge.operators.vectors import Vectors
-from screenforge.session import shuffle_partitions
 
+SEEDS_PER_CLUSTER = 8
 MAX_PASSES = 100
 
 # Centres count as settled when none moves by more than this share of a typical vector's length.
@@ -19,20 +21,15 @@ SETTLED_SHIFT = 1e-3
 def k_means(vectors: Vectors, k: int, typical_length: float, seed: int = 0) -> DataFrame:
     """Each ``id`` with its ``cluster`` and its ``squared_distance`` to that cluster's exact mean.
 
-    MLlib finds the centres. It can leave a cluster empty, so its result is then settled here, and
-    while clusters are missing the worst-fitting vector founds another.
+    While clusters are missing, the worst-fitting vector founds another, so all ``k`` are used if there
+    are that many distinct vectors.
     """
-    if vectors.size == 0 or vectors.width == 0:
+    if vectors.size == 0:
         return vectors.rows.selectExpr("id", "0 AS cluster", "0D AS squared_distance")
-    # MLlib samples its first centres by partition, so the layout is pinned for the seed to hold.
-    features = (
-        vectors.rows.repartition(shuffle_partitions(vectors.rows.sparkSession), "id")
-        .sortWithinPartitions("id")
-        .select(array_to_vector("vector").alias("features"))
-    )
+    _, seeds = vectors.pick(SEEDS_PER_CLUSTER * k, seed)
+    rough_centres, _ = cluster_means(vectors, seeds)
     tolerance = SETTLED_SHIFT * typical_length
-    model = KMeans(k=k, seed=seed, maxIter=MAX_PASSES, tol=tolerance).fit(features)
-    centres, means = _settle(vectors, np.array(model.clusterCenters()), tolerance)
+    centres, means = _settle(vectors, _merge(*cluster_means(vectors, rough_centres), k), tolerance)
     for _ in range(2 * k):
         if len(centres) == k:
             break
@@ -58,6 +55,19 @@ def cluster_means(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, np
     return centres + totals[:, :-1] / np.maximum(sizes, 1)[:, None], sizes
 
 
+def _merge(means: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """Join the two clusters whose union adds the least squared distance, until ``k`` are left."""
+    means, sizes = means[sizes > 0], sizes[sizes > 0].astype(float)
+    while len(means) > k:
+        costs = squared_distances(means, means) / np.add.outer(1 / sizes, 1 / sizes)
+        np.fill_diagonal(costs, np.inf)
+        pair = sorted(np.unravel_index(costs.argmin(), costs.shape))
+        means[pair[0]] = np.average(means[pair], axis=0, weights=sizes[pair])
+        sizes[pair[0]] = sizes[pair].sum()
+        means, sizes = np.delete(means, pair[1], axis=0), np.delete(sizes, pair[1])
+    return means
+
+
 def _settle(vectors: Vectors, means: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """Centres that each attract some vectors, and the means of those vectors."""
     for _ in range(MAX_PASSES):

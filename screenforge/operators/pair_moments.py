@@ -48,6 +48,7 @@ class ItemMatrix:
     items: DataFrame
     cells: DataFrame
     block_width: int
+    n_blocks: int
     n_samples: int
     tiling: Tiling
 
@@ -74,7 +75,7 @@ class ItemMatrix:
         placed = lookup(cells, layout, ["item"]).selectExpr(
             "sample_id", "item_no", "value - origin AS value", "shards"
         )
-        return cls(numbered.rows, placed, width, n_samples, tiling)
+        return cls(numbered.rows, placed, width, ceil(numbered.size / width), n_samples, tiling)
 
     def segments(self, side: str) -> DataFrame:
         """One row per sample and block, with the block's cells as arrays."""
@@ -138,12 +139,15 @@ def _tile_sums(tiles: DataFrame, left: ItemMatrix, right: ItemMatrix, min_shared
             }
         )
 
-    task = ["left_block", "right_block", "left_shards", "shard"]
+    # Tiles are few and costly, so they are dealt out in turn; hashing would pile several on one task.
+    n_tasks = shuffle_partitions(tiles.sparkSession)
+    turn = f"(left_block * {right.n_blocks} + right_block) * left_shards + shard"
     schema = f"left_no bigint, right_no bigint, n bigint, {' double, '.join(_SUMS)} double"
     sums = (
         tiles.withColumn("shard", F.expr("pmod(xxhash64(sample_id), left_shards)"))
-        .repartition(shuffle_partitions(tiles.sparkSession), *task)
-        .groupBy(task)
+        .withColumn("task", F.expr(f"int(({turn}) % {n_tasks})"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("left_block", "right_block", "left_shards", "task")
         .applyInArrow(multiply, schema)
     )
     if left.n_samples <= left.tiling.samples_per_task:

@@ -5,13 +5,14 @@ later steps read only the columns they need, and tells the planner its true size
 """
 
 import tempfile
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from screenforge.errors import ScreenforgeError
 from screenforge.storage.files import FileSystem, unique_name
 
+_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session gets a default."""
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ScreenforgeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="screenforge-"))
     return context.getCheckpointDir()
@@ -27,7 +28,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. What is written there goes when the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{unique_name(label)}"
+    application, shared = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, shared) not in _folders:
+        _folders[application, shared] = FileSystem(spark, shared).application_folder(shared, "screenforge")
+    return f"{_folders[application, shared]}/{unique_name(label)}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -39,8 +43,3 @@ def materialize_at(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    return FileSystem(spark, shared).application_folder(shared, "screenforge")

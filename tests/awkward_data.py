@@ -57,7 +57,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
                 pick(GENES[1:]),
                 dataset,
                 position,
-                pick([None, "", "G", "G", "g", 'G"1', "G\t2"]),
+                pick([None, "", "G", "G", "g", 'G"1', "G\t2", "G\r\n3"]),
                 pick([None, f"E{position}", f"E{position}"]),
                 pick(["ensembl_gene", "ensembl_gene", "Ensembl_Gene", "alias", None]),
             )
