@@ -7,6 +7,7 @@ from screenforge.functions.arrays import dot
 from screenforge.operators.joins import lookup
 from screenforge.operators.ridge import NO_FLAGS, Ridge, fit_ridge
 from screenforge.plans.expression_vectors import ExpressionVectors
+from screenforge.plans.matrices import GeneAxis
 from screenforge.plans.scores import pooled_scores
 from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
@@ -40,27 +41,24 @@ def per_drug_ridge_models(
     well_tested = scores.groupBy("drug_id").count().where(f"count >= {min_samples}")
     examples = lookup(lookup(scores, well_tested, ["drug_id"], "left_semi"), vectors, ["sample_id"])
 
+    models = work.save(_fit_models(examples, expression.genes, penalty), MODELS_TABLE)
+    coefficients = models.selectExpr("drug_id", "intercept", "gene_weights.weight AS weights")
+    fitted = (F.col("intercept") + dot("weights", "vector")).alias("fitted")
+    return lookup(examples, coefficients, ["drug_id"]).select("drug_id", "sample_id", "score", fitted)
+
+
+def _fit_models(examples: DataFrame, genes: GeneAxis, penalty: float) -> DataFrame:
     design = examples.selectExpr(
-        "drug_id",
-        "array_prepend(vector, 1D) AS values",
-        f"{NO_FLAGS} AS flags",
-        "score AS target",
+        "drug_id", "array(1D) || vector AS values", f"{NO_FLAGS} AS flags", "score AS target"
     )
-    fits = fit_ridge(design, ["drug_id"], Ridge(1 + expression.genes.width, [penalty]))
-    genes = f"CAST(array({', '.join(map(str, expression.genes.values('entrez_id')))}) AS ARRAY<BIGINT>)"
-    weights = f"slice(weights[0], 2, {expression.genes.width})"
-    models = work.save(
-        fits.select(
+    gene_ids = ", ".join(map(str, genes.values("entrez_id")))
+    return (
+        fit_ridge(design, ["drug_id"], Ridge(1 + genes.width, [penalty]))
+        .selectExpr(
             "drug_id",
-            F.expr("weights[0][0] AS intercept"),
-            F.arrays_zip(F.expr(genes).alias("entrez_id"), F.expr(weights).alias("weight")).alias(
-                "gene_weights"
-            ),
-        ),
-        MODELS_TABLE,
-    )
-    fitted = F.col("intercept") + dot("weights", "vector")
-    coefficients = models.selectExpr("drug_id", "intercept", "gene_weights.weight AS weights")
-    return lookup(examples, coefficients, ["drug_id"]).select(
-        "drug_id", "sample_id", "score", fitted.alias("fitted")
+            "weights[0][0] AS intercept",
+            f"CAST(array({gene_ids}) AS ARRAY<BIGINT>) AS entrez_id",
+            f"slice(weights[0], 2, {genes.width}) AS weight",
+        )
+        .selectExpr("drug_id", "intercept", "arrays_zip(entrez_id, weight) AS gene_weights")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenforge.functions.arrays import to_entries
-from screenforge.operators.joins import lookup, union_all
+from screenforge.operators.joins import lookup
 from screenforge.operators.numbering import number_rows
 from screenforge.session import shuffle_partitions
 from screenforge.storage.scratch import materialize
@@ -39,6 +39,7 @@ class Tiling:
     samples_per_task: int = 50_000
     # Two items that each have less than this share of the samples rarely meet; see ``_rare_sums``.
     rare_share: float = 0.01
+    max_prefix_items: int = 512
 
 
 @dataclass(frozen=True)
@@ -109,13 +110,13 @@ def moments_within(matrix: ItemMatrix, min_shared: int) -> DataFrame:
     """Like ``moments_between``, for each unordered pair of different items of one matrix."""
     n_rare = matrix.items.where(f"size < {matrix.tiling.rare_share * matrix.n_samples}").count()
     rare_blocks = n_rare // matrix.block_width
-    common = matrix.segments("right").where(f"right_block >= {rare_blocks}")
-    tiles = matrix.segments("left").join(common, "sample_id").where("left_block <= right_block")
-    sums = [_tile_sums(tiles, matrix, matrix, min_shared).where("left_no < right_no")]
-    if rare_blocks:
-        rare = matrix.cells.where(f"item_no < {rare_blocks * matrix.block_width}")
-        sums.append(_rare_sums(rare, min_shared))
-    return _moments(union_all(sums), matrix, matrix)
+    rare_cells = matrix.cells.where(f"item_no < {rare_blocks * matrix.block_width}")
+    among_rare = _rare_sums(rare_cells, min_shared, matrix.tiling) if rare_blocks else None
+
+    right = matrix.segments("right").where(f"right_block >= {0 if among_rare is None else rare_blocks}")
+    tiles = matrix.segments("left").join(right, "sample_id").where("left_block <= right_block")
+    sums = _tile_sums(tiles, matrix, matrix, min_shared).where("left_no < right_no")
+    return _moments(sums if among_rare is None else sums.unionByName(among_rare), matrix, matrix)
 
 
 def in_both_directions(pairs: DataFrame, *columns: str) -> DataFrame:
@@ -183,13 +184,14 @@ def _multiply_out(batches: Iterator[pa.RecordBatch], left_width: int, right_widt
     return totals
 
 
-def _rare_sums(cells: DataFrame, min_shared: int) -> DataFrame:
+def _rare_sums(cells: DataFrame, min_shared: int, tiling: Tiling) -> DataFrame | None:
     """The sums for pairs of rare items, whose tiles would be nearly empty.
 
     Uses the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
     Cleaning", ICDE 2006. Two items with ``min_shared`` common samples still have two in common after
     each sets aside its ``min_shared - 2`` busiest samples. So no pair is missed, although a sample
-    that was tested with everything proposes none.
+    that was tested with everything proposes none. If some sample would still propose too many, the
+    items are not so rare after all, and None is returned to leave them to the tiles.
     """
     cells = cells.select("sample_id", "item_no", "value")
     loads = cells.groupBy("sample_id").agg(F.count("*").alias("load"))
@@ -202,6 +204,8 @@ def _rare_sums(cells: DataFrame, min_shared: int) -> DataFrame:
 
     set_aside = max(min_shared - 2, 0)
     prefixes = ranked.where(f"rank > {set_aside}")
+    if not prefixes.groupBy("sample_id").count().where(f"count > {tiling.max_prefix_items}").isEmpty():
+        return None
     candidates = (
         side(prefixes, "left", "x")
         .join(side(prefixes, "right", "y"), "sample_id")

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenforge.operators.bounded import collect_bounded
 
-MAX_DATASETS = 10_000
+MAX_DATASETS = 1_000
 
 _FIRST_LOOK = 2_000
 
@@ -57,11 +58,11 @@ class Catalog:
 
     def rank_of(self, name: str) -> Column:
         """The rank for a column of dataset names."""
-        return F.array_position(self._names_array(), F.col(name)).cast("int") - 1
+        return F.array_position(self._names_array, F.col(name)).cast("int") - 1
 
     def name_of(self, rank: Column | str) -> Column:
         """The dataset name for a column of ranks."""
-        return F.get(self._names_array(), rank)
+        return F.get(self._names_array, rank)
 
     def per_dataset(self, aggregate: str) -> Column:
         """An array, indexed by rank, of a SQL aggregate over each dataset's rows of the group."""
@@ -69,5 +70,6 @@ class Catalog:
         parts = [f"{aggregate} FILTER (WHERE dataset_rank = {rank})" for rank in ranks or [0]]
         return F.expr(f"array({', '.join(parts)})")
 
+    @cached_property
     def _names_array(self) -> Column:
         return F.lit(list(self.names)).cast("array<string>")

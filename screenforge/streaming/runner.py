@@ -26,7 +26,8 @@ def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet file or growing folder ``<data_dir>/<table>.parquet``, with its declared schema."""
-    reader = spark.readStream.schema(schema_of(table))
+    # By default Spark would skip a newly delivered file whose time stamp is more than a week old.
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a plain path only if it is a folder; as a pattern it may be a file too.

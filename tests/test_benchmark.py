@@ -11,6 +11,7 @@ from screenforge.jobs.benchmark import build_benchmark, build_benchmark_from_fil
 from screenforge.jobs.features import expression_sample_vectors
 from screenforge.jobs.labels import dataset_row_lists, response_table
 from screenforge.plans.splits import SplitOptions
+from screenforge.sinks import row_lists
 from screenforge.sources.screens import Screens
 from screenforge.storage.work_folder import WorkFolder
 from tests.support import expected_frame, file_fields, file_text, listed_numbers, rows_of, write_tables
@@ -94,7 +95,8 @@ def test_lists_can_be_confined_to_a_datasets_own_rows(spark, example_dir):
 
 
 @pytest.mark.parametrize("tables", ["screens_dir", "awkward_dir"])
-def test_the_manifest_describes_files_that_are_in_order(request, spark, tmp_path, tables):
+def test_the_manifest_describes_files_that_are_in_order(request, spark, tmp_path, monkeypatch, tables):
+    monkeypatch.setattr(row_lists, "MIN_BLOCK_ROWS", 6_000)
     data_dir, out = request.getfixturevalue(tables), tmp_path / "data_out"
     manifest = {file.path: file for file in build_benchmark(spark, data_dir, work_dir=tmp_path).collect()}
     assert set(manifest) == set(all_files(tmp_path))

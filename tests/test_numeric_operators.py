@@ -1,5 +1,6 @@
 """Each operator against NumPy, with its limits set so low that the paths for large data run."""
 
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,7 @@ from screenforge.operators.neighbors import SearchSettings, nearest_neighbors
 from screenforge.operators.pair_moments import ItemMatrix, Tiling, moments_between, moments_within
 from screenforge.operators.principal_axes import PrincipalAxes
 from screenforge.operators.ridge import Ridge, fit_ridge
+from screenforge.operators.sparse_solver import solve_sparse
 from screenforge.operators.vectors import Vectors
 from tests.support import frame
 
@@ -44,7 +46,7 @@ def correlation(x: np.ndarray, y: np.ndarray) -> tuple:
     return len(x), pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-8) if np.ptp(x) and np.ptp(y) else None
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), SMALL_TILES])
+@pytest.mark.parametrize("tiling", [Tiling(), SMALL_TILES, replace(SMALL_TILES, max_prefix_items=2)])
 def test_correlations_within_a_matrix(spark, tiling):
     values = gappy_values(0, 40)
     pairs = moments_within(as_items(spark, values, 5, tiling), 5).collect()
@@ -82,6 +84,18 @@ def test_ridge_weights_solve_the_normal_equations(spark, free_intercept):
             assert found == pytest.approx(np.linalg.solve(x[own].T @ x[own] + penalties, x[own].T @ y[own]))
 
 
+def test_a_sparse_system_with_a_hub_is_solved(spark):
+    matrix = np.diag([60.0, *[2.0, 3.0] * 20])
+    matrix[0, 1:-1] = matrix[1:-1, 0] = 1.0
+    target = np.random.default_rng(0).normal(size=len(matrix))
+    nodes = [(node, min(node, 1), matrix[node, node], value) for node, value in enumerate(target)]
+    entries = [(i, j, matrix[i, j]) for i, j in zip(*np.nonzero(matrix)) if i != j]
+    unknowns = small_table(spark, nodes, "node bigint, group int, diagonal double, target double")
+    links = small_table(spark, entries, "node bigint, other bigint, weight double")
+    solution = frame(solve_sparse(unknowns, links, 3, 1e-7, rows_per_salt=5)).sort_values("node")
+    assert solution.x.to_numpy() == pytest.approx(np.linalg.solve(matrix, target), abs=1e-7)
+
+
 @pytest.mark.parametrize("max_entries", [10_000, 300])
 def test_principal_axes_equal_the_leading_eigenvectors(spark, max_entries):
     points = np.random.default_rng(0).normal(size=(200, 30)) * 0.7 ** np.arange(30)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from screenforge.audits.leakage import split_leakage_audit
+from screenforge.errors import OutputExistsError
 from screenforge.jobs.labels import split_cancer_blind, split_drug_blind, split_mixed_set
 from screenforge.models.baselines import split_baseline_scores
 from screenforge.plans.response import list_rows, number_response_with_lists
@@ -66,6 +67,15 @@ def test_splits_are_independent_draws_unrelated_to_row_order(lists):
     assert abs(np.corrcoef(series.T) - np.eye(12)).max() < 4 / np.sqrt(len(rows))
 
 
+def test_new_splits_replace_all_earlier_ones(spark, example_dir, tmp_path):
+    split_mixed_set(spark, example_dir, num_splits=2, work_dir=tmp_path)
+    with pytest.raises(OutputExistsError):
+        split_drug_blind(spark, example_dir, num_splits=1, work_dir=tmp_path)
+    split_drug_blind(spark, example_dir, num_splits=1, work_dir=tmp_path, overwrite=True)
+    names = {path.name for path in tmp_path.glob("data_out/splits/*.txt")}
+    assert names == {f"{dataset}_split_0_{part}.txt" for dataset in "ab" for part in ("train", "test", "val")}
+
+
 def test_other_ratios_are_met(lists):
     rows = frame(split_lists(lists, SplitOptions("cancer-blind", 1, ratio=(0, 3, 1))))
     for _, samples in rows.drop_duplicates(["dataset", "sample_id"]).groupby("dataset"):
