@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenforge.functions.values import copy_number_call
+from screenforge.operators.item_matrix import ItemMatrix
 from screenforge.operators.joins import lookup, union_all
-from screenforge.operators.pair_moments import ItemMatrix, moments_within
+from screenforge.operators.pair_moments import moments_within
 from screenforge.operators.ranking import tie_ranges
 from screenforge.plans.mutations import count_mutations, gene_variant_reports, mutated_genes
 from screenforge.plans.omics import gene_cells

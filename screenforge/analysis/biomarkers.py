@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenforge.functions.statistics import denoised, ranking_value, squared_deviations
+from screenforge.functions.statistics import denoised, squared_deviations
+from screenforge.operators.item_matrix import ItemMatrix
 from screenforge.operators.joins import lookup
-from screenforge.operators.pair_moments import CONSTANT_TOLERANCE, ItemMatrix, moments_between
-from screenforge.operators.ranking import top_k
+from screenforge.operators.pair_moments import moments_between, strongest_between
+from screenforge.operators.tiles import CONSTANT_TOLERANCE, Shortlist
 from screenforge.plans.mutations import mutated_genes, variant_reports
 from screenforge.plans.omics import finite_cells
 from screenforge.plans.scores import pooled_scores
@@ -21,17 +22,14 @@ def expression_response_biomarkers(
     """The ``k`` genes whose expression best tracks each drug's score, in either direction."""
     screens = Screens.open(spark, tables)
     expression = finite_cells(screens, "transcriptomics")
-    pairs = _drug_gene_moments(pooled_scores(screens), expression, "reading", min_samples)
-    fits = pairs.where("pearson IS NOT NULL").selectExpr(
+    drugs, genes = _drugs_and_genes(pooled_scores(screens), expression, "reading", min_samples)
+    return strongest_between(drugs, genes, min_samples, Shortlist(k, either_sign=True)).selectExpr(
         "left AS drug_id",
+        "rank AS gene_rank",
         "right AS entrez_id",
         "n_samples",
         "pearson",
-        "try_divide(co_deviations, right_deviations) AS slope",
-    )
-    strongest_first = [ranking_value("abs(pearson)").desc(), "entrez_id"]
-    return top_k(fits, ["drug_id"], strongest_first, k, "gene_rank").select(
-        "drug_id", "gene_rank", "entrez_id", "n_samples", "pearson", "slope"
+        "co_deviations / right_deviations AS slope",
     )
 
 
@@ -53,7 +51,8 @@ def mutation_response_association(
         F.avg("score").alias("mean"),
         squared_deviations("score").alias("deviations"),
     )
-    mutated = _drug_gene_moments(scores, mutated_genes(screens), "1", min_group).selectExpr(
+    drugs, genes = _drugs_and_genes(scores, mutated_genes(screens), "1", min_group)
+    mutated = moments_between(drugs, genes, min_group).selectExpr(
         "left AS drug_id",
         "right AS entrez_id",
         "n_samples AS n_mutated",
@@ -86,12 +85,11 @@ def mutation_response_association(
     )
 
 
-def _drug_gene_moments(scores: DataFrame, cells: DataFrame, value: str, min_shared: int) -> DataFrame:
-    drugs, genes = concurrently(
+def _drugs_and_genes(scores: DataFrame, cells: DataFrame, value: str, min_samples: int) -> list[ItemMatrix]:
+    return concurrently(
         scores.sparkSession,
         [
-            lambda: ItemMatrix.of(scores, "drug_id", "score", min_shared),
-            lambda: ItemMatrix.of(cells, "entrez_id", value, min_shared),
+            lambda: ItemMatrix.of(scores, "drug_id", "score", min_samples),
+            lambda: ItemMatrix.of(cells, "entrez_id", value, min_samples),
         ],
     )
-    return moments_between(drugs, genes, min_shared)

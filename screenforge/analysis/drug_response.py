@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from screenforge.functions.statistics import denoised, pearson, ranking_value, sample_variance
 from screenforge.functions.values import is_finite
+from screenforge.operators.item_matrix import ItemMatrix
 from screenforge.operators.joins import lookup
-from screenforge.operators.pair_moments import ItemMatrix, in_both_directions, moments_within
+from screenforge.operators.pair_moments import strongest_within
 from screenforge.operators.ranking import exact_quantiles, top_k
+from screenforge.operators.tiles import Shortlist
 from screenforge.plans.response import has_auc_label, widen_metrics
 from screenforge.plans.scores import dataset_scores, pooled_scores
 from screenforge.schemas import METRICS
@@ -105,9 +107,6 @@ def drug_profile_similarity(
 ) -> DataFrame:
     """Each drug's ``k`` most correlated drugs across samples, a hint of a shared mechanism."""
     scores = pooled_scores(Screens.open(spark, tables))
-    pairs = moments_within(ItemMatrix.of(scores, "drug_id", "score", min_samples), min_samples)
-    directed = in_both_directions(pairs.where("pearson IS NOT NULL"), "n_samples", "pearson")
-    nearest = top_k(directed, ["item"], [ranking_value("pearson").desc(), "other"], k, "rank")
-    return nearest.selectExpr(
-        "item AS drug_id", "rank AS neighbor_rank", "other AS other_drug_id", "n_samples", "pearson"
-    )
+    drugs = ItemMatrix.of(scores, "drug_id", "score", min_samples)
+    nearest = strongest_within(drugs, min_samples, Shortlist(k, either_sign=False))
+    return nearest.toDF("drug_id", "neighbor_rank", "other_drug_id", "n_samples", "pearson")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenforge.functions.statistics import pearson, ranking_value, sample_variance, slope
+from screenforge.operators.item_matrix import ItemMatrix
 from screenforge.operators.numbering import number_rows
-from screenforge.operators.pair_moments import ItemMatrix, in_both_directions, moments_within
-from screenforge.operators.ranking import top_k
+from screenforge.operators.pair_moments import strongest_within
+from screenforge.operators.tiles import Shortlist
 from screenforge.plans.genes import gene_symbols
 from screenforge.plans.omics import finite_cells
 from screenforge.sources.screens import Screens, Tables
@@ -62,13 +63,6 @@ def gene_coexpression(
 ) -> DataFrame:
     """The co-expression network: each gene's ``k`` most strongly correlated genes."""
     cells = finite_cells(Screens.open(spark, tables), "transcriptomics")
-    pairs = moments_within(ItemMatrix.of(cells, "entrez_id", "reading", min_samples), min_samples)
-    directed = in_both_directions(pairs.where("pearson IS NOT NULL"), "n_samples", "pearson")
-    nearest = top_k(directed, ["item"], [ranking_value("abs(pearson)").desc(), "other"], k, "rank")
-    return nearest.selectExpr(
-        "item AS entrez_id",
-        "rank AS neighbor_rank",
-        "other AS other_entrez_id",
-        "n_samples",
-        "pearson",
-    )
+    genes = ItemMatrix.of(cells, "entrez_id", "reading", min_samples)
+    nearest = strongest_within(genes, min_samples, Shortlist(k, either_sign=True))
+    return nearest.toDF("entrez_id", "neighbor_rank", "other_entrez_id", "n_samples", "pearson")

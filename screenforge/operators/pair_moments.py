@@ -1,101 +1,23 @@
 """Exact statistics for pairs of items, such as genes or drugs, over the samples they share.
 
-Joining cells on their sample would make a row for every pair in every sample. The same sums are
-entries of a matrix product, so they are computed that way: items are cut into blocks, each pair of
-blocks is a *tile*, and a task multiplies out one tile while the samples stream past. Its memory
-depends only on the block width, and a tile with many samples is dealt out to several tasks.
+Joining cells on their sample would make a row for every pair in every sample. The same sums are the
+entries of a matrix product, so they are computed as one, in tiles.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenforge.functions.arrays import to_entries
+from screenforge.functions.statistics import ranking_value
+from screenforge.operators.item_matrix import ItemMatrix, Tiling
 from screenforge.operators.joins import lookup
-from screenforge.operators.numbering import number_rows
-from screenforge.session import shuffle_partitions
+from screenforge.operators.ranking import top_k
+from screenforge.operators.tiles import CONSTANT_TOLERANCE, SUMS, Shortlist, tile_sums
 from screenforge.storage.scratch import materialize
 
-# Squared deviations below this share of the summed squares are rounding noise around a constant.
-CONSTANT_TOLERANCE = 1e-12
-
-_SUMS = ("sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
-
-# A tile is multiplied this many left items at a time, on only the samples that have one of them.
-_STRIP_WIDTH = 64
-
-
-@dataclass(frozen=True)
-class Tiling:
-    """How the work is cut up. No result depends on these."""
-
-    max_block_width: int = 1024
-    min_blocks: int = 4
-    samples_per_task: int = 50_000
-    # Two items that each have less than this share of the samples rarely meet; see ``_rare_sums``.
-    rare_share: float = 0.01
-    max_prefix_items: int = 512
-
-
-@dataclass(frozen=True)
-class ItemMatrix:
-    """A sparse sample-by-item matrix whose items are numbered from the rarest to the commonest."""
-
-    items: DataFrame
-    cells: DataFrame
-    block_width: int
-    n_blocks: int
-    n_samples: int
-    tiling: Tiling
-
-    @classmethod
-    def of(
-        cls, cells: DataFrame, item: str, value: str, min_samples: int, tiling: Tiling = Tiling()
-    ) -> "ItemMatrix":
-        """From one finite value per ``sample_id`` and item, without the items that are too rare."""
-        cells = cells.selectExpr("sample_id", f"{item} AS item", f"double({value}) AS value")
-        cells = materialize(cells, "item-cells")
-        # Values are summed relative to the item's smallest one, which removes a large common offset
-        # and, unlike the mean, is not dragged away by an outlier.
-        items = cells.groupBy("item").agg(
-            F.expr("count(*) AS size"), F.expr("min_by(value, abs(value)) AS origin")
-        )
-        numbered = number_rows(items.where(f"size >= {min_samples}"), ["size", "item"], "item_no")
-        width = min(tiling.max_block_width, ceil(max(numbered.size, 1) / tiling.min_blocks))
-        n_samples = cells.agg(F.approx_count_distinct("sample_id")).first()[0]
-
-        block_samples = f"least(sum(size) OVER (PARTITION BY item_no DIV {width}), {n_samples})"
-        layout = numbered.rows.selectExpr(
-            "item", "item_no", "origin", f"ceil({block_samples} / {tiling.samples_per_task}) AS shards"
-        )
-        placed = lookup(cells, layout, ["item"]).selectExpr(
-            "sample_id", "item_no", "value - origin AS value", "shards"
-        )
-        return cls(numbered.rows, placed, width, ceil(numbered.size / width), n_samples, tiling)
-
-    def segments(self, side: str) -> DataFrame:
-        """One row per sample and block, with the block's cells as arrays."""
-        cell = f"struct(int(item_no % {self.block_width}) AS slot, value)"
-        return (
-            self.cells.withColumn("block", F.expr(f"item_no DIV {self.block_width}"))
-            .groupBy("sample_id", "block", "shards")
-            .agg(F.expr(f"collect_list({cell}) AS cells"))
-            .selectExpr(
-                "sample_id",
-                f"block AS {side}_block",
-                f"shards AS {side}_shards",
-                f"cells.slot AS {side}_slots",
-                f"cells.value AS {side}_values",
-            )
-        )
-
 
-def moments_between(left: ItemMatrix, right: ItemMatrix, min_shared: int) -> DataFrame:
+def moments_between(
+    left: ItemMatrix, right: ItemMatrix, min_shared: int, shortlist: Shortlist | None = None
+) -> DataFrame:
     """One row per ``left`` and ``right`` item that share at least ``min_shared`` samples.
 
     Over those ``n_samples``, it has each side's ``_mean`` and summed squared ``_deviations``, their
@@ -103,10 +25,10 @@ def moments_between(left: ItemMatrix, right: ItemMatrix, min_shared: int) -> Dat
     ``right_size`` count all samples of the items. The sparser matrix should be on the left.
     """
     tiles = left.segments("left").join(right.segments("right"), "sample_id")
-    return _moments(_tile_sums(tiles, left, right, min_shared), left, right)
+    return _moments(tile_sums(tiles, left, right, min_shared, shortlist), left, right)
 
 
-def moments_within(matrix: ItemMatrix, min_shared: int) -> DataFrame:
+def moments_within(matrix: ItemMatrix, min_shared: int, shortlist: Shortlist | None = None) -> DataFrame:
     """Like ``moments_between``, for each unordered pair of different items of one matrix."""
     n_rare = matrix.items.where(f"size < {matrix.tiling.rare_share * matrix.n_samples}").count()
     rare_blocks = n_rare // matrix.block_width
@@ -115,73 +37,26 @@ def moments_within(matrix: ItemMatrix, min_shared: int) -> DataFrame:
 
     right = matrix.segments("right").where(f"right_block >= {0 if among_rare is None else rare_blocks}")
     tiles = matrix.segments("left").join(right, "sample_id").where("left_block <= right_block")
-    sums = _tile_sums(tiles, matrix, matrix, min_shared).where("left_no < right_no")
+    sums = tile_sums(tiles, matrix, matrix, min_shared, shortlist).where("left_no < right_no")
     return _moments(sums if among_rare is None else sums.unionByName(among_rare), matrix, matrix)
 
 
-def in_both_directions(pairs: DataFrame, *columns: str) -> DataFrame:
-    """Each pair as an ``item`` with its ``other``, and the reverse, with symmetric ``columns``."""
-    return pairs.selectExpr("stack(2, left, right, right, left) AS (item, other)", *columns)
+def strongest_between(left: ItemMatrix, right: ItemMatrix, min_shared: int, wanted: Shortlist) -> DataFrame:
+    """Each ``left`` item's most correlated ``right`` items, with their moments and their ``rank``."""
+    return _ranked(moments_between(left, right, min_shared, wanted), wanted)
 
 
-def _tile_sums(tiles: DataFrame, left: ItemMatrix, right: ItemMatrix, min_shared: int) -> DataFrame:
-    widths = (left.block_width, right.block_width)
+def strongest_within(matrix: ItemMatrix, min_shared: int, wanted: Shortlist) -> DataFrame:
+    """Each item's most correlated others as ``left``, ``rank``, ``right``, ``n_samples``, ``pearson``."""
+    both_ways = moments_within(matrix, min_shared, wanted).selectExpr(
+        "stack(2, left, right, right, left) AS (left, right)", "n_samples", "pearson"
+    )
+    return _ranked(both_ways, wanted).select("left", "rank", "right", "n_samples", "pearson")
 
-    def multiply(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left_block, right_block, n_shards, _ = (part.as_py() for part in tile)
-        counts, *sums = _multiply_out(batches, *widths)
-        found = np.nonzero(counts >= (min_shared if n_shards == 1 else 1))
-        yield pa.record_batch(
-            {
-                "left_no": found[0] + left_block * widths[0],
-                "right_no": found[1] + right_block * widths[1],
-                "n": counts[found].astype(np.int64),
-                **{name: values[found] for name, values in zip(_SUMS, sums)},
-            }
-        )
 
-    # Tiles are few and costly, so they are dealt out in turn; hashing would pile several on one task.
-    n_tasks = shuffle_partitions(tiles.sparkSession)
-    turn = f"(left_block * {right.n_blocks} + right_block) * left_shards + shard"
-    schema = f"left_no bigint, right_no bigint, n bigint, {' double, '.join(_SUMS)} double"
-    sums = (
-        tiles.withColumn("shard", F.expr("pmod(xxhash64(sample_id), left_shards)"))
-        .withColumn("task", F.expr(f"int(({turn}) % {n_tasks})"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("left_block", "right_block", "left_shards", "task")
-        .applyInArrow(multiply, schema)
-    )
-    if left.n_samples <= left.tiling.samples_per_task:
-        return sums
-    totals = [F.sum(name).alias(name) for name in ("n", *_SUMS)]
-    return sums.groupBy("left_no", "right_no").agg(*totals).where(f"n >= {min_shared}")
-
-
-def _multiply_out(batches: Iterator[pa.RecordBatch], left_width: int, right_width: int) -> np.ndarray:
-    """The count and the five sums, for every left and right slot of a tile."""
-
-    def spread(rows: np.ndarray, slots: np.ndarray, values: np.ndarray, shape: tuple) -> tuple:
-        present, dense = np.zeros(shape), np.zeros(shape)
-        present[rows, slots], dense[rows, slots] = 1.0, values
-        return present, dense
-
-    totals = np.zeros((1 + len(_SUMS), left_width, right_width))
-    for batch in batches:
-        right = (*to_entries(batch["right_slots"]), to_entries(batch["right_values"])[1])
-        all_has_y, all_y = spread(*right, (len(batch), right_width))
-        rows, slots = to_entries(batch["left_slots"])
-        _, values = to_entries(batch["left_values"])
-        for start in range(0, left_width, _STRIP_WIDTH):
-            strip = totals[:, start : start + _STRIP_WIDTH]
-            inside = (slots >= start) & (slots < start + _STRIP_WIDTH)
-            samples, local_rows = np.unique(rows[inside], return_inverse=True)
-            shape = (len(samples), strip.shape[1])
-            has_x, x = spread(local_rows, slots[inside] - start, values[inside], shape)
-            has_y, y = all_has_y[samples], all_y[samples]
-            factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-            for total, (a, b) in zip(strip, factors):
-                total += a.T @ b
-    return totals
+def _ranked(pairs: DataFrame, wanted: Shortlist) -> DataFrame:
+    strength = ranking_value("abs(pearson)" if wanted.either_sign else "pearson")
+    return top_k(pairs.where("pearson IS NOT NULL"), ["left"], [strength.desc(), "right"], wanted.k, "rank")
 
 
 def _rare_sums(cells: DataFrame, min_shared: int, tiling: Tiling) -> DataFrame | None:
@@ -214,18 +89,17 @@ def _rare_sums(cells: DataFrame, min_shared: int, tiling: Tiling) -> DataFrame |
         .count()
         .where(f"count >= {min_shared - set_aside}")
     )
-    terms = zip(("x", "y", "x * x", "y * y", "x * y"), _SUMS)
     return (
         candidates.join(side(ranked, "left", "x"), "left_no")
         .join(side(ranked, "right", "y"), ["right_no", "sample_id"])
         .groupBy("left_no", "right_no")
-        .agg(F.expr("count(*) AS n"), *[F.expr(f"sum({term}) AS {name}") for term, name in terms])
+        .agg(*[F.expr(f"sum({term}) AS {name}") for name, term in SUMS.items()])
         .where(f"n >= {min_shared}")
     )
 
 
 def _moments(sums: DataFrame, left: ItemMatrix, right: ItemMatrix) -> DataFrame:
-    figures = ["n AS n_samples", "sum_xy - sum_x * sum_y / n AS co_deviations"]
+    figures = ["bigint(n) AS n_samples", "sum_xy - sum_x * sum_y / n AS co_deviations"]
     for side, matrix, x in (("left", left, "x"), ("right", right, "y")):
         items = matrix.items.selectExpr(
             f"item_no AS {side}_no", f"item AS {side}", f"size AS {side}_size", f"origin AS {x}_origin"

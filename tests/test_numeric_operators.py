@@ -8,13 +8,15 @@ import pytest
 
 from screenforge.operators.bounded import small_table
 from screenforge.operators.clustering import k_means
+from screenforge.operators.item_matrix import ItemMatrix, Tiling
 from screenforge.operators.neighbors import SearchSettings, nearest_neighbors
-from screenforge.operators.pair_moments import ItemMatrix, Tiling, moments_between, moments_within
+from screenforge.operators.pair_moments import moments_between, moments_within, strongest_within
 from screenforge.operators.principal_axes import PrincipalAxes
 from screenforge.operators.ridge import Ridge, fit_ridge
 from screenforge.operators.sparse_solver import solve_sparse
+from screenforge.operators.tiles import Shortlist
 from screenforge.operators.vectors import Vectors
-from tests.support import frame
+from tests.support import frame, rows_of
 
 SMALL_TILES = Tiling(max_block_width=7, samples_per_task=40, rare_share=0.3)
 
@@ -56,6 +58,15 @@ def test_correlations_within_a_matrix(spark, tiling):
     assert found == {pair: figures for pair, figures in expected.items() if figures[0] >= 5}
 
 
+def test_a_shortlist_keeps_the_first_of_many_tied_partners(spark):
+    values = np.repeat(np.random.default_rng(0).normal(size=(100, 3)), 12, axis=1) * np.arange(1, 37)
+    matrix = as_items(spark, values, 5, Tiling(min_blocks=2, samples_per_task=40))
+    partners = strongest_within(matrix, 5, Shortlist(2, either_sign=False))
+    twins = {a: [b for b in range(36) if b // 12 == a // 12 and b != a] for a in range(36)}
+    expected = [(a, rank, twins[a][rank - 1]) for a in twins for rank in (1, 2)]
+    assert rows_of(partners, "left", "rank", "right") == expected
+
+
 def test_correlations_between_two_matrices(spark):
     left, right = gappy_values(1, 150), gappy_values(2, 9)
     wide = Tiling(min_blocks=1, samples_per_task=60)
