@@ -137,7 +137,7 @@ def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A file's id is a hash of its place in the folder, and it was received when it was last modified.
     """
-    files = spark.read.format("binaryFile").load(f"{folder}/*/*")
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     return files.selectExpr(
         "xxhash64(substring_index(path, '/', -3)) AS file_id",
         "split_part(path, '/', -3) AS dataset",
