@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from screenforge.functions.statistics import pearson, ranking_value, sample_variance, slope
 from screenforge.operators.item_matrix import ItemMatrix
+from screenforge.operators.joins import union_all
 from screenforge.operators.numbering import number_rows
 from screenforge.operators.pair_moments import strongest_within
 from screenforge.operators.tiles import Shortlist
@@ -46,8 +47,12 @@ def copy_number_expression_correlation(
     cell = ["sample_id", "entrez_id"]
     expression = finite_cells(screens, "transcriptomics").selectExpr(*cell, "reading AS expression")
     copy_ratio = finite_cells(screens, "copy_number").selectExpr(*cell, "reading AS copy_ratio")
+    # Both sides are already partitioned by sample. Grouping can use that; a join would shuffle again.
     return (
-        expression.join(copy_ratio, cell)
+        union_all([expression, copy_ratio])
+        .groupBy(cell)
+        .agg(F.max("expression").alias("expression"), F.max("copy_ratio").alias("copy_ratio"))
+        .dropna()
         .groupBy("entrez_id")
         .agg(
             F.count("*").alias("n_samples"),

@@ -32,13 +32,20 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``TUNING`` wherever the session has no value of its own."""
-    for setting, value in TUNING.items():
+    """Apply ``TUNING`` and a shuffle width that fits the cores, where the session has no own value."""
+    cores = spark.sparkContext.defaultParallelism
+    width = cores if is_local(spark) else max(shuffle_partitions(spark), 3 * cores)
+    for setting, value in (TUNING | {"spark.sql.shuffle.partitions": str(width)}).items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width.
 

@@ -11,7 +11,7 @@ from screenforge.operators.bounded import collect_bounded
 
 MAX_DATASETS = 1_000
 
-_FIRST_LOOK = 2_000
+_FIRST_LOOK = 5_000
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,8 @@ class Catalog:
     def found_in(self, rows: DataFrame) -> "Catalog":
         """These datasets, as far as ``rows`` has any row of them.
 
-        The first rows reveal most of them. The full scan then asks only for the others, which lets
-        Parquet skip nearly every row group by its dictionary.
+        The first rows usually reveal the large ones. The scan of the whole table then asks only for the
+        others, and Parquet skips every row group whose dictionary has none of those.
         """
         names = rows.select("dataset")
         found = {name for (name,) in names.take(_FIRST_LOOK)}

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from screenforge.errors import ScreenforgeError
+from screenforge.session import is_local
 from screenforge.storage.files import FileSystem, unique_name
 
 _folders: dict[tuple[str, str], str] = {}
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ScreenforgeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="screenforge-"))
     return context.getCheckpointDir()
