@@ -7,7 +7,7 @@ from screenforge.functions.statistics import denoised, squared_deviations
 from screenforge.operators.item_matrix import ItemMatrix
 from screenforge.operators.joins import lookup
 from screenforge.operators.pair_moments import moments_between, strongest_between
-from screenforge.operators.tiles import CONSTANT_TOLERANCE, Shortlist
+from screenforge.operators.tiles import Shortlist
 from screenforge.plans.mutations import mutated_genes, variant_reports
 from screenforge.plans.omics import finite_cells
 from screenforge.plans.scores import pooled_scores
@@ -15,6 +15,9 @@ from screenforge.session import concurrently
 from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
 
+# A difference below this share of what it was taken from has lost too many digits.
+_MIN_REMAINDER = 1e-5
+
 
 def expression_response_biomarkers(
     spark: SparkSession, tables: Tables, *, k: int = 10, min_samples: int = 10
@@ -33,56 +36,58 @@ def expression_response_biomarkers(
     )
 
 
-def mutation_response_association(
-    spark: SparkSession, tables: Tables, *, min_group: int = 5
-) -> DataFrame:
+def mutation_response_association(spark: SparkSession, tables: Tables, *, min_group: int = 5) -> DataFrame:
     """Welch's t, per drug and gene, for the scores of mutated against wild samples.
 
-    Samples without any reported mutation were not sequenced and are in neither group. The wild group
-    is never listed: its moments are the drug's totals less those of the mutated group.
+    Samples without any reported mutation were not sequenced and are in neither group.
     """
     if min_group < 2:
         raise ValueError("a group needs at least two samples to have a variance")
     screens = Screens.open(spark, tables)
     sequenced = variant_reports(screens).select("sample_id").distinct()
     scores = materialize(lookup(pooled_scores(screens), sequenced, ["sample_id"], "left_semi"), "scores")
-    totals = scores.groupBy("drug_id").agg(
-        F.count("*").alias("n"),
-        F.avg("score").alias("mean"),
-        squared_deviations("score").alias("deviations"),
-    )
-    drugs, genes = _drugs_and_genes(scores, mutated_genes(screens), "1", min_group)
-    mutated = moments_between(drugs, genes, min_group).selectExpr(
+    mutations = mutated_genes(screens)
+    mutated = moments_between(*_drugs_and_genes(scores, mutations, "1", min_group), min_group).selectExpr(
         "left AS drug_id",
         "right AS entrez_id",
         "n_samples AS n_mutated",
+        "left_size - n_samples AS n_wild",
         "left_mean AS mean_mutated",
         "left_deviations AS within_mutated",
     )
-    remaining = "deviations - within_mutated - pow(gap, 2) * n_mutated * n_wild / n"
-    groups = (
-        mutated.join(totals, "drug_id")
-        .withColumn("n_wild", F.expr("n - n_mutated"))
-        .where(f"n_wild >= {min_group}")
-        .withColumn("gap", F.expr("(mean_mutated - mean) * n / n_wild"))
-        .withColumn(
-            "within_wild",
-            F.expr(f"IF({remaining} > {CONSTANT_TOLERANCE} * deviations, {remaining}, 0D)"),
-        )
-    )
+    groups = _with_wild_moments(mutated.where(f"n_wild >= {min_group}"), scores, mutations)
     variance = "within_mutated / n_mutated / (n_mutated - 1) + within_wild / n_wild / (n_wild - 1)"
-    figures = {
-        "mean_mutated": "mean_mutated",
-        "mean_wild": "mean_mutated - gap",
-        "welch_t": f"try_divide(gap, sqrt({variance}))",
-    }
-    return groups.select(
-        "drug_id",
-        "entrez_id",
-        "n_mutated",
-        "n_wild",
-        *[denoised(figure, 1e-9).alias(name) for name, figure in figures.items()],
+    tested = groups.withColumn("welch_t", F.expr(f"try_divide(mean_mutated - mean_wild, sqrt({variance}))"))
+    figures = [denoised(name, 1e-9).alias(name) for name in ("mean_mutated", "mean_wild", "welch_t")]
+    return tested.select("drug_id", "entrez_id", "n_mutated", "n_wild", *figures)
+
+
+def _with_wild_moments(mutated: DataFrame, scores: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Add the mean and the squared deviations of each drug and gene's wild group.
+
+    Nearly every sample is wild for nearly every gene, so these are the drug's totals less those of the
+    mutated group. Only where that subtraction leaves too few digits are the wild samples listed.
+    """
+    pair = ["drug_id", "entrez_id"]
+    mean, deviations = F.avg("score"), squared_deviations("score")
+    totals = scores.groupBy("drug_id").agg(mean.alias("mean"), deviations.alias("deviations"))
+    between = "pow(mean_mutated - mean, 2) * n_mutated * (n_mutated + n_wild) / n_wild"
+    groups = materialize(
+        mutated.join(totals, "drug_id").selectExpr(
+            *mutated.columns,
+            "mean - (mean_mutated - mean) * n_mutated / n_wild AS mean_wild",
+            f"greatest(deviations - within_mutated - {between}, 0D) AS within_wild",
+            "deviations",
+        ),
+        "mutation-groups",
     )
+    imprecise = F.col("within_wild") < _MIN_REMAINDER * F.col("deviations")
+    if groups.where(imprecise).isEmpty():
+        return groups
+    wild = lookup(scores, groups.where(imprecise).select(pair), ["drug_id"])
+    wild = wild.join(mutations, ["sample_id", "entrez_id"], "left_anti")
+    exact = wild.groupBy(pair).agg(mean.alias("mean_wild"), deviations.alias("within_wild"))
+    return groups.where(~imprecise).unionByName(groups.drop("mean_wild", "within_wild").join(exact, pair))
 
 
 def _drugs_and_genes(scores: DataFrame, cells: DataFrame, value: str, min_samples: int) -> list[ItemMatrix]:

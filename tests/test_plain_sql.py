@@ -1,11 +1,14 @@
 """Every query with a fully determined result must equal its plain SQL statement."""
 
+import pytest
+
 from screenforge.analysis import alterations, biomarkers, drug_response, gene_expression
 from screenforge.audits import coverage, drug_identity, inventory, overlap
 from screenforge.jobs import features, intake, labels, updates
 from screenforge.models import baselines
 from screenforge.streaming import experiments, file_intake, omics
-from tests.support import assert_same_rows, run_plain_sql, runs
+from tests.awkward_data import awkward_tables
+from tests.support import assert_same_rows, run_plain_sql, runs, write_tables
 
 QUERIES = [
     labels.response_table,
@@ -76,3 +79,20 @@ def test_query_equals_plain_sql(query, data_dir, result):
     expected = run_plain_sql(query.__name__, data_dir)
     assert len(expected) > 0
     assert_same_rows(result, expected)
+
+
+@pytest.fixture(scope="session")
+def outlier_dir(tmp_path_factory) -> str:
+    tables = awkward_tables()
+    tables["experiments"].append((100, "a", "d", 24, "s", "auc", 1e12))
+    return write_tables(tmp_path_factory.mktemp("outlier"), **tables)
+
+
+@runs(
+    biomarkers.mutation_response_association,
+    biomarkers.expression_response_biomarkers,
+    drug_response.drug_profile_similarity,
+    on=["outlier_dir"],
+)
+def test_one_huge_reading_does_not_cost_the_others_their_digits(query, data_dir, result):
+    assert_same_rows(result, run_plain_sql(query.__name__, data_dir))
