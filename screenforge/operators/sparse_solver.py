@@ -77,10 +77,11 @@ def _iterate(state: DataFrame, links: DataFrame, groups: range, max_residual: fl
     shift = np.linalg.solve(group_matrix, group_target)
     image = " + ".join(f"{_sql(amount)} * {coupling}" for amount, coupling in zip(shift, couplings))
     state = state.withColumns({"p": F.expr(_by_group(shift)), "q": F.expr(image)})
+    inner_products = _inner_products(groups)
     for step in range(MAX_STEPS):
-        products = Observation()
-        state = materialize(state.observe(products, *_inner_products(groups)), "solver-step")
-        sums = {name: np.array(values, float) for name, values in products.get.items()}
+        observed = Observation()
+        state = materialize(state.observe(observed, *inner_products), "solver-step")
+        sums = {name: np.array(values, float) for name, values in observed.get.items()}
 
         length = sums["scaled"][0] / sums["curvature"] if step else 1.0
         state = state.withColumns(

@@ -41,6 +41,7 @@ class FileSystem:
             raise OSError(f"could not create {folder}")
 
     def make_empty_file(self, path: str) -> None:
+        """Fails if there is such a file already."""
         self._hadoop.create(self._path(path), False).close()
 
     def rename(self, source: str, target: str) -> None:
@@ -57,6 +58,13 @@ class FileSystem:
         finally:
             self._hadoop.delete(self._path(folder), True)
 
+    @contextmanager
+    def mark_until_done(self, path: str) -> Iterator[None]:
+        """Create a new empty file that stays behind only if the block does not finish."""
+        self.make_empty_file(path)
+        yield
+        self._hadoop.delete(self._path(path), False)
+
     def application_folder(self, parent: str, label: str) -> str:
         """Create a new folder under ``parent`` that lasts until the application ends."""
         folder = self._new_folder(parent, label)

@@ -7,8 +7,9 @@ Overwriting deletes nothing: the earlier version is kept in a ``_replaced`` fold
 
 import posixpath
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +18,15 @@ from screenforge.storage.files import FileSystem, unique_name
 
 REPLACED_FOLDER = "_replaced"
 
+# Present while several entries are being renamed into a folder. If a stop leaves it behind, what is
+# there is only part of an output, and the next run may replace it.
+UNFINISHED_MARK = "_unfinished"
 
-def refuse_existing(
-    spark: SparkSession, folder: str, names: Sequence[str], overwrite: bool = False
-) -> None:
-    """Raise if ``folder`` holds any of ``names``, unless ``overwrite`` is set."""
+
+def refuse_existing(spark: SparkSession, folder: str, names: Sequence[str], overwrite: bool = False) -> None:
+    """Raise if ``folder`` holds any of ``names`` from a finished run, unless ``overwrite`` is set."""
     files = FileSystem(spark, folder)
-    if overwrite or not files.exists(folder):
+    if overwrite or not files.exists(folder) or files.exists(posixpath.join(folder, _mark(names))):
         return
     for path in (posixpath.join(folder, name) for name in names):
         if files.exists(path):
@@ -37,17 +40,23 @@ def publishing_all(
     """Yield a draft folder whose entries ``names`` become entries of ``folder`` on success."""
     refuse_existing(spark, folder, names, overwrite)
     files = FileSystem(spark, folder)
-    stamp = unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
-    replaced = posixpath.join(folder, REPLACED_FOLDER, stamp)
+    replaced = posixpath.join(folder, REPLACED_FOLDER, unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S}"))
+
+    def set_aside(name: str) -> None:
+        if files.exists(posixpath.join(folder, name)):
+            files.make_folder(replaced)
+            files.rename(posixpath.join(folder, name), f"{replaced}/{name}")
+
     with files.temporary_folder(folder, "_draft") as draft:
         yield draft
-        for name in names:
-            target = posixpath.join(folder, name)
-            if overwrite and files.exists(target):
-                files.make_folder(replaced)
-                files.rename(target, f"{replaced}/{name}")
-            if files.exists(f"{draft}/{name}"):
-                files.rename(f"{draft}/{name}", target)
+        mark = posixpath.join(folder, _mark(names))
+        if overwrite or files.exists(mark):
+            for name in [*names, _mark(names)]:
+                set_aside(name)
+        with files.mark_until_done(mark) if len(names) > 1 else nullcontext():
+            for name in names:
+                if files.exists(f"{draft}/{name}"):
+                    files.rename(f"{draft}/{name}", posixpath.join(folder, name))
 
 
 @contextmanager
@@ -56,3 +65,8 @@ def publishing(spark: SparkSession, path: str, overwrite: bool = False) -> Itera
     folder, name = posixpath.split(path.rstrip("/"))
     with publishing_all(spark, folder or ".", [name], overwrite) as draft:
         yield f"{draft}/{name}"
+
+
+def _mark(names: Sequence[str]) -> str:
+    """The mark of this one set of entries, so that it frees no other output."""
+    return f"{UNFINISHED_MARK}-{crc32('/'.join(names).encode()):08x}"

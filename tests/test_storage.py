@@ -5,7 +5,8 @@ import pytest
 
 from screenforge.errors import OutputExistsError, ScreenforgeError
 from screenforge.operators.bounded import small_table
-from screenforge.storage.publish import publishing
+from screenforge.storage.files import FileSystem
+from screenforge.storage.publish import publishing, publishing_all
 from screenforge.storage.scratch import materialize, shared_folder
 from screenforge.storage.stored_table import StoredTable, append_once
 from tests.support import rows_of
@@ -40,6 +41,25 @@ def test_a_failed_write_leaves_only_the_earlier_output(spark, tmp_path):
     assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("out", "first")]
 
 
+def test_a_stop_between_two_renames_does_not_block_the_restart(spark, tmp_path, monkeypatch):
+    def publish_both(text: str) -> None:
+        with publishing_all(spark, str(tmp_path), ["a", "b"]) as draft:
+            Path(draft, "a").write_text(text)
+            Path(draft, "b").write_text(text)
+
+    def stop_after_renaming(files, source, target, rename=FileSystem.rename):
+        rename(files, source, target)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(FileSystem, "rename", stop_after_renaming)
+        publish_both("stopped")
+    publish_both("restarted")
+    assert [(tmp_path / name).read_text() for name in "ab"] == ["restarted"] * 2
+    with pytest.raises(OutputExistsError):
+        publish_both("once more")
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3), "t").inputFiles())
 
