@@ -23,6 +23,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def uri_of(self, path: str) -> str:
+        """The full URI of a path, which may be relative or lack a scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted entries of a folder; none if there is no such folder."""
         if not self.exists(folder):
