@@ -13,6 +13,9 @@ import numpy as np
 
 NO_PARENT = -1
 
+# Known labels keep the hidden class on toxicity. They are weighted up so that a corpus of any size
+# counts for at most this many of them.
+_CORPUS_WORTH_IN_LABELS = 1000
 _STRUCTURE_ROUNDS = 4
 _MAX_STEPS = 300
 _TOLERANCE = 1e-7
@@ -43,6 +46,7 @@ class LabelModel:
         votes_toxic = np.array(votes_toxic, bool)
         fires = _unpack(ballots, len(votes_toxic))
         is_open = np.isnan(labels)
+        counts = counts * np.where(is_open, 1, max(1, counts[is_open].sum() / _CORPUS_WORTH_IN_LABELS))
         toxic = np.where(is_open, sigmoid(2 * (fires @ np.where(votes_toxic, 1, -1)) - 3), labels)
         for _ in range(_STRUCTURE_ROUNDS):
             parents = _dependency_forest(fires, _class_weights(toxic, counts))

@@ -15,9 +15,9 @@ from screenforge.llm.kernels import slice_function, slices, text_of, value_funct
 from screenforge.llm.toxicity.terms import TermIndex, TermMatrix
 from screenforge.storage.scratch import materialize
 
-# A term is worth weighing if at least this share of its texts is toxic, and over one text's worth.
+# A term is worth weighing if at least this share of its uses, and this many, are in toxic texts.
 MIN_TOXIC_SHARE = 0.6
-MIN_TOXIC_TEXTS = 1.5
+MIN_TOXIC_USES = 2.5
 
 _FAMILY_SHINGLE_WORDS = 5
 _FAMILY_MULTIPLIERS = np.array([[1], [0x9E3779B97F4A7C15], [0xBF58476D1CE4E5B9], [0x94D049BB133111EB]], np.uint64)
@@ -67,12 +67,12 @@ def draw_texts(docs: DataFrame, drawn_labels: DataFrame, size: int) -> DataFrame
 
 
 def telling_terms(texts: DataFrame, max_terms: int) -> list[str]:
-    """The terms most surely tied to a high ``target``, strongest first."""
+    """The terms most surely tied to a high ``target``, strongest and then narrowest first."""
 
     def sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chain.from_iterable(map(slices, batches)):
             weights, targets = rows["weight"].to_numpy(), rows["target"].to_numpy()
-            yield from TermIndex(rows["text"]).sum_over_texts(total=weights, toxic=weights * targets)
+            yield from TermIndex(rows["text"]).sum_over_uses(total=weights, toxic=weights * targets)
 
     strongest = (
         texts.select("text", "weight", "target")
@@ -80,8 +80,8 @@ def telling_terms(texts: DataFrame, max_terms: int) -> list[str]:
         .groupBy("term")
         # Rounding keeps the order of the additions out of the ranking.
         .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("total", "toxic")))
-        .where(f"toxic >= {MIN_TOXIC_TEXTS} AND toxic >= {MIN_TOXIC_SHARE} * total")
-        .orderBy(F.expr("2 * toxic - total").desc(), "term")
+        .where(f"toxic >= {MIN_TOXIC_USES} AND toxic >= {MIN_TOXIC_SHARE} * total")
+        .orderBy(F.expr("total - 2 * toxic"), F.col("term").endswith("*"), -F.length("term"), "term")
         .limit(max_terms)
     )
     return [row.term for row in strongest.collect()]

@@ -15,8 +15,15 @@ from screenforge.llm.words import split_words
 STEM_CHARS = (4, 5, 7)
 
 
+def overlap(first: str, second: str) -> bool:
+    """Whether some word has both terms."""
+    return first == second or any(
+        stem.endswith("*") and other.startswith(stem[:-1]) for stem, other in ((first, second), (second, first))
+    )
+
+
 class TermMatrix(NamedTuple):
-    """How often texts hold listed terms, as sparse entries in the order of the texts."""
+    """How many different words of a text a term stands for, as sparse entries in the order of the texts."""
 
     texts: np.ndarray
     terms: np.ndarray
@@ -28,29 +35,29 @@ class TermIndex:
     """The terms of some texts, which are valid UTF-8. Stems are cut once per distinct word."""
 
     def __init__(self, texts: pa.Array):
-        self._words = split_words(texts)
-        encoded = self._words.values.dictionary_encode()
-        self._word_numbers, self._distinct = encoded.indices.to_numpy(), encoded.dictionary.cast(pa.string())
+        words = split_words(texts)
+        encoded = words.values.dictionary_encode()
+        self._distinct, self._n_words = encoded.dictionary.cast(pa.string()), words.counts
+        uses = np.sort(encoded.indices.to_numpy().astype(np.int64) * len(texts) + words.text_numbers)
+        self._words, self._texts = np.divmod(uses[np.diff(uses, prepend=-1) != 0], len(texts))
 
     def count(self, vocabulary: Sequence[str]) -> TermMatrix:
-        """The occurrences of the distinct terms of ``vocabulary``."""
+        """The entries for the distinct terms of ``vocabulary``."""
         listed, size = pa.array(vocabulary, pa.string()), max(len(vocabulary), 1)
         cells = []
         for forms in self._forms():
-            terms = pc.index_in(forms, listed).fill_null(-1).to_numpy()[self._word_numbers]
+            terms = pc.index_in(forms, listed).fill_null(-1).to_numpy()[self._words]
             found = np.flatnonzero(terms >= 0)
-            cells.append(self._words.text_numbers[found] * size + terms[found])
+            cells.append(self._texts[found] * size + terms[found])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return TermMatrix(cells // size, cells % size, counts, self._words.counts)
+        return TermMatrix(cells // size, cells % size, counts, self._n_words)
 
-    def sum_over_texts(self, **values: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """For every ``term``, the sums of per-text ``values`` over the texts that hold it."""
-        n_texts = len(self._words.counts)
-        words, texts = _distinct_pairs(self._word_numbers, self._words.text_numbers, n_texts)
+    def sum_over_uses(self, **values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """For every ``term``, the sums of per-text ``values``, each as often as its entry counts."""
+        by_word = {name: np.bincount(self._words, value[self._texts]) for name, value in values.items()}
         for forms in self._forms():
             encoded = forms.dictionary_encode(null_encoding="encode")
-            terms, holders = _distinct_pairs(encoded.indices.to_numpy()[words], texts, n_texts)
-            sums = {name: np.bincount(terms, value[holders]).astype(float) for name, value in values.items()}
+            sums = {name: np.bincount(encoded.indices, sums).astype(float) for name, sums in by_word.items()}
             yield pa.record_batch({"term": encoded.dictionary, **sums}).drop_null()
 
     def _forms(self) -> Iterator[pa.Array]:
@@ -60,8 +67,3 @@ class TermIndex:
         for n_chars in STEM_CHARS:
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self._distinct, 0, n_chars), "*", "")
             yield pc.if_else(pc.greater_equal(lengths, n_chars), stems, None)
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray, n_second: int) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(first.astype(np.int64) * n_second + second)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], n_second)

@@ -24,6 +24,7 @@ from screenforge.llm.toxicity.sample import (
     telling_terms,
     valid_bytes,
 )
+from screenforge.llm.toxicity.terms import overlap
 from screenforge.llm.toxicity.voters import STOCK_VOTERS, Lexicon, Panel, Voter
 from screenforge.operators.bounded import collect_bounded
 
@@ -32,11 +33,12 @@ MAX_TERMS = 8192
 MINED_LEXICONS = 8
 
 _MAX_BALLOTS = 1 << 22
-# In mining: what is left of a toxic text's worth with each chosen term it holds, what a clean text
-# with the term costs, and the least gain for which a term is taken.
-_WORTH_LEFT = 0.5
+# In mining: what is left of a toxic text's worth with each chosen term it holds, how many of its words
+# can count for one stem, what a use in a clean text costs, and the least gain for which a term is taken.
+_WORTH_LEFT = 0.7
+_MOST_USES = 4
 _CLEAN_COST = 1.0
-_MIN_GAIN = 1.25
+_MIN_GAIN = 2.5
 
 
 class Training(NamedTuple):
@@ -87,18 +89,20 @@ def _fit_label_model(docs: DataFrame, known: DataFrame, panel: Panel) -> LabelMo
 def _mine_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicon]:
     """Terms that explain the toxic labels, dealt out so that several voters can agree on a text."""
     candidates = telling_terms(labelled, max_terms)
-    chosen = [candidates[term] for term in _cover_toxic_texts(collect_examples(labelled, candidates))]
-    return [Lexicon(f"mined_{hand}", chosen[hand::MINED_LEXICONS]) for hand in range(MINED_LEXICONS)]
+    chosen = _cover_toxic_texts(collect_examples(labelled, candidates), candidates)
+    hands = [Lexicon(f"mined_{hand}", chosen[hand::MINED_LEXICONS]) for hand in range(MINED_LEXICONS)]
+    return [*hands, Lexicon("mined_twice", chosen, min_words=2), Lexicon("mined_often", chosen, min_words=4)]
 
 
-def _cover_toxic_texts(examples: Examples) -> list[int]:
+def _cover_toxic_texts(examples: Examples, candidates: list[str]) -> list[str]:
     """Greedy set cover. Texts lose worth as they are explained, which weeds out mere bystanders."""
-    (texts, terms, _, _), targets, weights = examples
-    worth = weights * targets
-    costs = np.bincount(terms, _CLEAN_COST * (weights - worth)[texts]).astype(float)
+    (texts, terms, counts, _), targets, weights = examples
+    worth, uses = weights * targets, np.minimum(counts, _MOST_USES)
+    costs = np.bincount(terms, _CLEAN_COST * uses * (weights - worth)[texts]).astype(float)
     chosen = []
-    while (gains := np.bincount(terms, worth[texts]) - costs).max(initial=0) >= _MIN_GAIN:
-        chosen.append(best := int(gains.argmax()))
-        costs[best] = np.inf
-        worth[texts[terms == best]] *= _WORTH_LEFT
+    while (gains := np.bincount(terms, uses * worth[texts]) - costs).max(initial=0) >= _MIN_GAIN:
+        costs[best := gains.argmax()] = np.inf
+        if not any(overlap(candidates[best], term) for term in chosen):
+            chosen.append(candidates[best])
+            worth[texts[terms == best]] *= _WORTH_LEFT
     return chosen

@@ -15,11 +15,12 @@ MAX_VOTERS = 63
 
 
 class Lexicon(NamedTuple):
-    """Fires if the text holds any of the terms."""
+    """Fires if the text has at least ``min_words`` different words that the terms stand for."""
 
     name: str
     terms: Sequence[str]
     votes_toxic: bool = True
+    min_words: int = 1
 
 
 class Pattern(NamedTuple):
@@ -74,7 +75,8 @@ class Panel:
         ballots = np.zeros(len(texts), np.int64)
         for bit, voter in enumerate(self.voters):
             if isinstance(voter, Lexicon):
-                fires = held.texts[np.isin(terms, list(voter.terms))[held.terms]]
+                own_counts = held.counts * np.isin(terms, list(voter.terms))[held.terms]
+                fires = np.bincount(held.texts, own_counts, len(texts)) >= voter.min_words
             else:
                 fires = pc.match_substring_regex(texts, voter.expression).to_numpy(zero_copy_only=False)
             ballots[fires] |= 1 << bit
