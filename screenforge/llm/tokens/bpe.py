@@ -10,9 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from screenforge.llm.kernels import slice_function, slices
-from screenforge.llm.tokens.vocabulary import SPLIT_PATTERN, Encoder, Memo, Vocabulary
-
-_LIST_CHARS = 1 << 20
+from screenforge.llm.tokens.vocabulary import Encoder, Memo, Vocabulary
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
@@ -20,21 +18,17 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     Bytes that are not valid UTF-8 are read as the replacement character.
     """
+    tables = vocabulary.tables
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        encoder = Encoder(vocabulary)
+        encoder = Encoder(tables)
         packed_ids = Memo(lambda pre_token: array("i", encoder.encode(pre_token)).tobytes()).__getitem__
 
         def encode_slice(texts: pa.Array) -> pa.Array:
-            ids, offsets = array("i"), [0]
-            for text in texts.to_pylist():
-                if len(text) <= _LIST_CHARS:
-                    ids.frombytes(b"".join(map(packed_ids, SPLIT_PATTERN.findall(text))))
-                else:
-                    for match in SPLIT_PATTERN.finditer(text):
-                        ids.frombytes(packed_ids(match[0]))
-                offsets.append(len(ids))
-            return pa.ListArray.from_arrays(offsets, np.asarray(ids, np.int32))
+            pieces = encoder.split(texts.to_pylist())
+            _, places, ids = pa.array(list(map(packed_ids, pieces.distinct)), pa.binary()).take(pieces.numbers).buffers()
+            offsets = np.frombuffer(places, np.int32)[pieces.offsets] // 4
+            return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32, offsets[-1]))
 
         return encode_slice
 
@@ -43,7 +37,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that token ids stand for; null if the array is null or holds a null or unknown id."""
-    tokens = pa.array([*vocabulary.token_bytes(), None], pa.binary())
+    tokens = pa.array([token and token.encode("latin-1") for token in [*vocabulary.tokens, None]], pa.binary())
 
     def decode_slice(lists: pa.Array) -> pa.Array:
         flat = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)

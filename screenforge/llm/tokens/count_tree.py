@@ -1,17 +1,15 @@
 """A segment tree over the pre-tokens of one text, which keeps its token count current under edits."""
 
-from collections.abc import Callable, Iterable
-from itertools import batched
+from collections.abc import Callable
 
 import numpy as np
 
-from screenforge.llm.tokens.vocabulary import SPLIT_PATTERN
+from screenforge.llm.tokens.pre_tokens import SPLIT_PATTERN
 
 LEAF_PRE_TOKENS = 8
 
 # The split pattern reads at most this many characters past a match, and none before it.
 _LOOKAHEAD = 2
-_LIST_CHARS = 1 << 20
 
 TokenCounter = Callable[[str], int]
 
@@ -27,12 +25,9 @@ class CountTree:
         self._sums = sums
 
     @classmethod
-    def of(cls, text: str, count: TokenCounter) -> "CountTree":
-        if len(text) <= _LIST_CHARS:
-            stretches = [SPLIT_PATTERN.findall(text)]
-        else:
-            stretches = batched((match[0] for match in SPLIT_PATTERN.finditer(text)), 1 << 16)
-        return cls(_sum_up(np.vstack([_leaves(run, count, LEAF_PRE_TOKENS) for run in stretches])))
+    def of(cls, sizes: np.ndarray) -> "CountTree":
+        """``sizes`` has a row of characters and tokens for each pre-token."""
+        return cls(_sum_up(_leaves(sizes, LEAF_PRE_TOKENS)))
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> "CountTree":
@@ -67,7 +62,7 @@ class CountTree:
                 boundary += self._sums.item(last, 0)
             if boundary == match.end():
                 break
-        self._replace(first, last + 1, pre_tokens, count)
+        self._replace(first, last + 1, measure(pre_tokens, count))
         return boundary - restart
 
     def _leaf_at(self, place: int) -> tuple[int, int]:
@@ -80,25 +75,28 @@ class CountTree:
                 node, start = node + 1, middle
         return node, start
 
-    def _replace(self, first: int, stop: int, pre_tokens: list[str], count: TokenCounter) -> None:
+    def _replace(self, first: int, stop: int, sizes: np.ndarray) -> None:
         """Put pre-tokens into a range of leaves; if they would crowd it, add leaves and sum up anew."""
         sums = self._sums
-        per_leaf = max(1, -(-len(pre_tokens) // (stop - first)))
+        per_leaf = max(1, -(-len(sizes) // (stop - first)))
         if per_leaf > 2 * LEAF_PRE_TOKENS:
-            inserted = _leaves(pre_tokens, count, LEAF_PRE_TOKENS)
+            inserted = _leaves(sizes, LEAF_PRE_TOKENS)
             leaves = np.vstack([sums[len(sums) // 2 : first], inserted, sums[stop:]])
             self._sums = _sum_up(leaves[leaves[:, 0] > 0])
             return
-        leaves = _leaves(pre_tokens, count, per_leaf)
-        sums[first:stop] = 0
-        sums[first : first + len(leaves)] = leaves
-        while first > 1:
-            first, stop = first // 2, (stop + 1) // 2
-            _add_children(sums, first, stop)
+        leaves = _leaves(sizes, per_leaf)
+        changes = -sums[first:stop]
+        changes[: len(leaves)] += leaves
+        paths = np.arange(first, stop) >> np.arange(first.bit_length())[:, None]
+        np.add.at(sums, paths, np.broadcast_to(changes, (*paths.shape, 2)))
 
 
-def _leaves(pre_tokens: Iterable[str], count: TokenCounter, per_leaf: int) -> np.ndarray:
-    sizes = np.stack([np.fromiter(map(measure, pre_tokens), np.int32) for measure in (len, count)], axis=1)
+def measure(pre_tokens: list[str], count: TokenCounter) -> np.ndarray:
+    """The characters and tokens of each pre-token."""
+    return np.array([list(map(len, pre_tokens)), list(map(count, pre_tokens))], np.int32).T
+
+
+def _leaves(sizes: np.ndarray, per_leaf: int) -> np.ndarray:
     return np.add.reduceat(sizes, np.arange(0, len(sizes), per_leaf))
 
 
@@ -107,10 +105,6 @@ def _sum_up(leaves: np.ndarray) -> np.ndarray:
     sums = np.zeros((2 * width, 2), "<i4")
     sums[width : width + len(leaves)] = leaves
     while width > 1:
-        _add_children(sums, width // 2, width)
+        sums[width // 2 : width] = sums[width : 2 * width : 2] + sums[width + 1 : 2 * width : 2]
         width //= 2
     return sums
-
-
-def _add_children(sums: np.ndarray, first: int, stop: int) -> None:
-    np.add(sums[2 * first : 2 * stop : 2], sums[2 * first + 1 : 2 * stop : 2], out=sums[first:stop])

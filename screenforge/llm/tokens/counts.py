@@ -4,13 +4,16 @@
 and ``apply_edits`` turns it into the next one, round after round. Neither needs a shuffle.
 """
 
-from collections.abc import Callable
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenforge.llm.kernels import text_of, value_function
-from screenforge.llm.tokens.count_tree import CountTree, TokenCounter
+from screenforge.llm.kernels import slice_function, text_of, value_function
+from screenforge.llm.tokens.count_tree import CountTree
 from screenforge.llm.tokens.vocabulary import Encoder, Memo, Vocabulary
 
 _EDITED = "text string, n_tokens bigint, tree binary, n_tokens_before bigint, n_reread bigint"
@@ -18,17 +21,8 @@ _EDITED = "text string, n_tokens bigint, tree binary, n_tokens_before bigint, n_
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row: ``doc_id``, ``text``, its ``n_tokens`` and its ``tree``. A null text becomes empty."""
-
-    def prepare() -> Callable[[str], tuple]:
-        count = _counter(vocabulary)
-
-        def build(text: str) -> tuple:
-            tree = CountTree.of(text, count)
-            return tree.n_tokens, tree.to_bytes()
-
-        return build
-
-    counted = value_function(prepare, "n_tokens bigint, tree binary")
+    tables = vocabulary.tables
+    counted = slice_function(lambda: _Counter(tables).count_texts, "n_tokens bigint, tree binary")
     texts = docs.select("doc_id", F.make_valid_utf8(text_of()).alias("text"))
     return texts.withColumn("counted", counted(F.col("text"))).select("doc_id", "text", "counted.*")
 
@@ -41,30 +35,39 @@ def apply_edits(counted: DataFrame, vocabulary: Vocabulary, edits: str = "edits"
     one before the start, inserts; a null ``replacement`` deletes. A null array, edit or ``start``
     changes nothing. A row whose tree is null, or is for a text of another length, is counted afresh.
     """
-
-    def prepare() -> Callable[[dict], tuple]:
-        count = _counter(vocabulary)
-        return lambda row: _edit(row["text"], row["tree"], row["edits"] or [], count)
-
-    edited = value_function(prepare, _EDITED)
+    tables = vocabulary.tables
+    edited = value_function(lambda: _Counter(tables).edit, _EDITED)
     row = F.struct(F.make_valid_utf8(text_of()).alias("text"), "tree", F.col(edits).alias("edits"))
     return counted.select("doc_id", edited(row).alias("edited")).select("doc_id", "edited.*")
 
 
-def _counter(vocabulary: Vocabulary) -> TokenCounter:
-    encoder = Encoder(vocabulary)
-    return Memo(lambda pre_token: len(encoder.encode(pre_token))).__getitem__
-
-
-def _edit(text: str, stored: bytes | None, edits: list[dict | None], count: TokenCounter) -> tuple:
-    tree, n_reread = CountTree.from_bytes(stored) if stored else None, 0
-    if tree is None or tree.n_chars != len(text):
-        tree, n_reread = CountTree.of(text, count), len(text)
-    n_tokens_before = tree.n_tokens
-    for edit in edits:
-        if edit is not None and edit["start"] is not None:
-            start = min(max(edit["start"], 0), len(text))
-            end = min(max(edit["end"] or 0, start), len(text))
-            text = text[:start] + (edit["replacement"] or "") + text[end:]
-            n_reread += tree.update(text, start, end, count)
-    return text, tree.n_tokens, tree.to_bytes(), n_tokens_before, n_reread
+class _Counter:
+    """Counts within one task, which encodes a recurring pre-token only once."""
+
+    def __init__(self, tables: Broadcast):
+        self._encoder = encoder = Encoder(tables)
+        self._count = Memo(lambda pre_token: len(encoder.encode(pre_token))).__getitem__
+
+    def count_texts(self, texts: pa.Array) -> pa.Array:
+        trees = self._trees(texts.to_pylist())
+        return pa.array([{"n_tokens": tree.n_tokens, "tree": tree.to_bytes()} for tree in trees])
+
+    def edit(self, row: dict) -> tuple:
+        text, n_reread = row["text"], 0
+        tree = CountTree.from_bytes(row["tree"]) if row["tree"] else None
+        if tree is None or tree.n_chars != len(text):
+            [tree], n_reread = self._trees([text]), len(text)
+        n_tokens_before = tree.n_tokens
+        for edit in row["edits"] or []:
+            if edit is not None and edit["start"] is not None:
+                start = min(max(edit["start"], 0), len(text))
+                end = min(max(edit["end"] or 0, start), len(text))
+                text = text[:start] + (edit["replacement"] or "") + text[end:]
+                n_reread += tree.update(text, start, end, self._count)
+        return text, tree.n_tokens, tree.to_bytes(), n_tokens_before, n_reread
+
+    def _trees(self, texts: list[str]) -> list[CountTree]:
+        pieces = self._encoder.split(texts)
+        n_tokens = np.fromiter(map(self._count, pieces.distinct), np.int32)[pieces.numbers]
+        sizes = np.column_stack([pieces.n_chars, n_tokens])
+        return [CountTree.of(sizes[start:end]) for start, end in pairwise(pieces.offsets)]

@@ -14,27 +14,29 @@ from dataclasses import dataclass
 from itertools import pairwise
 from math import inf
 from pathlib import Path
+from sys import getsizeof
 
 import ahocorasick
-import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from screenforge.llm.tokens.pre_tokens import PreTokens, character_classes, split_texts
+
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
-# Cuts a text into pre-tokens, which are encoded separately.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_LENGTH = 64
+_MEMO_BYTES = 128 << 20
+_MEMO_ENTRY_BYTES = 100
+_NO_TOKEN = -1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ranks of a tokenizer with their search tables, shared with the executors.
+    """The tokens of a tokenizer by id, None for an unused one, and its tables on the executors.
 
     Tokens are spelled in Latin-1, a character per byte, as the automaton takes only text.
     """
 
+    tokens: list[str | None]
     tables: Broadcast
 
     @classmethod
@@ -49,86 +51,95 @@ class Vocabulary:
         ranks = {token.decode("latin-1"): rank for token, rank in byte_ranks.items() if token}
         if any(chr(byte) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        automaton = ahocorasick.Automaton()
-        shorter = {}
-        for token in ranks:
-            automaton.add_word(token, token)
+        size = max(ranks.values()) + 1
+        tokens, shorter, automaton = [None] * size, [_NO_TOKEN] * size, ahocorasick.Automaton()
+        for token, rank in ranks.items():
             prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
-            shorter[token] = next((prefix for prefix in prefixes if prefix in ranks), "")
+            tokens[rank], shorter[rank] = token, next((ranks[p] for p in prefixes if p in ranks), _NO_TOKEN)
+            # The automaton reports where matches end. Read backwards, that is where they start.
+            automaton.add_word(token[::-1], rank)
         automaton.make_automaton()
-        return cls(spark.sparkContext.broadcast((ranks, shorter, automaton)))
-
-    def token_bytes(self) -> list[bytes | None]:
-        """The bytes of each id up to the highest; None for an id that is not in use."""
-        by_id = {rank: token.encode("latin-1") for token, rank in self.tables.value[0].items()}
-        return [by_id.get(rank) for rank in range(max(by_id) + 1)]
+        return cls(tokens, spark.sparkContext.broadcast((tokens, shorter, automaton, character_classes())))
 
 
 class Memo(dict):
-    """The results of ``compute`` for short keys. It starts afresh when full, which bounds its memory."""
+    """The results of ``compute``. It starts afresh when full, which bounds its memory."""
 
     def __init__(self, compute: Callable):
-        self._compute = compute
+        self._compute, self._n_bytes = compute, 0
 
     def __missing__(self, key: Hashable):
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
+        if self._n_bytes > _MEMO_BYTES:
             self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
+            self._n_bytes = 0
+        self._n_bytes += _MEMO_ENTRY_BYTES + getsizeof(key)
+        value = self[key] = self._compute(key)
         return value
 
 
 class Encoder:
-    """Encodes pre-tokens within one task."""
+    """Encodes pre-tokens within one task, given a vocabulary's ``tables``."""
+
+    def __init__(self, tables: Broadcast):
+        tokens, self._shorter, self._automaton, self._classes = tables.value
+        self._ranks = ranks = {token: rank for rank, token in enumerate(tokens)}
+        self._lengths = [len(token or "") for token in tokens]
+        size, histories = len(tokens), Memo(lambda token: _merge_history(ranks, tokens[token]))
+        self._compatible = Memo(lambda pair: _stay_apart(ranks, histories[pair // size], histories[pair % size]))
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._ranks, self._shorter, self._automaton = vocabulary.tables.value
-        ranks = self._ranks
-        self._compatible = Memo(lambda pair: _stay_apart(ranks, *pair))
+    def split(self, texts: list[str]) -> PreTokens:
+        return split_texts(texts, self._classes)
 
     def encode(self, pre_token: str) -> list[int]:
-        ranks, shorter, compatible = self._ranks, self._shorter, self._compatible
         spelled = pre_token.encode().decode("latin-1")
-        if spelled in ranks:
-            return [ranks[spelled]]
-
-        longest = [""] * len(spelled)
-        for last, token in self._automaton.iter(spelled):
-            longest[last + 1 - len(token)] = token
-
-        tokens: list[str] = []
-        failed = bytearray(len(spelled) + 1)
-        place, token = 0, longest[0]
+        if spelled in self._ranks:
+            return [self._ranks[spelled]]
+
+        # Places count the bytes that follow. The longest match at a place is reported first.
+        longest = dict(reversed(list(self._automaton.iter(spelled[::-1]))))
+        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
+        ids, failed, place = [], set(), len(spelled) - 1
+        token, size = longest[place], len(lengths)
         while True:
-            end = place + len(token)
-            if not token:
-                failed[place] = True
-                place -= len(tokens[-1])
-                token = shorter[tokens.pop()]
-            elif failed[end] or (tokens and not compatible[tokens[-1], token]):
+            if token == _NO_TOKEN:
+                failed.add(place)
+                place += lengths[ids[-1]]
+                token = shorter[ids.pop()]
+            elif (rest := place - lengths[token]) in failed or (ids and not compatible[ids[-1] * size + token]):
                 token = shorter[token]
             else:
-                tokens.append(token)
-                if end == len(spelled):
-                    return [ranks[token] for token in tokens]
-                place, token = end, longest[end]
-
-
-def _stay_apart(ranks: dict[str, int], left: str, right: str) -> bool:
-    """Whether merging the bytes of two tokens, lowest rank first, ends with these two tokens."""
-    parts = list(left + right)
-    merges = [ranks.get(first + second, inf) for first, second in pairwise(parts)]
-    boundary = len(left) - 1
-    while (lowest := min(merges)) < inf:
-        at = merges.index(lowest)
-        if at == boundary:
-            return False
-        boundary -= at < boundary
+                ids.append(token)
+                if rest < 0:
+                    return ids
+                place, token = rest, longest[rest]
+
+
+def _merge_history(ranks: dict[str, int], token: str) -> list[tuple] | None:
+    """How merging builds a token from its bytes: the next rank, the first part and the last at each step.
+
+    None if it does not arrive at the token.
+    """
+    parts, history = list(token), []
+    while len(parts) > 1:
+        rank, at = min((ranks.get(left + right, inf), at) for at, (left, right) in enumerate(pairwise(parts)))
+        if rank == inf:
+            return None
+        history.append((rank, parts[0], parts[-1]))
         parts[at] += parts.pop(at + 1)
-        del merges[at]
-        if at:
-            merges[at - 1] = ranks.get(parts[at - 1] + parts[at], inf)
-        if at < len(merges):
-            merges[at] = ranks.get(parts[at] + parts[at + 1], inf)
-    return len(parts) == 2
+    return [*history, (inf, token, token)]
+
+
+def _stay_apart(ranks: dict[str, int], left: list[tuple] | None, right: list[tuple] | None) -> bool:
+    """Whether two merge histories run side by side without a merge across their boundary coming first."""
+    left_step = right_step = 0
+    while left and right:
+        (left_rank, _, last), (right_rank, first, _) = left[left_step], right[right_step]
+        if left_rank > ranks.get(last + first, inf) <= right_rank:
+            break
+        if right_rank < left_rank:
+            right_step += 1
+        elif left_rank < inf:
+            left_step += 1
+        else:
+            return True
+    return False

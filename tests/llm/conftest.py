@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 import tiktoken
 
-from screenforge.llm.tokens.vocabulary import DEFAULT_RANKS_FILE, SPLIT_PATTERN, Vocabulary
+from screenforge.llm.tokens.pre_tokens import SPLIT_PATTERN
+from screenforge.llm.tokens.vocabulary import DEFAULT_RANKS_FILE, Vocabulary
 
 
 @pytest.fixture(scope="session")

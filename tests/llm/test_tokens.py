@@ -1,6 +1,7 @@
 import random
 import struct
 from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from screenforge.llm.queries import bpe_round_trip, tokenize_with_digests
 from screenforge.llm.tokens.bpe import decode, pack
-from screenforge.llm.tokens.count_tree import CountTree
+from screenforge.llm.tokens.count_tree import CountTree, measure
 from screenforge.llm.tokens.counts import apply_edits, count_tokens
-from screenforge.llm.tokens.vocabulary import SPLIT_PATTERN, Encoder, Vocabulary
+from screenforge.llm.tokens.pre_tokens import SPLIT_PATTERN, character_classes, split_texts
+from screenforge.llm.tokens.vocabulary import Encoder, Vocabulary
 from screenforge.operators.bounded import small_table
-from tests.llm.support import LONG_TEXT, ODD_DOCS, documents, in_order, with_clashing_columns
+from tests.llm.support import ODD_DOCS, documents, in_order, with_clashing_columns
 
 FRAGMENTS = [*" \n\t'.!0aelrstv", "  ", "'ll", "'re", "the", " ing", "é", "日本", "😀", "\x1c", "\x85", " ", "²"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=120).map("".join)
+CLASSES = character_classes()
 EDITS = "array<struct<start: bigint, end: bigint, replacement: string>>"
 
 
@@ -26,17 +29,30 @@ def digests(doc_id, text, encode):
     return doc_id, len(ids), sha256(packed).hexdigest(), sha256((text or "").encode()).hexdigest()
 
 
+@pytest.fixture(scope="session")
+def encoder(vocabulary):
+    return Encoder(vocabulary.tables)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=8).map("".join)))
+def test_character_classes_cut_texts_where_the_pattern_does(texts):
+    pieces = split_texts(texts, CLASSES)
+    flat = [pieces.distinct[number] for number in pieces.numbers]
+    assert [flat[start:end] for start, end in pairwise(pieces.offsets)] == list(map(SPLIT_PATTERN.findall, texts))
+    assert list(pieces.n_chars) == list(map(len, flat))
+
+
 @pytest.mark.parametrize("ranks_file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"], indirect=True)
 @settings(max_examples=400, deadline=None, database=None)
 @given(text=tricky_texts | st.text(st.characters(max_codepoint=0x7FF, exclude_categories=["Cn"])))
-def test_backtracking_gives_the_ids_that_merging_does(vocabulary, library_encode, ranks_file, text):
-    encoder = Encoder(vocabulary)
+def test_backtracking_gives_the_ids_that_merging_does(encoder, library_encode, ranks_file, text):
     assert [i for piece in SPLIT_PATTERN.findall(text) for i in encoder.encode(piece)] == library_encode(text)
 
 
 def test_the_longest_token_is_given_up_where_merging_would_not_reach_it(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"cd": 258}
-    assert Encoder(Vocabulary.of(spark, ranks)).encode("abcd") == [ord("a"), 256, ord("d")]
+    assert Encoder(Vocabulary.of(spark, ranks).tables).encode("abcd") == [ord("a"), 256, ord("d")]
 
 
 def test_odd_documents_encode_as_in_the_library_and_decode_to_themselves(spark, vocabulary, library_encode):
@@ -68,7 +84,7 @@ def test_a_tree_follows_any_edits(text, edits):
         """Unlike a token count, it shows any pre-token that is cut differently."""
         return sha256(pre_token.encode()).digest()[0] + 1
 
-    tree = CountTree.of(text, checksum)
+    tree = CountTree.of(measure(SPLIT_PATTERN.findall(text), checksum))
     for place, size, replacement in edits:
         start = place % (len(text) + 1)
         end = min(start + size**2 // 40, len(text))
