@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from screenforge.errors import NotConvergedError
 from screenforge.operators.joins import ROWS_PER_SALT, lookup, union_all
 from screenforge.session import shuffle_partitions
-from screenforge.storage.scratch import materialize
+from screenforge.storage.scratch import Iteration, materialize
 
 MAX_STEPS = 2_000
 
@@ -77,10 +77,11 @@ def _iterate(state: DataFrame, links: DataFrame, groups: range, max_residual: fl
     shift = np.linalg.solve(group_matrix, group_target)
     image = " + ".join(f"{_sql(amount)} * {coupling}" for amount, coupling in zip(shift, couplings))
     state = state.withColumns({"p": F.expr(_by_group(shift)), "q": F.expr(image)})
-    inner_products = _inner_products(groups)
+    inner_products, iteration = _inner_products(groups), Iteration(state.sparkSession)
     for step in range(MAX_STEPS):
         observed = Observation()
-        state = materialize(state.observe(observed, *inner_products), "solver-step")
+        with iteration.step():
+            state = materialize(state.observe(observed, *inner_products), "solver-step")
         sums = {name: np.array(values, float) for name, values in observed.get.items()}
 
         length = sums["scaled"][0] / sums["curvature"] if step else 1.0

@@ -3,11 +3,14 @@
 import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 # No result depends on any of these settings.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,9 +36,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``TUNING`` and a shuffle width that fits the cores, where the session has no own value."""
-    cores = spark.sparkContext.defaultParallelism
-    width = cores if is_local(spark) else max(shuffle_partitions(spark), 3 * cores)
-    for setting, value in (TUNING | {"spark.sql.shuffle.partitions": str(width)}).items():
+    for setting, value in (TUNING | {SHUFFLE_WIDTH: str(shuffle_partitions(spark))}).items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
@@ -43,16 +44,19 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width.
+    """The session's own shuffle width, or else one that fits its cores.
 
     Passing it to ``repartition`` keeps Spark from merging partitions that are small in bytes but
     costly to process.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if own := spark.conf.get(SHUFFLE_WIDTH, None):
+        return int(own)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(int(spark.conf.get(SHUFFLE_WIDTH)), 3 * cores)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -65,5 +69,5 @@ def broadcast_limit(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from screenforge.errors import MissingColumnsError
 from screenforge.operators.bounded import small_table
 from screenforge.schemas import REQUIRED_COLUMNS, require_columns, schema_of
-from screenforge.session import tune
 from screenforge.sources.catalog import Catalog
 
 
@@ -26,7 +25,7 @@ class Screens:
         read_table: Callable[[str], DataFrame],
         contributors: Catalog | None = None,
     ):
-        self.spark = tune(spark)
+        self.spark = spark
         self._read_table = read_table
         self._contributors = contributors
         self._known: dict[str, Any] = {}

@@ -1,9 +1,10 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,10 +14,16 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:16]}"
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,13 +47,20 @@ class FileSystem:
     def bytes_in(self, folder: str) -> int:
         return self._hadoop.getContentSummary(self._path(folder)).getLength()
 
+    def parquet_schema(self, file: str) -> str:
+        """The schema in a Parquet file's footer. Spark would start a job to read it."""
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        footer = reader.readFooter(self._hadoop.getConf(), self._path(file))
+        return footer.getFileMetaData().getSchema().toString()
+
     def make_folder(self, folder: str) -> None:
         if not self._hadoop.mkdirs(self._path(folder)):
             raise OSError(f"could not create {folder}")
 
-    def make_empty_file(self, path: str) -> None:
+    def write_text(self, path: str, text: str = "") -> None:
         """Fails if there is such a file already."""
-        self._hadoop.create(self._path(path), False).close()
+        with closing(self._hadoop.create(self._path(path), False)) as file:
+            file.write(text.encode())
 
     def rename(self, source: str, target: str) -> None:
         """Rename into an existing folder. Hadoop alone would move ``source`` *into* a target."""
@@ -56,16 +70,21 @@ class FileSystem:
     @contextmanager
     def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
         """Create a new folder under ``parent`` that lasts for the block."""
-        folder = self._new_folder(parent, label)
+        folder, remove = self.removable_folder(parent, label)
         try:
             yield folder
         finally:
-            self._hadoop.delete(self._path(folder), True)
+            remove()
+
+    def removable_folder(self, parent: str, label: str) -> tuple[str, Callable[[], object]]:
+        """Create a new folder under ``parent``, and return it with the function that removes it."""
+        folder = self._new_folder(parent, label)
+        return folder, lambda: self._hadoop.delete(self._path(folder), True)
 
     @contextmanager
     def mark_until_done(self, path: str) -> Iterator[None]:
         """Create a new empty file that stays behind only if the block does not finish."""
-        self.make_empty_file(path)
+        self.write_text(path)
         yield
         self._hadoop.delete(self._path(path), False)
 

@@ -5,6 +5,9 @@ later steps read only the columns they need, and tells the planner its true size
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ from screenforge.session import is_local
 from screenforge.storage.files import FileSystem, unique_name
 
 _folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str] = ContextVar("step_folder")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,24 +27,59 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise ScreenforgeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="screenforge-"))
+    parent = tempfile.gettempdir()
+    context.setCheckpointDir(FileSystem(spark, parent).application_folder(parent, "screenforge"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage. What is written there goes when the application ends."""
-    application, shared = spark.sparkContext.applicationId, shared_folder(spark)
-    if (application, shared) not in _folders:
-        _folders[application, shared] = FileSystem(spark, shared).application_folder(shared, "screenforge")
-    return f"{_folders[application, shared]}/{unique_name(label)}"
+    """An unused path on shared storage. What is written there goes with its step or the application."""
+    return f"{_current_folder(spark)}/{unique_name(label)}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
-    return materialize_at(rows, scratch_path(rows.sparkSession, label))
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are written in the block when it ends."""
+    parent = _current_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent, "step") as folder, _writing_in(folder):
+        yield
+
+
+class Iteration:
+    """Steps that each need only the scratch tables of the one before. Those of the last step stay."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = _current_folder(spark)
+        self._files = FileSystem(spark, self._parent)
+        self._remove_previous = lambda: None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        folder, remove = self._files.removable_folder(self._parent, "step")
+        with _writing_in(folder):
+            yield
+        self._remove_previous()
+        self._remove_previous = remove
 
 
-def materialize_at(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table."""
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return that table."""
+    path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    application, shared = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, shared) not in _folders:
+        _folders[application, shared] = FileSystem(spark, shared).application_folder(shared, "screenforge")
+    return _step_folder.get(_folders[application, shared])
+
+
+@contextmanager
+def _writing_in(folder: str) -> Iterator[None]:
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
