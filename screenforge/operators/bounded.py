@@ -1,9 +1,11 @@
 """Tables that do not grow with the data, such as the datasets or a matrix's gene columns."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,3 +25,8 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def constant(values: list, kind: str) -> Column:
+    """A list as a single literal of the type ``kind``. ``lit`` would make an expression of each element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)

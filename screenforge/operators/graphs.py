@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenforge.operators.joins import lookup, union_all
-from screenforge.storage.scratch import materialize
+from screenforge.operators.joins import LookupTable, lookup, union_all
+from screenforge.storage.scratch import Iteration, materialize
+
+# The members of a group up to this size are simply paired up.
+MAX_PAIRED_GROUP = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,51 +19,59 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("a", "b").where("a != b")
     edges = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(edges.distinct(), "edges")
+    iteration = Iteration(edges.sparkSession)
+    with iteration.step():
+        edges = materialize(edges.distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        with iteration.step():
+            edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
     centres = edges.select("low").distinct().selectExpr("low AS high", "low")
     return edges.union(centres).toDF("node", "component")
 
 
-def count_neighbors(memberships: DataFrame, node: str, group: str) -> DataFrame:
+def count_neighbors(memberships: DataFrame, node: str, group: str, max_paired: int = MAX_PAIRED_GROUP) -> DataFrame:
     """Per ``node``, the number of other nodes in any of its groups, given distinct memberships.
 
-    Nodes without neighbors are left out. Two things keep a huge group from being paired up: nodes
-    with the same groups are counted once, as a *cohort*, and a cohort's largest group enters only by
-    its size. Just the remaining groups are searched for nodes outside that one.
+    Nodes without neighbors are left out. Nodes with the same large groups form a *cohort*, whose
+    neighbors are counted once. Only small groups are paired up, to add the neighbors beyond those.
     """
     memberships = memberships.selectExpr(f"{node} AS node", f"{group} AS group")
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    shared = lookup(memberships, sizes, ["group"])
+    shared = materialize(lookup(memberships, sizes, ["group"]), "shared-groups")
+    small, large = shared.where(f"size <= {max_paired}"), shared.where(f"size > {max_paired}")
+    pairs = small.join(small.selectExpr("group", "node AS other"), "group").where("node != other")
+    pairs = pairs.select("node", "other").distinct()
+    counts = pairs.selectExpr("node", "1 AS n") if large.isEmpty() else _counts_with_cohorts(large, pairs)
+    return counts.groupBy(F.col("node").alias(node)).agg(F.sum("n").alias("n_neighbors"))
 
-    # A 128-bit sum of the groups' hashes names the set without gathering it in one row.
-    cohort = "struct(bit_xor(xxhash64(1, group)) AS high, bit_xor(xxhash64(2, group)) AS low)"
-    nodes = materialize(
-        shared.groupBy("node").agg(
-            F.expr(f"{cohort} AS cohort"), F.expr("max(struct(size, group)) AS largest")
-        ),
-        "cohorts",
-    )
-    members = materialize(
-        lookup(shared, nodes, ["node"])
-        .groupBy("cohort", "group", F.col("largest.group").alias("largest"))
-        .agg(F.count("*").alias("weight")),
-        "cohort-groups",
-    )
 
-    others = members.selectExpr("group", "cohort AS other", "weight")
-    met = lookup(members.where("group != largest").drop("weight"), others, ["group"])
+def _counts_with_cohorts(large: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows of ``node`` and ``n``: its neighbors in ``large`` groups, and 1 for each further one in ``pairs``."""
+    # A 128-bit sum of the groups' hashes names the set without gathering it in one row.
+    cohort = "hex(bit_xor(xxhash64(1, group))) || '-' || hex(bit_xor(xxhash64(2, group))) AS cohort"
+    nodes = large.groupBy("node").agg(F.expr(cohort), F.expr("max(struct(size, group)) AS largest"))
+    nodes = LookupTable.of(nodes, ["node"])
+    members = nodes.join_to(large).groupBy("cohort", "group", F.col("largest.group").alias("largest"))
+    members = materialize(members.agg(F.count("*").alias("weight")), "cohort-groups")
+    others = members.selectExpr("group", "cohort AS other_cohort", "weight")
+
+    # A cohort's largest group enters by its size. The rest are searched for cohorts outside that one.
     beyond_largest = (
-        met.selectExpr("cohort", "largest AS group", "other", "weight")
+        lookup(members.where("group != largest").drop("weight"), others, ["group"])
+        .selectExpr("cohort", "largest AS group", "other_cohort", "weight")
         .distinct()
-        .join(others, ["group", "other"], "left_anti")
+        .join(others, ["group", "other_cohort"], "left_anti")
         .groupBy("cohort")
         .agg(F.sum("weight").alias("beyond"))
     )
-    return lookup(nodes, beyond_largest, ["cohort"], "left").selectExpr(
-        f"node AS {node}", "largest.size - 1 + coalesce(beyond, 0) AS n_neighbors"
-    )
+    in_large = lookup(nodes.entries, beyond_largest, ["cohort"], "left")
+
+    both = ["cohort", "other_cohort"]
+    turned = nodes.join_to(pairs, "left").selectExpr("other AS node", "node AS other", "cohort AS other_cohort")
+    pairs = materialize(nodes.join_to(turned, "left").drop("largest"), "small-pairs")
+    overlapping = lookup(pairs.select(both).distinct(), members, ["cohort"]).join(others, ["group", "other_cohort"])
+    further = lookup(pairs, overlapping.select(both).distinct(), both, "left_anti")
+    return in_large.selectExpr("node", "largest.size - 1 + nvl(beyond, 0) AS n").union(further.selectExpr("node", "1"))
 
 
 def _lowest_neighbors(edges: DataFrame, key: str) -> DataFrame:

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from screenforge.session import broadcast_limit, shuffle_partitions
-from screenforge.storage.files import FileSystem
-from screenforge.storage.scratch import materialize, materialize_at, scratch_path
+from screenforge.storage.files import unique_name
+from screenforge.storage.scratch import materialize
 
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 100_000
@@ -31,6 +32,37 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return packed(left).join(packed(right), "_key", how).select("_key.*", "*").drop("_key")
 
 
+class HotKeys:
+    """The keys that have more than ``rows_per_salt`` rows in a table, each set counted only once.
+
+    Pass one to all joins of tables that have the same rows, so that none is computed just to be counted.
+    Keys beyond the ``MAX_HOT_KEYS`` largest go unlisted; none of them holds a ten-thousandth of the rows.
+    """
+
+    def __init__(self, rows: DataFrame, rows_per_salt: int = ROWS_PER_SALT):
+        self._rows, self._rows_per_salt = rows, rows_per_salt
+        self._found: dict[tuple[str, ...], DataFrame | None] = {}
+
+    def of(self, keys: Sequence[str]) -> DataFrame | None:
+        """Each ``_hot_key`` with its number of ``_salts``; None if no key is hot."""
+        if tuple(keys) not in self._found:
+            max_salts = shuffle_partitions(self._rows.sparkSession)
+            hot = materialize(
+                self._rows.groupBy(*keys)
+                .agg(F.count("*").alias("_size"))
+                .where(f"_size > {self._rows_per_salt}")
+                .orderBy(F.desc("_size"))
+                .limit(MAX_HOT_KEYS)
+                .select(
+                    F.struct(*keys).alias("_hot_key"),
+                    F.expr(f"least(ceil(_size / {self._rows_per_salt}), {max_salts}) AS _salts"),
+                ),
+                "hot-keys",
+            )
+            self._found[tuple(keys)] = None if hot.isEmpty() else hot
+        return self._found[tuple(keys)]
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """Stored ``entries`` with few rows per key, to be joined to facts in which one key may dominate."""
@@ -41,20 +73,35 @@ class LookupTable:
 
     @classmethod
     def of(cls, entries: DataFrame, keys: Sequence[str]) -> "LookupTable":
-        path = scratch_path(entries.sparkSession, "lookup")
-        stored = materialize_at(entries, path)
-        return cls(stored, keys, FileSystem(entries.sparkSession, path).bytes_in(path))
-
-    def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Store the entries and measure their values, which may be far larger than their files."""
+        stored = materialize(entries, "lookup")
+        row_bytes = _bytes_of(F.struct("*"), stored.schema)
+        return cls(stored, keys, stored.agg(F.sum(row_bytes)).first()[0] or 0)
+
+    def join_to(
+        self,
+        facts: DataFrame,
+        how: str = "inner",
+        salt_by: Sequence[str] | None = None,
+        hot_keys: HotKeys | None = None,
+    ) -> DataFrame:
         """An inner, left, semi or anti join: broadcast within the session's limit, salted beyond it."""
+        salt_by = _salt_columns(facts, self.keys, salt_by)
         if self.n_bytes <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.entries), list(self.keys), how)
-        return salted_join(facts, self.entries, self.keys, how)
+        return salted_join(facts, self.entries, self.keys, how, salt_by, hot_keys)
 
 
-def lookup(facts: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] | None = None,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
     """Join ``facts`` to a ``LookupTable`` that is needed only once."""
-    return LookupTable.of(entries, keys).join_to(facts, how)
+    return LookupTable.of(entries, keys).join_to(facts, how, salt_by, hot_keys)
 
 
 def salted_join(
@@ -62,36 +109,53 @@ def salted_join(
     entries: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    salt_by: Sequence[str] | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
-    """A shuffle join that deals the facts of each hot key out to several tasks, by their other ids.
+    """A shuffle join that deals the facts of each hot key out to several tasks, and copies its entries.
 
-    Only the entries of hot keys are copied. Keys beyond the ``MAX_HOT_KEYS`` largest are joined
-    unsalted; none of them can hold more than a ten-thousandth of the facts.
+    Facts are dealt by a hash of the columns ``salt_by``, by default all their other ids. A task that is
+    run again must deal its rows the same way. That rules out a random salt, and also doubles whose last
+    bits depend on the order in which they were summed.
     """
-    max_salts = shuffle_partitions(facts.sparkSession)
-    hot_keys = materialize(
-        facts.groupBy(*keys)
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(
-            F.struct(*keys).alias("_hot_key"),
-            F.expr(f"least(ceil(count / {rows_per_salt}), {max_salts}) AS _salts"),
-        ),
-        "hot-keys",
-    )
-    if hot_keys.isEmpty():
-        return facts.join(entries, list(keys), how)
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.select(*rows.columns, F.expr(salt).alias("_salt"))
-
-    # A task that is run again must deal its rows the same way. That rules out a random salt, and
-    # also hashing doubles, whose last bits depend on the order in which they were summed.
-    ids = ", ".join(["0", *(column for column, kind in facts.dtypes if kind in _ID_TYPES)])
-    dealt = salted(facts, f"IF(_salts > 1, pmod(xxhash64({ids}), _salts), 0)")
-    copied = salted(entries, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salt_by = _salt_columns(facts, keys, salt_by)
+    hot = (hot_keys or HotKeys(facts)).of(keys)
+    if hot is None:
+        return facts.join(entries.hint("merge"), list(keys), how)
+
+    salt, n_salts = unique_name("salt"), F.coalesce(hot["_salts"], F.lit(1))
+
+    def salted(rows: DataFrame, value: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(hot), F.struct(*keys) == hot["_hot_key"], "left")
+        return marked.select(rows["*"], value.alias(salt))
+
+    dealt = salted(facts, F.pmod(F.xxhash64(*map(_named, salt_by)), n_salts))
+    copied = salted(entries, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # The hint keeps the planner from broadcasting entries that only look small in their files.
+    return dealt.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def _salt_columns(facts: DataFrame, keys: Sequence[str], salt_by: Sequence[str] | None) -> list[str]:
+    if salt_by is None:
+        salt_by = [column for column, kind in facts.dtypes if kind in _ID_TYPES]
+    others = [column for column in salt_by if column not in keys]
+    if not others:
+        raise ValueError(f"a join on {', '.join(keys)} needs another column to deal out a hot key by")
+    return others
+
+
+def _named(column: str) -> Column:
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in a row."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = 8 * F.array_size(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, kind.elementType))
+    else:
+        content = F.octet_length(value) if isinstance(kind, StringType | BinaryType) else F.lit(0)
+    return 8 + F.coalesce(content, F.lit(0))

@@ -49,8 +49,8 @@ def test_numbering_nothing_gives_nothing(spark):
 def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, how):
     facts = spark.range(2000).selectExpr("IF(id % 3 = 0, NULL, IF(id % 3 = 1, 4, id % 50)) AS key", "id")
     entries = spark.range(40).selectExpr("id % 30 AS key", "id AS entry")
-    expected = rows_of(facts.join(entries, "key", how))
-    assert rows_of(joins.salted_join(facts, entries, ["key"], how, rows_per_salt=50)) == expected
+    expected, hot_keys = rows_of(facts.join(entries, "key", how)), joins.HotKeys(facts, rows_per_salt=50)
+    assert rows_of(joins.salted_join(facts, entries, ["key"], how, hot_keys=hot_keys)) == expected
     assert rows_of(joins.lookup(facts, entries, ["key"], how)) == expected
 
 
@@ -58,7 +58,25 @@ def test_a_salted_join_spreads_its_hot_key(spark, no_broadcasts):
     facts = spark.range(4000).selectExpr("IF(id % 10 = 0, id, 0) AS key", "id")
     entries = spark.range(4000).toDF("key")
     assert largest_share(facts.join(entries, "key")) > 0.9
-    assert largest_share(joins.salted_join(facts, entries, ["key"], rows_per_salt=50)) < 0.5
+    assert largest_share(joins.salted_join(facts, entries, ["key"], hot_keys=joins.HotKeys(facts, 50))) < 0.5
+
+
+def test_facts_without_another_id_must_name_their_salt(spark, no_broadcasts):
+    facts = spark.range(4000).selectExpr("0 AS model", "array(double(id)) AS values", "id / 7 AS target")
+    entries, hot_keys = spark.range(3).toDF("model"), joins.HotKeys(facts, 50)
+    for salt_by in (None, ["model"]):
+        with pytest.raises(ValueError, match="needs another column"):
+            joins.lookup(facts, entries, ["model"], salt_by=salt_by)
+    assert largest_share(joins.lookup(facts, entries, ["model"], salt_by=["values"], hot_keys=hot_keys)) < 0.5
+    assert hot_keys.of(["model"]) is hot_keys.of(["model"])
+
+
+def test_entries_are_measured_by_their_values_and_not_by_their_files(spark):
+    entries = spark.range(2000).selectExpr("id AS key", "array_repeat(0D, 1000) AS vector")
+    table = joins.LookupTable.of(entries, ["key"])
+    joined = table.join_to(spark.range(10**8).selectExpr("id AS key", "id"), hot_keys=joins.HotKeys(entries))
+    assert table.n_bytes > 16_000_000
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_null_keys_match_in_a_null_safe_join(spark):
@@ -106,14 +124,22 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert found == {1: 1, 2: 1} | dict.fromkeys(chain, 100) | dict.fromkeys(range(1000, 2000), 1000)
 
 
-def test_neighbor_counts_equal_listing_all_pairs(spark):
+@pytest.mark.parametrize("max_paired", [3, 32, 1000])
+def test_neighbor_counts_equal_listing_all_pairs(spark, max_paired):
     rng = random.Random(0)
     memberships = {(rng.randrange(200), rng.choice([0, 0, 1, rng.randrange(90)])) for _ in range(500)}
     pairs = {(a, b) for a, g in memberships for b, h in memberships if g == h and a != b}
-    counts = count_neighbors(small_table(spark, memberships, "n int, g int"), "n", "g")
+    counts = count_neighbors(small_table(spark, memberships, "n int, g int"), "n", "g", max_paired)
     assert dict(counts.collect()) == Counter(a for a, _ in pairs)
 
 
+def test_many_nodes_in_two_large_groups_are_not_paired_up(spark):
+    groups = "IF(id < 100000, array(-1L, -2L, id DIV 2), array(id - 100000))"
+    memberships = spark.range(100_010).selectExpr("id AS n", f"explode({groups}) AS g")
+    counts = count_neighbors(memberships, "n", "g").groupBy("n_neighbors").count()
+    assert rows_of(counts) == [(2, 10), (99_999, 99_980), (100_000, 20)]
+
+
 def test_a_table_beyond_its_bound_is_not_collected(spark):
     assert len(collect_bounded(spark.range(5), 5, "numbers")) == 5
     with pytest.raises(TooLargeError, match="more than 4 numbers"):
