@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from screenforge.errors import ScreenforgeError
-from screenforge.jobs.benchmark import load_and_write_benchmark, write_benchmark
+from screenforge.jobs.benchmark import build_from_bundles, load_and_write_benchmark, write_benchmark
 from screenforge.jobs.intake import load_datasets
+from screenforge.plans.genes import ANNOTATION
+from screenforge.plans.response import LIST_SCOPES
+from screenforge.plans.settings import DEFAULT_SETTINGS, BenchmarkSettings
 from screenforge.plans.splits import SPLIT_UNITS, SplitOptions
 from screenforge.session import build_session
-from screenforge.sources.bundles import load_bundles
 from screenforge.sources.screens import Screens
 from screenforge.storage.work_folder import WorkFolder
 
@@ -27,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(args.log_level.upper())
     if args.command == "build":
         try:
-            args.splits = SplitOptions(args.split_type, args.num_splits, args.seeds)
+            args.settings = _settings(args)
         except ValueError as error:
             parser.error(str(error))
     try:
@@ -40,18 +42,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _settings(args: argparse.Namespace) -> BenchmarkSettings:
+    splits = SplitOptions(args.split_type, args.num_splits, args.seeds, args.ratio, args.scope)
+    renames = dict(args.output_name)
+    return BenchmarkSettings(splits, args.metrics, args.call_edges, args.calls, args.header_order, renames)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     summary = load_datasets(spark, args.input, work_dir=args.work_dir, overwrite=args.overwrite)
     return summary.orderBy("dataset", "kind")
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    work = WorkFolder.at(spark, args.work_dir, args.overwrite)
     if args.source == "bundles":
-        bundles = load_bundles(spark, args.input, args.datasets, dict(args.rename))
-        return write_benchmark(bundles.screens, work, args.splits, bundles.unsplit)
+        output = {"settings": args.settings, "work_dir": args.work_dir, "overwrite": args.overwrite}
+        return build_from_bundles(spark, args.input, args.datasets, renames=dict(args.rename), **output)
+    work = WorkFolder.at(spark, args.work_dir, args.overwrite)
     write = load_and_write_benchmark if args.source == "downloads" else write_benchmark
-    return write(Screens.open(spark, args.input), work, args.splits)
+    return write(Screens.open(spark, args.input), work, args.settings)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,6 +94,15 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--split-type", choices=list(SPLIT_UNITS), default=SplitOptions.split_type)
     build.add_argument("--num-splits", type=int, default=SplitOptions.num_splits)
     build.add_argument("--seeds", type=int, nargs="+", help="one per split; 0, 1, ... by default")
+    build.add_argument("--ratio", type=float, nargs=3, default=SplitOptions.ratio, help="train, test and val")
+    build.add_argument("--scope", choices=LIST_SCOPES, default=SplitOptions.scope, help="whose rows a list holds")
+    build.add_argument("--metrics", nargs="+", default=DEFAULT_SETTINGS.metrics)
+    build.add_argument("--call-edges", type=float, nargs="+", default=DEFAULT_SETTINGS.call_edges)
+    build.add_argument("--calls", type=int, nargs="+", default=DEFAULT_SETTINGS.calls)
+    build.add_argument("--header-order", choices=ANNOTATION, nargs=len(ANNOTATION))
+    build.add_argument(
+        "--output-name", nargs=2, action="append", default=[], metavar=("OURS", "WRITTEN"), help="a column"
+    )
     bundles = build.add_argument_group("with --source bundles")
     bundles.add_argument("--datasets", nargs="+", help="the datasets in order of precedence")
     bundles.add_argument(

@@ -1,6 +1,7 @@
 """Expressions on single readings and ids."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,13 +28,17 @@ def is_finite(column: str) -> Column:
     return F.expr(f"abs({column}) < double('Infinity')")
 
 
+def check_bins(edges: Sequence[float], labels: Sequence[int]) -> None:
+    if not labels or len(edges) != len(labels) + 1 or not all(low < high for low, high in pairwise(edges)):
+        raise ValueError("edges must rise and be one more than the labels")
+
+
 def discretize(value: Column, edges: Sequence[float], labels: Sequence[int]) -> Column:
     """The label of the bin that holds ``value``; null outside the edges.
 
     Every bin includes its upper edge, and the first also its lower one.
     """
-    if len(edges) != len(labels) + 1 or list(edges) != sorted(set(edges)):
-        raise ValueError("edges must rise and be one more than the labels")
+    check_bins(edges, labels)
     binned = F.when(value < edges[0], None)
     for upper_edge, label in zip(edges[1:], labels):
         binned = binned.when(value <= upper_edge, label)

@@ -29,6 +29,7 @@ from screenforge.plans.matrices import (
 from screenforge.plans.mutations import VARIANT_KEY, count_mutations, variant_reports
 from screenforge.plans.omics import dataset_cells, merged_cells, omics_readings
 from screenforge.plans.response import number_response, with_labels
+from screenforge.plans.settings import DEFAULT_SETTINGS, STRUCTURE_COLUMNS, BenchmarkSettings
 from screenforge.schemas import OMICS_KINDS
 from screenforge.session import concurrently
 from screenforge.sinks.tsv import write_matrix, write_table
@@ -66,11 +67,16 @@ def matrix_sample_axes(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def expression_matrix(
-    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    settings: BenchmarkSettings = DEFAULT_SETTINGS,
+    work_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Write the merged expression matrix and return its cells; unmeasured genes are 0."""
     work = WorkFolder.at(spark, work_dir, overwrite)
-    return _export_matrix(tables, EXPRESSION, work).long_form("expression")
+    return _export_matrix(tables, settings.layout(EXPRESSION), work).long_form("expression")
 
 
 def expression_sample_vectors(
@@ -84,26 +90,41 @@ def expression_sample_vectors(
 
 
 def copy_number_matrix(
-    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    settings: BenchmarkSettings = DEFAULT_SETTINGS,
+    work_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Write the merged copy ratio matrix and return its cells; unmeasured genes are normal, 1."""
     work = WorkFolder.at(spark, work_dir, overwrite)
-    return _export_matrix(tables, COPY_NUMBER, work).long_form("copy_ratio")
+    return _export_matrix(tables, settings.layout(COPY_NUMBER), work).long_form("copy_ratio")
 
 
 def copy_number_call_matrix(
-    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    settings: BenchmarkSettings = DEFAULT_SETTINGS,
+    work_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Write the copy ratios as calls from -2 to 2 and return each sample's line of calls."""
-    return _export_calls(tables, WorkFolder.at(spark, work_dir, overwrite)).comma_separated()
+    return _export_calls(tables, WorkFolder.at(spark, work_dir, overwrite), settings).comma_separated()
 
 
 def mutation_count_matrix(
-    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    settings: BenchmarkSettings = DEFAULT_SETTINGS,
+    work_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Write the distinct mutations per sample and named gene and return each sample's line."""
     work = WorkFolder.at(spark, work_dir, overwrite)
-    return _export_matrix(tables, MUTATION_COUNT, work).comma_separated()
+    return _export_matrix(tables, settings.layout(MUTATION_COUNT), work).comma_separated()
 
 
 def read_matrix_file(
@@ -111,26 +132,32 @@ def read_matrix_file(
 ) -> DataFrame:
     """Write the matrix of copy number calls, then rebuild a long table from that file alone."""
     work = WorkFolder.at(spark, work_dir, overwrite)
-    calls = _export_calls(tables, work)
+    calls = _export_calls(tables, work, DEFAULT_SETTINGS)
     if calls.lines.size == 0:
         return calls.long_form("cn_call").drop("sample_pos")
     cells = read_matrix(spark, work.path(BENCHMARK, CALLS_FILE), "int")
     return cells.withColumnRenamed("value", "cn_call")
 
 
-def write_structures(screens: Screens, path: str, overwrite: bool = False) -> DataFrame:
+def write_structures(screens: Screens, path: str, settings: BenchmarkSettings, overwrite: bool = False) -> DataFrame:
     """Write the distinct pairs of drug and structure, and return them."""
-    structures = materialize(drug_structures(screens).toDF("chem_id", "smiles"), "structures")
-    write_table(structures, structures.count(), path, overwrite)
+    structures = materialize(drug_structures(screens).toDF(*STRUCTURE_COLUMNS), "structures")
+    pieces = structures.withColumn("_piece", F.lit(0))
+    write_table(pieces, settings.header(STRUCTURE_COLUMNS), structures.count(), path, overwrite)
     return structures
 
 
 def drug_smiles_table(
-    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    settings: BenchmarkSettings = DEFAULT_SETTINGS,
+    work_dir: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Collect every drug's distinct structures. Writes ``x_data/drug_SMILES.tsv``."""
     path = WorkFolder.at(spark, work_dir, overwrite).claim(BENCHMARK, STRUCTURES_FILE)
-    return write_structures(Screens.open(spark, tables), path, overwrite)
+    return write_structures(Screens.open(spark, tables), path, settings, overwrite)
 
 
 def dataset_omics_cells(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -258,8 +285,9 @@ def _export_matrix(tables: Tables, layout: MatrixLayout, work: WorkFolder) -> Fe
     return matrix
 
 
-def _export_calls(tables: Tables, work: WorkFolder) -> FeatureMatrix:
+def _export_calls(tables: Tables, work: WorkFolder, settings: BenchmarkSettings) -> FeatureMatrix:
     path = work.claim(BENCHMARK, CALLS_FILE)
-    calls = feature_matrix(Screens.open(work.spark, tables), COPY_NUMBER).discretized()
+    ratios = feature_matrix(Screens.open(work.spark, tables), settings.layout(COPY_NUMBER))
+    calls = ratios.discretized(settings.call_edges, settings.calls)
     write_matrix(calls, path, work.overwrite)
     return calls

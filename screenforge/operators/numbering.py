@@ -3,24 +3,41 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenforge.operators.bounded import collect_bounded, constant
 from screenforge.session import shuffle_partitions
 from screenforge.storage.scratch import materialize
 
+MAX_RUNS = 2_000_000
+
+# The place of a file among those that Spark wrote into one folder; 0 for any other file.
+PIECE_NUMBER = "coalesce(try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)') AS INT), 0)"
+
 
 class Numbered(NamedTuple):
-    """A stored table whose rows carry the numbers 0 to ``size - 1``."""
+    """A stored table whose rows carry the numbers 0 to ``size - 1``, and may lie in that order."""
 
     rows: DataFrame
     size: int
+    is_sorted: bool = False
 
-    def in_order(self, number: str) -> DataFrame:
-        """The rows sorted across partitions. Gapless numbers need no sampling pass to be divided."""
-        n_partitions = shuffle_partitions(self.rows.sparkSession)
-        partition = F.expr(f"int({number} DIV {self.size // n_partitions + 1})")
-        return self.rows.repartitionById(n_partitions, partition).sortWithinPartitions(number)
+    def in_pieces(self, number: str) -> DataFrame:
+        """The rows in stretches that each lie in one task, with a ``_piece`` name whose numbers order them.
+
+        Sorted files need no shuffle, and gapless numbers need no sampling pass to be divided.
+        """
+        if self.is_sorted:
+            place = f"{PIECE_NUMBER}, _metadata.file_name, _metadata.file_block_start"
+            rows = self.rows.withColumn("_piece", F.expr(f"concat_ws('-', {place})"))
+        else:
+            n_partitions = shuffle_partitions(self.rows.sparkSession)
+            piece = F.expr(f"int({number} DIV {self.size // n_partitions + 1})")
+            rows = self.rows.withColumn("_piece", piece).repartitionById(n_partitions, F.col("_piece"))
+        return rows.sortWithinPartitions("_piece", number)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> Numbered:
@@ -31,24 +48,38 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> Numbered
     """
     order = [F.asc_nulls_last(column) for column in order_by]
     in_runs = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_runs(in_runs, F.spark_partition_id(), name)
+    stored, runs = _store_runs(in_runs.withColumn("_run", F.spark_partition_id()), ["_run"])
+    run_numbers, firsts, sizes = (column.to_numpy() for column in runs.columns)
+    shifts = np.zeros(run_numbers.max(initial=0) + 1, np.int64)
+    shifts[run_numbers] = sizes.cumsum() - sizes - firsts
+    number = F.col("_place") + constant(shifts.tolist(), "array<bigint>")[F.col("_run")]
+    return Numbered(stored.withColumn(name, number).drop("_run", "_place"), int(sizes.sum()), is_sorted=True)
+
+
+def number_lines(lines: DataFrame, name: str, per_file: bool = False) -> Numbered:
+    """Number the rows of a file scan from 0 as they lie in its pieces, or anew in each, without a shuffle.
+
+    The result also has each row's ``_path``.
+    """
+    run = {"_piece": F.expr(PIECE_NUMBER), "_path": F.col("_metadata.file_path")}
+    run["_block"] = F.col("_metadata.file_block_start")
+    stored, runs = _store_runs(lines.withColumns(run), list(run))
+    paths, firsts, sizes = (runs[column].to_numpy() for column in ("_path", "first", "size"))
+    starts = sizes.cumsum() - sizes
+    if per_file:
+        starts = starts - np.maximum.accumulate(np.where(paths != np.roll(paths, 1), starts, 0))
+    shifts = runs.select(["_path", "_block"]).append_column("_shift", pa.array(starts - firsts))
+    numbered = stored.join(F.broadcast(lines.sparkSession.createDataFrame(shifts)), ["_path", "_block"])
+    number = (F.col("_place") + F.col("_shift")).alias(name)
+    return Numbered(numbered.select(*lines.columns, "_path", number), int(sizes.sum()))
 
 
-def number_runs(rows: DataFrame, run: Column, name: str) -> Numbered:
-    """Number rows that already lie in order: by ``run``, then by their place in it.
+def _store_runs(rows: DataFrame, run: list[str]) -> tuple[DataFrame, pa.Table]:
+    """Store rows with their ``_place``, and list each run's ``first`` place and its ``size``, in order.
 
-    A run is a stretch of consecutive rows of one task, such as a sorted partition or a file, and
-    runs count from 0. The rows are stored before they are counted, so a lost executor cannot change
-    a number that was already handed out. Only one count per run is collected.
+    A run is a stretch of consecutive rows of one task. The rows are stored before they are counted, so
+    a lost executor cannot change a number that was already handed out.
     """
-    placed = rows.withColumns({"_run": run, "_place": F.monotonically_increasing_id()})
-    stored = materialize(placed, "numbered")
-    runs = sorted(stored.groupBy("_run").agg(F.min("_place"), F.count("*")).collect())
-
-    shifts = [0] * (runs[-1][0] + 1 if runs else 1)
-    size = 0
-    for run_no, first_place, n_rows in runs:
-        shifts[run_no] = size - first_place
-        size += n_rows
-    number = F.expr(f"_place + array({', '.join(f'{shift}L' for shift in shifts)})[_run]")
-    return Numbered(stored.withColumn(name, number).drop("_run", "_place"), size)
+    stored = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    runs = stored.groupBy(run).agg(F.min("_place").alias("first"), F.count("*").alias("size"))
+    return stored, collect_bounded(runs, MAX_RUNS, "runs of rows").sort_by([(key, "ascending") for key in run])

@@ -21,7 +21,6 @@ from screenforge.plans.mutations import count_mutations
 from screenforge.plans.omics import owned_cells, sample_owners
 from screenforge.schemas import UNMAPPED_GENE
 from screenforge.sources.screens import Screens
-from screenforge.storage.scratch import materialize
 
 # A line of a matrix file has a field per gene column. A human genome needs some 60,000.
 MAX_GENE_COLUMNS = 1_000_000
@@ -38,6 +37,7 @@ class MatrixLayout:
     gene_filter: str = "true"
     sample_order: tuple[str, ...] = ("dataset_rank", "sample_id")
     header_order: tuple[str, ...] = ("entrez_id", "gene_symbol", "ensembl_gene_id")
+    header_names: tuple[str, ...] | None = None
     missing_annotation: str = ""
 
 
@@ -121,7 +121,7 @@ class FeatureMatrix:
     ) -> "FeatureMatrix":
         """The matrix with every value, measured or filled, replaced by the label of its bin."""
         cells = map_values(F.col("cells"), lambda value: discretize(value, edges, labels))
-        lines = Numbered(self.lines.rows.withColumn("cells", cells), self.lines.size)
+        lines = self.lines._replace(rows=self.lines.rows.withColumn("cells", cells))
         return replace(self, lines=lines, fill=discretize(self.fill, edges, labels))
 
 
@@ -168,10 +168,7 @@ def feature_matrix(screens: Screens, layout: MatrixLayout) -> FeatureMatrix:
         .groupBy("sample_id")
         .agg(F.min("dataset_rank").alias("dataset_rank"), gather_cells("value").alias("cells"))
     )
-    lines = materialize(lines, f"{layout.name}-lines")
-    samples = _number_samples(lines.drop("cells"), layout)
-    placed = lines.select("sample_id", "cells").join(samples.rows, "sample_id", "left")
-    return FeatureMatrix(layout, genes, Numbered(placed, samples.size), F.lit(layout.fill))
+    return FeatureMatrix(layout, genes, _number_samples(lines, layout), F.lit(layout.fill))
 
 
 def _number_samples(owners: DataFrame, layout: MatrixLayout) -> Numbered:

@@ -18,9 +18,9 @@ LABELLED_KEY = ("sample_label", "chem_id", "time_h", "study")
 LIST_SCOPES = ("key", "dataset")
 
 
-def is_response_metric() -> Column:
-    """Whether an experiments row reports one of the nine metrics."""
-    return F.col("metric").isin(list(METRICS))
+def is_response_metric(metrics: Sequence[str] = METRICS) -> Column:
+    """Whether an experiments row reports one of the response's metrics, by default the usual nine."""
+    return F.col("metric").isin(list(metrics))
 
 
 def per_metric(function: str, metrics: Sequence[str] = METRICS, suffix: str = "") -> list[Column]:
@@ -41,33 +41,37 @@ def has_auc_label() -> Column:
     return is_finite("auc") & F.expr("drug_id IS NOT NULL")
 
 
-def widen_metrics(experiments: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+def widen_metrics(
+    experiments: DataFrame, metrics: Sequence[str] = METRICS, among: Sequence[str] = METRICS
+) -> DataFrame:
     """The unnumbered response rows of ranked experiments, with the mean of each of ``metrics``.
 
-    An experiment has a row if it reports any of the nine metrics, whichever are asked for.
+    An experiment has a row if it reports any metric ``among`` those of the response, whichever are asked for.
     """
-    return _experiments(experiments.where(is_response_metric()), metrics).drop("in_response")
+    return _experiments(experiments.where(is_response_metric(among)), metrics, among).drop("in_response")
 
 
-def number_response(experiments: DataFrame, metrics: Sequence[str] = METRICS) -> Numbered:
+def number_response(
+    experiments: DataFrame, metrics: Sequence[str] = METRICS, among: Sequence[str] = METRICS
+) -> Numbered:
     """The response rows with their ``row_index``, the number by which split files name a row."""
-    return number_rows(widen_metrics(experiments, metrics), ROW_ORDER, "row_index")
+    return number_rows(widen_metrics(experiments, metrics, among), ROW_ORDER, "row_index")
 
 
 def number_response_with_lists(
-    experiments: DataFrame, metrics: Sequence[str] = METRICS, scope: str = "key"
+    experiments: DataFrame, metrics: Sequence[str] = METRICS, scope: str = "key", among: Sequence[str] = METRICS
 ) -> Numbered:
     """Like ``number_response``, and prepared in the same pass for ``list_rows``.
 
     With ``scope="key"`` a row is listed by every dataset that ran the same experiment, even one
-    that reports none of the nine metrics for it. With ``"dataset"`` only its own dataset lists it.
+    that reports none of the metrics for it. With ``"dataset"`` only its own dataset lists it.
     """
     if scope not in LIST_SCOPES:
         raise ValueError(f"scope must be one of {LIST_SCOPES}, not {scope!r}")
     # After aggregation a key has at most one row per dataset, so these windows are tiny.
     peers = Window.partitionBy(*(EXPERIMENT_KEY if scope == "key" else ROW_ORDER))
     first_rank = F.expr("min(IF(in_response, dataset_rank, NULL))").over(peers)
-    rows = _experiments(experiments, metrics).withColumns(
+    rows = _experiments(experiments, metrics, among).withColumns(
         {
             "listed_by": F.collect_list("dataset").over(peers),
             "first_of_key": first_rank == F.col("dataset_rank"),
@@ -95,7 +99,7 @@ def require_experiments(response: Numbered) -> Numbered:
     return response
 
 
-def _experiments(experiments: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def _experiments(experiments: DataFrame, metrics: Sequence[str], among: Sequence[str]) -> DataFrame:
     return experiments.groupBy("dataset", *ROW_ORDER).agg(
-        F.bool_or(is_response_metric()).alias("in_response"), *per_metric("avg", metrics)
+        F.bool_or(is_response_metric(among)).alias("in_response"), *per_metric("avg", metrics)
     )

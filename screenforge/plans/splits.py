@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from screenforge.operators.bounded import small_table
 from screenforge.operators.draws import Cut, draw_sql, find_cuts
+from screenforge.plans.response import LIST_SCOPES
 from screenforge.schemas import EXPERIMENT_KEY, SPLIT_PARTS
 from screenforge.session import concurrently
 
@@ -24,12 +26,17 @@ SPLIT_UNITS = {
 
 @dataclass(frozen=True)
 class SplitOptions:
-    """How to split. Inconsistent options are refused on construction, before any work."""
+    """How to split. Inconsistent options are refused on construction, before any work.
+
+    ``ratio`` weighs train, test and val. A ``scope`` of ``dataset`` keeps other datasets' rows for the
+    same experiment out of a dataset's lists.
+    """
 
     split_type: str = "mixed-set"
     num_splits: int = 10
     seeds: Sequence[int] | None = None
-    ratio: tuple[int, int, int] = (8, 1, 1)
+    ratio: Sequence[float] = (8, 1, 1)
+    scope: str = "key"
 
     def __post_init__(self) -> None:
         if self.split_type not in SPLIT_UNITS:
@@ -42,6 +49,8 @@ class SplitOptions:
             raise ValueError("seeds must fit in 64 bits")
         if len(self.ratio) != len(SPLIT_PARTS) or min(self.ratio) < 0 or sum(self.ratio) == 0:
             raise ValueError("the ratio needs a weight each for train, test and val")
+        if self.scope not in LIST_SCOPES:
+            raise ValueError(f"scope must be one of {LIST_SCOPES}, not {self.scope!r}")
 
     @property
     def split_seeds(self) -> tuple[int, ...]:
@@ -50,8 +59,8 @@ class SplitOptions:
 
     def part_ends(self, n_units: int) -> tuple[int, int]:
         """How many of ``n_units`` are in train, and in train and test, to the nearest unit."""
-        train, test, _ = self.ratio
-        total = sum(self.ratio)
+        train, test, val = (Fraction(str(weight)) for weight in self.ratio)
+        total = train + test + val
         return tuple((2 * n_units * share + total) // (2 * total) for share in (train, train + test))
 
 

@@ -1,25 +1,27 @@
-"""Loading a folder per dataset, with one large file or folder per table.
+"""Loading publishers' full releases: a folder per dataset, with a file or a folder of pieces per table.
 
-This is the reader for publishers' full releases, ``<root>/<dataset>/<table>.<format>``, whose files
-are too large for one row. Each is checked against its own header before any are combined, since a
-union would hide a missing column as nulls.
+A table is ``<root>/<dataset>/<table>.<format>``, or a folder ``<table>`` whose pieces may mix Parquet,
+CSV and TSV. Pieces can be of any size. Each is checked against its own header and aligned by name before
+any are combined, since a union would hide a missing or misplaced column. Text is parsed as downloads are.
 """
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenforge.functions.delimited import parse_integer
+from screenforge.functions.delimited import parse_double, parse_integer
 from screenforge.operators.bounded import small_table
-from screenforge.operators.joins import union_all
-from screenforge.operators.numbering import number_rows
+from screenforge.operators.joins import lookup, union_all
+from screenforge.operators.numbering import number_lines
 from screenforge.schemas import (
     COLUMN_TYPES,
     DOWNLOAD_KINDS,
@@ -30,19 +32,36 @@ from screenforge.schemas import (
 )
 from screenforge.session import concurrently
 from screenforge.sources.catalog import Catalog
-from screenforge.sources.downloads import NULL_FIELDS
+from screenforge.sources.downloads import NULL_FIELDS, parse_lines, screen_files
 from screenforge.sources.screens import Screens
-from screenforge.storage.files import FileSystem
+from screenforge.storage.files import FileSystem, literal_path
+from screenforge.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 BUNDLE_TABLES = ("genes", *DOWNLOAD_KINDS)
 
-_TABLE_FILE = re.compile(rf"({'|'.join(BUNDLE_TABLES)})\.(parquet|csv|tsv)(\.gz|\.bz2)?")
+# A gene's position is taken from its place in the pieces where they do not state it.
+_REQUIRED = {table: [name for name in REQUIRED_COLUMNS[table] if name != "src_pos"] for table in BUNDLE_TABLES}
+_FORMAT = r"\.(parquet|csv|tsv)(?:\.gz|\.bz2)?"
+_TABLE_ENTRY = re.compile(rf"({'|'.join(BUNDLE_TABLES)})(?:{_FORMAT})?")
+# Spark spells the start of a file's address in more than one way.
+_SCHEME = "^[^/]*/+"
+
+
+class Piece(NamedTuple):
+    """A file of a table. ``entry`` is the table's path, and ``file_name`` is relative to the dataset's."""
+
+    dataset: str
+    kind: str
+    file_name: str
+    file_format: str
+    entry: str
+    url: str
 
 
 class Flaw(NamedTuple):
-    """A table file with the verdict ``rejected``, ``unreadable`` or ``no_splits``."""
+    """A piece with the verdict ``rejected``, ``unreadable`` or ``no_splits``."""
 
     dataset: str
     file_name: str
@@ -51,17 +70,26 @@ class Flaw(NamedTuple):
 
 
 class Bundles(NamedTuple):
-    """The loaded tables and what was wrong with their files."""
+    """The loaded tables, what was wrong with their pieces, and the lines that were left out."""
 
     screens: Screens
     flaws: list[Flaw]
+    bad_lines: DataFrame
 
     @property
     def unsplit(self) -> set[str]:
-        """The datasets whose experiments lack a time or study column."""
+        """The datasets with a piece of experiments that lacks a time or study column."""
         return {flaw.dataset for flaw in self.flaws if flaw.verdict == "no_splits"}
 
 
+class _Loaded(NamedTuple):
+    """Typed ``lines`` of some ``kinds``, each with its ``file_id``, ``line_no`` and a ``reason`` if bad."""
+
+    kinds: Sequence[str]
+    lines: DataFrame | None
+    flaws: list[Flaw]
+
+
 def load_bundles(
     spark: SparkSession,
     root: str,
@@ -70,88 +98,147 @@ def load_bundles(
 ) -> Bundles:
     """Load ``datasets`` in that order of precedence; by default all folders, by name.
 
-    ``renames`` maps the publishers' column names to this package's. A file that lacks a required
-    column or cannot be opened is reported and left out, and the rest is loaded.
+    ``renames`` maps the publishers' column names to this package's. Pieces add up. One that lacks a
+    required column or cannot be opened, and a line that cannot be typed, is reported and left out.
     """
-    files = FileSystem(spark, root)
+    files, renames = FileSystem(spark, root), dict(renames or {})
     if datasets is None:
         visible = [name for name in files.names_in(root) if not name.startswith(("_", "."))]
         datasets = [name for name in visible if files.is_folder(f"{root}/{name}")]
-    found = [
-        (dataset, match)
-        for dataset in datasets
-        for match in map(_TABLE_FILE.fullmatch, files.names_in(f"{root}/{dataset}"))
-        if match
-    ]
-    loads = [partial(_load, spark, root, dataset, match, renames or {}) for dataset, match in found]
-
-    parts, flaws = {}, []
-    for (_, match), (rows, flaw) in zip(found, concurrently(spark, loads)):
-        if rows is not None:
-            parts.setdefault(match[1], []).append(rows)
-        if flaw:
-            log.warning("%s", flaw)
-            flaws.append(flaw)
-
-    tables = {table: union_all(frames) for table, frames in parts.items()}
-    order = [(dataset, place) for place, dataset in enumerate(datasets)]
-    tables["datasets"] = small_table(spark, order, schema_of("datasets"))
-    with_experiments = (dataset for dataset, match in found if match[1] == "experiments")
-    return Bundles(Screens.of(tables, Catalog(tuple(datasets)).only(with_experiments)), flaws)
-
-
-def _load(
-    spark: SparkSession, root: str, dataset: str, match: re.Match, renames: Mapping[str, str]
-) -> tuple[DataFrame | None, Flaw | None]:
-    file_name, table, file_format = match.group(0, 1, 2)
+    listings = concurrently(spark, [partial(_find_pieces, spark, root, dataset) for dataset in datasets])
+    pieces = [piece for listing in listings for piece in listing]
+    index = small_table(
+        spark,
+        [(file_id, *piece[:4], re.sub(_SCHEME, "", piece.url)) for file_id, piece in enumerate(pieces)],
+        "file_id bigint, dataset string, kind string, file_name string, file_format string, address string",
+    )
+
+    parquet = [piece for piece in pieces if piece.file_format == "parquet"]
+    alike = defaultdict(list)
+    for piece, schema in zip(parquet, concurrently(spark, [partial(_schema_of, files, p) for p in parquet])):
+        alike[piece.dataset, piece.kind, schema or piece.url].append(piece)
+    steps = [partial(_load_parquet, group, index, renames) for group in alike.values()]
+    if text := [piece for piece in pieces if piece.file_format != "parquet"]:
+        steps.insert(0, partial(_load_text, text, index, renames))
+    loads = concurrently(spark, steps)
+
+    places = {(piece.dataset, piece.file_name): place for place, piece in enumerate(pieces)}
+    flaws = sorted((flaw for load in loads for flaw in load.flaws), key=lambda flaw: places[flaw[:2]])
+    if flaws:
+        log.warning("%d of %d pieces are flawed; the first is %s", len(flaws), len(pieces), flaws[0])
+    tables = {kind: _table(loads, kind) for kind in {kind for load in loads for kind in load.kinds}}
+    tables["datasets"] = small_table(spark, [(name, n) for n, name in enumerate(datasets)], schema_of("datasets"))
+    contributors = Catalog(tuple(datasets)).only(p.dataset for p in pieces if p.kind == "experiments")
+    return Bundles(Screens.of(tables, contributors), flaws, _bad_lines(loads, index))
+
+
+def _find_pieces(spark: SparkSession, root: str, dataset: str) -> list[Piece]:
+    folder, pieces = f"{root}/{dataset}", []
+    files = FileSystem(spark, folder)
+    prefix = re.sub(_SCHEME, "", unquote(files.uri_of(folder)))
+    for table in filter(None, map(_TABLE_ENTRY.fullmatch, files.names_in(folder))):
+        entry = f"{folder}/{table[0]}"
+        for url in sorted(spark.read.text(literal_path(entry), recursiveFileLookup=True).inputFiles()):
+            own_format = re.search(f"{_FORMAT}$", url)
+            file_format = table[2] or (own_format[1] if own_format else "csv")
+            file_name = re.sub(_SCHEME, "", unquote(url)).removeprefix(f"{prefix}/")
+            pieces.append(Piece(dataset, table[1], file_name, file_format, entry, url))
+    return pieces
+
+
+def _address(path: str) -> Column:
+    return F.regexp_replace(path, _SCHEME, "").alias("address")
+
+
+def _load_text(pieces: list[Piece], index: DataFrame, renames: dict[str, str]) -> _Loaded:
+    entries = sorted({literal_path(piece.entry) for piece in pieces})
+    scan = index.sparkSession.read.text(entries, lineSep="\n", recursiveFileLookup=True)
+    scan = scan.where("NOT endswith(_metadata.file_name, '.parquet')").selectExpr(
+        "make_valid_utf8(value) AS line", "_metadata.file_modification_time AS received_at"
+    )
+    lines = number_lines(scan, "place", per_file=True).rows
+    headers = lines.where("place = 0").select("*", _address("_path")).withColumnRenamed("line", "file_text")
+    files = index.where("file_format != 'parquet'").withColumn("file_name", F.expr("'.' || file_format"))
+    screened = materialize(screen_files(files.join(headers, "address", "left"), _REQUIRED, renames), "pieces")
+
+    def lines_of(layouts: DataFrame) -> DataFrame:
+        layouts = layouts.drop("file_text").join(screened.select("file_id", "_path"), "file_id")
+        return lookup(lines.selectExpr("_path", "line", "place + 1 AS line_no"), layouts, ["_path"])
+
+    kinds = sorted({piece.kind for piece in pieces})
+    flawed = screened.where("verdict != 'ok'").select("file_id", "verdict", "missing_columns").join(index, "file_id")
+    flaws = [Flaw(f.dataset, f.file_name, f.verdict, tuple(f.missing_columns.split(","))) for f in flawed.collect()]
+    return _Loaded(kinds, materialize(parse_lines(screened, kinds, lines_of), "parsed-lines"), flaws)
+
+
+def _schema_of(files: FileSystem, piece: Piece) -> str | None:
     try:
-        rows = _open(spark, f"{root}/{dataset}/{file_name}", file_format)
+        return files.parquet_schema(unquote(piece.url))
     except (PySparkException, Py4JJavaError):
-        log.debug("could not open %s of %s", file_name, dataset, exc_info=True)
-        return None, Flaw(dataset, file_name, "unreadable")
-
-    rows = rows.withColumnsRenamed(dict(renames)).withColumn("dataset", F.lit(dataset))
-    if table == "genes" and "src_pos" not in rows.columns:
-        rows = _with_file_position(rows)
-    missing = tuple(column for column in REQUIRED_COLUMNS[table] if column not in rows.columns)
-    if set(missing) - set(SPLIT_ONLY_COLUMNS):
-        return None, Flaw(dataset, file_name, "rejected", missing)
-    typed = rows.select([_typed(rows, table, column).alias(column) for column in TABLE_COLUMNS[table]])
-    return typed, Flaw(dataset, file_name, "no_splits", missing) if missing else None
-
-
-def _open(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    if file_format == "parquet":
-        return spark.read.parquet(path)
-    return spark.read.csv(path, sep="\t" if file_format == "tsv" else ",", header=True, escape='"')
-
-
-def _with_file_position(rows: DataFrame) -> DataFrame:
-    placed = rows.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _row",
-    )
-    return number_rows(placed, ["_file", "_block", "_row"], "src_pos").rows
-
-
-def _typed(rows: DataFrame, table: str, column: str) -> Column:
-    """A column in its canonical type. Ids may arrive as floats; a row without its id is an error."""
-    wanted, found = COLUMN_TYPES[column], dict(rows.dtypes).get(column)
-    if found is None:
-        return F.lit(None).cast(wanted)
-    value = F.col(column)
-    if found == "string" and column != "dataset":
-        present = ~value.isin(list(NULL_FIELDS))
-        if wanted == "bigint":
-            junk = F.format_string(f"{table} of %s has the {column} '%s'", "dataset", column)
-            value = F.coalesce(parse_integer(column), F.raise_error(junk))
-        value = F.when(present, value)
+        return None
+
+
+def _load_parquet(pieces: list[Piece], index: DataFrame, renames: dict[str, str]) -> _Loaded:
+    """Pieces of one dataset, kind and schema. Their rows are typed as they are read, and not copied."""
+    dataset, kind = pieces[0].dataset, pieces[0].kind
+    try:
+        rows = index.sparkSession.read.parquet(*(literal_path(unquote(piece.url)) for piece in pieces))
+    except (PySparkException, Py4JJavaError):
+        log.debug("could not open %s of %s", pieces[0].file_name, dataset, exc_info=True)
+        return _Loaded([], None, [Flaw(dataset, piece.file_name, "unreadable") for piece in pieces])
+
+    origin = [_address("_metadata.file_path"), F.expr("_metadata.row_index + 1 AS line_no")]
+    wanted = set(TABLE_COLUMNS[kind]) - {"dataset"}
+    given = {renames.get(name, name): name for name in rows.columns if renames.get(name, name) in wanted}
+    rows = rows.select(*origin, *(rows[f"`{theirs}`"].alias(ours) for ours, theirs in given.items()))
+    missing = tuple(column for column in _REQUIRED[kind] if column not in given)
+    is_rejected = bool(set(missing) - set(SPLIT_ONLY_COLUMNS))
+    flaws = [Flaw(dataset, p.file_name, "rejected" if is_rejected else "no_splits", missing) for p in pieces if missing]
+    if is_rejected:
+        return _Loaded([], None, flaws)
+
+    typed, is_junk = {}, F.lit(False)
+    for column, found in rows.select(*given).dtypes:
+        typed[column], is_blank = _typed(column, found)
+        if found != COLUMN_TYPES[column] and COLUMN_TYPES[column] in ("bigint", "double"):
+            is_junk |= typed[column].isNull() & ~is_blank
+    reason = F.when(is_junk, "bad_number")
+    if kind != "drugs":
+        column, complaint = ("entrez_id", "no_gene") if kind == "genes" else ("sample_id", "no_sample")
+        reason = reason.when(typed[column].isNull(), complaint)
+    described = {"dataset": F.lit(dataset), "kind": F.lit(kind), "line_text": F.to_json(F.struct(*given))}
+    lines = rows.withColumns(typed | described | {"reason": reason})
+    if kind == "genes":
+        lines = lines.join(index.select("address", "file_id"), "address")
+    return _Loaded([kind], lines, flaws)
+
+
+def _typed(column: str, found: str) -> tuple[Column, Column]:
+    """A column in its canonical type, null where it is junk; and whether it stands for no value."""
+    value, wanted = F.col(column), COLUMN_TYPES[column]
+    is_blank = value.isNull()
+    if found == "string" and wanted != "string":
+        is_blank |= value.isin(list(NULL_FIELDS))
+        value = {"bigint": parse_integer, "double": parse_double}.get(wanted, F.col)(column)
     elif found in ("float", "double") and wanted != "double":
-        value = F.when(~F.isnan(value), value)
-    value = value.cast(wanted)
-    if column == ("entrez_id" if table == "genes" else "sample_id"):
-        absent = F.format_string(f"{table} of %s has a row without {column}", "dataset")
-        return F.coalesce(value, F.raise_error(absent))
-    return value
+        is_blank |= F.isnan(value)
+        value = F.when(~is_blank, value)
+    return value.try_cast(wanted), is_blank
+
+
+def _table(loads: list[_Loaded], kind: str) -> DataFrame:
+    rows = union_all([load.lines.where(f"kind = '{kind}' AND reason IS NULL") for load in loads if kind in load.kinds])
+    absent = {name: F.lit(None).cast(COLUMN_TYPES[name]) for name in TABLE_COLUMNS[kind] if name not in rows.columns}
+    rows = rows.withColumns(absent)
+    if kind == "genes":
+        rows = rows.withColumn("src_pos", F.expr("nvl(src_pos, shiftleft(file_id, 32) + line_no)"))
+    return rows.select(*TABLE_COLUMNS[kind])
+
+
+def _bad_lines(loads: list[_Loaded], index: DataFrame) -> DataFrame:
+    schema = "dataset string, file_name string, line_no bigint, reason string, line_text string"
+    reports = [small_table(index.sparkSession, [], schema)]
+    for lines in (load.lines for load in loads if load.kinds):
+        key = "address" if "address" in lines.columns else "file_id"
+        reports.append(lines.where("reason IS NOT NULL").join(index.select(key, "file_name"), key))
+    return union_all([report.select(reports[0].columns) for report in reports])

@@ -5,7 +5,7 @@ A download is a row with ``file_id``, ``dataset``, ``kind``, ``file_name``, ``fi
 malformed file never stops the others.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,25 +33,36 @@ CHUNK_LINES = 1_000
 
 FILE_REPORT_COLUMNS = ("file_id", "dataset", "kind", "missing_columns", "verdict")
 
+_DOWNLOAD_COLUMNS = {kind: REQUIRED_COLUMNS[kind] for kind in DOWNLOAD_KINDS}
 _ORIGIN = ("file_id", "dataset", "kind", "received_at")
 _NUMBER_PARSERS = {"bigint": parse_integer, "double": parse_double}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def screen_files(files: DataFrame) -> DataFrame:
+def screen_files(
+    files: DataFrame,
+    required_by_kind: Mapping[str, Sequence[str]] = _DOWNLOAD_COLUMNS,
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Add each file's ``header``, its ``missing_columns`` and its ``verdict``.
 
     The verdict is ``ok``, ``no_splits`` if only the time or study column is missing, or ``rejected``.
+    ``renames`` maps the names in the headers to this package's.
     """
     first_line = r"substring_index(coalesce(file_text, ''), '\n', 1)"
-    required = " ".join(f"WHEN '{kind}' THEN {_sql_array(REQUIRED_COLUMNS[kind])}" for kind in DOWNLOAD_KINDS)
+    required = " ".join(f"WHEN '{kind}' THEN {_sql_array(names)}" for kind, names in required_by_kind.items())
+    our_names = F.create_map(*(F.lit(name) for pair in (renames or {}).items() for name in pair))
+
+    def column_name(field: Column) -> Column:
+        return F.coalesce(our_names[unquote(field)], unquote(field)) if renames else unquote(field)
+
     screened = (
         files.selectExpr(
             "*",
             "endswith(file_name, '.tsv') AS tabbed",
             rf"regexp_replace({first_line}, r'\A{_BYTE_ORDER_MARK}|\r\z', '') AS header_line",
         )
-        .withColumn("header", F.transform(_by_separator(split_fields, "header_line"), unquote))
+        .withColumn("header", F.transform(_by_separator(split_fields, "header_line"), column_name))
         .withColumn("missing", F.expr(f"array_except(CASE kind {required} END, header)"))
     )
     return _computed_once(
@@ -67,18 +78,26 @@ def screen_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(screened: DataFrame, kinds: Sequence[str] = DOWNLOAD_KINDS) -> DataFrame:
+def parse_lines(
+    screened: DataFrame,
+    kinds: Sequence[str] = DOWNLOAD_KINDS,
+    lines_of: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """One row per data line of the accepted files of ``kinds``.
 
     A good line has its typed fields and a null ``reason``. A bad line has its ``line_text`` and the
-    first reason that applies: ``repeated_header``, ``field_count``, ``bad_number`` or ``no_sample``.
+    first reason that applies: ``repeated_header``, ``field_count``, ``bad_number`` or ``no_sample``;
+    in a gene dictionary, ``no_gene``.
+
+    For files too large for a row, ``file_text`` holds just the header, and ``lines_of`` turns each row
+    into one per ``line`` with its ``line_no``.
     """
     columns = list(dict.fromkeys(["sample_id", *(name for kind in kinds for name in _file_columns(kind))]))
     numbers = [column for column in columns if COLUMN_TYPES[column] in _NUMBER_PARSERS]
 
     def place(column: str) -> str:
         """Where a file has this field, or -1 if it lacks it or its kind has no use for it."""
-        users = _sql_array(kind for kind in DOWNLOAD_KINDS if column in _file_columns(kind))
+        users = _sql_array(kind for kind in kinds if column in _file_columns(kind))
         position = f"int(array_position(header, '{column}'))"
         return f"IF(array_contains({users}, kind), {position}, 0) - 1 AS {column}"
 
@@ -98,13 +117,17 @@ def parse_lines(screened: DataFrame, kinds: Sequence[str] = DOWNLOAD_KINDS) -> D
     )
     nulls = ", ".join(f"'{field}'" for field in NULL_FIELDS)
     junk = " OR ".join(f"{column}_text NOT IN ({nulls}) AND {column} IS NULL" for column in numbers)
+    lacks_gene = "kind = 'genes' AND entrez_id IS NULL" if "genes" in kinds else "false"
     reason = f"""CASE WHEN line_text = header_line THEN 'repeated_header'
                       WHEN size(fields) != width OR broken_quotes THEN 'field_count'
                       WHEN {junk} THEN 'bad_number'
-                      WHEN places.sample_id >= 0 AND sample_id IS NULL THEN 'no_sample' END"""
+                      WHEN places.sample_id >= 0 AND sample_id IS NULL THEN 'no_sample'
+                      WHEN {lacks_gene} THEN 'no_gene' END"""
     values = {name: F.expr(f"IF({name}_text IN ({nulls}), NULL, {name}_text)") for name in columns}
     lines = (
-        _data_lines(accepted)
+        (lines_of or _lines_of_texts)(accepted)
+        .withColumn("line_text", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+        .where("line_no > 1 AND line_text != ''")
         .withColumn("fields", _by_separator(split_fields, "line_text"))
         .withColumn("broken_quotes", _by_separator(has_broken_quotes, "line_text"))
         .withColumns({f"{column}_text": text(column) for column in columns})
@@ -148,8 +171,8 @@ def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by a row per non-empty line after the header."""
+def _lines_of_texts(files: DataFrame) -> DataFrame:
+    """Replace ``file_text`` by a row per line."""
     kept = [column for column in files.columns if column != "file_text"]
     chunks = (
         files.selectExpr(*kept, r"split(file_text, '\n') AS lines")
@@ -161,15 +184,8 @@ def _data_lines(files: DataFrame) -> DataFrame:
         )
         .repartition(shuffle_partitions(files.sparkSession), "file_id", "chunk_no")
     )
-    return (
-        chunks.selectExpr(*kept, "chunk_no", "posexplode_outer(chunk) AS (place, line)")
-        .selectExpr(
-            *kept,
-            f"chunk_no * {CHUNK_LINES} + place + 1 AS line_no",
-            r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line_text",
-        )
-        .where("line_no > 1 AND line_text != ''")
-    )
+    lines = chunks.selectExpr(*kept, "chunk_no", "posexplode_outer(chunk) AS (place, line)")
+    return lines.selectExpr(*kept, f"chunk_no * {CHUNK_LINES} + place + 1 AS line_no", "line")
 
 
 def _computed_once(rows: DataFrame, kept: Sequence[str], *costly: str) -> DataFrame:

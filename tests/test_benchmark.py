@@ -10,7 +10,7 @@ from screenforge.jobs import benchmark
 from screenforge.jobs.benchmark import build_benchmark, build_benchmark_from_files, write_benchmark
 from screenforge.jobs.features import expression_sample_vectors
 from screenforge.jobs.labels import dataset_row_lists, response_table
-from screenforge.plans.splits import SplitOptions
+from screenforge.plans.settings import BenchmarkSettings
 from screenforge.sinks import row_lists
 from screenforge.sources.screens import Screens
 from screenforge.storage.work_folder import WorkFolder
@@ -159,7 +159,7 @@ def test_all_missing_columns_are_named(spark, example_dir, tmp_path):
     tables = {"datasets": screens.table("datasets"), "genes": genes, "drugs": screens.table("genes")}
     message = "genes lacks entrez_id, other_id; drugs lacks drug_id, smiles"
     with pytest.raises(MissingColumnsError, match=message):
-        write_benchmark(Screens.of(tables), WorkFolder.at(spark, tmp_path), SplitOptions())
+        write_benchmark(Screens.of(tables), WorkFolder.at(spark, tmp_path))
 
 
 def test_there_is_no_benchmark_without_usable_experiments(spark, tmp_path):
@@ -186,6 +186,52 @@ def test_the_command_line_builds_and_rebuilds(spark, tmp_path, capsys, caplog):
         cli.main([*command, "--seeds", "5"])
 
 
+def test_every_setting_shows_in_the_files_and_can_be_given_on_the_command_line(spark, tmp_path):
+    experiments = [(1, "b", f"d{drug}", 24, "s", "fit_ec50", 2.0) for drug in range(8)]
+    experiments += [(1, "b", "left out", 24, "s", "aac", 1.0), *WORKED_EXAMPLE["experiments"]]
+    data_dir = write_tables(tmp_path, **WORKED_EXAMPLE | {"experiments": experiments})
+    described = benchmark.build_benchmark_with_settings(spark, data_dir, work_dir=tmp_path / "job")
+    annotations = "ensembl_gene_id,gene_symbol,entrez_id"
+    assert rows_of(described.where("NOT path RLIKE 'a_split|b_split_[12]'").drop("group_lines")) == [
+        ("splits/a_all.txt", 2, 1, None, 2, None),
+        ("splits/b_all.txt", 10, 1, None, 10, None),
+        ("splits/b_split_0_test.txt", 2, 1, None, 2, None),
+        ("splits/b_split_0_train.txt", 7, 1, None, 7, None),
+        ("splits/b_split_0_val.txt", 1, 1, None, 1, None),
+        ("x_data/cancer_copy_number.tsv", 2, 6, annotations, None, pytest.approx(12.8)),
+        ("x_data/cancer_discretized_copy_number.tsv", 2, 6, annotations, None, 4.0),
+        ("x_data/cancer_gene_expression.tsv", 2, 5, annotations, None, 5.5),
+        ("x_data/cancer_mutation_count.tsv", 3, 4, annotations, None, 2.0),
+        ("x_data/drug_SMILES.tsv", 3, 2, "chem_id,canSMILES", None, None),
+        ("y_data/response.tsv", 12, 7, "sample_label,chem_id,time,study,auc,fit_ec50,dss", None, 2.125),
+    ]
+
+    options = """--split-type drug-blind --num-splits 3 --seeds 42 17 256 --ratio 7 2 1 --scope dataset
+        --metrics auc fit_ec50 dss --call-edges 0 0.7311832 1.214125 3 --calls -1 0 1
+        --header-order ensembl_gene_id gene_symbol entrez_id
+        --output-name time_h time --output-name smiles canSMILES"""
+    assert cli.main(["build", data_dir, str(tmp_path / "command"), *options.split()]) == 0
+    assert all_files(tmp_path / "command") == all_files(tmp_path / "job")
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"call_edges": (0, 2, 1), "calls": (0, 1)},
+        {"calls": (0, 1)},
+        {"metrics": ()},
+        {"metrics": ("auc", "AUC")},
+        {"metrics": ("auc'",)},
+        {"header_order": ("entrez_id",)},
+        {"renames": {"auc": "dss"}},
+        {"renames": {"no_such_column": "x"}},
+    ],
+)
+def test_inconsistent_settings_are_refused(settings):
+    with pytest.raises(ValueError):
+        BenchmarkSettings(**settings)
+
+
 def test_the_command_line_stores_a_report(spark, example_dir, tmp_path):
     assert cli.main(["report", "jobs.features.gene_reference", example_dir, str(tmp_path)]) == 0
     stored = spark.read.parquet(f"{tmp_path}/gene_reference")

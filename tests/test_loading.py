@@ -7,17 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from screenforge.errors import OutputExistsError
-from screenforge.jobs.benchmark import write_benchmark
+from screenforge.jobs.benchmark import build_from_bundles, write_benchmark
 from screenforge.jobs.intake import Intake, load_datasets, load_experiment_files, quarantine_bad_lines
 from screenforge.plans.genes import gene_annotations
+from screenforge.plans.settings import BenchmarkSettings
 from screenforge.plans.splits import SplitOptions
 from screenforge.schemas import DOWNLOAD_KINDS
 from screenforge.sources.bundles import Flaw, load_bundles
 from screenforge.sources.downloads import CHUNK_LINES, read_loose_files
 from screenforge.storage.work_folder import WorkFolder
-from tests.support import rows_of, write_tables
+from tests.support import file_fields, rows_of, write_tables
 
 HEADER = "sample_id,drug_id,time_h,study,metric,reading"
+ONE_SPLIT = BenchmarkSettings(SplitOptions(num_splits=1))
 
 
 def one_download(folder, lines: list[str]) -> str:
@@ -113,8 +115,7 @@ def test_a_flawed_table_is_reported_and_the_rest_is_built(spark, bundles):
         Flaw("m", "experiments.tsv", "no_splits", ("time_h", "study")),
         Flaw("b", "experiments.csv", "rejected", ("sample_id", "time_h", "study", "metric", "reading")),
     ]
-    options = SplitOptions(num_splits=1)
-    manifest = write_benchmark(bundles.screens, WorkFolder.at(spark, None), options, bundles.unsplit)
+    manifest = write_benchmark(bundles.screens, WorkFolder.at(spark, None), ONE_SPLIT, bundles.unsplit)
     assert rows_of(manifest.where("NOT contains(path, '_split_')"), "path", "n_lines") == [
         ("splits/z_all.txt", 1),
         ("x_data/cancer_gene_expression.tsv", 1),
@@ -122,8 +123,44 @@ def test_a_flawed_table_is_reported_and_the_rest_is_built(spark, bundles):
     ]
 
 
-@pytest.mark.parametrize(("sample_id", "complaint"), [("", "without sample_id"), ("S1", "sample_id 'S1'")])
-def test_a_bundle_row_without_a_usable_id_stops_the_job(spark, tmp_path, sample_id, complaint):
-    root = place(tmp_path, {"a/mutations.csv": f"sample_id,entrez_id,mutation\n{sample_id},1,m\n"})
-    with pytest.raises(Exception, match=complaint):
-        load_bundles(spark, root).screens.table("mutations").collect()
+def test_each_piece_is_read_by_its_own_header_and_bad_lines_are_set_aside(spark, tmp_path):
+    bad_lines = {
+        "1,700,0,53": "field_count",
+        "1,700": "field_count",
+        "1,700,<0.001": "bad_number",
+        "S1,700,1": "bad_number",
+        ",700,1": "no_sample",
+    }
+    files = {
+        "a [1]/experiments/1.csv": f"{HEADER}\n1,d,24,s,auc,0.5\n",
+        "a [1]/copy_number/1.csv": "\n".join(["sample_id,entrez_id,reading", "1,700,0.75", *bad_lines]),
+        "a [1]/copy_number/2.tsv": "entrez_id\tsample_id\treading\r\n700\t2\t1.5\r\n",
+        "a [1]/copy_number/3.csv": "",
+    }
+    root = place(tmp_path / "in", files)
+    for name, columns in {
+        "4": {"reading": ["1.25", "high"], "entrez_id": [700, 700], "sample_id": [3, 3]},
+        "5": {"entrez_id": [700], "sample_id": [4]},
+    }.items():
+        pq.write_table(pa.table(columns), f"{root}/a [1]/copy_number/{name}.parquet")
+
+    build_from_bundles(spark, root, settings=ONE_SPLIT, work_dir=tmp_path)
+    ratios = file_fields(tmp_path / "data_out/x_data/cancer_copy_number.tsv")
+    assert ratios[3:] == [["SAMPLE_ID_1", "0.75"], ["SAMPLE_ID_2", "1.5"], ["SAMPLE_ID_3", "1.25"]]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/data_loaded/bad_lines").drop("dataset")) == [
+        *(("copy_number/1.csv", no, reason, line) for no, (line, reason) in enumerate(bad_lines.items(), 3)),
+        ("copy_number/4.parquet", 2, "bad_number", '{"reading":"high","entrez_id":700,"sample_id":3}'),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/data_loaded/flawed_files")) == [
+        ("a [1]", "copy_number/3.csv", "rejected", ["sample_id", "entrez_id", "reading"]),
+        ("a [1]", "copy_number/5.parquet", "rejected", ["reading"]),
+    ]
+
+
+def test_a_piece_that_many_tasks_read_keeps_its_header_and_line_numbers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    lines = ["mutation,entrez_id,sample_id", *(f"m,7,{no if no % 100 else 'junk'}" for no in range(2, 1001))]
+    bundles = load_bundles(session, place(tmp_path, {"a/mutations.csv": "\n".join(lines)}))
+    assert rows_of(bundles.bad_lines, "line_no") == [(no,) for no in range(100, 1001, 100)]
+    assert rows_of(bundles.screens.table("mutations"), "sample_id") == [(no,) for no in range(2, 1001) if no % 100]
