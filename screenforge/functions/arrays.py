@@ -1,8 +1,14 @@
 """Moving array columns between Spark, Arrow and NumPy without touching single rows."""
 
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +37,21 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 def dot(left: str, right: str) -> Column:
     """The inner product of two array columns."""
     return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
+
+
+def array_sum(column: str) -> Column:
+    """Aggregate arrays of equal length into their element-wise sum."""
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(column))))
+
+
+def key_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Each stretch of rows with the same non-null keys, after those keys. Cheap for many small groups."""
+
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple]:
+        changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
+        starts = np.flatnonzero(np.append(True, np.any(changes, axis=0)))
+        values = zip(*(batch[key].take(starts).to_pylist() for key in keys))
+        return zip(values, (batch[start:end] for start, end in pairwise([*starts, len(batch)])))
+
+    for key, parts in groupby((part for batch in batches if len(batch) for part in stretches(batch)), itemgetter(0)):
+        yield key, pa.concat_batches([rows for _, rows in parts])

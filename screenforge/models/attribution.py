@@ -1,20 +1,23 @@
 """Explaining a response model by the features that drive its predictions."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenforge.models.features import FEATURE_KINDS, Features
-from screenforge.models.layered import DrugLayer, SharedLayer
+from screenforge.models.features import EXPRESSION_AXES, FEATURE_KINDS, Features, Terms
+from screenforge.models.layered import DRUG_FEATURES, DRUG_SLOPES, SAMPLE_FEATURES, SETTING_LEVELS
 from screenforge.models.response_models import SplitTraining
 from screenforge.operators.bounded import small_table
 from screenforge.operators.joins import union_all
 from screenforge.plans.genes import gene_symbols
-from screenforge.plans.splits import SplitOptions
+from screenforge.plans.splits import TRAIN, SplitOptions
 from screenforge.sources.screens import Screens, Tables
 
 
-def response_feature_attribution(spark: SparkSession, tables: Tables) -> DataFrame:
+def response_feature_attribution(
+    spark: SparkSession, tables: Tables, *, expression_axes: int = EXPRESSION_AXES
+) -> DataFrame:
     """Rank the genes, alterations and fragments that drive each dataset's mixed-set model.
 
     The model is linear in each feature, so a feature's exact share of a prediction is its weight times
@@ -22,54 +25,63 @@ def response_feature_attribution(spark: SparkSession, tables: Tables) -> DataFra
     rows, in units of auc. ``weight`` is the mean change in auc per unit; negative sensitises.
     """
     screens = Screens.open(spark, tables)
-    training = SplitTraining.of(screens, SplitOptions("mixed-set", num_splits=1), FEATURE_KINDS)
-    model = training.fit([SharedLayer(), DrugLayer()])
-    train = model.predictions.where("split_part = 'train'")
-    shared = F.broadcast(model.weights[SharedLayer.name].selectExpr("model", "weights[0] AS shared"))
+    options = SplitOptions("mixed-set", num_splits=1)
+    training = SplitTraining.of(screens, options, FEATURE_KINDS, expression_axes)
+    fits = training.fit([SETTING_LEVELS, DRUG_FEATURES, SAMPLE_FEATURES, DRUG_SLOPES]).fits
+    train, features = training.labels.where(f"parts[0] = {TRAIN}"), training.features
 
-    features = training.features
-    slopes = _slope_moments(train, shared, model.weights[DrugLayer.name], features.n_values)
-    effects = [_flag_effects(train, shared, features), _gene_effects(spark, slopes, features)]
-    gene = "IF(kind IN ('setting', 'fragment'), NULL, bigint(substring_index(feature, ' ', 1)))"
+    effects = [
+        _term_effects(train, layer.key, features.terms[layer.key], fits[layer.name].coefficients[:, 0, 0])
+        for layer in (DRUG_FEATURES, SAMPLE_FEATURES)
+    ]
+    common_slopes = fits[SAMPLE_FEATURES.name].coefficients[:, 0, 0, features.design("sample_id").n_terms : -1]
+    slopes = _slope_moments(train, common_slopes, fits[DRUG_SLOPES.name].effects)
+    gene = "IF(kind = 'fragment', NULL, bigint(substring_index(feature, ' ', 1)))"
     strongest_first = Window.partitionBy("dataset").orderBy(F.desc("importance"), "kind", "feature")
     return (
-        training.named(union_all(effects))
+        union_all([*effects, _gene_effects(spark, slopes, features)])
+        .withColumn("dataset", screens.catalog.name_of("model"))
         .withColumns({"entrez_id": F.expr(gene), "importance_rank": F.row_number().over(strongest_first)})
         .join(gene_symbols(screens), "entrez_id", "left")
         .select("dataset", "importance_rank", "kind", "feature", "gene_symbol", "weight", "importance")
     )
 
 
-def _flag_effects(train: DataFrame, shared: DataFrame, features: Features) -> DataFrame:
-    # Column 0 is the constant, so its count is the number of rows.
-    flagged = features.with_flags(train).selectExpr("model", "explode(array(0) || flags) AS column")
-    share = F.col("count") / F.max("count").over(Window.partitionBy("model"))
+def _term_effects(train: DataFrame, key: str, terms: Terms, coefficients: np.ndarray) -> DataFrame:
+    """The effect of every term that occurs in a model's train rows."""
+    models, columns = np.indices(coefficients.shape, np.int32).reshape(2, -1)
+    weights = pa.table({"model": models, "column": columns, "coefficient": coefficients.ravel()})
+    sizes = train.groupBy("model").agg(F.count("*").alias("size"))
     return (
-        flagged.groupBy("model", "column")
+        train.groupBy("model", F.col(key).alias("id"))
         .count()
-        .withColumn("share", share)
-        .join(features.flag_columns, "column")
-        .join(shared, "model")
+        .join(terms.rows, "id")
+        .select("model", "count", F.explode("columns").alias("column"))
+        .groupBy("model", "column")
+        .agg(F.sum("count").alias("count"))
+        .join(F.broadcast(sizes), "model")
+        .join(train.sparkSession.createDataFrame(weights), ["model", "column"])
+        .join(terms.dictionary, "column")
         .selectExpr(
             "model",
             "kind",
             "term AS feature",
-            "shared[column] AS weight",
-            "abs(shared[column]) * sqrt(share * (1 - share)) AS importance",
+            "coefficient * value AS weight",
+            "abs(coefficient * value) * sqrt(count / size * (1 - count / size)) AS importance",
         )
     )
 
 
-def _slope_moments(
-    train: DataFrame, shared: DataFrame, per_drug: DataFrame, n_values: int
-) -> dict[int, np.ndarray]:
+def _slope_moments(train: DataFrame, common_slopes: np.ndarray, per_drug: DataFrame) -> dict[int, np.ndarray]:
     """Per model, the mean outer product over the rows of a 1 and their drug's slopes on the axes."""
-    slopes = [f"shared[{axis}] + weights[0][{axis}]" for axis in range(1, n_values)]
+    n_values = 1 + common_slopes.shape[1]
+    common = small_table(train.sparkSession, enumerate(common_slopes), "model int, common array<double>")
+    slopes = [f"common[{axis - 1}] + weights[{axis}]" for axis in range(1, n_values)]
     entries = (
         train.groupBy("model", "drug_id")
         .count()
         .join(per_drug, ["model", "drug_id"])
-        .join(shared, "model")
+        .join(common, "model")
         .selectExpr("model", "count", f"array({', '.join(['1D', *slopes])}) AS slopes")
         .selectExpr("*", "posexplode(slopes) AS (i, a)")
         .selectExpr("*", "posexplode(slopes) AS (j, b)")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenforge.functions.arrays import dot
+from screenforge.operators.bounded import constant
 from screenforge.operators.joins import lookup
-from screenforge.operators.ridge import NO_FLAGS, Ridge, fit_ridge
+from screenforge.operators.wide_ridge import fit_wide_ridge
 from screenforge.plans.expression_vectors import ExpressionVectors
-from screenforge.plans.matrices import GeneAxis
 from screenforge.plans.scores import pooled_scores
 from screenforge.sources.screens import Screens, Tables
 from screenforge.storage.scratch import materialize
@@ -34,31 +33,12 @@ def per_drug_ridge_models(
     work.claim(MODELS_TABLE)
     screens = Screens.open(spark, tables)
     expression = ExpressionVectors.of(screens)
-    vectors = expression.vectors.rows.withColumnRenamed("id", "sample_id")
-
-    scores = lookup(pooled_scores(screens), vectors.select("sample_id"), ["sample_id"], "left_semi")
-    scores = materialize(scores, "scores")
-    well_tested = scores.groupBy("drug_id").count().where(f"count >= {min_samples}")
-    examples = lookup(lookup(scores, well_tested, ["drug_id"], "left_semi"), vectors, ["sample_id"])
-
-    models = work.save(_fit_models(examples, expression.genes, penalty), MODELS_TABLE)
-    coefficients = models.selectExpr("drug_id", "intercept", "gene_weights.weight AS weights")
-    fitted = (F.col("intercept") + dot("weights", "vector")).alias("fitted")
-    return lookup(examples, coefficients, ["drug_id"]).select("drug_id", "sample_id", "score", fitted)
-
-
-def _fit_models(examples: DataFrame, genes: GeneAxis, penalty: float) -> DataFrame:
-    design = examples.selectExpr(
-        "drug_id", "array(1D) || vector AS values", f"{NO_FLAGS} AS flags", "score AS target"
-    )
-    gene_ids = ", ".join(map(str, genes.values("entrez_id")))
-    return (
-        fit_ridge(design, ["drug_id"], Ridge(1 + genes.width, [penalty]))
-        .selectExpr(
-            "drug_id",
-            "weights[0][0] AS intercept",
-            f"CAST(array({gene_ids}) AS ARRAY<BIGINT>) AS entrez_id",
-            f"slice(weights[0], 2, {genes.width}) AS weight",
-        )
-        .selectExpr("drug_id", "intercept", "arrays_zip(entrez_id, weight) AS gene_weights")
-    )
+    scores = pooled_scores(screens).selectExpr("drug_id AS key", "sample_id AS id", "score AS target")
+    scores = materialize(lookup(scores, expression.vectors.rows.select("id"), ["id"], "left_semi"), "scores")
+    fits = materialize(fit_wide_ridge(scores, expression.vectors, penalty, min_samples), "drug-fits")
+
+    entrez_ids = constant(expression.genes.values("entrez_id"), "array<bigint>")
+    gene_weights = F.arrays_zip(entrez_ids.alias("entrez_id"), F.col("weights").alias("weight"))
+    models = fits.where("weights IS NOT NULL").withColumn("gene_weights", gene_weights)
+    work.save(models.selectExpr("key AS drug_id", "intercept", "gene_weights"), MODELS_TABLE)
+    return fits.selectExpr("key AS drug_id", "id AS sample_id", "target AS score", "fitted")

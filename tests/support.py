@@ -74,7 +74,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-11) -> None:
     """Equal columns and rows, in any order, with doubles equal up to rounding."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
@@ -86,7 +86,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         np.testing.assert_array_equal(actual[name].is_null(), expected[name].is_null(), name)
         left, right = (table[name].drop_null().to_numpy() for table in (actual, expected))
         if name in doubles:
-            np.testing.assert_allclose(left, right, rtol=1e-8, atol=1e-11, err_msg=name)
+            np.testing.assert_allclose(left, right, rtol=1e-8, atol=tolerance, err_msg=name)
         else:
             np.testing.assert_array_equal(left, right, name)
 
