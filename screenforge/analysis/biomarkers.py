@@ -66,7 +66,7 @@ def _with_wild_moments(mutated: DataFrame, scores: DataFrame, mutations: DataFra
     """Add the mean and the squared deviations of each drug and gene's wild group.
 
     Nearly every sample is wild for nearly every gene, so these are the drug's totals less those of the
-    mutated group. Only where that subtraction leaves too few digits are the wild samples listed.
+    mutated group. Only where that subtraction leaves too few digits is a pair computed from its scores.
     """
     pair = ["drug_id", "entrez_id"]
     mean, deviations = F.avg("score"), squared_deviations("score")
@@ -84,12 +84,47 @@ def _with_wild_moments(mutated: DataFrame, scores: DataFrame, mutations: DataFra
     imprecise = F.col("within_wild") < _MIN_REMAINDER * F.col("deviations")
     if groups.where(imprecise).isEmpty():
         return groups
-    wild = lookup(scores, groups.where(imprecise).select(pair), ["drug_id"])
+    gene_sizes = mutations.groupBy("entrez_id").agg(F.count("*").alias("gene_size"))
+    pairs = materialize(lookup(groups.where(imprecise), gene_sizes, ["entrez_id"]), "imprecise-groups")
+    # Each pair takes the shorter way: through its drug's samples, or through its gene's.
+    is_rare = F.expr("2 * gene_size < n_wild")
+    wild = lookup(scores, pairs.where(~is_rare).select(pair), ["drug_id"])
     wild = wild.join(mutations, ["sample_id", "entrez_id"], "left_anti")
     exact = wild.groupBy(pair).agg(mean.alias("mean_wild"), deviations.alias("within_wild"))
+    exact = exact.unionByName(_wild_by_magnitude(pairs.where(is_rare).select(pair), scores, mutations))
     return groups.where(~imprecise).unionByName(groups.drop("mean_wild", "within_wild").join(exact, pair))
 
 
+def _wild_by_magnitude(pairs: DataFrame, scores: DataFrame, mutations: DataFrame) -> DataFrame:
+    """The wild moments of pairs with a wild majority, without listing that majority.
+
+    Scores are taken relative to their drug's median, which then lies among the wild ones, and grouped by
+    their order of magnitude. The mutated are subtracted within each group, where no digits are lost.
+    """
+    pair, offset = ["drug_id", "entrez_id"], "(score - median)"
+    scores = lookup(scores, pairs.select("drug_id").distinct(), ["drug_id"], "left_semi")
+    medians = scores.groupBy("drug_id").agg(F.percentile_approx("score", 0.5).alias("median"))
+    magnitude = F.expr(f"nvl(floor(log10(abs({offset}))), -999)")
+    scores = materialize(lookup(scores, medians, ["drug_id"]).withColumn("magnitude", magnitude), "magnitudes")
+
+    group = [*pair, "median", "magnitude"]
+    terms = {"n": "1D", "total": offset, "squares": f"{offset} * {offset}"}
+    everyone = scores.groupBy("drug_id", *group[2:]).agg(*(F.expr(f"sum({t}) AS {n}") for n, t in terms.items()))
+    mutated = lookup(pairs, mutations, ["entrez_id"]).join(scores, ["drug_id", "sample_id"])
+    return (
+        lookup(pairs, everyone, ["drug_id"])
+        .unionByName(mutated.selectExpr(*group, *(f"-{term} AS {name}" for name, term in terms.items())))
+        .groupBy(group)
+        .agg(*(F.sum(name).alias(name) for name in terms))
+        .where("n > 0")
+        .groupBy(pair)
+        .agg(
+            F.expr("max(median) + sum(total) / sum(n) AS mean_wild"),
+            F.expr("sum(squares) - pow(sum(total), 2) / sum(n) AS within_wild"),
+        )
+    )
+
+
 def _drugs_and_genes(scores: DataFrame, cells: DataFrame, value: str, min_samples: int) -> list[ItemMatrix]:
     return concurrently(
         scores.sparkSession,

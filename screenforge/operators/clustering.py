@@ -8,28 +8,29 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenforge.errors import NotConvergedError
 from screenforge.functions.arrays import squared_distances
 from screenforge.operators.vectors import Vectors
 
 SEEDS_PER_CLUSTER = 8
 MAX_PASSES = 100
 
-# Centres count as settled when none moves by more than this share of a typical vector's length.
-SETTLED_SHIFT = 1e-3
+# Clusters count as settled when at most this share of the vectors is closer to another cluster's mean.
+MAX_UNSETTLED_SHARE = 0.01
 
 
 def k_means(vectors: Vectors, k: int, typical_length: float, seed: int = 0) -> DataFrame:
     """Each ``id`` with its ``cluster`` and its ``squared_distance`` to that cluster's exact mean.
 
     While clusters are missing, the worst-fitting vector founds another, so all ``k`` are used if there
-    are that many distinct vectors.
+    are that many distinct vectors. Raises ``NotConvergedError`` if the clusters do not settle.
     """
     if vectors.size == 0:
         return vectors.rows.selectExpr("id", "0 AS cluster", "0D AS squared_distance")
     _, seeds = vectors.pick(SEEDS_PER_CLUSTER * k, seed)
-    rough_centres, _ = cluster_means(vectors, seeds)
-    tolerance = SETTLED_SHIFT * typical_length
-    centres, means = _settle(vectors, _merge(*cluster_means(vectors, rough_centres), k), tolerance)
+    rough_centres, *_ = _lloyd_step(vectors, seeds, seeds)
+    rough_means, sizes, _ = _lloyd_step(vectors, rough_centres, seeds)
+    centres, means = _settle(vectors, _merge(rough_means, sizes, k))
     for _ in range(2 * k):
         if len(centres) == k:
             break
@@ -37,22 +38,22 @@ def k_means(vectors: Vectors, k: int, typical_length: float, seed: int = 0) -> D
         worst = assigned.orderBy(F.desc("squared_distance"), "id").first()
         if worst.squared_distance <= (1e-9 * typical_length) ** 2:
             break
-        centres, means = _settle(vectors, np.vstack([means, worst.vector]), tolerance)
+        centres, means = _settle(vectors, np.vstack([means, worst.vector]))
     return _assign(vectors, centres, means, ("id",))
 
 
-def cluster_means(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of the vectors nearest to each centre: one step of Lloyd's method."""
+def _lloyd_step(vectors: Vectors, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The mean and number of each centre's vectors, and how many had another among the ``earlier`` ones."""
 
     def sums(batch: np.ndarray) -> np.ndarray:
-        nearest = squared_distances(batch, centres).argmin(axis=1)
-        total = np.zeros((len(centres), batch.shape[1] + 1))
-        np.add.at(total, nearest, np.column_stack([batch - centres[nearest], np.ones(len(batch))]))
+        nearest, before = (squared_distances(batch, some).argmin(axis=1) for some in (centres, earlier))
+        total = np.zeros((len(centres), batch.shape[1] + 2))
+        np.add.at(total, nearest, np.column_stack([batch - centres[nearest], np.ones(len(batch)), nearest != before]))
         return total
 
     totals = vectors.total(sums)
-    sizes = totals[:, -1].round().astype(np.int64)
-    return centres + totals[:, :-1] / np.maximum(sizes, 1)[:, None], sizes
+    sizes, moved = totals[:, -2:].round().astype(np.int64).T
+    return centres + totals[:, :-2] / np.maximum(sizes, 1)[:, None], sizes, moved.sum()
 
 
 def _merge(means: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
@@ -68,14 +69,16 @@ def _merge(means: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
     return means
 
 
-def _settle(vectors: Vectors, means: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def _settle(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Centres that each attract some vectors, and the means of those vectors."""
+    means, sizes, _ = _lloyd_step(vectors, centres, centres)
     for _ in range(MAX_PASSES):
-        moved, sizes = cluster_means(vectors, means)
-        centres, means = means[sizes > 0], moved[sizes > 0]
-        if np.linalg.norm(means - centres, axis=1).max() <= tolerance:
-            break
-    return centres, means
+        centres, means = centres[sizes > 0], means[sizes > 0]
+        next_means, sizes, n_unsettled = _lloyd_step(vectors, means, centres)
+        if n_unsettled <= MAX_UNSETTLED_SHARE * vectors.size:
+            return centres, means
+        centres, means = means, next_means
+    raise NotConvergedError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
 def _assign(vectors: Vectors, centres: np.ndarray, means: np.ndarray, keep: tuple) -> DataFrame:

@@ -20,7 +20,9 @@ class Tiling:
     samples_per_task: int = 50_000
     # Items with less than this share of the samples rarely meet, and are paired by a prefix filter.
     rare_share: float = 0.01
+    # A sample that would still pair up more rare items than this is multiplied out in tiles instead.
     max_prefix_items: int = 512
+    blocks_per_salt: int = 16
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class ItemMatrix:
             "item", "item_no", "origin", f"ceil({block_samples} / {tiling.samples_per_task}) AS shards"
         )
         placed = lookup(cells, layout, ["item"]).selectExpr(
-            "sample_id", "item_no", "value - origin AS value", "shards"
+            "sample_id", "item_no", "value AS reading", "value - origin AS value", "shards"
         )
         return cls(numbered.rows, placed, width, ceil(numbered.size / width), n_samples, tiling)
 

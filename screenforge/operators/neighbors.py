@@ -1,23 +1,26 @@
-"""Approximate nearest neighbors through an inverted file.
+"""Approximate nearest neighbors through a tree of k-means cells.
 
-Vectors are filed in cells around k-means centres, and each searches only the cells nearest to it.
-How many cells that takes depends on the data, so it is measured: a few hundred trial vectors get
-their exact neighbors in one scan, and the search is made wide enough to find most of those. See
-Jegou et al., "Product Quantization for Nearest Neighbor Search", TPAMI 2011, for inverted files.
+Vectors are filed in the leaf cells, and each searches only the cells nearest to it. It finds those by
+descending the tree with a short *sketch* of itself, so its work grows only with the tree's depth. The
+centres are tables, never collected, so cells keep their size however many vectors there are.
+
+How many cells a search needs depends on the data, so it is measured: a few hundred trial vectors get
+their exact neighbors in one scan, and the search is made wide enough to find most of those. See Muja and
+Lowe, "Scalable Nearest Neighbor Algorithms for High Dimensional Data", TPAMI 2014.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from screenforge.functions.arrays import squared_distances, to_matrix
+from screenforge.functions.arrays import squared_distances, to_lists, to_matrix
 from screenforge.operators.bounded import small_table
-from screenforge.operators.clustering import cluster_means
+from screenforge.operators.joins import LookupTable, union_all
 from screenforge.operators.ranking import top_k
 from screenforge.operators.vectors import Vectors
 from screenforge.session import shuffle_partitions
@@ -25,6 +28,9 @@ from screenforge.storage.scratch import materialize
 
 _MATCH_SCHEMA = "id bigint, other bigint, distance double"
 _NEAREST_FIRST = ["distance", "other"]
+_SKETCH_SAMPLE = 512
+_SAMPLE_PER_CENTRE = 64
+_LLOYD_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -35,93 +41,148 @@ class SearchSettings:
     n_trials: int = 200
     cell_size: int = 1024
     min_cells: int = 16
-    max_centre_entries: int = 4_000_000
+    max_branches: int = 256
+    sketch_width: int = 32
     # A task compares about this many searching vectors with this many filed ones.
     task_side: int = 4096
 
 
-def nearest_neighbors(
-    vectors: Vectors, k: int, settings: SearchSettings = SearchSettings()
-) -> DataFrame:
+@dataclass(frozen=True)
+class CellTree:
+    """Per level, the ``centres`` with their ``id`` and parent ``cell``; and each filed ``id``'s leaf ``cell``."""
+
+    centres: list[DataFrame]
+    homes: DataFrame
+    projection: np.ndarray
+    settings: SearchSettings
+
+    @classmethod
+    def of(cls, filed: Vectors, min_members: int, settings: SearchSettings) -> "CellTree":
+        """Each cell is divided on a bounded sample of its members, and all members are then filed."""
+        _, sample = filed.pick(_SKETCH_SAMPLE)
+        projection = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False).Vh[: settings.sketch_width].T
+        n_cells = max(settings.min_cells, ceil(filed.size / settings.cell_size), 2)
+        depth = ceil(log(n_cells, settings.max_branches))
+        n_branches, width = ceil(n_cells ** (1 / depth)), projection.shape[1]
+
+        def divide(cell: tuple, members: pa.Table) -> pa.Table:
+            centres = _local_centres(to_matrix(members.sort_by("draw")["vector"], width), n_branches, min_members)
+            parents = np.full(len(centres), cell[0].as_py())
+            ids = parents * n_branches + np.arange(len(centres))
+            return pa.table({"id": ids, "vector": to_lists(centres), "cell": parents})
+
+        sketches = _sketches(filed, projection)
+        homes, levels = _at_root(sketches), []
+        for _ in range(depth):
+            members = sketches.join(homes, "id")
+            drawn = top_k(members, ["cell"], [F.xxhash64("id"), "id"], n_branches * _SAMPLE_PER_CENTRE, "draw")
+            centres = drawn.groupBy("cell").applyInArrow(divide, "id bigint, vector array<double>, cell bigint")
+            levels.append(materialize(centres, "centres"))
+            homes = _nearest_cells(members, levels[-1], 1, width, settings).drop("rank")
+        return cls(levels, homes, projection, settings)
+
+    def route(self, vectors: Vectors, beam: int, n_probes: int) -> DataFrame:
+        """Each ``id``'s nearest leaf cells with their ``rank``, following ``beam`` cells on the way down."""
+        sketches = _sketches(vectors, self.projection)
+        visits, counts = _at_root(sketches), [beam] * (len(self.centres) - 1) + [n_probes]
+        for centres, count in zip(self.centres, counts):
+            seekers = sketches.join(visits, "id")
+            visits = _nearest_cells(seekers, centres, count, self.projection.shape[1], self.settings)
+        return visits
+
+
+def nearest_neighbors(vectors: Vectors, k: int, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """``k`` rows per ``id``, each with a near ``other``, their true ``distance`` and its ``rank``."""
     if vectors.size < 2:
         return small_table(vectors.rows.sparkSession, [], f"{_MATCH_SCHEMA}, rank int")
+    seekers, held = plan_search(vectors, k, settings)
+    matches = _closest_in_cells(seekers, held, k + 1, vectors.width, settings)
+    return top_k(matches.where("id != other"), ["id"], _NEAREST_FIRST, k, "rank")
+
+
+def plan_search(vectors: Vectors, k: int, settings: SearchSettings) -> tuple[DataFrame, DataFrame]:
+    """The vectors that search each ``cell``, and those that it holds: always more than ``k`` if there are."""
     # Nobody needs more than k copies of one vector besides itself, so a flood of copies stays out.
     filed = top_k(vectors.rows, [F.xxhash64("vector")], ["id"], k + 1, "copy").drop("copy")
     filed = replace(vectors, rows=materialize(filed, "filed-vectors"))
-    centres, sizes = _cell_centres(filed, k, settings)
-    n_probes = _probes_for_recall(vectors, filed, centres, k, settings)
-
-    seekers = materialize(_with_cells(vectors, centres, n_probes), "seekers")
-    visits = dict(seekers.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect())
-    grids = small_table(
-        vectors.rows.sparkSession,
-        [
-            (cell, ceil(n_visits / settings.task_side), ceil(sizes[cell] / settings.task_side))
-            for cell, n_visits in visits.items()
-        ],
-        "cell int, n_rows int, n_columns int",
-    )
+    tree = CellTree.of(filed, k + 1, settings)
+    visits = tree.route(vectors, *_reach_for_recall(vectors, filed, tree, k))
+    return vectors.rows.join(visits, "id"), filed.rows.join(tree.homes, "id")
+
+
+def _reach_for_recall(vectors: Vectors, filed: Vectors, tree: CellTree, k: int) -> tuple[int, int]:
+    """The beam and the number of cells with which trial vectors meet enough of their exact neighbors."""
+    trial_ids, points = vectors.pick(tree.settings.n_trials, seed=1)
     width = vectors.width
+    trials = vectors.rows.sparkSession.createDataFrame(pa.table({"id": trial_ids, "vector": to_lists(points)}))
 
-    def search(seeking: pa.Table, held: pa.Table) -> pa.Table:
-        return pa.table(_closest(*_unpack(seeking, width), *_unpack(held, width), k))
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(_closest(trial_ids, points, *_unpack(batch, width), k + 1))
 
-    matches = (
-        _on_grid(seekers, grids, own="row", across="column")
-        .cogroup(_on_grid(_with_cells(filed, centres, 1), grids, own="column", across="row"))
-        .applyInArrow(search, _MATCH_SCHEMA)
-    )
-    return top_k(matches, ["id"], _NEAREST_FIRST, k, "rank")
+    exact = filed.rows.mapInArrow(scan, _MATCH_SCHEMA).where("id != other")
+    homes = tree.homes.withColumnRenamed("id", "other")
+    wanted = top_k(exact, ["id"], _NEAREST_FIRST, k, "place").join(homes, "other").select("id", "cell").collect()
+    beam = tree.settings.min_cells
+    while True:
+        routes = tree.route(Vectors(trials, len(points), width), beam, beam).collect()
+        ranks = {(route.id, route.cell): route.rank for route in routes}
+        needed = np.quantile([ranks.get(pair, np.inf) for pair in wanted], tree.settings.recall, method="higher")
+        if needed <= beam:
+            return beam, int(needed)
+        beam *= 4
 
 
-def _cell_centres(filed: Vectors, k: int, settings: SearchSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and sizes of cells that each hold more than ``k`` vectors, so one cell is enough."""
-    wanted = max(settings.min_cells, filed.size // settings.cell_size)
-    _, seeds = filed.pick(min(wanted, ceil(settings.max_centre_entries / (filed.width + 1))))
-    centres, _ = cluster_means(filed, seeds)
-    _, sizes = cluster_means(filed, centres)
-    full = (sizes > k) | (np.arange(len(sizes)) == sizes.argmax())
-    return centres[full], sizes[full]
+def _sketches(vectors: Vectors, projection: np.ndarray) -> DataFrame:
+    return materialize(vectors.map(lambda batch: (batch @ projection,), "vector array<double>"), "sketches")
 
 
-def _probes_for_recall(
-    vectors: Vectors, filed: Vectors, centres: np.ndarray, k: int, settings: SearchSettings
-) -> int:
-    """How many cells the trial vectors must search to meet enough of their exact neighbors."""
-    trial_ids, trials = vectors.pick(settings.n_trials, seed=1)
-    probe_no = squared_distances(trials, centres).argsort(axis=1, kind="stable").argsort(axis=1)
-    width = vectors.width
+def _at_root(sketches: DataFrame) -> DataFrame:
+    return sketches.selectExpr("id", "0L AS cell")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, points = _unpack(batch, width)
-            found = _closest(trial_ids, trials, ids, points, k)
-            cells = _nearest_cells(points[_places(ids, found["other"])], centres, 1)[:, 0]
-            yield pa.record_batch(found | {"probe": probe_no[_places(trial_ids, found["id"]), cells]})
 
-    scanned = filed.rows.mapInArrow(scan, f"{_MATCH_SCHEMA}, probe bigint")
-    needed = top_k(scanned, ["id"], _NEAREST_FIRST, k, "rank").select("probe").toArrow()["probe"]
-    return 1 + int(np.quantile(needed.to_numpy(), settings.recall, method="higher"))
+def _local_centres(points: np.ndarray, count: int, min_members: int) -> np.ndarray:
+    """Lloyd's method, without the centres that attract too few points, unless all do."""
+    centres = points[: max(min(count, len(points) // (2 * min_members)), 1)]
+    for _ in range(_LLOYD_STEPS):
+        nearest = squared_distances(points, centres).argmin(axis=1)
+        centres = np.array([points[nearest == centre].mean(axis=0) for centre in np.unique(nearest)])
+    sizes = np.bincount(squared_distances(points, centres).argmin(axis=1), minlength=len(centres))
+    return centres[(sizes >= min_members) | (np.arange(len(sizes)) == sizes.argmax())]
 
 
-def _with_cells(vectors: Vectors, centres: np.ndarray, count: int) -> DataFrame:
-    return vectors.map(
-        lambda batch: (_nearest_cells(batch, centres, count),), "cells array<int>", ("id", "vector")
-    )
+def _nearest_cells(
+    seekers: DataFrame, centres: DataFrame, count: int, width: int, settings: SearchSettings
+) -> DataFrame:
+    matches = top_k(_closest_in_cells(seekers, centres, count, width, settings), ["id"], _NEAREST_FIRST, count, "rank")
+    return materialize(matches.selectExpr("id", "other AS cell", "rank"), "visits")
+
+
+def _closest_in_cells(
+    seekers: DataFrame, held: DataFrame, count: int, width: int, settings: SearchSettings
+) -> DataFrame:
+    """For each seeker and its ``cell``, the ``count`` closest vectors held there."""
+    sides = union_all([seekers.selectExpr("cell", "1 AS rows"), held.selectExpr("cell", "1 AS columns")])
+    lines = (F.expr(f"ceil(sum({side}) / {settings.task_side}) AS n_{side}") for side in ("rows", "columns"))
+    grids = LookupTable.of(sides.groupBy("cell").agg(*lines).dropna(), ["cell"])
 
+    def search(seeking: pa.Table, holding: pa.Table) -> pa.Table:
+        return pa.table(_closest(*_unpack(seeking, width), *_unpack(holding, width), count))
 
-def _on_grid(rows: DataFrame, grids: DataFrame, own: str, across: str):
+    tasks = _on_grid(seekers, grids, own="row", across="column")
+    return tasks.cogroup(_on_grid(held, grids, own="column", across="row")).applyInArrow(search, _MATCH_SCHEMA)
+
+
+def _on_grid(rows: DataFrame, grids: LookupTable, own: str, across: str) -> GroupedData:
     """Group by task. A crowded cell is a grid of tasks, and a vector goes to one line of that."""
     task = ["cell", "row", "column"]
     return (
-        rows.selectExpr("id", "vector", "explode(cells) AS cell")
-        .join(F.broadcast(grids), "cell")
+        grids.join_to(rows, salt_by=["id"])
         .selectExpr(
-            "id",
-            "vector",
-            "cell",
-            f"int(pmod(xxhash64(id), n_{own}s)) AS {own}",
+            "id AS id",
+            "vector AS vector",
+            "cell AS cell",
+            f"pmod(xxhash64(id), n_{own}s) AS {own}",
             f"explode(sequence(0, n_{across}s - 1)) AS {across}",
         )
         .repartition(shuffle_partitions(rows.sparkSession), *task)
@@ -130,27 +191,13 @@ def _on_grid(rows: DataFrame, grids: DataFrame, own: str, across: str):
 
 
 def _closest(
-    ids: np.ndarray, points: np.ndarray, other_ids: np.ndarray, others: np.ndarray, k: int
+    ids: np.ndarray, points: np.ndarray, other_ids: np.ndarray, others: np.ndarray, count: int
 ) -> dict[str, np.ndarray]:
-    """At least the ``k`` closest others of each point, never the point itself."""
-    count = min(k + 1, len(others))
+    count = min(count, len(others))
     nearest = np.argpartition(squared_distances(points, others), count - 1, axis=1)[:, :count]
-    seeker, found = np.repeat(np.arange(len(points)), count), nearest.ravel()
-    distinct = ids[seeker] != other_ids[found]
-    seeker, found = seeker[distinct], found[distinct]
-    distance = np.linalg.norm(points[seeker] - others[found], axis=1)
-    return {"id": ids[seeker], "other": other_ids[found], "distance": distance}
-
-
-def _nearest_cells(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    order = squared_distances(points, centres).argsort(axis=1, kind="stable")
-    return order[:, :count].astype(np.int32)
+    distances = [np.linalg.norm(points - others[found], axis=1) for found in nearest.T]
+    return {"id": np.tile(ids, count), "other": other_ids[nearest.T.ravel()], "distance": np.ravel(distances)}
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), to_matrix(rows["vector"], width)
-
-
-def _places(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    order = ids.argsort()
-    return order[np.searchsorted(ids, wanted, sorter=order)]

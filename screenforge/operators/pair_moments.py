@@ -1,17 +1,20 @@
 """Exact statistics for pairs of items, such as genes or drugs, over the samples they share.
 
 Joining cells on their sample would make a row for every pair in every sample. The same sums are the
-entries of a matrix product, so they are computed as one, in tiles.
+entries of a matrix product, so they are computed as one, in tiles. Only pairs of rare items, and pairs
+whose sums have lost their digits, are computed one by one from their cells.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenforge.functions.statistics import ranking_value
-from screenforge.operators.item_matrix import ItemMatrix, Tiling
-from screenforge.operators.joins import lookup
+from screenforge.functions.statistics import ranking_value, squared_deviations
+from screenforge.operators.item_matrix import ItemMatrix
+from screenforge.operators.joins import HotKeys, lookup, salted_join, union_all
 from screenforge.operators.ranking import top_k
-from screenforge.operators.tiles import CONSTANT_TOLERANCE, SUMS, Shortlist, tile_sums
+from screenforge.operators.tiles import DOUBTFUL_SHARE, VETO_WEIGHT, Shortlist, tile_sums
 from screenforge.storage.scratch import materialize
 
 
@@ -24,21 +27,21 @@ def moments_between(
     ``co_deviations``, and ``pearson``, which is null if either side is constant. ``left_size`` and
     ``right_size`` count all samples of the items. The sparser matrix should be on the left.
     """
-    tiles = left.segments("left").join(right.segments("right"), "sample_id")
-    return _moments(tile_sums(tiles, left, right, min_shared, shortlist), left, right)
+    tiles = _tiles(left, right.segments("right"))
+    return _moments(tile_sums(tiles, left, right, min_shared, shortlist), left, right, min_shared)
 
 
 def moments_within(matrix: ItemMatrix, min_shared: int, shortlist: Shortlist | None = None) -> DataFrame:
     """Like ``moments_between``, for each unordered pair of different items of one matrix."""
     n_rare = matrix.items.where(f"size < {matrix.tiling.rare_share * matrix.n_samples}").count()
     rare_blocks = n_rare // matrix.block_width
-    rare_cells = matrix.cells.where(f"item_no < {rare_blocks * matrix.block_width}")
-    among_rare = _rare_sums(rare_cells, min_shared, matrix.tiling) if rare_blocks else None
-
-    right = matrix.segments("right").where(f"right_block >= {0 if among_rare is None else rare_blocks}")
-    tiles = matrix.segments("left").join(right, "sample_id").where("left_block <= right_block")
-    sums = tile_sums(tiles, matrix, matrix, min_shared, shortlist).where("left_no < right_no")
-    return _moments(sums if among_rare is None else sums.unionByName(among_rare), matrix, matrix)
+    sums = [_sums_within(matrix, rare_blocks, min_shared, shortlist)]
+    candidates = None
+    if rare_blocks:
+        candidates, busy_cells = _rare_pairs(matrix, rare_blocks * matrix.block_width, min_shared)
+        if busy_cells is not None:
+            sums.append(_sums_within(replace(matrix, cells=busy_cells), 0, min_shared, shortlist, candidates))
+    return _moments(union_all(sums), matrix, matrix, min_shared, candidates)
 
 
 def strongest_between(left: ItemMatrix, right: ItemMatrix, min_shared: int, wanted: Shortlist) -> DataFrame:
@@ -59,59 +62,125 @@ def _ranked(pairs: DataFrame, wanted: Shortlist) -> DataFrame:
     return top_k(pairs.where("pearson IS NOT NULL"), ["left"], [strength.desc(), "right"], wanted.k, "rank")
 
 
-def _rare_sums(cells: DataFrame, min_shared: int, tiling: Tiling) -> DataFrame | None:
-    """The sums for pairs of rare items, whose tiles would be nearly empty.
+def _tiles(left: ItemMatrix, right_segments: DataFrame) -> DataFrame:
+    """Each sample's left segments with its right ones. A sample in many blocks is dealt out by block."""
+    segments, limit = left.segments("left").withColumn("weight", F.lit(1.0)), left.tiling.blocks_per_salt
+    if left.n_blocks <= limit:
+        return segments.join(right_segments, "sample_id")
+    segments = materialize(segments, "segments")
+    return salted_join(segments, right_segments, ["sample_id"], "inner", ["left_block"], HotKeys(segments, limit))
+
+
+def _sums_within(
+    matrix: ItemMatrix, first_block: int, min_shared: int, shortlist: Shortlist | None, skip: DataFrame | None = None
+) -> DataFrame:
+    """The sums of the pairs whose commoner item is in ``first_block`` or later, but for those to ``skip``."""
+    right_segments = matrix.segments("right").where(f"right_block >= {first_block}")
+    tiles = _tiles(matrix, right_segments).where("left_block <= right_block")
+    if skip is not None:
+        width = matrix.block_width
+        shards = matrix.cells.selectExpr(f"item_no DIV {width} AS left_block", "shards AS left_shards").distinct()
+        for side in ("left", "right"):
+            skip = skip.selectExpr(
+                "*",
+                f"{side}_no DIV {width} AS {side}_block",
+                f"array(int({side}_no % {width})) AS {side}_slots",
+                f"array(0D) AS {side}_values",
+            ).drop(f"{side}_no")
+        tiles = union_all([tiles, skip.join(shards, "left_block").withColumn("weight", F.lit(VETO_WEIGHT))])
+    return tile_sums(tiles, matrix, matrix, min_shared, shortlist).where("left_no < right_no")
+
+
+def _rare_pairs(matrix: ItemMatrix, n_rare: int, min_shared: int) -> tuple[DataFrame, DataFrame | None]:
+    """Candidate pairs of rare items, whose tiles would be nearly empty; and cells that need tiles anyway.
 
     Uses the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
     Cleaning", ICDE 2006. Two items with ``min_shared`` common samples still have two in common after
     each sets aside its ``min_shared - 2`` busiest samples. So no pair is missed, although a sample
-    that was tested with everything proposes none. If some sample would still propose too many, the
-    items are not so rare after all, and None is returned to leave them to the tiles.
+    that was tested with everything proposes none.
+
+    Samples that would still propose too many are *busy*, and so are the items that have not set all of
+    those aside. One ordinary sample makes two busy items a candidate. If they share none, the cells of
+    the busy samples say all there is about them.
     """
-    cells = cells.select("sample_id", "item_no", "value")
+    cells = matrix.cells.where(f"item_no < {n_rare}")
     loads = cells.groupBy("sample_id").agg(F.count("*").alias("load"))
-    busiest_first = Window.partitionBy("item_no").orderBy(F.desc("load"), "sample_id")
-    ranked = lookup(cells, loads, ["sample_id"]).withColumn("rank", F.row_number().over(busiest_first))
-    ranked = materialize(ranked, "rare-cells")
-
-    def side(rows: DataFrame, name: str, value: str) -> DataFrame:
-        return rows.selectExpr("sample_id", f"item_no AS {name}_no", f"value AS {value}")
-
     set_aside = max(min_shared - 2, 0)
-    prefixes = ranked.where(f"rank > {set_aside}")
-    if not prefixes.groupBy("sample_id").count().where(f"count > {tiling.max_prefix_items}").isEmpty():
-        return None
+    is_kept = F.row_number().over(Window.partitionBy("item_no").orderBy(F.desc("load"), "sample_id")) > set_aside
+    cells = materialize(lookup(cells, loads, ["sample_id"]).withColumn("is_kept", is_kept), "rare-cells")
+
+    prefixes = cells.where("is_kept")
+    crowded = prefixes.groupBy("sample_id", "load").count().where(f"count > {matrix.tiling.max_prefix_items}")
+    busy_load, busy_cells = crowded.agg(F.min("load")).first()[0], None
+    if busy_load is None:
+        prefixes = prefixes.withColumn("is_busy", F.lit(False))
+    else:
+        busy_items = prefixes.where(f"load >= {busy_load}").selectExpr("item_no", "true AS is_busy").distinct()
+        busy_cells = cells.where(f"load >= {busy_load}").join(busy_items, "item_no", "left_semi")
+        prefixes = prefixes.where(f"load < {busy_load}").join(busy_items, "item_no", "left")
+
+    sides = (prefixes.selectExpr("sample_id", f"item_no AS {s}_no", f"is_busy AS {s}_busy") for s in ("left", "right"))
     candidates = (
-        side(prefixes, "left", "x")
-        .join(side(prefixes, "right", "y"), "sample_id")
+        next(sides)
+        .join(next(sides), "sample_id")
         .where("left_no < right_no")
         .groupBy("left_no", "right_no")
-        .count()
-        .where(f"count >= {min_shared - set_aside}")
+        .agg(F.expr(f"count(*) >= {min_shared - set_aside} OR bool_or(left_busy AND right_busy) AS is_candidate"))
+    )
+    return candidates.where("is_candidate").drop("is_candidate"), busy_cells
+
+
+def _moments(
+    sums: DataFrame, left: ItemMatrix, right: ItemMatrix, min_shared: int, candidates: DataFrame | None = None
+) -> DataFrame:
+    """The moments from the sums where those can be trusted, and else, as for ``candidates``, from cells."""
+    sums = materialize(sums, "pair-sums")
+    deviations = {x: f"sum_{x}{x} - sum_{x} * sum_{x} / n" for x in "xy"}
+    is_doubtful = F.expr(" OR ".join(f"{deviations[x]} < {DOUBTFUL_SHARE} * sum_{x}{x}" for x in "xy"))
+    moments = _with_items(sums.where(~is_doubtful), left, right).selectExpr(
+        "left",
+        "right",
+        "left_size",
+        "right_size",
+        "bigint(n) AS n_samples",
+        "left_origin + sum_x / n AS left_mean",
+        "right_origin + sum_y / n AS right_mean",
+        f"{deviations['x']} AS left_deviations",
+        f"{deviations['y']} AS right_deviations",
+        "sum_xy - sum_x * sum_y / n AS co_deviations",
     )
+    pairs = sums.where(is_doubtful).select("left_no", "right_no")
+    if candidates is not None:
+        pairs = materialize(pairs.union(candidates), "single-pairs")
+    if not pairs.isEmpty():
+        exact = _exact_moments(pairs, left, right).where(f"n_samples >= {min_shared}")
+        moments = moments.union(_with_items(exact, left, right).select(moments.columns))
+    pearson = "try_divide(co_deviations, sqrt(left_deviations) * sqrt(right_deviations))"
+    return moments.withColumn("pearson", F.expr(pearson))
+
+
+def _exact_moments(pairs: DataFrame, left: ItemMatrix, right: ItemMatrix) -> DataFrame:
+    """Whether a side is constant is decided by its least and greatest reading on the shared samples."""
+    left_cells = left.cells.selectExpr("sample_id", "item_no AS left_no", "reading AS x")
+    right_cells = right.cells.selectExpr("sample_id", "item_no AS right_no", "reading AS y")
+    hot_keys = HotKeys(pairs, left.tiling.max_prefix_items)
     return (
-        candidates.join(side(ranked, "left", "x"), "left_no")
-        .join(side(ranked, "right", "y"), ["right_no", "sample_id"])
+        salted_join(pairs, left_cells, ["left_no"], "inner", ["right_no"], hot_keys)
+        .join(right_cells, ["right_no", "sample_id"])
         .groupBy("left_no", "right_no")
-        .agg(*[F.expr(f"sum({term}) AS {name}") for name, term in SUMS.items()])
-        .where(f"n >= {min_shared}")
+        .agg(
+            F.expr("count(*) AS n_samples"),
+            F.expr("avg(x) AS left_mean"),
+            F.expr("avg(y) AS right_mean"),
+            squared_deviations("x").alias("left_deviations"),
+            squared_deviations("y").alias("right_deviations"),
+            F.expr("covar_pop(x, y) * count(*) AS co_deviations"),
+        )
     )
 
 
-def _moments(sums: DataFrame, left: ItemMatrix, right: ItemMatrix) -> DataFrame:
-    figures = ["bigint(n) AS n_samples", "sum_xy - sum_x * sum_y / n AS co_deviations"]
-    for side, matrix, x in (("left", left, "x"), ("right", right, "y")):
-        items = matrix.items.selectExpr(
-            f"item_no AS {side}_no", f"item AS {side}", f"size AS {side}_size", f"origin AS {x}_origin"
-        )
-        sums = sums.join(items, f"{side}_no")
-        deviations = f"sum_{x}{x} - sum_{x} * sum_{x} / n"
-        varies = f"{deviations} > {CONSTANT_TOLERANCE} * sum_{x}{x}"
-        figures += [
-            side,
-            f"{side}_size",
-            f"{x}_origin + sum_{x} / n AS {side}_mean",
-            f"IF({varies}, {deviations}, 0D) AS {side}_deviations",
-        ]
-    pearson = "try_divide(co_deviations, sqrt(left_deviations) * sqrt(right_deviations))"
-    return sums.selectExpr(*figures).withColumn("pearson", F.expr(pearson))
+def _with_items(pairs: DataFrame, left: ItemMatrix, right: ItemMatrix) -> DataFrame:
+    for side, matrix in (("left", left), ("right", right)):
+        columns = f"item_no AS {side}_no", f"item AS {side}", f"size AS {side}_size", f"origin AS {side}_origin"
+        pairs = pairs.join(matrix.items.selectExpr(*columns), f"{side}_no")
+    return pairs

@@ -19,8 +19,12 @@ from screenforge.session import shuffle_partitions
 # Over the samples that have both a left value x and a right value y.
 SUMS = {"n": "1", "sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_yy": "y * y", "sum_xy": "x * y"}
 
-# Squared deviations below this share of the summed squares are rounding noise around a constant.
-CONSTANT_TOLERANCE = 1e-12
+# Squared deviations below this share of the summed squares have lost too many digits to the subtraction,
+# or are rounding noise around a constant. Such a pair is *doubtful*, and its sums must not be relied on.
+DOUBTFUL_SHARE = 1e-5
+
+# The ``weight`` of a row that stands for no sample, but rules out the pairs of its slots.
+VETO_WEIGHT = -1e15
 
 # A tile is multiplied this many left items at a time, on only the samples that have one of them.
 _STRIP_WIDTH = 64
@@ -42,7 +46,7 @@ class Shortlist:
 def tile_sums(
     tiles: DataFrame, left: ItemMatrix, right: ItemMatrix, min_shared: int, shortlist: Shortlist | None
 ) -> DataFrame:
-    """The ``SUMS`` per ``left_no`` and ``right_no``, from segments that were joined on their sample."""
+    """The ``SUMS`` per ``left_no`` and ``right_no``, from joined segments with a ``weight``."""
     shape, symmetric = (len(SUMS), left.block_width, right.block_width), left is right
 
     def pairs_of(grouped: GroupedData, add_up: Callable[[Batches, tuple], np.ndarray]) -> DataFrame:
@@ -93,9 +97,10 @@ def _multiply_out(batches: Batches, shape: tuple) -> np.ndarray:
     for batch in batches:
         right = (*to_entries(batch["right_slots"]), to_entries(batch["right_values"])[1])
         all_has_y, all_y = spread(*right, (len(batch), shape[2]))
+        all_has_y *= batch["weight"].to_numpy()[:, None]
         rows, slots = to_entries(batch["left_slots"])
         _, values = to_entries(batch["left_values"])
-        for start in range(0, shape[1], _STRIP_WIDTH):
+        for start in np.unique(slots // _STRIP_WIDTH) * _STRIP_WIDTH:
             strip = totals[:, start : start + _STRIP_WIDTH]
             inside = (slots >= start) & (slots < start + _STRIP_WIDTH)
             samples, own_rows = np.unique(rows[inside], return_inverse=True)
@@ -120,12 +125,13 @@ def _strongest(totals: np.ndarray, eligible: np.ndarray, shortlist: Shortlist, s
     with np.errstate(all="ignore"):
         x_deviations, y_deviations = xx - x * x / n, yy - y * y / n
         correlation = (xy - x * y / n) / (np.sqrt(x_deviations) * np.sqrt(y_deviations))
-    eligible = eligible & (x_deviations > CONSTANT_TOLERANCE * xx) & (y_deviations > CONSTANT_TOLERANCE * yy)
-    strength = np.where(eligible, abs(correlation) if shortlist.either_sign else correlation, -np.inf)
+    eligible = eligible & (xx > 0) & (yy > 0)
+    doubtful = (x_deviations < DOUBTFUL_SHARE * xx) | (y_deviations < DOUBTFUL_SHARE * yy)
+    strength = np.where(eligible & ~doubtful, abs(correlation) if shortlist.either_sign else correlation, -np.inf)
 
     def leading(rows: np.ndarray) -> np.ndarray:
         # One more than k, because an item of a symmetric tile can meet itself.
         place = -min(shortlist.k + 1, rows.shape[1])
         return rows >= np.partition(rows, place)[:, [place]] - _TIE_MARGIN
 
-    return eligible & (leading(strength) | (symmetric and leading(strength.T).T))
+    return eligible & (doubtful | leading(strength) | (symmetric and leading(strength.T).T))

@@ -1,21 +1,29 @@
 """Each operator against NumPy, with its limits set so low that the paths for large data run."""
 
 from dataclasses import replace
+from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from screenforge.errors import NotConvergedError
+from screenforge.operators import clustering, pair_moments
 from screenforge.operators.bounded import small_table
 from screenforge.operators.clustering import k_means
 from screenforge.operators.item_matrix import ItemMatrix, Tiling
-from screenforge.operators.neighbors import SearchSettings, nearest_neighbors
+from screenforge.operators.lowest_products import lowest_products
+from screenforge.operators.neighbors import SearchSettings, nearest_neighbors, plan_search
 from screenforge.operators.pair_moments import moments_between, moments_within, strongest_within
 from screenforge.operators.principal_axes import PrincipalAxes
 from screenforge.operators.ridge import Ridge, fit_ridge
+from screenforge.operators.sparse_ridge import fit_sparse_ridge
 from screenforge.operators.sparse_solver import solve_sparse
 from screenforge.operators.tiles import Shortlist
 from screenforge.operators.vectors import Vectors
+from screenforge.operators.wide_ridge import fit_wide_ridge
+from screenforge.session import concurrently
 from tests.support import frame, rows_of
 
 SMALL_TILES = Tiling(max_block_width=7, samples_per_task=40, rare_share=0.3)
@@ -76,23 +84,100 @@ def test_correlations_between_two_matrices(spark):
     assert found == {pair: figures for pair, figures in expected.items() if figures[0] >= 4}
 
 
-@pytest.mark.parametrize("free_intercept", [True, False])
-def test_ridge_weights_solve_the_normal_equations(spark, free_intercept):
+def test_a_pair_that_barely_varies_is_not_taken_for_constant(spark):
+    steps = np.arange(12.0)
+    values = np.column_stack([0.99 + steps * 1e-7, steps**2, np.full(12, 0.7)])
+    values = np.vstack([values, [0.01, np.nan, np.nan], [np.nan, np.nan, 0.01]])
+    partners = strongest_within(as_items(spark, values, 10, Tiling()), 10, Shortlist(1, either_sign=False))
+    figures = correlation(steps, steps**2)
+    assert rows_of(partners) == [(0, 1, 1, *figures), (1, 1, 0, *figures)]
+
+
+def test_samples_screened_with_every_drug_send_only_themselves_to_tiles(spark, monkeypatch):
     rng = np.random.default_rng(0)
-    keys = np.repeat(["one row", "few rows", "many rows", "hot"], [1, 4, 40, 3000])
-    shape = (len(keys), 3)
-    x = np.column_stack([np.ones(len(keys)), rng.normal(size=shape), rng.random(shape) < 0.3])
-    y = x @ rng.normal(size=7) + rng.normal(size=len(keys))
-    records = [(key, row[:4], 4 + np.flatnonzero(row[4:]), target) for key, row, target in zip(keys, x, y)]
-    rows = small_table(spark, records, "key string, values array<double>, flags array<int>, target double")
+    values = rng.normal(size=(400, 48))
+    values[20:][rng.random((380, 48)) > 0.04] = np.nan
+    tiled, tile_sums = set(), pair_moments.tile_sums
+
+    def watched(tiles, *rest):
+        tiled.update(row.sample_id for row in tiles.select("sample_id").collect())
+        return tile_sums(tiles, *rest)
+
+    monkeypatch.setattr(pair_moments, "tile_sums", watched)
+    tiling = Tiling(max_block_width=8, rare_share=0.2, max_prefix_items=16, blocks_per_salt=2)
+    partners = strongest_within(as_items(spark, values, 10, tiling), 10, Shortlist(2, either_sign=False))
+    strengths = pd.DataFrame(values).corr().to_numpy() - 9 * np.eye(48)
+    expected = [(a, rank, b) for a in range(48) for rank, b in enumerate(np.argsort(-strengths[a])[:2], 1)]
+    assert rows_of(partners, "left", "rank", "right") == expected
+    assert tiled - {None} == set(range(20))
+
+
+def ridge_solution(x: np.ndarray, y: np.ndarray, penalties: list[float], weights=1.0) -> np.ndarray:
+    return np.linalg.solve(x.T * weights @ x + np.diag(penalties), x.T * weights @ y)
 
-    fits = dict(fit_ridge(rows, ["key"], Ridge(7, [0.5, 20.0], free_intercept), rows_per_task=64).collect())
-    assert set(fits) == set(keys)
-    for key, weights in fits.items():
-        own = keys == key
-        for penalty, found in zip([0.5, 20.0], weights):
-            penalties = penalty * np.diag([not free_intercept, *[1] * 6])
-            assert found == pytest.approx(np.linalg.solve(x[own].T @ x[own] + penalties, x[own].T @ y[own]))
+
+def test_narrow_ridge_weights_solve_the_normal_equations(spark):
+    rng = np.random.default_rng(0)
+    keys = np.repeat(["one row", "few rows", "many rows", "hot"], [1, 4, 40, 3000])
+    x, y = rng.normal(size=(len(keys), 5)), rng.normal(size=(len(keys), 2))
+    y[::3, 1] = np.nan
+    schema = "id int, key string, values array<double>, targets array<double>"
+    rows = small_table(spark, zip(range(len(keys)), keys, x, y), schema)
+
+    fits = frame(fit_ridge(rows, ["key"], Ridge(5, 2, [0.5, 20.0]), ["id"], rows_per_task=64)).sort_values("id")
+    assert sorted(fits.dropna().key) == sorted(set(keys))
+    for key, weights in fits.dropna()[["key", "weights"]].values:
+        known = [(keys == key) & ~np.isnan(targets) for targets in y.T]
+        expected = [ridge_solution(x[k], y[k, t], [penalty] * 5) for penalty in (0.5, 20) for t, k in enumerate(known)]
+        assert weights == pytest.approx(np.ravel(expected))
+        assert np.stack(fits.fitted[fits.key == key]) == pytest.approx(x[keys == key] @ np.transpose(expected))
+
+
+@pytest.mark.parametrize("entries_per_block", [10_000, 1_000])
+def test_sparse_ridge_weights_solve_the_normal_equations(spark, entries_per_block):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(600, 40)) * (rng.random((600, 40)) < np.linspace(0.002, 0.3, 40))
+    models, y, weights = 2 * (np.arange(600) % 10 == 0), rng.normal(size=(600, 2)), rng.random((600, 2)).round(1)
+    records = [(models[n], n, np.flatnonzero(x[n]), x[n][x[n] != 0], y[n], weights[n]) for n in range(600)]
+    arrays = "columns array<int>, values array<double>, targets array<double>, weights array<double>"
+    rows = small_table(spark, records, f"model int, id int, {arrays}")
+    found = fit_sparse_ridge(rows, (3, 2, 40), [2.0, 20.0], entries_per_block)
+    for model, choice, target in np.ndindex(3, 2, 2):
+        own = models == model
+        expected = ridge_solution(x[own], y[own, target], [[2, 20][choice]] * 40, weights[own, target])
+        assert found[model, choice, target] == pytest.approx(expected, abs=1e-3)
+
+
+def test_wide_ridge_fits_are_the_same_in_one_task_and_across_the_cluster(spark):
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(200, 6))
+    targets = {key: rng.normal(size=size) for key, size in {"too few": 2, "few": 4, "some": 30, "all": 200}.items()}
+    records = [(key, n, target) for key, own in targets.items() for n, target in enumerate(own)]
+    rows = small_table(spark, records, "key string, id bigint, target double")
+    fits = frame(fit_wide_ridge(rows, as_vectors(spark, points), 5.0, 3, entries_per_task=350)).sort_values("id")
+    assert sorted(fits.dropna().key) == ["all", "few", "some"]
+    for model in fits.dropna().itertuples():
+        x = np.column_stack([np.ones(200), points])[: len(targets[model.key])]
+        expected = ridge_solution(x, targets[model.key], [0] + [5] * 6)
+        assert [model.intercept, *model.weights] == pytest.approx(expected)
+        assert fits.fitted[fits.key == model.key].to_numpy() == pytest.approx(x @ expected)
+
+
+def test_the_lowest_products_are_found_in_whichever_block_they_lie(spark):
+    rng = np.random.default_rng(0)
+    points, slopes, levels = rng.normal(size=(30, 3)), rng.normal(size=(50, 3)) / 3, rng.normal(size=50)
+    slopes[40:], levels[40:] = slopes[:10], levels[:10]
+    products = (points @ slopes.T + levels + 1).round(9)
+    products[(rng.random(products.shape) < 0.3) | (np.arange(30)[:, None] == 0) & (np.arange(50) > 0)] = np.inf
+    names = [f"{item:02}" for item in range(50)]
+    items = small_table(spark, zip(names, levels, slopes), "item string, level double, slopes array<double>")
+    left_out = [(n, names[item]) for n, item in np.argwhere(np.isinf(products))]
+    excluded = small_table(spark, left_out, "id bigint, item string")
+    vectors = as_vectors(spark, points)
+    vectors = replace(vectors, rows=vectors.rows.selectExpr("*", "1D AS offset"))
+    best = np.argsort(products, axis=1, kind="stable")[:, :3]
+    expected = [(n, rank + 1, names[item]) for (n, rank), item in np.ndenumerate(best) if products[n, item] < np.inf]
+    assert rows_of(lowest_products(vectors, items, excluded, 3, block_size=8), "id", "rank", "item") == expected
 
 
 def test_a_sparse_system_with_a_hub_is_solved(spark):
@@ -118,6 +203,23 @@ def test_principal_axes_equal_the_leading_eigenvectors(spark, max_entries):
     assert abs(axes.directions.T @ directions[:, ::-1][:, :3]) == pytest.approx(np.eye(3), abs=1e-5)
 
 
+@pytest.mark.parametrize("max_entries", [10_000, 300])
+def test_one_extreme_reading_does_not_hide_the_other_axes(spark, max_entries):
+    points = np.random.default_rng(0).normal(size=(200, 30)) * 0.7 ** np.arange(30)
+    points[3, 7] = 1e9
+    points -= points.mean(axis=0)
+    axes = PrincipalAxes.fit(as_vectors(spark, points), 3, max_entries)
+    _, strengths, directions = np.linalg.svd(points)
+    assert axes.variances == pytest.approx(strengths[:3] ** 2 / 199)
+    assert abs(directions[:3] @ axes.directions) == pytest.approx(np.eye(3), abs=1e-5)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(NotConvergedError):
+        k_means(as_vectors(spark, np.random.default_rng(0).normal(size=(2000, 10))), 8, 3.0)
+
+
 def test_axes_without_variance_are_left_out(spark):
     on_a_line = np.outer([-3.0, 1.0, 2.0], [1.0, 2.0, 3.0, 4.0])
     assert len(PrincipalAxes.fit(as_vectors(spark, on_a_line), 3).variances) == 1
@@ -143,3 +245,21 @@ def test_neighbors_are_found_in_data_without_clusters_and_with_many_copies(spark
     assert found.groupby("id").other.nunique().to_dict() == dict.fromkeys(range(900), 5)
     assert found.distance.to_numpy() == pytest.approx(distances[found.id, found.other])
     assert (found.distance <= np.sort(distances)[found.id, 4] + 1e-9).mean() >= 0.9
+
+
+def test_ten_times_the_vectors_need_about_as_many_comparisons_each(spark):
+    settings = SearchSettings(cell_size=40, max_branches=16, sketch_width=3)
+    rng = np.random.default_rng(0)
+    points = rng.random((6000, 2)) @ rng.normal(size=(2, 20)) + rng.normal(size=(6000, 20)) / 1000
+
+    def comparisons_each(size: int) -> float:
+        seekers, held = plan_search(as_vectors(spark, points[:size]), 5, settings)
+        return seekers.select("cell").join(held.select("cell"), "cell").count() / size
+
+    steps = [partial(comparisons_each, 600), partial(comparisons_each, 6000)]
+    steps.append(lambda: frame(nearest_neighbors(as_vectors(spark, points), 5, settings)))
+    few, many, found = concurrently(spark, steps)
+    fifth = np.array([np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points[:500]])
+    checked = found[found.id < 500]
+    assert (checked.distance <= fifth[checked.id] + 1e-9).mean() >= 0.9
+    assert many < 2 * few

@@ -96,3 +96,16 @@ def outlier_dir(tmp_path_factory) -> str:
 )
 def test_one_huge_reading_does_not_cost_the_others_their_digits(query, data_dir, result):
     assert_same_rows(result, run_plain_sql(query.__name__, data_dir))
+
+
+def test_a_hot_drugs_outlier_is_handled_through_the_few_mutated_samples(spark, tmp_path):
+    aucs = {"varied": lambda sample: 0.3 + sample % 7 / 100, "steady": lambda sample: 0.7}
+    data_dir = write_tables(
+        tmp_path,
+        datasets=[("a", 0)],
+        experiments=[(s, "a", d, 24, "s", "auc", auc(s) if s else 1e9) for s in range(2000) for d, auc in aucs.items()],
+        mutations=[(s, "a", gene, "m") for gene in range(1, 201) for s in {0, *range(10 * gene - 10, 10 * gene)}],
+    )
+    result = biomarkers.mutation_response_association(spark, data_dir).toArrow()
+    assert len(result) == 400
+    assert_same_rows(result, run_plain_sql("mutation_response_association", data_dir))
