@@ -119,14 +119,15 @@ def stream_trainable_pairs(
     )
 
     folder = WorkFolder.at(spark, work_dir).path("pair_stream")
-    arrivals = StoredTable(spark, f"{folder}/arrivals", earliest.schema.toDDL(), pair)
+    arrivals = StoredTable(spark, f"{folder}/arrivals", earliest.schema.toDDL(), pair, bucket_by=pair[:1])
     times = "label_at timestamp, profile_at timestamp, ready_at timestamp"
     pairs = StoredTable(spark, f"{folder}/table", f"sample_id bigint, drug_id string, {times}", pair)
 
     def on_batch(changed: DataFrame, batch: int) -> None:
         commit_batch(arrivals, changed, batch)
         label = batch_label(batch)
-        pairs.upsert(_changed_pairs(arrivals.changes(label), arrivals.read()), label)
+        changed = arrivals.changes(label)
+        pairs.upsert(_changed_pairs(changed, arrivals.read(near=changed)), label)
 
     run_available(earliest, folder, on_batch)
     return pairs.read()

@@ -9,6 +9,7 @@ from screenforge.jobs.intake import Intake
 from screenforge.operators.joins import union_all
 from screenforge.session import concurrently
 from screenforge.sources.screens import Screens
+from screenforge.storage.buckets import in_bucket_order, in_buckets_of
 from screenforge.storage.files import FileSystem
 from screenforge.storage.scratch import materialize
 from screenforge.storage.stored_table import append_once
@@ -55,7 +56,9 @@ def _load_batch(folder: str, files: DataFrame, batch: int) -> None:
         .agg(F.min("file_id").alias("file_id"), F.count("*").alias("n_files")),
         "deliveries",
     )
-    new = deliveries.join(_read_ledger(spark, folder).where(f"batch < {batch}"), _DELIVERY, "left_anti")
+    is_nearby = in_buckets_of(deliveries, _DELIVERY, f"{folder}/{LEDGER}/batch=0")
+    known = _read_ledger(spark, folder).where(f"batch < {batch}").where(is_nearby)
+    new = deliveries.join(known, _DELIVERY, "left_anti")
     intake = Intake.of(files.join(new, "file_id", "left_semi"))
 
     outcomes = (
@@ -68,11 +71,12 @@ def _load_batch(folder: str, files: DataFrame, batch: int) -> None:
             F.expr("count(line_no) - count(reason) AS n_rows"),
         )
     )
-    outputs = intake.tables() | intake.quarantine() | {LEDGER: deliveries.join(outcomes, "file_id", "left")}
+    entries = in_bucket_order(deliveries.join(outcomes, "file_id", "left"), _DELIVERY, ["file_id"])
+    outputs = intake.tables() | intake.quarantine() | {LEDGER: entries}
     concurrently(
         spark, [partial(append_once, rows, f"{folder}/{name}", batch) for name, rows in outputs.items()]
     )
 
 
 def _read_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_LEDGER_SCHEMA).parquet(f"{folder}/{LEDGER}")
+    return spark.read.schema(f"{_LEDGER_SCHEMA}, _bucket int").parquet(f"{folder}/{LEDGER}")

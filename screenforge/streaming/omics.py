@@ -12,6 +12,7 @@ from screenforge.storage.stored_table import StoredTable
 from screenforge.storage.work_folder import WorkFolder
 from screenforge.streaming.runner import batch_label, maintain_rollup, read_stream, run_available
 
+_SAMPLE = ["sample_id"]
 _CELL = ["sample_id", "entrez_id"]
 _CELL_SCHEMA = "sample_id bigint, entrez_id bigint, dataset string, reading double, n_readings bigint"
 _OWNER = ["sample_id", "dataset"]
@@ -26,11 +27,11 @@ class MergedCells:
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
         self.catalog = catalog
-        self.cells = StoredTable(spark, f"{folder}/table", _CELL_SCHEMA, _CELL)
-        self.owners = StoredTable(spark, f"{folder}/owners", _OWNER_SCHEMA, ["sample_id"])
+        self.cells = StoredTable(spark, f"{folder}/table", _CELL_SCHEMA, _CELL, bucket_by=_SAMPLE)
+        self.owners = StoredTable(spark, f"{folder}/owners", _OWNER_SCHEMA, _SAMPLE, bucket_by=_SAMPLE)
 
     def apply(self, readings: DataFrame, batch: int) -> None:
-        """Merge a batch of readings. Stored cells are read only if it touches a known sample."""
+        """Merge a batch of readings. Only the buckets of the known samples that it touches are read."""
         label = batch_label(batch)
         claims = self._claims(readings, label)
         arrived = dataset_cells(readings, ["dataset"]).where("n_readings > 0")
@@ -38,7 +39,7 @@ class MergedCells:
 
         known = claims.where("previous_rank IS NOT NULL")
         if not known.isEmpty():
-            stored = self.cells.read(before=label).join(known, "sample_id", "left_semi")
+            stored = self.cells.read(before=label, near=known).join(known, "sample_id", "left_semi")
             stored = materialize(stored, "stored-cells")
             changed = materialize(_with_earlier_readings(changed, stored), "changed-cells")
             stale = stored.join(claims, _OWNER, "left_anti").join(changed, _CELL, "left_anti")
@@ -47,7 +48,7 @@ class MergedCells:
 
     def _claims(self, readings: DataFrame, label: str) -> DataFrame:
         """The samples for which the batch has rows of the owner or of a better dataset."""
-        owners = self.catalog.ranked(self.owners.read(before=label))
+        owners = self.catalog.ranked(self.owners.read(before=label, near=readings))
         claims = (
             sample_owners(self.catalog.ranked(readings))
             .join(owners.selectExpr("sample_id", "dataset_rank AS previous_rank"), "sample_id", "left")

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from screenforge.operators.joins import lookup
 from screenforge.schemas import schema_of
+from screenforge.session import SHUFFLE_WIDTH, shuffle_partitions
+from screenforge.storage.scratch import scratch_step
 from screenforge.storage.stored_table import StoredTable
 
 # No row is ever too late here, so state never expires and must not live on the heap.
@@ -41,9 +43,15 @@ def run_available(
 
     Progress and state are kept under ``folder``, so the next run continues from there. After a
     failure Spark repeats the last batch under the same number, so ``on_batch`` must be idempotent.
-    It must also compute a repeated batch in full, because that is what advances the state.
+    It must also compute a repeated batch in full, because that is what advances the state. Its
+    scratch tables go when it returns.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+
+    def run_batch(rows: DataFrame, batch: int) -> None:
+        with scratch_step(rows.sparkSession):
+            on_batch(rows, batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
     with _starting, _state_settings(stream.sparkSession):
         query = writer.start()
@@ -74,13 +82,13 @@ def maintain_rollup(
     aggregate is combined before the shuffle, so a flood of repeats does not land on one task.
     """
     spark = details.sparkSession
-    fine = StoredTable(spark, f"{folder}/details", details.schema.toDDL(), [*keys, detail_key])
+    fine = StoredTable(spark, f"{folder}/details", details.schema.toDDL(), [*keys, detail_key], bucket_by=keys)
     table = StoredTable(spark, f"{folder}/table", details.groupBy(keys).agg(*totals).schema.toDDL(), keys)
 
     def on_batch(changed: DataFrame, batch: int) -> None:
         commit_batch(fine, changed, batch)
         touched = fine.changes(batch_label(batch)).select(keys).distinct()
-        rolled_up = lookup(fine.read(), touched, keys, "left_semi").groupBy(keys).agg(*totals)
+        rolled_up = lookup(fine.read(near=touched), touched, keys, "left_semi").groupBy(keys).agg(*totals)
         table.upsert(rolled_up, batch_label(batch))
 
     run_available(details, folder, on_batch)
@@ -97,10 +105,11 @@ def commit_batch(table: StoredTable, changed: DataFrame, batch: int) -> None:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those ``STATE_SETTINGS`` that it lacks; a stream copies them as it starts."""
-    lent = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
+    """Lend the session the settings for state that it lacks; a stream copies them as it starts."""
+    settings = STATE_SETTINGS | {SHUFFLE_WIDTH: str(shuffle_partitions(spark))}
+    lent = [setting for setting in settings if spark.conf.get(setting, None) is None]
     for setting in lent:
-        spark.conf.set(setting, STATE_SETTINGS[setting])
+        spark.conf.set(setting, settings[setting])
     try:
         yield
     finally:

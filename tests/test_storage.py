@@ -5,9 +5,10 @@ import pytest
 
 from screenforge.errors import OutputExistsError, ScreenforgeError
 from screenforge.operators.bounded import small_table
+from screenforge.session import concurrently
 from screenforge.storage.files import FileSystem
 from screenforge.storage.publish import publishing, publishing_all
-from screenforge.storage.scratch import materialize, shared_folder
+from screenforge.storage.scratch import Iteration, materialize, scratch_step, shared_folder
 from screenforge.storage.stored_table import StoredTable, append_once
 from tests.support import rows_of
 
@@ -64,6 +65,28 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3), "t").inputFiles())
 
 
+def test_scratch_tables_end_with_their_step(spark):
+    def is_there(table) -> bool:
+        return FileSystem(spark, shared_folder(spark)).exists(table.inputFiles()[0])
+
+    with scratch_step(spark):
+        iteration, tables = Iteration(spark), []
+        for _ in range(3):
+            with iteration.step():
+                tables += concurrently(spark, [lambda: materialize(spark.range(1), "t")])
+        assert list(map(is_there, tables)) == [False, False, True]
+    assert not is_there(tables[-1])
+
+
+def test_looking_up_one_key_scans_a_small_part_of_a_bucketed_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by=["key"])
+    table.upsert(spark.range(800_000).selectExpr("string(id) AS key", "int(id) AS value"), "history")
+    nearby = table.read(near=small_table(spark, [("7",)], "key string"))
+    assert ("7", 7) in nearby.collect()
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 80_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ScreenforgeError, match="spark.checkpoint.dir"):

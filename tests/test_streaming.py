@@ -3,12 +3,14 @@
 import random
 from functools import partial
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from screenforge.session import concurrently
 from screenforge.storage.files import FileSystem
+from screenforge.storage.scratch import shared_folder
 from screenforge.streaming import experiments, file_intake, omics
 from tests.awkward_data import awkward_tables
 from tests.support import append_rows, assert_same_rows, rows_of, run_plain_sql, write_tables
@@ -67,7 +69,10 @@ def test_a_preferred_dataset_takes_a_sample_over_whole(spark, tmp_path):
         ([(1, "good", 2, 6.0), (1, "poor", 1, 1.0)], [(2, "good", 5.0)]),
         ([(1, "best", 9, None)], []),
     ]
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    scratch_files = set(scratch.rglob("part-*"))
     for arrivals, cells in steps:
         append_rows(data_dir, "transcriptomics", arrivals)
         merged = omics.stream_expression_merge(spark, data_dir, work_dir=tmp_path)
         assert rows_of(merged, "entrez_id", "dataset", "reading") == cells
+    assert set(scratch.rglob("part-*")) == scratch_files
