@@ -26,7 +26,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
         def encode_slice(texts: pa.Array) -> pa.Array:
             pieces = encoder.split(texts.to_pylist())
-            _, places, ids = pa.array(list(map(packed_ids, pieces.distinct)), pa.binary()).take(pieces.numbers).buffers()
+            encoded = pa.array(list(map(packed_ids, pieces.distinct)), pa.binary())
+            _, places, ids = encoded.take(pieces.numbers).buffers()
             offsets = np.frombuffer(places, np.int32)[pieces.offsets] // 4
             return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32, offsets[-1]))
 

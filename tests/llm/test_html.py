@@ -20,9 +20,11 @@ STORY = f"<h1>A title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 STORY_TEXT = f"A title\n{FIRST}\nShort.\n{SECOND}"
 # These pages, with their notices and reader comments, are made up for the test.
 LAYOUTS = {
-    "semantic": f"""<header><a href=/>Site</a><nav>{LINKS}</nav></header><div class="cookie-banner">We use cookies.</div>
+    "semantic": f"""<header><a href=/>Site</a><nav>{LINKS}</nav></header>
+        <div class="cookie-banner">We use cookies.</div>
         <main><article>{STORY}</article><section id="comments"><h3>Comments</h3>
-        {f"<article><p>{OTHER}</p></article>" * 20}</section></main><aside><p>{OTHER}</p></aside><footer>© Site</footer>""",
+        {f"<article><p>{OTHER}</p></article>" * 20}</section></main>
+        <aside><p>{OTHER}</p></aside><footer>© Site</footer>""",
     "named": f"""<div id="page" class="layout has-sidebar"><div class="topMenu">{LINKS}</div>
         <div class="post-body">{STORY}</div><div class="sidebar"><h3>About</h3><p>{OTHER}</p></div>
         <div class="comment-list"><div class="comment"><p>{OTHER}</p></div></div></div><div id="footer">© Site</div>""",

@@ -80,7 +80,8 @@ def test_a_crowded_anchor_is_divided_without_losing_a_link_or_listing_all_pairs(
 
 
 def test_components_equal_those_of_comparing_all_pairs(spark):
-    found = [(i, fingerprint % 2**64, first) for i, fingerprint, first in near_duplicates(documents(spark, DOCS)).collect()]
+    rows = near_duplicates(documents(spark, DOCS)).collect()
+    found = [(doc_id, fingerprint % 2**64, first) for doc_id, fingerprint, first in rows]
     assert in_order(found) == in_order(plain_near_duplicates(DOCS))
     assert {(900, 0, 900), (902, 0, 900), (None, 0, 900)} <= set(found)
 

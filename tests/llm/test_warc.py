@@ -64,7 +64,8 @@ def test_every_page_comes_back_whole_or_as_a_revisit_of_its_first_copy(spark, ar
         for page_id, _, html, kind, first in CASES
     ]
     assert in_order(found) == in_order(expected)
-    assert {r.url for r in rows if r.page_id in (8, 9, 10)} == {None, "http://example.com/a%20b%0D%0AWARC-Type:%20%C3%A9"}
+    odd_urls = {row.url for row in rows if row.page_id in (8, 9, 10)}
+    assert odd_urls == {None, "http://example.com/a%20b%0D%0AWARC-Type:%20%C3%A9"}
 
 
 def test_files_are_sorted_bounded_and_listed_in_the_manifest(spark, archive):
