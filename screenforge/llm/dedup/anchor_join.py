@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from screenforge.llm.dedup.covering_code import N_ANCHORS, AnchorCode
 from screenforge.llm.kernels import slices, unfold_ranges
 from screenforge.operators.joins import lookup
-from screenforge.session import shuffle_partitions
 from screenforge.storage.scratch import materialize
 
 RESIDENTS_PER_TASK = 200_000
 
 _REPLICAS = "bucket int, visiting boolean, anchors array<int>, fingerprints array<bigint>"
+_LINKS = "a bigint, b bigint"
+_BUCKETS_PER_TASK = 4
 _FINGERPRINTS_AT_ONCE = 8192
+_LINKS_AT_ONCE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -36,25 +38,29 @@ def link_fingerprints(
     """Links ``(a, b)`` that connect the same fingerprints as all pairs within ``max_distance`` do.
 
     ``fingerprints`` is a stored table of distinct values. Each bucket reports a spanning forest, so a
-    dense group yields links in proportion to its size and not to its pairs.
+    dense group yields links in proportion to its size and not to its pairs. Forests are then merged, a
+    bounded number of links at a time, which saves the search for components most of its passes.
     """
-    width = shuffle_partitions(fingerprints.sparkSession)
-    n_buckets = min(N_ANCHORS, max(8 * width, ceil(2 * fingerprints.count() / residents_per_task)))
-    replicate = partial(_replicate, AnchorCode(max_distance), n_buckets)
+    spark = fingerprints.sparkSession
+    # Each task sends a row to each bucket, so both numbers follow the data and not the shuffle width.
+    n_tasks = max(spark.sparkContext.defaultParallelism, ceil(fingerprints.count() / residents_per_task))
+    replicate = partial(_replicate, AnchorCode(max_distance), min(N_ANCHORS, _BUCKETS_PER_TASK * n_tasks))
 
-    fingerprints = fingerprints.select("fingerprint")
+    fingerprints = fingerprints.select("fingerprint").repartition(n_tasks)
     residents = materialize(fingerprints.mapInArrow(partial(replicate, False), _REPLICAS), "residents")
-    visitors = fingerprints.repartition(width, "fingerprint").mapInArrow(partial(replicate, True), _REPLICAS)
+    visitors = fingerprints.mapInArrow(partial(replicate, True), _REPLICAS)
     n_parts = F.ceil(F.sum(F.size("anchors")) / residents_per_task).cast("int")
     crowded = residents.groupBy("bucket").agg(n_parts.alias("n_parts")).where("n_parts > 1")
-    return (
-        lookup(residents.union(visitors), crowded, ["bucket"], "left")
+    links = materialize(
+        lookup(residents.union(visitors), crowded, ["bucket"], "left", salt_by=["fingerprints"])
         .fillna({"n_parts": 1})
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .repartition(width, "bucket", "part")
+        .repartitionById(_BUCKETS_PER_TASK * n_tasks, F.col("bucket") + F.col("part"))
         .sortWithinPartitions("bucket", "part", "visiting")
-        .mapInArrow(partial(_link_buckets, max_distance), "a bigint, b bigint")
+        .mapInArrow(partial(_link_buckets, max_distance), _LINKS),
+        "links",
     )
+    return links.coalesce(links.count() // _LINKS_AT_ONCE + 1).mapInArrow(_merge_forests, _LINKS)
 
 
 def spanning_forest(links: np.ndarray) -> np.ndarray:
@@ -127,6 +133,19 @@ def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Itera
             yield pa.record_batch({"a": forest[0], "b": forest[1]})
 
 
+def _merge_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(_take_rows(batches, _LINKS_AT_ONCE)):
+        forest = spanning_forest(np.hstack([np.stack(batch.columns) for batch in held]))
+        yield pa.record_batch({"a": forest[0], "b": forest[1]})
+
+
+def _take_rows(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The next batches, until they have ``n_rows`` together."""
+    while n_rows > 0 and (batch := next(batches, None)) is not None:
+        n_rows -= len(batch)
+        yield batch
+
+
 def _close_pairs(residents: np.ndarray, replicas: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
     """Compare replicas with the residents of their anchors. Both are rows of anchors and fingerprints."""
     starts, ends = (np.searchsorted(residents[0], replicas[0], side) for side in ("left", "right"))
