@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from screenforge.llm.kernels import text_of
 from screenforge.llm.secrets.trigram_query import TrigramQuery
-from screenforge.operators.bounded import small_table
 
 # Texts are cut into overlapping pieces first, so that no row of a trigram carries a long text.
 _PIECE_BYTES = 512
@@ -60,5 +59,5 @@ def candidates(postings: DataFrame, queries: Mapping[int, TrigramQuery]) -> Data
 
 def _numbered(rows: DataFrame, trigrams: list[str]) -> DataFrame:
     """The trigrams of the rules as a table to broadcast; it does not grow with the documents."""
-    records = [(trigram.encode(), number) for number, trigram in enumerate(trigrams)]
-    return F.broadcast(small_table(rows.sparkSession, records, "trigram binary, number int"))
+    listed = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(trigrams).cast("array<binary>")))
+    return F.broadcast(listed.toDF("number", "trigram"))
