@@ -1,7 +1,7 @@
 """Token counts that stay exact while cleaning steps edit the texts, without encoding them all again.
 
 ``count_tokens`` reads each text once and keeps a ``CountTree`` beside it. That table can be stored,
-and ``apply_edits`` turns it into the next one, round after round. Neither needs a shuffle.
+and ``apply_edits`` turns it into the next one, as often as needed. Neither needs a shuffle.
 """
 
 from itertools import pairwise

@@ -16,7 +16,7 @@ NO_PARENT = -1
 # Known labels keep the hidden class on toxicity. They are weighted up so that a corpus of any size
 # counts for at most this many of them.
 _CORPUS_WORTH_IN_LABELS = 1000
-_STRUCTURE_ROUNDS = 4
+_STRUCTURE_PASSES = 4
 _MAX_STEPS = 300
 _TOLERANCE = 1e-7
 
@@ -40,7 +40,7 @@ class LabelModel:
     ) -> "LabelModel":
         """Fit to distinct ``ballots`` and their ``counts``. ``labels`` is NaN unless the class is known.
 
-        The fit starts from a majority vote. Each round finds the dependencies that the classes so far
+        The fit starts from a majority vote. Each pass finds the dependencies that the classes so far
         do not explain, and then fits the rates and classes under them.
         """
         votes_toxic = np.array(votes_toxic, bool)
@@ -48,7 +48,7 @@ class LabelModel:
         is_open = np.isnan(labels)
         counts = counts * np.where(is_open, 1, max(1, counts[is_open].sum() / _CORPUS_WORTH_IN_LABELS))
         toxic = np.where(is_open, sigmoid(2 * (fires @ np.where(votes_toxic, 1, -1)) - 3), labels)
-        for _ in range(_STRUCTURE_ROUNDS):
+        for _ in range(_STRUCTURE_PASSES):
             parents = _dependency_forest(fires, _class_weights(toxic, counts))
             for _ in range(_MAX_STEPS):
                 model = cls._estimate(fires, _class_weights(toxic, counts), parents, votes_toxic)

@@ -93,7 +93,7 @@ def test_a_tree_follows_any_edits(text, edits):
         assert (tree.n_chars, tree.n_tokens) == (len(text), sum(map(checksum, SPLIT_PATTERN.findall(text))))
 
 
-def test_stored_counts_stay_exact_over_rounds_of_edits(spark, vocabulary, library_encode, tmp_path):
+def test_stored_counts_stay_exact_over_successive_edits(spark, vocabulary, library_encode, tmp_path):
     count_tokens(documents(spark, ODD_DOCS), vocabulary).write.parquet(str(tmp_path / "counted"))
     counted, docs = spark.read.parquet(str(tmp_path / "counted")), [(i, text or "") for i, text in ODD_DOCS]
     for start, end, replacement in [(2, 9, "'ll  do "), (600_000, 600_020, " 😀")]:
