@@ -40,15 +40,15 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, rows_per_salt: int = ROWS_PER_SALT):
-        self._rows, self._rows_per_salt = rows, rows_per_salt
+        self.rows, self._rows_per_salt = rows, rows_per_salt
         self._found: dict[tuple[str, ...], DataFrame | None] = {}
 
     def of(self, keys: Sequence[str]) -> DataFrame | None:
         """Each ``_hot_key`` with its number of ``_salts``; None if no key is hot."""
         if tuple(keys) not in self._found:
-            max_salts = shuffle_partitions(self._rows.sparkSession)
+            max_salts = shuffle_partitions(self.rows.sparkSession)
             hot = materialize(
-                self._rows.groupBy(*keys)
+                self.rows.groupBy(*keys)
                 .agg(F.count("*").alias("_size"))
                 .where(f"_size > {self._rows_per_salt}")
                 .orderBy(F.desc("_size"))
