@@ -16,7 +16,7 @@ NO_PARENT = -1
 # Known labels keep the hidden class on toxicity. They are weighted up so that a corpus of any size
 # counts for at most this many of them.
 _CORPUS_WORTH_IN_LABELS = 1000
-_STRUCTURE_PASSES = 4
+_STRUCTURE_PASSES = 3
 _MAX_STEPS = 300
 _TOLERANCE = 1e-7
 
@@ -41,28 +41,42 @@ class LabelModel:
         """Fit to distinct ``ballots`` and their ``counts``. ``labels`` is NaN unless the class is known.
 
         The fit starts from a majority vote. Each pass finds the dependencies that the classes so far
-        do not explain, and then fits the rates and classes under them.
+        do not explain, and then fits the rates and classes under them. A link can sustain itself that
+        way, so at the end each must prove its worth against a fit without it.
         """
         votes_toxic = np.array(votes_toxic, bool)
         fires = _unpack(ballots, len(votes_toxic))
         is_open = np.isnan(labels)
         counts = counts * np.where(is_open, 1, max(1, counts[is_open].sum() / _CORPUS_WORTH_IN_LABELS))
-        toxic = np.where(is_open, sigmoid(2 * (fires @ np.where(votes_toxic, 1, -1)) - 3), labels)
-        for _ in range(_STRUCTURE_PASSES):
-            parents = _dependency_forest(fires, _class_weights(toxic, counts))
+
+        def settle(parents: np.ndarray, toxic: np.ndarray) -> tuple["LabelModel", np.ndarray, float]:
+            """The model with these dependencies, the classes that it infers, and its log-likelihood."""
             for _ in range(_MAX_STEPS):
                 model = cls._estimate(fires, _class_weights(toxic, counts), parents, votes_toxic)
-                before, toxic = toxic, np.where(is_open, model.posterior(ballots), labels)
+                if_clean, if_toxic = model._log_joint(fires)
+                before, toxic = toxic, np.where(is_open, sigmoid(if_toxic - if_clean), labels)
                 if np.abs(toxic - before) @ counts <= _TOLERANCE * counts.sum():
                     break
+            as_labelled = toxic * if_toxic + (1 - toxic) * if_clean
+            return model, toxic, np.where(is_open, np.logaddexp(if_clean, if_toxic), as_labelled) @ counts
+
+        toxic = np.where(is_open, np.clip(fires @ np.where(votes_toxic, 0.5, -0.5), 0, 1), labels)
+        for _ in range(_STRUCTURE_PASSES):
+            model, toxic, likelihood = settle(_dependency_forest(fires, _class_weights(toxic, counts)), toxic)
+        for voter in np.flatnonzero(model.parents != NO_PARENT):
+            simpler = settle(np.where(np.arange(len(votes_toxic)) == voter, NO_PARENT, model.parents), toxic)
+            if likelihood - simpler[-1] < _link_penalty(counts):
+                model, toxic, likelihood = simpler
         return model
 
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
         """The probability that the text behind each ballot is toxic."""
-        fires = _unpack(ballots, len(self.parents))
+        if_clean, if_toxic = self._log_joint(_unpack(ballots, len(self.parents)))
+        return sigmoid(if_toxic - if_clean)
+
+    def _log_joint(self, fires: np.ndarray) -> np.ndarray:
         rates = self.rates[:, np.arange(len(self.parents)), _parent_fires(fires, self.parents)]
-        clean, toxic = np.log(np.where(fires, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(np.log(self.prior / (1 - self.prior)) + toxic - clean)
+        return np.log([[1 - self.prior], [self.prior]]) + np.log(np.where(fires, rates, 1 - rates)).sum(axis=2)
 
     @classmethod
     def _estimate(cls, fires, weights, parents, votes_toxic) -> "LabelModel":
@@ -91,10 +105,15 @@ def _class_weights(toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([1 - toxic, toxic]) * counts
 
 
+def _link_penalty(counts: np.ndarray) -> float:
+    """What the Bayesian information criterion charges for the two rates that a link adds."""
+    return np.log(counts.sum() + 2)
+
+
 def _dependency_forest(fires: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Prim's algorithm on the likelihood that a link adds within the classes, less its BIC penalty."""
+    """Prim's algorithm on the likelihood that a link adds within the classes, less its penalty."""
     n_voters = fires.shape[1]
-    gains = np.full((n_voters, n_voters), -np.log(weights.sum() + 2))
+    gains = np.full((n_voters, n_voters), -_link_penalty(weights))
     for weight in weights:
         for first in (fires, 1 - fires):
             for second in (fires, 1 - fires):
