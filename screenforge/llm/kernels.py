@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_of(column: str = "text") -> Column:
@@ -51,6 +51,8 @@ def slice_function(
         compute = prepare()
         for batch in batches:
             yield from map(compute, slices(batch, max_bytes))
+            # A worker outlives its task, and would keep the memory of its largest batch while it idles.
+            pa.default_memory_pool().release_unused()
 
     # Without this mark the optimiser would repeat the call in each expression that uses its result.
     return F.arrow_udf(apply, returns).asNondeterministic()

@@ -14,7 +14,7 @@ from screenforge.llm.licenses.catalog import CORE_NOTICES
 from screenforge.llm.licenses.scan import scan_licenses
 from screenforge.llm.secrets.scan import GENERIC_RULES, find_secrets
 from screenforge.llm.tables import Folder, read_table
-from screenforge.llm.tokens.bpe import decode, encode, pack
+from screenforge.llm.tokens.bpe import encode_and_decode
 from screenforge.llm.tokens.vocabulary import Vocabulary
 from screenforge.llm.toxicity.classifier import Classifier, score_toxicity
 from screenforge.llm.toxicity.training import train_toxicity
@@ -120,14 +120,9 @@ def toxicity_classifier(spark: SparkSession, folder: Folder) -> Classifier:
 
 def tokenize_with_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, digests of the ids and of their decoded bytes, and ``token_ids``."""
-    ids = F.col("token_ids")
-    return docs.select("doc_id", encode(F.col("text"), vocabulary).alias("token_ids")).select(
-        "doc_id",
-        _size(ids).alias("n_tokens"),
-        F.sha2(pack(ids), 256).alias("ids_sha256"),
-        F.sha2(decode(ids, vocabulary), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    coded = docs.select("doc_id", encode_and_decode(F.col("text"), vocabulary).alias("coded"))
+    n_tokens = _size(F.col("coded.token_ids")).alias("n_tokens")
+    return coded.select("doc_id", n_tokens, "coded.ids_sha256", "coded.decoded_sha256", "coded.token_ids")
 
 
 def _is_held_out() -> Column:

@@ -2,67 +2,85 @@
 
 from array import array
 from collections.abc import Callable
+from functools import partial
+from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from screenforge.llm.kernels import slice_function, slices
+from screenforge.llm.kernels import slice_function
 from screenforge.llm.tokens.vocabulary import Encoder, Memo, Vocabulary
 
+_Kernel = Callable[[pa.Array], pa.Array]
+
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text, without special tokens; none for a null or empty text.
 
     Bytes that are not valid UTF-8 are read as the replacement character.
     """
-    tables = vocabulary.tables
+    return slice_function(partial(_encoder, vocabulary.tables), "array<int>")(_valid(text))
 
-    def prepare() -> Callable[[pa.Array], pa.Array]:
-        encoder = Encoder(tables)
-        packed_ids = Memo(lambda pre_token: array("i", encoder.encode(pre_token)).tobytes()).__getitem__
 
-        def encode_slice(texts: pa.Array) -> pa.Array:
-            pieces = encoder.split(texts.to_pylist())
-            encoded = pa.array(list(map(packed_ids, pieces.distinct)), pa.binary())
-            _, places, ids = encoded.take(pieces.numbers).buffers()
-            offsets = np.frombuffer(places, np.int32)[pieces.offsets] // 4
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32, offsets[-1]))
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The bytes that token ids stand for; null if the array is null or holds a null or unknown id."""
+    return slice_function(partial(_decoder, vocabulary.tables), "binary")(ids.cast("array<int>"))
 
-        return encode_slice
 
-    return slice_function(prepare, "array<int>")(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
+def encode_and_decode(text: Column, vocabulary: Vocabulary) -> Column:
+    """The ``token_ids`` of ``encode``, with checksums that prove them. Both steps share one worker.
 
+    ``ids_sha256`` is the digest of the ids as little-endian unsigned 32-bit integers, and
+    ``decoded_sha256`` that of the bytes which ``decode`` makes of them.
+    """
+    tables = vocabulary.tables
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that token ids stand for; null if the array is null or holds a null or unknown id."""
-    tokens = pa.array([token and token.encode("latin-1") for token in [*vocabulary.tokens, None]], pa.binary())
+    def prepare() -> _Kernel:
+        to_ids, to_bytes = _encoder(tables), _decoder(tables)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = to_ids(texts)
+            flat = ids.values.to_numpy().astype("<u4")
+            packed = (flat[start:end] for start, end in pairwise(ids.offsets.to_numpy()))
+            digests = [[sha256(data).hexdigest() for data in column] for column in (packed, to_bytes(ids).to_pylist())]
+            return pa.StructArray.from_arrays([ids, *digests], ["token_ids", "ids_sha256", "decoded_sha256"])
+
+        return there_and_back
+
+    return slice_function(prepare, "token_ids array<int>, ids_sha256 string, decoded_sha256 string")(_valid(text))
 
-    def decode_slice(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        pieces = tokens.take(np.minimum(flat, len(tokens) - 1))
-        return pc.binary_join(pa.ListArray.from_arrays(_offsets(lists), pieces, mask=lists.is_null()), b"")
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode_slice(part) for part in slices(lists)])
+def _valid(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
-    return F.arrow_udf(decode_batch, "binary")(ids.cast("array<int>"))
 
+def _encoder(tables: Broadcast) -> _Kernel:
+    encoder = Encoder(tables)
+    packed_ids = Memo(lambda pre_token: array("i", encoder.encode(pre_token)).tobytes()).__getitem__
 
-def pack(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers; null if the array is or holds null."""
+    def encode_slice(texts: pa.Array) -> pa.Array:
+        pieces = encoder.split(texts.to_pylist())
+        encoded = pa.array(list(map(packed_ids, pieces.distinct)), pa.binary())
+        _, places, ids = encoded.take(pieces.numbers).buffers()
+        offsets = np.frombuffer(places, np.int32)[pieces.offsets] // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32, offsets[-1]))
 
-    def pack_batch(lists: pa.Array) -> pa.Array:
-        buffers = [4 * _offsets(lists), lists.flatten().fill_null(0).to_numpy().astype("<u4")]
-        return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
+    return encode_slice
 
-    # A search for an absent value answers null exactly where there is a null.
-    is_complete = F.array_contains(ids, -1).isNotNull()
-    return F.when(is_complete, F.arrow_udf(pack_batch, "binary")(ids.cast("array<int>")))
 
+def _decoder(tables: Broadcast) -> _Kernel:
+    spellings, *_ = tables.value
+    tokens = pa.array([token and token.encode("latin-1") for token in [*spellings, None]], pa.binary())
+
+    def decode_slice(lists: pa.Array) -> pa.Array:
+        flat = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+        offsets = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0))).astype(np.int32)
+        pieces = tokens.take(np.minimum(flat, len(tokens) - 1))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
 
-def _offsets(lists: pa.Array) -> np.ndarray:
-    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return decode_slice

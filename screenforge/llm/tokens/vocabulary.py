@@ -24,19 +24,20 @@ from screenforge.llm.tokens.pre_tokens import PreTokens, character_classes, spli
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_MEMO_BYTES = 128 << 20
+_MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 100
 _NO_TOKEN = -1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens of a tokenizer by id, None for an unused one, and its tables on the executors.
+    """A tokenizer's ``tables``, shared with the executors. Their size is that of its file.
 
-    Tokens are spelled in Latin-1, a character per byte, as the automaton takes only text.
+    They are the tokens by id, each token's longest prefix that is a token too, the automaton of all
+    tokens, and the character classes. Tokens are spelled in Latin-1, a character per byte, as the
+    automaton takes only text.
     """
 
-    tokens: list[str | None]
     tables: Broadcast
 
     @classmethod
@@ -59,7 +60,7 @@ class Vocabulary:
             # The automaton reports where matches end. Read backwards, that is where they start.
             automaton.add_word(token[::-1], rank)
         automaton.make_automaton()
-        return cls(tokens, spark.sparkContext.broadcast((tokens, shorter, automaton, character_classes())))
+        return cls(spark.sparkContext.broadcast((tokens, shorter, automaton, character_classes())))
 
 
 class Memo(dict):

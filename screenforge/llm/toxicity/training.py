@@ -27,6 +27,7 @@ from screenforge.llm.toxicity.sample import (
 from screenforge.llm.toxicity.terms import overlap
 from screenforge.llm.toxicity.voters import STOCK_VOTERS, Lexicon, Panel, Voter
 from screenforge.operators.bounded import collect_bounded
+from screenforge.storage.scratch import materialize
 
 SAMPLE_SIZE = 10_000
 MAX_TERMS = 8192
@@ -70,7 +71,7 @@ def train_toxicity(
     label_model = _fit_label_model(docs, known, panel)
 
     posterior = slice_function(lambda: lambda texts: pa.array(label_model.posterior(panel.ballots(texts))), "double")
-    relabelled = sample.withColumn("target", posterior(F.col("text")))
+    relabelled = materialize(sample.withColumn("target", posterior(F.col("text"))), "relabelled-sample")
     vocabulary = sorted({*panel.toxic_terms, *telling_terms(relabelled, max_terms)})
     classifier = Classifier.fit(collect_examples(relabelled, vocabulary), vocabulary, panel.toxic_terms)
     return Training(panel, label_model, classifier)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from screenforge.llm.queries import bpe_round_trip, tokenize_with_digests
-from screenforge.llm.tokens.bpe import decode, pack
+from screenforge.llm.tokens.bpe import decode, encode
 from screenforge.llm.tokens.count_tree import CountTree, measure
 from screenforge.llm.tokens.counts import apply_edits, count_tokens
 from screenforge.llm.tokens.pre_tokens import SPLIT_PATTERN, character_classes, split_texts
@@ -65,9 +65,14 @@ def test_odd_documents_encode_as_in_the_library_and_decode_to_themselves(spark,
 def test_ids_that_stand_for_nothing_give_null(spark, vocabulary):
     lists = [(0, [31373, 995]), (1, None), (2, [1, None]), (3, [50256]), (4, [-1]), (5, [])]
     rows = small_table(spark, lists, "n int, ids array<int>").coalesce(1)
-    found = rows.select("n", decode(F.col("ids"), vocabulary), pack(F.col("ids"))).orderBy("n").collect()
+    found = rows.select("n", decode(F.col("ids"), vocabulary)).orderBy("n").collect()
     assert [row[1] for row in found] == [b"hello world", None, None, None, None, b""]
-    assert [row[2] for row in found[:3]] == [struct.pack("<2I", 31373, 995), None, None]
+
+
+def test_the_separate_column_functions_undo_each_other(spark, vocabulary, library_encode):
+    coded = documents(spark, ODD_DOCS).select("text", encode(F.col("text"), vocabulary).alias("ids"))
+    for text, ids, decoded in coded.withColumn("decoded", decode(F.col("ids"), vocabulary)).collect():
+        assert (ids, decoded) == (library_encode(text or ""), (text or "").encode())
 
 
 def test_the_query_equals_the_library_and_encodes_once(spark, corpus_dir, library_encode):
