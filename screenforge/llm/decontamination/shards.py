@@ -17,7 +17,10 @@ from screenforge.llm.words import Words, split_words
 
 
 class ItemBlock(NamedTuple):
-    """Benchmark items end to end. The last four arrays have an entry per word, that is, per suffix."""
+    """Benchmark items end to end. The last four arrays have an entry per word, that is, per suffix.
+
+    Suffixes are listed by their first words, so that successive searches read neighboring memory.
+    """
 
     item_ids: list[str | None]
     alphabet: pa.Array
@@ -32,7 +35,9 @@ class ItemBlock(NamedTuple):
         words = split_words(pa.array([text for _, text in items], pa.large_binary()))
         alphabet = words.values.unique()
         symbols, item_starts = _symbols(words, alphabet, QUERY_END)
-        starts, owners = np.flatnonzero(symbols != QUERY_END), words.text_numbers
+        starts = np.flatnonzero(symbols != QUERY_END)
+        by_first_words = np.lexsort([symbols[starts + 1], symbols[starts]])
+        starts, owners = starts[by_first_words], words.text_numbers[by_first_words]
         item_ids = [item_id for item_id, _ in items]
         return cls(item_ids, alphabet, symbols, starts, owners, starts - item_starts[owners], words.counts[owners])
 

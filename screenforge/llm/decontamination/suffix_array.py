@@ -10,6 +10,7 @@ STOP = 0
 QUERY_END = -1
 
 _CELLS_AT_ONCE = 1 << 20
+_MAX_HEAD_SYMBOLS = 4
 
 
 class Gap(NamedTuple):
@@ -20,11 +21,19 @@ class Gap(NamedTuple):
 
 
 class SuffixArray:
-    """The suffixes of ``symbols``, which end with ``STOP``, in ``order`` up to their first ``STOP``."""
+    """The suffixes of ``symbols``, which end with ``STOP``, in ``order`` up to their first ``STOP``.
+
+    The *head* of a suffix is its first few symbols packed into one integer. A search bisects the heads,
+    which settles most queries, and compares further symbols only among the suffixes with the query's head.
+    """
 
     def __init__(self, symbols: np.ndarray):
         self.symbols = symbols
         self.order = _sort_suffixes(symbols)
+        self._absent_symbol = int(symbols.max(initial=STOP)) + 1
+        self._symbol_bits = self._absent_symbol.bit_length()
+        self._head_symbols = min(63 // self._symbol_bits, _MAX_HEAD_SYMBOLS)
+        self._heads, _ = self._heads_of(symbols, self.order, len(symbols) - self.order)
 
     def longest_matches(self, query: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The length of the longest prefix that occurs in the text, for each suffix of ``query``."""
@@ -36,9 +45,9 @@ class SuffixArray:
 
     def _search(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray, behind: bool) -> Gap:
         """Bisect for all stretches at once, skipping the symbols that both bounds are known to share."""
-        bounds = np.tile([[-1], [len(self.order)]], len(starts))
-        shared = np.zeros_like(bounds)
-        while len(active := np.flatnonzero(bounds[1] - bounds[0] > 1)):
+        bounds, shared = self._bracket(query, starts, lengths)
+        active = np.arange(len(starts))
+        while len(active := active[bounds[1, active] - bounds[0, active] > 1]):
             middle = bounds[:, active].sum(axis=0) // 2
             here, there, limit = self.order[middle], starts[active], lengths[active]
             common = self._extend(query, here, there, shared[:, active].min(axis=0), limit)
@@ -47,6 +56,29 @@ class SuffixArray:
             bounds[side, active], shared[side, active] = middle, common
         return Gap(bounds[1], shared.max(axis=0))
 
+    def _bracket(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places just outside the suffixes with each stretch's head, and the symbols shared there."""
+        bits, width = self._symbol_bits, self._head_symbols
+        heads, sizes = self._heads_of(query, starts, lengths)
+        highest = heads | (2 ** (bits * width) - 1) >> (bits * sizes)
+        bounds = np.stack([np.searchsorted(self._heads, heads) - 1, np.searchsorted(self._heads, highest, "right")])
+        differences = np.append(self._heads, STOP)[bounds] ^ heads
+        shared = np.zeros_like(bounds)
+        for n_later in range(1, width):
+            shared += differences < 2 ** (bits * n_later)
+        return bounds, np.minimum(shared, sizes)
+
+    def _heads_of(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The head of each stretch, padded with zeros from its end or first stop, and its real symbols."""
+        heads, sizes = np.zeros((2, len(starts)), np.int64)
+        goes_on = np.ones(len(starts), bool)
+        for step in range(self._head_symbols):
+            symbol = np.minimum(symbols.take(starts + step, mode="clip"), self._absent_symbol)
+            goes_on &= (symbol > STOP) & (step < lengths)
+            heads = heads << self._symbol_bits | symbol * goes_on
+            sizes += goes_on
+        return heads, sizes
+
     def _extend(self, query, here, there, common, limit) -> np.ndarray:
         """Grow common prefixes to the first difference or ``limit``, in strides that double."""
         active, stride = np.arange(len(common)), 1

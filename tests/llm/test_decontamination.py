@@ -56,9 +56,11 @@ def plain_contamination(docs, items):
         yield doc_id, len(words), len(hit), sorted(hit), sorted(map(str, ids)), 20 * len(hit) >= len(words) > 0
 
 
+@pytest.mark.parametrize("symbol_spacing", [1, 2**17, 2**29, 2**40])
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(st.integers(0, 3), max_size=40), st.lists(st.integers(1, 3), min_size=1, max_size=12))
-def test_bisection_finds_the_longest_match_and_all_its_occurrences(text, query):
+def test_bisection_finds_the_longest_match_and_all_its_occurrences(symbol_spacing, text, query):
+    text, query = ([symbol * symbol_spacing for symbol in symbols] for symbols in (text, query))
     index = SuffixArray(np.array([*text, STOP]))
     symbols, starts = np.array([*query, QUERY_END]), np.arange(len(query))
     longest = index.longest_matches(symbols, starts)
