@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenforge.llm.dedup.covering_code import N_ANCHORS, AnchorCode
-from screenforge.llm.kernels import slices, unfold_ranges
+from screenforge.llm.dedup.residents import Residents
+from screenforge.llm.kernels import slices
 from screenforge.operators.joins import lookup
 from screenforge.storage.scratch import materialize
 
@@ -29,7 +30,6 @@ _LINKS = "a bigint, b bigint"
 _BUCKETS_PER_TASK = 4
 _FINGERPRINTS_AT_ONCE = 8192
 _LINKS_AT_ONCE = 1 << 20
-_PAIRS_AT_ONCE = 1 << 20
 
 
 def link_fingerprints(
@@ -119,15 +119,16 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (_, part, n_parts), runs in groupby(_runs(batches), key=lambda run: run[0]):
-        residents = forest = np.empty((2, 0), np.int64)
+        forest = np.empty((2, 0), np.int64)
+        residents = Residents(*np.empty((2, 0), np.int64), max_distance)
         for visiting, role in groupby(runs, key=lambda run: run[1]):
             arrivals = (np.stack(run[2:]) for run in role)
             if not visiting:
-                residents = np.hstack([run[:, _scatter(run[1], n_parts) == part] for run in arrivals])
-                residents = residents[:, np.argsort(residents[0])]
+                own = np.hstack([run[:, _scatter(run[1], n_parts) == part] for run in arrivals])
+                residents = Residents(*own, max_distance)
                 continue
             for replicas in arrivals:
-                for links in _close_pairs(residents, replicas, max_distance):
+                for links in residents.close_pairs(*replicas):
                     forest = spanning_forest(np.hstack([forest, links]))
         if forest.size:
             yield pa.record_batch({"a": forest[0], "b": forest[1]})
@@ -144,15 +145,3 @@ def _take_rows(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Re
     while n_rows > 0 and (batch := next(batches, None)) is not None:
         n_rows -= len(batch)
         yield batch
-
-
-def _close_pairs(residents: np.ndarray, replicas: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
-    """Compare replicas with the residents of their anchors. Both are rows of anchors and fingerprints."""
-    starts, ends = (np.searchsorted(residents[0], replicas[0], side) for side in ("left", "right"))
-    cuts = np.flatnonzero(np.diff(np.cumsum(ends - starts) // _PAIRS_AT_ONCE)) + 1
-    for chunk in np.split(np.arange(len(starts)), cuts):
-        rows, places = unfold_ranges(starts[chunk], ends[chunk])
-        guests, hosts = replicas[1][chunk[rows]], residents[1][places]
-        close = (np.bitwise_count((guests ^ hosts).view(np.uint64)) <= max_distance) & (guests != hosts)
-        if close.any():
-            yield np.stack([guests[close], hosts[close]])

@@ -7,6 +7,7 @@ from xxhash import xxh64_intdigest
 from screenforge.llm.dedup.anchor_join import link_fingerprints
 from screenforge.llm.dedup.covering_code import AnchorCode
 from screenforge.llm.dedup.near import drop_near_duplicates, near_duplicates
+from screenforge.llm.dedup.residents import Residents
 from screenforge.llm.queries import simhash_dedup
 from screenforge.operators.bounded import small_table
 from tests.llm.support import ODD_DOCS, ascii_lower, documents, in_order, prose, smallest
@@ -79,6 +80,25 @@ def test_a_crowded_anchor_is_divided_without_losing_a_link_or_listing_all_pairs(
     assert len(links) < len(pairs) / 10
 
 
+@pytest.mark.parametrize("max_distance", [1, 3, 4])
+def test_a_busy_anchor_yields_every_close_pair_from_few_comparisons(max_distance):
+    generator = random.Random(2)
+
+    def at_home_in_anchor_zero():
+        high_bits = generator.randrange(-(2**17), 2**17) << 46
+        return flipped(generator, flipped(generator, high_bits, 3, range(23)), 3, range(23, 46))
+
+    hosts = np.array([at_home_in_anchor_zero() for _ in range(2000)])
+    guests = np.array([flipped(generator, host, generator.randint(0, 6)) for host in hosts.tolist()])
+    anchors = np.zeros(len(hosts), np.int64)
+    residents = Residents(anchors, hosts, max_distance)
+
+    distances = np.bitwise_count((guests[:, None] ^ hosts).view(np.uint64))
+    rows, columns = np.nonzero((distances > 0) & (distances <= max_distance))
+    assert set(zip(*np.hstack(list(residents.close_pairs(anchors, guests))))) == set(zip(guests[rows], hosts[columns]))
+    assert sum(len(met) for met, _ in residents.candidates(anchors, guests)) < distances.size / 20
+
+
 def test_components_equal_those_of_comparing_all_pairs(spark):
     rows = near_duplicates(documents(spark, DOCS)).collect()
     found = [(doc_id, fingerprint % 2**64, first) for doc_id, fingerprint, first in rows]
