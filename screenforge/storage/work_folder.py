@@ -46,6 +46,6 @@ class WorkFolder:
         """Publish ``rows`` as the Parquet table ``name`` and return that table."""
         with publishing(self.spark, self.path(name), self.overwrite) as draft:
             rows.write.partitionBy(*partition_by).parquet(draft)
-        saved = self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
+        saved = self.spark.read.schema(rows.schema).parquet(self.path(name))
         # A folder name cannot tell empty text from null, and no partition column here is ever null.
-        return saved.fillna("", list(partition_by)) if partition_by else saved
+        return saved.select(rows.columns).fillna("", list(partition_by)) if partition_by else saved
