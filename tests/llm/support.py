@@ -4,10 +4,13 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenforge.operators.bounded import small_table
+from screenforge.plain_sql import plain_sql
 
 # Names that the operators use for results or working columns.
 CLASHING_COLUMNS = (
@@ -52,6 +55,13 @@ def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashing_columns(table.repartition(3))
 
 
+def run_corpus_sql(name: str, folder: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return database.sql(plain_sql(name)).to_arrow_table()
+
+
 def ascii_lower(text: str | None) -> str:
     return re.sub("[A-Z]+", lambda letters: letters[0].lower(), text or "")
 

@@ -10,7 +10,8 @@ from screenforge.llm.decontamination.search import drop_contaminated, find_conta
 from screenforge.llm.decontamination.suffix_array import QUERY_END, STOP, SuffixArray
 from screenforge.llm.queries import decontamination
 from screenforge.operators.bounded import small_table
-from tests.llm.support import LONG_TEXT, ODD_DOCS, documents, in_order, prose, words_of
+from tests.llm.support import LONG_TEXT, ODD_DOCS, documents, in_order, prose, run_corpus_sql, words_of
+from tests.support import assert_same_rows
 
 QUESTION = prose(1, 30)
 ITEMS = [
@@ -110,3 +111,7 @@ def test_the_query_equals_sliding_every_window(spark, corpus_dir):
     expected = [(*row[:3], len(row[4]), sha256(",".join(row[4]).encode()).hexdigest(), row[5]) for row in plain]
     assert in_order(decontamination(spark, corpus_dir).collect()) == in_order(expected)
     assert any(row[-1] for row in expected)
+
+
+def test_the_query_equals_its_plain_sql(spark, corpus_dir):
+    assert_same_rows(decontamination(spark, corpus_dir).toArrow(), run_corpus_sql("decontamination", corpus_dir))

@@ -1,14 +1,12 @@
 import re
 from collections import defaultdict
 
-import duckdb
 from pyspark.sql import functions as F
 
 from screenforge.llm.dedup.exact import drop_exact_duplicates, exact_duplicates, possible_copies
 from screenforge.llm.queries import exact_dedup
 from screenforge.llm.sieve import Sieve
-from screenforge.plain_sql import plain_sql
-from tests.llm.support import LONG_TEXT, ODD_DOCS, documents, in_order, smallest
+from tests.llm.support import LONG_TEXT, ODD_DOCS, documents, in_order, run_corpus_sql, smallest
 from tests.support import assert_same_rows
 
 OPENING = "the same opening words " * 5
@@ -76,7 +74,5 @@ def test_no_documents_have_no_groups(spark):
 
 def test_the_query_equals_its_plain_sql_and_runs_no_python(spark, corpus_dir):
     result = exact_dedup(spark, corpus_dir)
-    with duckdb.connect() as database:
-        database.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
-        assert_same_rows(result.toArrow(), database.sql(plain_sql("exact_dedup")).to_arrow_table())
+    assert_same_rows(result.toArrow(), run_corpus_sql("exact_dedup", corpus_dir))
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
