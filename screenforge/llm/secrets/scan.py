@@ -35,9 +35,12 @@ GENERIC_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# Header lines and Base64, perhaps with escaped line ends. A key that is cut off is marked by its first line.
+_KEY_BODY = r"(?:\s++[A-Za-z][A-Za-z-]{0,30}: [^\r\n]{0,200}+){0,8}+[\sA-Za-z0-9+/=\\]*+"
 # The published formats of widely used credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_BODY}-----END {_KEY_LABEL})?"),
     Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),

@@ -4,6 +4,7 @@ from hashlib import sha256
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from screenforge.llm.queries import secret_scan
 from screenforge.llm.secrets.scan import FORMAT_RULES, RULES, find_secrets
@@ -99,6 +100,18 @@ def test_the_query_equals_running_every_rule_on_every_text(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
 
 
+def test_the_span_of_a_private_key_covers_its_body(spark):
+    # The keys are made up for the test.
+    first, last = (f"-----{end} RSA PRIVATE KEY-----" for end in ("BEGIN", "END"))
+    encrypted = "\r\nProc-Type: 4,ENCRYPTED\r\nDEK-Info: DES-CBC,00\r\n\r\nZZZZ\r\n"
+    bodies = ["\nZZZZ" * 50_000 + "==\n", r"\nZZZZ\n", encrypted]
+    keys = [*(first + body + last for body in bodies), first]
+    found = find_secrets(documents(spark, [(number, f"a {key} and more.") for number, key in enumerate(keys)]))
+    assert in_order(found.select("doc_id", F.inline("spans")).collect()) == [
+        (number, "private_key", 2, 2 + len(key)) for number, key in enumerate(keys)
+    ]
+
+
 def test_a_stored_index_decides_which_documents_are_verified(spark):
     docs = documents(spark, [(doc_id, "token=" + "0" * 32) for doc_id in (1, 2)])
     found = find_secrets(docs, postings=trigram_postings(docs.where("doc_id = 1")))
