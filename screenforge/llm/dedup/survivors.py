@@ -29,7 +29,7 @@ def keep_one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     key = spare_name("key")
     surplus = surplus.where("rank != first OR count > 1").select(
-        "doc_id", F.struct("doc_id", "rank.text_hash").alias(key), F.expr("rank = first AS one_stays")
+        "doc_id", F.struct("doc_id", "rank.text_hash").alias(key), F.expr("rank != first AS goes"), "count"
     )
     surplus = materialize(surplus, "surplus")
 
@@ -37,13 +37,7 @@ def keep_one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
     suspects = suspects.select(
         F.struct("doc_id", text_hash().alias("text_hash")).alias(key), F.struct("*").alias("row")
     )
-    kept = cleared.union(suspects.join(surplus, key, "left_anti").select("row.*"))
-    repeated = surplus.where("one_stays")
-    if repeated.isEmpty():
-        return kept
-    one_of_each = (
-        suspects.join(repeated, key, "left_semi")
-        .groupBy(key)
-        .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    )
-    return kept.union(one_of_each.select("row.*"))
+    if not surplus.where("count > 1").isEmpty():
+        # No salt can tell repeats of one row apart, so they are reduced before the shuffle.
+        suspects = suspects.groupBy(key).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return cleared.union(suspects.join(surplus.where("goes"), key, "left_anti").select("row.*"))

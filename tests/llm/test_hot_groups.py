@@ -1,17 +1,27 @@
 """A text with enough copies to be salted, in a session that joins as it would on large data."""
 
+import re
+
+import pytest
+
 from screenforge.llm.dedup.exact import drop_exact_duplicates, exact_duplicates
 from screenforge.llm.dedup.near import near_duplicates
 from screenforge.operators.joins import ROWS_PER_SALT
 from screenforge.session import concurrently
+from tests.llm.support import in_order
 from tests.support import rows_of
 
 N_COPIES = ROWS_PER_SALT + 1000
 
 
-def test_a_huge_group_of_copies_is_whole_without_broadcasts(spark):
+@pytest.fixture
+def session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_a_huge_group_of_copies_is_whole_without_broadcasts(session):
     docs = session.range(-3, N_COPIES).selectExpr("id AS doc_id", "IF(id < 0, 'text ' || id, 'a copy') AS text")
     exact, near, kept = concurrently(
         session,
@@ -25,3 +35,11 @@ def test_a_huge_group_of_copies_is_whole_without_broadcasts(spark):
     assert exact == [(doc_id, size, size) for doc_id, size in sizes.items()]
     assert near == list(sizes.items())
     assert kept == [(doc_id,) for doc_id in sizes]
+
+
+def test_a_much_repeated_row_is_reduced_before_its_text_is_shuffled(session):
+    docs = session.range(-3, N_COPIES).selectExpr("IF(id < 0, id, NULL) AS doc_id", "'text ' || least(id, 0) AS text")
+    kept = drop_exact_duplicates(docs)
+    assert in_order(kept.collect()) == in_order(docs.distinct().collect())
+    plan = session._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    assert max(map(float, re.findall(r"rowCount=([0-9.E+]+)", plan))) < 1000
