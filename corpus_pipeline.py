@@ -14,7 +14,9 @@ from screenforge.llm.queries import tokenize_with_digests, toxicity_classifier
 from screenforge.llm.tables import read_table
 from screenforge.llm.tokens.vocabulary import Vocabulary
 from screenforge.llm.toxicity.classifier import drop_toxic
-from screenforge.storage.scratch import materialize
+from screenforge.storage.files import FileSystem
+from screenforge.storage.scratch import Iteration, materialize, scratch_step
+from screenforge.storage.work_folder import WorkFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents, storing each result as Parquet in the shared folder.
+
+    A stage's tables go when the next has finished, so at most two versions of the corpus are stored.
+    """
+    docs, iteration = read_table(spark, sf_dir, "documents"), Iteration(spark)
+    for name, stage in STAGES:
+        with iteration.step():
+            docs = materialize(stage(spark, docs, sf_dir), name)
+    return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result as ``<work_dir>/<stage name>``.
+
+    A result appears only when it is complete, and a stage that has one is skipped, so a stopped run can
+    simply be started again. Other tables therefore need another ``work_dir``.
+    """
+    docs, work = read_table(spark, sf_dir, "documents"), WorkFolder.at(spark, work_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not FileSystem(spark, work.root).exists(work.path(name)):
+            with scratch_step(spark):
+                work.save(stage(spark, docs, sf_dir), name)
+        docs = spark.read.parquet(work.path(name))
     return docs
