@@ -1,6 +1,9 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, run_resumable
 from screenforge.operators.bounded import small_table
 from tests.llm.support import ODD_DOCS, documents, in_order, prose
 
@@ -34,3 +37,28 @@ def test_a_stage_takes_an_empty_table_and_keeps_its_columns(spark, folder, name,
     result = stage(spark, docs, folder)
     assert result.collect() == []
     assert name == STAGES[-1][0] or result.dtypes == docs.dtypes
+
+
+def test_the_tables_of_a_stage_go_when_the_next_has_finished(spark, folder, monkeypatch):
+    inputs = []
+
+    def keep_all(spark, docs, folder):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [(name, keep_all) for name in "abc"])
+    assert run(spark, folder).count() == len(CLEAN + TOXIC + COPIES + LEAKS + ODD_DOCS)
+    assert [path.exists() for path in inputs] == [True, False, False]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch, tmp_path):
+    def run_filters(**conditions):
+        stages = [(name, lambda spark, docs, folder, own=own: docs.where(own)) for name, own in conditions.items()]
+        monkeypatch.setattr("corpus_pipeline.STAGES", stages)
+        return run_resumable(spark, folder, str(tmp_path))
+
+    fails = "assert_true(doc_id > 10000, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run_filters(first="doc_id BETWEEN 1 AND 3", second=fails)
+    assert not (tmp_path / "second").exists()
+    assert in_order(run_filters(first=fails, second="doc_id != 2").select("doc_id").collect()) == [(1,), (3,)]
