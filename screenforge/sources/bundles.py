@@ -3,6 +3,9 @@
 A table is ``<root>/<dataset>/<table>.<format>``, or a folder ``<table>`` whose pieces may mix Parquet,
 CSV and TSV. Pieces can be of any size. Each is checked against its own header and aligned by name before
 any are combined, since a union would hide a missing or misplaced column. Text is parsed as downloads are.
+
+Pieces can also be very many, so their index is a stored table, and tasks list them and read the small text
+pieces. Only the others go to Spark's readers, as do all pieces in a store that just those can open.
 """
 
 import logging
@@ -19,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenforge.functions.delimited import parse_double, parse_integer
-from screenforge.operators.bounded import small_table
+from screenforge.operators.bounded import collect_bounded, small_table
 from screenforge.operators.joins import lookup, union_all
-from screenforge.operators.numbering import number_lines
+from screenforge.operators.numbering import MAX_RUNS, number_lines, number_rows
 from screenforge.schemas import (
     COLUMN_TYPES,
     DOWNLOAD_KINDS,
@@ -34,12 +37,14 @@ from screenforge.session import concurrently
 from screenforge.sources.catalog import Catalog
 from screenforge.sources.downloads import NULL_FIELDS, parse_lines, screen_files
 from screenforge.sources.screens import Screens
+from screenforge.sources.small_files import can_reach, list_files, with_file_text
 from screenforge.storage.files import FileSystem, literal_path
 from screenforge.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 BUNDLE_TABLES = ("genes", *DOWNLOAD_KINDS)
+SMALL_PIECE_BYTES = 2**20
 
 # A gene's position is taken from its place in the pieces where they do not state it.
 _REQUIRED = {table: [name for name in REQUIRED_COLUMNS[table] if name != "src_pos"] for table in BUNDLE_TABLES}
@@ -50,14 +55,15 @@ _SCHEME = "^[^/]*/+"
 
 
 class Piece(NamedTuple):
-    """A file of a table. ``entry`` is the table's path, and ``file_name`` is relative to the dataset's."""
+    """A file for Spark's readers, which find it under ``entry``. ``file_name`` is relative to the dataset's folder."""
 
+    file_id: int
     dataset: str
     kind: str
     file_name: str
     file_format: str
     entry: str
-    url: str
+    path: str
 
 
 class Flaw(NamedTuple):
@@ -73,21 +79,30 @@ class Bundles(NamedTuple):
     """The loaded tables, what was wrong with their pieces, and the lines that were left out."""
 
     screens: Screens
-    flaws: list[Flaw]
+    flawed_pieces: DataFrame
     bad_lines: DataFrame
 
+    @property
+    def flaws(self) -> list[Flaw]:
+        """The rows of ``flawed_pieces`` as a list, in the order of the pieces."""
+        return [Flaw(*described, tuple(missing)) for *described, missing in self.flawed_pieces.collect()]
+
     @property
     def unsplit(self) -> set[str]:
         """The datasets with a piece of experiments that lacks a time or study column."""
-        return {flaw.dataset for flaw in self.flaws if flaw.verdict == "no_splits"}
+        datasets = self.flawed_pieces.where("verdict = 'no_splits'").select("dataset").distinct()
+        return {dataset for (dataset,) in datasets.collect()}
 
 
 class _Loaded(NamedTuple):
-    """Typed ``lines`` of some ``kinds``, each with its ``file_id``, ``line_no`` and a ``reason`` if bad."""
+    """Typed ``lines`` of some ``kinds``, each with its ``file_id``, ``line_no`` and a ``reason`` if bad.
+
+    ``flaws`` has the ``file_id``, ``verdict`` and ``missing_columns`` of the flawed pieces.
+    """
 
     kinds: Sequence[str]
     lines: DataFrame | None
-    flaws: list[Flaw]
+    flaws: DataFrame | None
 
 
 def load_bundles(
@@ -105,49 +120,75 @@ def load_bundles(
     if datasets is None:
         visible = [name for name in files.names_in(root) if not name.startswith(("_", "."))]
         datasets = [name for name in visible if files.is_folder(f"{root}/{name}")]
-    listings = concurrently(spark, [partial(_find_pieces, spark, root, dataset) for dataset in datasets])
-    pieces = [piece for listing in listings for piece in listing]
-    index = small_table(
-        spark,
-        [(file_id, *piece[:4], re.sub(_SCHEME, "", piece.url)) for file_id, piece in enumerate(pieces)],
-        "file_id bigint, dataset string, kind string, file_name string, file_format string, address string",
-    )
+    index = _index_pieces(spark, root, datasets)
+    present = index.select("dataset", "kind", "is_small").distinct().collect()
+    scanned = index.where("NOT is_small")
+    located = scanned.withColumns({name: F.concat(F.lit(f"{root}/"), name) for name in ("entry", "path")})
+    listed = collect_bounded(located.select(*Piece._fields), MAX_RUNS, "pieces to scan").sort_by("file_id")
+    pieces = [Piece(**piece) for piece in listed.to_pylist()]
 
     parquet = [piece for piece in pieces if piece.file_format == "parquet"]
     alike = defaultdict(list)
     for piece, schema in zip(parquet, concurrently(spark, [partial(_schema_of, files, p) for p in parquet])):
-        alike[piece.dataset, piece.kind, schema or piece.url].append(piece)
-    steps = [partial(_load_parquet, group, index, renames) for group in alike.values()]
+        alike[piece.dataset, piece.kind, schema or piece.path].append(piece)
+    steps = [partial(_load_parquet, group, scanned, renames) for group in alike.values()]
     if text := [piece for piece in pieces if piece.file_format != "parquet"]:
-        steps.insert(0, partial(_load_text, text, index, renames))
+        steps.insert(0, partial(_load_text, text, scanned, renames))
+    if small_kinds := sorted({row.kind for row in present if row.is_small}):
+        steps.insert(0, partial(_load_small_text, small_kinds, index.where("is_small"), files.uri_of(root), renames))
     loads = concurrently(spark, steps)
 
-    places = {(piece.dataset, piece.file_name): place for place, piece in enumerate(pieces)}
-    flaws = sorted((flaw for load in loads for flaw in load.flaws), key=lambda flaw: places[flaw[:2]])
-    if flaws:
-        log.warning("%d of %d pieces are flawed; the first is %s", len(flaws), len(pieces), flaws[0])
+    flawed = _flawed_pieces(loads, index)
+    if n_flawed := flawed.count():
+        log.warning("%d of %d pieces are flawed; the first is %s", n_flawed, index.count(), flawed.first())
     tables = {kind: _table(loads, kind) for kind in {kind for load in loads for kind in load.kinds}}
     tables["datasets"] = small_table(spark, [(name, n) for n, name in enumerate(datasets)], schema_of("datasets"))
-    contributors = Catalog(tuple(datasets)).only(p.dataset for p in pieces if p.kind == "experiments")
-    return Bundles(Screens.of(tables, contributors), flaws, _bad_lines(loads, index))
+    contributors = Catalog(tuple(datasets)).only(row.dataset for row in present if row.kind == "experiments")
+    return Bundles(Screens.of(tables, contributors), flawed, _bad_lines(loads, index))
+
+
+def _index_pieces(spark: SparkSession, root: str, datasets: Sequence[str]) -> DataFrame:
+    """A stored row per piece, with the fields of ``Piece`` but paths relative to the root, and ``is_small``."""
+    files = FileSystem(spark, root)
+    root_uri = files.uri_of(root)
+    prefix = re.sub(_SCHEME, "", f"{unquote(root_uri).rstrip('/')}/")
+    tables = [
+        (place, dataset, table[1], table[2], f"{dataset}/{table[0]}")
+        for place, dataset in enumerate(datasets)
+        for table in filter(None, map(_TABLE_ENTRY.fullmatch, files.names_in(f"{root}/{dataset}")))
+    ]
+    schema = "place int, dataset string, kind string, file_format string, entry string"
+    if can_reach(root_uri):
+        found = list_files(small_table(spark, tables, schema), root_uri).withColumn("entry", F.col("path"))
+    else:
+        paths = (
+            (*table, re.sub(_SCHEME, "", unquote(url)).removeprefix(prefix), None, None)
+            for table in tables
+            for url in spark.read.text(literal_path(f"{root}/{table[-1]}"), recursiveFileLookup=True).inputFiles()
+        )
+        found = small_table(spark, paths, f"{schema}, path string, size bigint, modified_at timestamp")
+    file_format = f"coalesce(file_format, nullif(regexp_extract(path, r'{_FORMAT}$'), ''), 'csv')"
+    return (
+        number_rows(materialize(found, "listing"), ["place", "path"], "file_id")
+        .rows.drop("place")
+        .withColumn("file_format", F.expr(file_format))
+        .withColumn("is_small", F.expr(f"file_format != 'parquet' AND nvl(size <= {SMALL_PIECE_BYTES}, false)"))
+        .withColumn("file_name", F.expr("substring(path, length(dataset) + 2)"))
+        .withColumn("address", F.concat(F.lit(prefix), "path"))
+    )
 
 
-def _find_pieces(spark: SparkSession, root: str, dataset: str) -> list[Piece]:
-    folder, pieces = f"{root}/{dataset}", []
-    files = FileSystem(spark, folder)
-    prefix = re.sub(_SCHEME, "", unquote(files.uri_of(folder)))
-    for table in filter(None, map(_TABLE_ENTRY.fullmatch, files.names_in(folder))):
-        entry = f"{folder}/{table[0]}"
-        for url in sorted(spark.read.text(literal_path(entry), recursiveFileLookup=True).inputFiles()):
-            own_format = re.search(f"{_FORMAT}$", url)
-            file_format = table[2] or (own_format[1] if own_format else "csv")
-            file_name = re.sub(_SCHEME, "", unquote(url)).removeprefix(f"{prefix}/")
-            pieces.append(Piece(dataset, table[1], file_name, file_format, entry, url))
-    return pieces
+def _address(url: str) -> Column:
+    return F.url_decode(F.replace(F.regexp_replace(url, _SCHEME, ""), F.lit("+"), F.lit("%2B"))).alias("address")
 
 
-def _address(path: str) -> Column:
-    return F.regexp_replace(path, _SCHEME, "").alias("address")
+def _load_small_text(kinds: list[str], index: DataFrame, root_uri: str, renames: dict[str, str]) -> _Loaded:
+    files = index.selectExpr(
+        "file_id", "dataset", "kind", "path", "'.' || file_format AS file_name", "modified_at AS received_at"
+    )
+    screened = screen_files(with_file_text(files, root_uri), _REQUIRED, renames)
+    flaws = materialize(_flaws_of_text(screened), "flaws")
+    return _Loaded(kinds, materialize(parse_lines(screened, kinds), "parsed-lines"), flaws)
 
 
 def _load_text(pieces: list[Piece], index: DataFrame, renames: dict[str, str]) -> _Loaded:
@@ -166,26 +207,34 @@ def _load_text(pieces: list[Piece], index: DataFrame, renames: dict[str, str]) -
         return lookup(lines.selectExpr("_path", "line", "place + 1 AS line_no"), layouts, ["_path"])
 
     kinds = sorted({piece.kind for piece in pieces})
-    flawed = screened.where("verdict != 'ok'").select("file_id", "verdict", "missing_columns").join(index, "file_id")
-    flaws = [Flaw(f.dataset, f.file_name, f.verdict, tuple(f.missing_columns.split(","))) for f in flawed.collect()]
-    return _Loaded(kinds, materialize(parse_lines(screened, kinds, lines_of), "parsed-lines"), flaws)
+    return _Loaded(kinds, materialize(parse_lines(screened, kinds, lines_of), "parsed-lines"), _flaws_of_text(screened))
+
+
+def _flaws_of_text(screened: DataFrame) -> DataFrame:
+    missing = "split(missing_columns, ',') AS missing_columns"
+    return screened.where("verdict != 'ok'").selectExpr("file_id", "verdict", missing)
+
+
+def _flaws_of(spark: SparkSession, pieces: list[Piece], verdict: str, missing: Sequence[str] = ()) -> DataFrame:
+    schema = "file_id bigint, verdict string, missing_columns array<string>"
+    return small_table(spark, [(piece.file_id, verdict, missing) for piece in pieces], schema)
 
 
 def _schema_of(files: FileSystem, piece: Piece) -> str | None:
     try:
-        return files.parquet_schema(unquote(piece.url))
+        return files.parquet_schema(piece.path)
     except (PySparkException, Py4JJavaError):
         return None
 
 
 def _load_parquet(pieces: list[Piece], index: DataFrame, renames: dict[str, str]) -> _Loaded:
     """Pieces of one dataset, kind and schema. Their rows are typed as they are read, and not copied."""
-    dataset, kind = pieces[0].dataset, pieces[0].kind
+    spark, dataset, kind = index.sparkSession, pieces[0].dataset, pieces[0].kind
     try:
-        rows = index.sparkSession.read.parquet(*(literal_path(unquote(piece.url)) for piece in pieces))
+        rows = spark.read.parquet(*(literal_path(piece.path) for piece in pieces))
     except (PySparkException, Py4JJavaError):
         log.debug("could not open %s of %s", pieces[0].file_name, dataset, exc_info=True)
-        return _Loaded([], None, [Flaw(dataset, piece.file_name, "unreadable") for piece in pieces])
+        return _Loaded([], None, _flaws_of(spark, pieces, "unreadable"))
 
     origin = [_address("_metadata.file_path"), F.expr("_metadata.row_index + 1 AS line_no")]
     wanted = set(TABLE_COLUMNS[kind]) - {"dataset"}
@@ -193,7 +242,7 @@ def _load_parquet(pieces: list[Piece], index: DataFrame, renames: dict[str, str]
     rows = rows.select(*origin, *(rows[f"`{theirs}`"].alias(ours) for ours, theirs in given.items()))
     missing = tuple(column for column in _REQUIRED[kind] if column not in given)
     is_rejected = bool(set(missing) - set(SPLIT_ONLY_COLUMNS))
-    flaws = [Flaw(dataset, p.file_name, "rejected" if is_rejected else "no_splits", missing) for p in pieces if missing]
+    flaws = _flaws_of(spark, pieces, "rejected" if is_rejected else "no_splits", missing) if missing else None
     if is_rejected:
         return _Loaded([], None, flaws)
 
@@ -235,10 +284,17 @@ def _table(loads: list[_Loaded], kind: str) -> DataFrame:
     return rows.select(*TABLE_COLUMNS[kind])
 
 
+def _flawed_pieces(loads: list[_Loaded], index: DataFrame) -> DataFrame:
+    flaws = [load.flaws for load in loads if load.flaws is not None] or [_flaws_of(index.sparkSession, [], "ok")]
+    return union_all(flaws).join(index, "file_id").orderBy("file_id").select(*Flaw._fields)
+
+
 def _bad_lines(loads: list[_Loaded], index: DataFrame) -> DataFrame:
-    schema = "dataset string, file_name string, line_no bigint, reason string, line_text string"
-    reports = [small_table(index.sparkSession, [], schema)]
+    by_key = defaultdict(list)
     for lines in (load.lines for load in loads if load.kinds):
         key = "address" if "address" in lines.columns else "file_id"
-        reports.append(lines.where("reason IS NOT NULL").join(index.select(key, "file_name"), key))
+        by_key[key].append(lines.where("reason IS NOT NULL").select(key, "line_no", "reason", "line_text"))
+    schema = "dataset string, file_name string, line_no bigint, reason string, line_text string"
+    reports = [small_table(index.sparkSession, [], schema)]
+    reports += [union_all(lines).join(index, key) for key, lines in by_key.items()]
     return union_all([report.select(reports[0].columns) for report in reports])

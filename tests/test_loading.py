@@ -164,3 +164,29 @@ def test_a_piece_that_many_tasks_read_keeps_its_header_and_line_numbers(spark, t
     bundles = load_bundles(session, place(tmp_path, {"a/mutations.csv": "\n".join(lines)}))
     assert rows_of(bundles.bad_lines, "line_no") == [(no,) for no in range(100, 1001, 100)]
     assert rows_of(bundles.screens.table("mutations"), "sample_id") == [(no,) for no in range(2, 1001) if no % 100]
+
+
+def test_small_text_pieces_are_loaded_without_a_scan_that_lists_them(spark, tmp_path, monkeypatch):
+    files = {f"a/mutations/{no}.csv": f"sample_id,entrez_id,mutation\n{no},7,m\n" for no in range(50)}
+    root = place(tmp_path, files | {"a/mutations/short.csv": "sample_id\n1\n"})
+    monkeypatch.setattr(type(spark.read), "text", lambda *_, **__: pytest.fail("a scan lists the pieces"))
+    bundles = load_bundles(spark, root)
+    assert rows_of(bundles.screens.table("mutations"), "sample_id") == [(no,) for no in range(50)]
+    assert rows_of(bundles.flawed_pieces, "file_name", "verdict") == [("mutations/short.csv", "rejected")]
+
+
+@pytest.mark.parametrize(("small_bytes", "is_reached"), [(1_000, True), (40, True), (1_000, False)])
+def test_pieces_load_alike_whatever_their_size_and_store(spark, tmp_path, monkeypatch, small_bytes, is_reached):
+    monkeypatch.setattr("screenforge.sources.bundles.SMALL_PIECE_BYTES", small_bytes)
+    monkeypatch.setattr("screenforge.sources.bundles.can_reach", lambda _: is_reached)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32")
+    header, folder = "sample_id,entrez_id,mutation\n", "a+b 5%/mutations"
+    files = {"1.csv": "1,7,m\n", "more/2 +.csv": "2,7,m\njunk,7,m\n3,7,m\n", "_draft/3.csv": "9,7,m\n"}
+    root = place(tmp_path, {f"{folder}/{name}": header + lines for name, lines in files.items()})
+    with pa.output_stream(f"{root}/{folder}/4.csv.gz") as packed:
+        packed.write(f"{header}4,7,m\n".encode())
+    bundles = load_bundles(session, root)
+    assert bundles.flaws == []
+    assert rows_of(bundles.screens.table("mutations"), "sample_id") == [(1,), (2,), (3,), (4,)]
+    assert rows_of(bundles.bad_lines) == [("a+b 5%", "mutations/more/2 +.csv", 3, "bad_number", "junk,7,m")]
