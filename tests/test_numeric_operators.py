@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from screenforge.errors import NotConvergedError
-from screenforge.operators import clustering, pair_moments
+from screenforge.operators import clustering, pair_moments, sparse_ridge
 from screenforge.operators.bounded import small_table
 from screenforge.operators.clustering import k_means
 from screenforge.operators.item_matrix import ItemMatrix, Tiling
@@ -148,6 +148,25 @@ def test_sparse_ridge_weights_solve_the_normal_equations(spark, entries_per_bloc
         assert found[model, choice, target] == pytest.approx(expected, abs=1e-3)
 
 
+@pytest.mark.parametrize(("gram_columns", "max_passes"), [(30, 4), (24, 14)])
+def test_a_large_sparse_ridge_with_alike_columns_takes_few_passes(spark, monkeypatch, gram_columns, max_passes):
+    rng = np.random.default_rng(0)
+    alike = rng.normal(size=(900, 24)) * np.geomspace(30, 0.01, 24) @ rng.normal(size=(24, 24))
+    x, y = np.column_stack([alike, rng.random((900, 6)) < 0.02]), rng.normal(size=900)
+    records = [(0, n, np.flatnonzero(x[n]), x[n][x[n] != 0], [y[n]], [1.0]) for n in range(900)]
+    arrays = "columns array<int>, values array<double>, targets array<double>, weights array<double>"
+    passes, add_up = iter(range(max_passes)), sparse_ridge.sum_over_tasks
+
+    def counted(*arguments):
+        assert next(passes, None) is not None, "too many passes over the rows"
+        return add_up(*arguments)
+
+    monkeypatch.setattr(sparse_ridge, "sum_over_tasks", counted)
+    monkeypatch.setattr(sparse_ridge, "_GRAM_COLUMNS", gram_columns, raising=False)
+    found = fit_sparse_ridge(small_table(spark, records, f"model int, id int, {arrays}"), (1, 1, 30), [2.0], 4_000)
+    assert found.ravel() == pytest.approx(ridge_solution(x, y, [2] * 30), abs=1e-3)
+
+
 def test_wide_ridge_fits_are_the_same_in_one_task_and_across_the_cluster(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(200, 6))
