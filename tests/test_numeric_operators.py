@@ -133,6 +133,13 @@ def test_narrow_ridge_weights_solve_the_normal_equations(spark):
         assert np.stack(fits.fitted[fits.key == key]) == pytest.approx(x[keys == key] @ np.transpose(expected))
 
 
+def test_a_huge_ridge_key_does_not_make_a_copy_of_all_values(spark):
+    rows = spark.range(200).selectExpr("id", "'a' AS key", "array(1D) AS values", "array(3D) AS targets")
+    fits = fit_ridge(rows, ["key"], Ridge(1, 1, [100.0]), ["id"], rows_per_task=64)
+    assert np.ravel(list(frame(fits).fitted)) == pytest.approx([2.0] * 200)
+    assert not any("values" in spark.read.parquet(file).columns for file in fits.inputFiles())
+
+
 @pytest.mark.parametrize("entries_per_block", [10_000, 1_000])
 def test_sparse_ridge_weights_solve_the_normal_equations(spark, entries_per_block):
     rng = np.random.default_rng(0)
