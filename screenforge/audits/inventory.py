@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from screenforge.functions.statistics import sample_variance, squared_deviations
 from screenforge.functions.values import is_finite, nan_to_null
-from screenforge.operators.joins import lookup, union_all
+from screenforge.operators.grouping import gathered
+from screenforge.operators.joins import union_all
 from screenforge.plans.response import is_response_metric
 from screenforge.schemas import DOWNLOAD_KINDS, EXPERIMENT_KEY, OMICS_KINDS
 from screenforge.sources.screens import Screens, Tables
@@ -62,19 +63,12 @@ def metric_profile(spark: SparkSession, tables: Tables) -> DataFrame:
 def replicate_variability(spark: SparkSession, tables: Tables) -> DataFrame:
     """The noise among repeated measurements, which the response table averages away.
 
-    Rows that are equal in every column were merely sent twice and do not count as replicates. Most
-    readings have no replicate; shuffling only a hash of their key is enough to rule those out.
+    Rows that are equal in every column were merely sent twice and do not count as replicates.
     """
     measurement = ["dataset", *EXPERIMENT_KEY, "metric"]
-    readings = (
-        Screens.open(spark, tables)
-        .listed("experiments")
-        .where(is_response_metric() & is_finite("reading"))
-        .withColumn("key_hash", F.xxhash64(*measurement))
-    )
-    repeated = readings.groupBy("key_hash").count().where("count > 1").drop("count")
+    readings = Screens.open(spark, tables).listed("experiments").where(is_response_metric() & is_finite("reading"))
     replicates = (
-        lookup(readings, repeated, ["key_hash"], "left_semi")
+        gathered(readings.drop("dataset_rank"), ["dataset", *EXPERIMENT_KEY])
         .distinct()
         .groupBy(measurement)
         .agg(
