@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from screenforge.errors import NotConvergedError
+from screenforge.functions.arrays import ENTRIES_PER_SLICE
 from screenforge.operators import clustering, pair_moments, sparse_ridge
 from screenforge.operators.bounded import small_table
 from screenforge.operators.clustering import k_means
@@ -206,6 +207,14 @@ def test_the_lowest_products_are_found_in_whichever_block_they_lie(spark):
     assert rows_of(lowest_products(vectors, items, excluded, 3, block_size=8), "id", "rank", "item") == expected
 
 
+def test_kernels_see_wide_vectors_a_slice_at_a_time(spark):
+    rows = spark.range(0, 3_000, 1, 1).selectExpr("id", "array_repeat(1D, 500) AS vector")
+    vectors, limit = Vectors(rows, 3_000, 500), ENTRIES_PER_SLICE
+    assert vectors.total(lambda x: np.array([[x.sum(), x.size > limit]])).tolist() == [[1_500_000, 0]]
+    sizes = frame(vectors.map(lambda x: (np.full(len(x), x.size),), "entries bigint"))
+    assert sorted(sizes.id) == list(range(3_000)) and sizes.entries.max() <= limit
+
+
 def test_a_sparse_system_with_a_hub_is_solved(spark):
     matrix = np.diag([60.0, *[2.0, 3.0] * 20])
     matrix[0, 1:-1] = matrix[1:-1, 0] = 1.0
