@@ -103,12 +103,8 @@ def _iterate(state: DataFrame, links: DataFrame, groups: range, max_residual: fl
 def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
     """Set ``q`` to the matrix times ``p``."""
     spread = state.selectExpr("node AS other", "explode(sequence(0, salts - 1)) AS salt", "p")
-    terms = [
-        state.withColumn("q", F.expr("diagonal * p")),
-        links.join(spread, _LINK_KEY).selectExpr("node", "weight * p AS q"),
-    ]
-    carried = [F.expr(f"max({column}) AS {column}") for column in state.drop("node", "q").columns]
-    return union_all(terms).groupBy("node").agg(*carried, F.expr("sum(q) AS q"))
+    linked = links.join(spread, _LINK_KEY).groupBy("node").agg(F.expr("sum(weight * p) AS linked"))
+    return state.join(linked, "node", "left").withColumn("q", F.expr("diagonal * p + nvl(linked, 0D)")).drop("linked")
 
 
 def _inner_products(groups: range) -> list[Column]:

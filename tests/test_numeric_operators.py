@@ -20,7 +20,7 @@ from screenforge.operators.pair_moments import moments_between, moments_within,
 from screenforge.operators.principal_axes import PrincipalAxes
 from screenforge.operators.ridge import Ridge, fit_ridge
 from screenforge.operators.sparse_ridge import fit_sparse_ridge
-from screenforge.operators.sparse_solver import solve_sparse
+from screenforge.operators.sparse_solver import _with_image, solve_sparse
 from screenforge.operators.tiles import Shortlist
 from screenforge.operators.vectors import Vectors
 from screenforge.operators.wide_ridge import fit_wide_ridge
@@ -215,6 +215,16 @@ def test_kernels_see_wide_vectors_a_slice_at_a_time(spark):
     assert sorted(sizes.id) == list(range(3_000)) and sizes.entries.max() <= limit
 
 
+def test_a_solver_step_aggregates_only_the_products_of_its_links(spark, capsys):
+    nodes = [(0, 1, 2.0, 1.0), (1, 1, 3.0, 10.0), (2, 1, 4.0, 100.0)]
+    state = small_table(spark, nodes, "node int, salts int, diagonal double, p double")
+    links = small_table(spark, [(0, 1, 0, 0.5), (1, 0, 0, 0.5)], "node int, other int, salt int, weight double")
+    stepped = _with_image(state, links)
+    stepped.explain()
+    assert capsys.readouterr().out.count("partial_") == 1
+    assert rows_of(stepped, "node", "q") == [(0, 7.0), (1, 30.5), (2, 400.0)]
+
+
 def test_a_sparse_system_with_a_hub_is_solved(spark):
     matrix = np.diag([60.0, *[2.0, 3.0] * 20])
     matrix[0, 1:-1] = matrix[1:-1, 0] = 1.0
