@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenforge.functions.values import is_finite, nan_to_null
+from screenforge.operators.grouping import gathered
 from screenforge.schemas import OMICS_KINDS, UNMAPPED_GENE
 from screenforge.sources.screens import Screens
 
@@ -41,7 +42,7 @@ def with_owner(cells: DataFrame) -> DataFrame:
 
 def owned_cells(readings: DataFrame) -> DataFrame:
     """The ``dataset_cells`` of each sample's owner, including those without a usable reading."""
-    cells = with_owner(dataset_cells(readings))
+    cells = with_owner(dataset_cells(gathered(readings, ["sample_id"])))
     return cells.where("dataset_rank = owner_rank").drop("owner_rank")
 
 

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from screenforge.audits.inventory import replicate_variability
+from screenforge.jobs.features import merged_omics_cells
 from screenforge.operators import grouping
+from screenforge.plans.omics import merged_cells
+from screenforge.sources.screens import Screens
 from tests.support import assert_same_rows, run_plain_sql
 
 
@@ -29,6 +32,11 @@ def test_more_rows_get_more_tasks_and_a_hot_key_is_left_to_be_reduced_first(spar
     assert grouping.gathered(rows, ["hot"]) is rows
 
 
+def test_many_omics_readings_are_merged_in_one_shuffle(spark, screens_dir, shuffles_of):
+    assert len(shuffles_of(merged_cells(Screens.open(spark, screens_dir), "transcriptomics"))) == 1
+    assert_same_rows(merged_omics_cells(spark, screens_dir).toArrow(), run_plain_sql("merged_omics_cells", screens_dir))
+
+
 def test_many_replicates_are_found_in_one_shuffle_before_their_summary(spark, screens_dir, shuffles_of):
     result = replicate_variability(spark, screens_dir)
     assert len(shuffles_of(result)) == 2
