@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from screenforge.functions.arrays import to_entries, to_lists, to_matrix
+from screenforge.functions.arrays import in_slices, to_entries, to_lists, to_matrix
 from screenforge.operators.item_matrix import ItemMatrix
 from screenforge.session import shuffle_partitions
 
@@ -94,7 +94,7 @@ def _multiply_out(batches: Batches, shape: tuple) -> np.ndarray:
         return present, dense
 
     totals = np.zeros(shape)
-    for batch in batches:
+    for batch in in_slices(batches, max(shape)):
         right = (*to_entries(batch["right_slots"]), to_entries(batch["right_values"])[1])
         all_has_y, all_y = spread(*right, (len(batch), shape[2]))
         all_has_y *= batch["weight"].to_numpy()[:, None]

@@ -1,16 +1,18 @@
 """Each operator against NumPy, with its limits set so low that the paths for large data run."""
 
+import tracemalloc
 from dataclasses import replace
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from screenforge.errors import NotConvergedError
-from screenforge.functions.arrays import ENTRIES_PER_SLICE
-from screenforge.operators import clustering, pair_moments, sparse_ridge
+from screenforge.functions.arrays import ENTRIES_PER_SLICE, to_lists
+from screenforge.operators import clustering, pair_moments, sparse_ridge, tiles
 from screenforge.operators.bounded import small_table
 from screenforge.operators.clustering import k_means
 from screenforge.operators.item_matrix import ItemMatrix, Tiling
@@ -215,6 +217,19 @@ def test_kernels_see_wide_vectors_a_slice_at_a_time(spark):
     assert sorted(sizes.id) == list(range(3_000)) and sizes.entries.max() <= limit
 
 
+def test_a_tile_spreads_out_only_a_slice_of_its_samples():
+    slots, values = to_lists(np.zeros((10_000, 1), np.int32)), to_lists(np.full((10_000, 1), 2.0))
+    columns = {"left_slots": slots, "left_values": values, "right_slots": slots, "right_values": values}
+    tracemalloc.start()
+    try:
+        totals = tiles._multiply_out([pa.record_batch(columns | {"weight": np.ones(10_000)})], (6, 8, 1024))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(totals[:, 0, 0]) == [10_000, 20_000, 20_000, 40_000, 40_000, 40_000]
+    assert peak < 50 * 2**20
+
+
 def test_a_solver_step_aggregates_only_the_products_of_its_links(spark, capsys):
     nodes = [(0, 1, 2.0, 1.0), (1, 1, 3.0, 10.0), (2, 1, 4.0, 100.0)]
     state = small_table(spark, nodes, "node int, salts int, diagonal double, p double")
