@@ -1,19 +1,19 @@
 """For each vector, the items with which it has the lowest inner products, found exactly.
 
-Items are sorted by their constant term and cut into blocks. Every vector searches the first block, and
-then only those that could still improve on what it found, by the Cauchy-Schwarz inequality. Blocks are
-multiplied out inside tasks, so no row is made for a pair that is not among the best of its block.
+By the Cauchy-Schwarz inequality, an item's product has a *floor* for each length of a vector. Items are
+sorted by their floor for a typical length and cut into blocks. Every vector searches the first block, and
+then only those whose floor could still improve on what it found. Blocks are multiplied out inside tasks,
+so no row is made for a pair that is not among the best of its block, or worse than those found first.
 """
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenforge.functions.arrays import dot, to_entries, to_matrix
+from screenforge.functions.arrays import dot, in_slices, to_entries, to_matrix
 from screenforge.operators.bounded import collect_bounded
 from screenforge.operators.joins import lookup
 from screenforge.operators.numbering import number_rows
@@ -28,6 +28,8 @@ MAX_BLOCKS = 1_000_000
 DECIMALS = 9
 
 _BEST_FIRST = ["product", "item"]
+_NO_BAR = "double('Infinity')"
+_LENGTH_QUANTILES = (0.0, 0.02, 0.2, 0.5, 0.8, 0.98, 1.0)
 
 
 def lowest_products(
@@ -38,15 +40,22 @@ def lowest_products(
     A string ``item`` has a ``level`` and ``slopes``, and a vector's row has an ``offset``. Their product
     is the offset, plus the level, plus the slopes times the vector. ``excluded`` lists pairs to leave out.
     """
-    numbered = number_rows(items, ["level", "item"], "number").rows
+    seekers = vectors.rows.withColumn("length", F.sqrt(dot("vector", "vector")))
+    lengths = seekers.approxQuantile("length", _LENGTH_QUANTILES, 0.001) or [0.0]
+    items = items.withColumn("reach", F.sqrt(dot("slopes", "slopes")))
+    numbered = number_rows(items.withColumn("floor", _floor(np.median(lengths))), ["floor", "item"], "number").rows
     items = numbered.selectExpr("*", f"number DIV {block_size} AS block", f"number % {block_size} AS slot")
     closed = lookup(excluded, items.select("item", "block", "slot"), ["item"])
     closed = materialize(closed.groupBy("id", "block").agg(F.collect_list("slot").alias("closed")), "closed")
     n_tasks = shuffle_partitions(items.sparkSession)
-    n_lanes, width = max(ceil(vectors.size / block_size), n_tasks), vectors.width
+    width = vectors.width
+
+    def best_in_block(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.sort_by("item")
+        return pa.concat_tables(_best_in_block(some, block, width, k) for some in in_slices([visitors], len(block)))
 
     def search(visits: DataFrame) -> DataFrame:
-        visits = visits.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(n_lanes)))
+        visits = visits.withColumn("lane", F.expr(f"pmod(xxhash64(id), ceil(n_visits / {block_size}))"))
         tasks = visits.selectExpr("block AS held_block", "lane AS held_lane").distinct()
         held = lookup(tasks, items.withColumnRenamed("block", "held_block"), ["held_block"])
         return (
@@ -54,39 +63,49 @@ def lowest_products(
             .repartition(n_tasks, "block", "lane")
             .groupBy("block", "lane")
             .cogroup(held.repartition(n_tasks, "held_block", "held_lane").groupBy("held_block", "held_lane"))
-            .applyInArrow(lambda a, b: _best_in_block(a, b, width, k), "id bigint, item string, product double")
+            .applyInArrow(best_in_block, "id bigint, item string, product double")
         )
 
-    first = materialize(search(vectors.rows.withColumn("block", F.lit(0).cast("bigint"))), "first-block")
-    to_beat = first.groupBy("id").agg(F.expr(f"IF(count(*) = {k}, max(product), NULL) AS to_beat"))
-    visits = materialize(_promising_blocks(vectors.rows.join(to_beat, "id", "left"), items), "visits")
-    found = first if visits.isEmpty() else first.union(search(visits.join(vectors.rows, "id")))
+    to_first = seekers.selectExpr("*", "0L AS block", f"{max(vectors.size, 1)} AS n_visits", f"{_NO_BAR} AS to_beat")
+    first = materialize(search(to_first), "first-block")
+    bars = first.groupBy("id").agg(F.expr(f"IF(count(*) = {k}, max(product), NULL) AS to_beat"))
+    seekers = seekers.join(bars, "id", "left").withColumn("to_beat", F.expr(f"nvl(to_beat, {_NO_BAR})"))
+    visits = materialize(_promising_blocks(seekers, items, np.unique(lengths)), "visits")
+    crowds = F.broadcast(visits.groupBy("block").agg(F.count("*").alias("n_visits")))
+    found = first if visits.isEmpty() else first.union(search(visits.join(crowds, "block").join(seekers, "id")))
     return top_k(found, ["id"], _BEST_FIRST, k, "rank")
 
 
-def _promising_blocks(seekers: DataFrame, items: DataFrame) -> DataFrame:
-    """The pairs of ``id`` and later ``block`` in which an item could reach the id's ``to_beat``."""
-    extremes = items.where("block > 0").groupBy("block").agg(F.min("level"), F.max(F.sqrt(dot("slopes", "slopes"))))
-    blocks, levels, reaches = (column.to_numpy() for column in collect_bounded(extremes, MAX_BLOCKS, "blocks"))
+def _floor(length: float) -> Column:
+    return F.col("level") - F.col("reach") * float(length)
+
+
+def _promising_blocks(seekers: DataFrame, items: DataFrame, grid: np.ndarray) -> DataFrame:
+    """The pairs of ``id`` and later ``block`` in which an item could reach the id's ``to_beat``.
+
+    A block's floor is concave in the length, so it never lies below the lines that join its values on the ``grid``.
+    """
+    lowest = F.array([F.min(_floor(length)) for length in grid]).alias("floors")
+    extremes = collect_bounded(items.where("block > 0").groupBy("block").agg(lowest), MAX_BLOCKS, "blocks")
+    blocks, floors = extremes["block"].to_numpy(), to_matrix(extremes["floors"], len(grid))
 
     def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, lengths, margins = (column.to_numpy() for column in batch.columns)
-            for block, level, reach in zip(blocks, levels, reaches):
-                if len(hopeful := ids[level - reach * lengths <= margins + 10.0**-DECIMALS]):
+            for block, floor in zip(blocks, floors):
+                if len(hopeful := ids[np.interp(lengths, grid, floor) <= margins + 10.0**-DECIMALS]):
                     yield pa.record_batch({"id": hopeful, "block": np.full(len(hopeful), block)})
 
-    margin = F.expr("nvl(to_beat - offset, double('Infinity')) AS margin")
-    summaries = seekers.select("id", F.sqrt(dot("vector", "vector")).alias("length"), margin)
+    summaries = seekers.selectExpr("id", "length", "to_beat - offset AS margin")
     return summaries.mapInArrow(list_blocks, "id bigint, block bigint")
 
 
 def _best_in_block(seekers: pa.Table, items: pa.Table, width: int, k: int) -> pa.Table:
-    items = items.sort_by("item")
     products = to_matrix(seekers["vector"], width) @ to_matrix(items["slopes"], width).T
     products = (products + items["level"].to_numpy() + seekers["offset"].to_numpy()[:, None]).round(DECIMALS)
     rows, slots = to_entries(seekers["closed"])
     products[rows, np.argsort(items["slot"].to_numpy())[slots]] = np.inf
+    products[products > seekers["to_beat"].to_numpy()[:, None]] = np.inf
     best = np.argsort(products, axis=1, kind="stable")[:, :k]
     rows, places = np.nonzero(np.take_along_axis(products, best, axis=1) < np.inf)
     best = best[rows, places]

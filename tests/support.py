@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from screenforge.plain_sql import plain_sql
 from screenforge.schemas import COLUMN_TYPES, TABLE_COLUMNS
+from screenforge.storage.scratch import materialize
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -74,6 +75,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def stored_by(module: str, monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFrame]:
+    """By label, the rows that a module last asked to store, filled in from now on."""
+    stored = {}
+
+    def record(rows: DataFrame, label: str) -> DataFrame:
+        stored[label] = rows
+        return materialize(rows, label)
+
+    monkeypatch.setattr(f"{module}.materialize", record)
+    return stored
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-11) -> None:
     """Equal columns and rows, in any order, with doubles equal up to rounding."""
     assert actual.column_names == expected.column_names

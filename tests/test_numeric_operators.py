@@ -27,7 +27,7 @@ from screenforge.operators.tiles import Shortlist
 from screenforge.operators.vectors import Vectors
 from screenforge.operators.wide_ridge import fit_wide_ridge
 from screenforge.session import concurrently
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, stored_by
 
 SMALL_TILES = Tiling(max_block_width=7, samples_per_task=40, rare_share=0.3)
 
@@ -209,6 +209,17 @@ def test_the_lowest_products_are_found_in_whichever_block_they_lie(spark):
     assert rows_of(lowest_products(vectors, items, excluded, 3, block_size=8), "id", "rank", "item") == expected
 
 
+def test_a_few_steep_items_do_not_open_every_block(spark, monkeypatch):
+    records = [(f"{n:02}", n / 100, [(-1.0) ** (n // 8) * (1 + n / 50) * (n % 8 == 0)]) for n in range(64)]
+    items = small_table(spark, records, "item string, level double, slopes array<double>")
+    vectors = as_vectors(spark, np.array([[1.0], [-1.0]]))
+    vectors = replace(vectors, rows=vectors.rows.selectExpr("*", "0D AS offset"))
+    stored = stored_by("screenforge.operators.lowest_products", monkeypatch)
+    found = lowest_products(vectors, items, small_table(spark, [], "id bigint, item string"), 1, block_size=8)
+    assert rows_of(found, "id", "item") == [(0, "56"), (1, "48")]
+    assert stored["visits"].count() == 0
+
+
 def test_kernels_see_wide_vectors_a_slice_at_a_time(spark):
     rows = spark.range(0, 3_000, 1, 1).selectExpr("id", "array_repeat(1D, 500) AS vector")
     vectors, limit = Vectors(rows, 3_000, 500), ENTRIES_PER_SLICE
