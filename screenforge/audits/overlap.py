@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from screenforge.functions.statistics import pearson
 from screenforge.functions.values import is_finite
+from screenforge.operators.grouping import gathered
 from screenforge.operators.joins import lookup, union_all
 from screenforge.operators.ranking import tie_ranges
 from screenforge.plans.drugs import structure_reports
@@ -26,27 +27,18 @@ def cross_study_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
     Whatever they share is not new to a model trained on one of them and tested on the other.
     """
     screens = Screens.open(spark, tables)
+    keys = materialize(screens.listed("experiments").select("dataset_rank", *EXPERIMENT_KEY).distinct(), "keys")
+    named, pair = keys.where("drug_id IS NOT NULL"), ["sample_id", "drug_id"]
     levels = {
-        "n_samples": ["sample_id"],
-        "n_drugs": ["drug_id"],
-        "n_pairs": ["sample_id", "drug_id"],
-        "n_keys": list(EXPERIMENT_KEY),
+        "n_samples": keys.groupBy("sample_id"),
+        "n_drugs": named.groupBy("drug_id"),
+        "n_pairs": gathered(named, pair).groupBy(pair),
+        "n_keys": gathered(keys, EXPERIMENT_KEY).groupBy(*EXPERIMENT_KEY),
     }
+    held = screens.catalog.per_dataset("max(true)").alias("held")
+    holders = [groups.agg(held).select("held", F.lit(name).alias("level")) for name, groups in levels.items()]
     # The grand total has no level. It is there so that datasets that share nothing get a row.
-    level = F.expr(
-        """CASE WHEN grouping(study) = 0 THEN 'n_keys'
-                WHEN grouping(drug_id) = 1 THEN IF(grouping(sample_id) = 0, 'n_samples', NULL)
-                WHEN drug_id IS NOT NULL THEN IF(grouping(sample_id) = 0, 'n_pairs', 'n_drugs') END"""
-    )
-    patterns = (
-        screens.listed("experiments")
-        .select("dataset_rank", *EXPERIMENT_KEY)
-        .distinct()
-        .groupingSets([*levels.values(), []], *EXPERIMENT_KEY)
-        .agg(level.alias("level"), screens.catalog.per_dataset("max(true)").alias("held"))
-        .groupBy("level", "held")
-        .count()
-    )
+    patterns = union_all([*holders, keys.agg(held)]).groupBy("level", "held").count()
     counts = [F.expr(f"sum(IF(level = '{name}', count, 0)) AS {name}") for name in levels]
     return _named(_dataset_pairs(patterns, "held").groupBy(_PAIR).agg(*counts), screens.catalog)
 

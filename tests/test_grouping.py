@@ -5,6 +5,7 @@ import re
 import pytest
 
 from screenforge.audits.inventory import replicate_variability
+from screenforge.audits.overlap import cross_study_overlap
 from screenforge.jobs.features import merged_omics_cells
 from screenforge.operators import grouping
 from screenforge.plans.omics import merged_cells
@@ -41,3 +42,9 @@ def test_many_replicates_are_found_in_one_shuffle_before_their_summary(spark, sc
     result = replicate_variability(spark, screens_dir)
     assert len(shuffles_of(result)) == 2
     assert_same_rows(result.toArrow(), run_plain_sql("replicate_variability", screens_dir))
+
+
+def test_many_shared_pairs_and_experiments_are_counted_in_sized_tasks(spark, screens_dir, shuffles_of):
+    result = cross_study_overlap(spark, screens_dir)
+    assert sum("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles_of(result)) == 2
+    assert_same_rows(result.toArrow(), run_plain_sql("cross_study_overlap", screens_dir))
