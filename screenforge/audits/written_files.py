@@ -35,7 +35,7 @@ def with_contents(manifest: DataFrame, folder: str, renames: Renames = None) ->
 def with_drug_counts(manifest: DataFrame, folder: str, renames: Renames = None) -> DataFrame:
     """Add ``n_drugs``: the distinct drugs of each list, a missing one counting as one more."""
     spark = manifest.sparkSession
-    response = read_response(spark, f"{folder}/{RESPONSE_FILE}", renames)
+    response = read_response(spark, f"{folder}/{RESPONSE_FILE}", renames, ["chem_id"])
     counts = (
         resolve_lists(read_row_lists(spark, f"{folder}/{SPLITS}"), response)
         .groupBy(F.concat(F.lit(f"{SPLITS}/"), "list_name").alias("path"))
@@ -54,6 +54,7 @@ def _contents(spark: SparkSession, folder: str, path: str, renames: Renames) ->
         fields = records.select("auc" if "auc" in records.columns else F.lit(""))
     else:
         header, _, lines = MatrixFile.open(spark, file, renames)
-        fields = lines.select(F.explode_outer("cells"))
+        # Most counts and calls are 0, which adds nothing and is not worth parsing.
+        fields = lines.select(F.explode_outer(F.array_remove("cells", "0")))
     values = fields.toDF("field").selectExpr("abs(try_cast(nullif(field, '') AS DOUBLE)) AS value")
     return path, ",".join(header), values.agg(F.sum(F.when(is_finite("value"), F.col("value")))).first()[0] or 0.0
