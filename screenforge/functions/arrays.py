@@ -54,12 +54,14 @@ def in_slices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 def key_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Each stretch of rows with the same non-null keys, after those keys. Cheap for many small groups."""
+    for key, parts in groupby(key_stretches(batches, keys), itemgetter(0)):
+        yield key, pa.concat_batches([rows for _, rows in parts])
+
 
-    def stretches(batch: pa.RecordBatch) -> Iterator[tuple]:
+def key_stretches(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Like ``key_runs``, but a stretch also ends with its batch, so a long one is never held whole."""
+    for batch in filter(len, batches):
         changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
         starts = np.flatnonzero(np.append(True, np.any(changes, axis=0)))
         values = zip(*(batch[key].take(starts).to_pylist() for key in keys))
-        return zip(values, (batch[start:end] for start, end in pairwise([*starts, len(batch)])))
-
-    for key, parts in groupby((part for batch in batches if len(batch) for part in stretches(batch)), itemgetter(0)):
-        yield key, pa.concat_batches([rows for _, rows in parts])
+        yield from zip(values, (batch[start:end] for start, end in pairwise([*starts, len(batch)])))

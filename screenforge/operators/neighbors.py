@@ -2,7 +2,8 @@
 
 Vectors are filed in the leaf cells, and each searches only the cells nearest to it. It finds those by
 descending the tree with a short *sketch* of itself, so its work grows only with the tree's depth. The
-centres are tables, never collected, so cells keep their size however many vectors there are.
+centres are tables, never collected, so cells keep their size however many vectors there are. Cells that
+lie close together are searched as one *pack*, so a vector travels once per pack and not once per cell.
 
 How many cells a search needs depends on the data, so it is measured: a few hundred trial vectors get
 their exact neighbors in one scan, and the search is made wide enough to find most of those. See Muja and
@@ -11,14 +12,15 @@ Lowe, "Scalable Nearest Neighbor Algorithms for High Dimensional Data", TPAMI 20
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenforge.functions.arrays import squared_distances, to_lists, to_matrix
+from screenforge.functions.arrays import key_stretches, squared_distances, to_entries, to_lists, to_matrix
 from screenforge.operators.bounded import small_table
 from screenforge.operators.joins import LookupTable, union_all
 from screenforge.operators.ranking import top_k
@@ -28,9 +30,11 @@ from screenforge.storage.scratch import materialize
 
 _MATCH_SCHEMA = "id bigint, other bigint, distance double"
 _NEAREST_FIRST = ["distance", "other"]
+_TASK = ["pack", "row", "column"]
 _SKETCH_SAMPLE = 512
 _SAMPLE_PER_CENTRE = 64
 _LLOYD_STEPS = 8
+_SIDES_PER_PACK = 8
 
 
 @dataclass(frozen=True)
@@ -43,8 +47,14 @@ class SearchSettings:
     min_cells: int = 16
     max_branches: int = 256
     sketch_width: int = 32
-    # A task compares about this many searching vectors with this many filed ones.
+    # At most this many searching vectors are compared with this many filed ones at a time.
     task_side: int = 4096
+    # About this many coordinates of filed vectors make a pack, which a task holds in memory.
+    pack_entries: int = 6_000_000
+
+    def cells_per_pack(self, cell_size: int, width: int) -> int:
+        """Narrow vectors make packs no longer than a few sides, so that there are tasks for all cores."""
+        return max(min(self.pack_entries // max(width, 1), _SIDES_PER_PACK * self.task_side) // cell_size, 1)
 
 
 @dataclass(frozen=True)
@@ -64,12 +74,15 @@ class CellTree:
         n_cells = max(settings.min_cells, ceil(filed.size / settings.cell_size), 2)
         depth = ceil(log(n_cells, settings.max_branches))
         n_branches, width = ceil(n_cells ** (1 / depth)), projection.shape[1]
+        per_pack = settings.cells_per_pack(settings.cell_size, filed.width)
+        # The cells of one parent start a pack of their own.
+        stride = per_pack * ceil(n_branches / per_pack)
 
         def divide(cell: tuple, members: pa.Table) -> pa.Table:
             centres = _local_centres(to_matrix(members.sort_by("draw")["vector"], width), n_branches, min_members)
             parents = np.full(len(centres), cell[0].as_py())
-            ids = parents * n_branches + np.arange(len(centres))
-            return pa.table({"id": ids, "vector": to_lists(centres), "cell": parents})
+            ids = parents * stride + np.arange(len(centres))
+            return pa.table({"id": ids, "vector": to_lists(_in_pack_order(centres, per_pack)), "cell": parents})
 
         sketches = _sketches(filed, projection)
         homes, levels = _at_root(sketches), []
@@ -78,7 +91,7 @@ class CellTree:
             drawn = top_k(members, ["cell"], [F.xxhash64("id"), "id"], n_branches * _SAMPLE_PER_CENTRE, "draw")
             centres = drawn.groupBy("cell").applyInArrow(divide, "id bigint, vector array<double>, cell bigint")
             levels.append(materialize(centres, "centres"))
-            homes = _nearest_cells(members, levels[-1], 1, width, settings).drop("rank")
+            homes = _nearest_cells(sketches, homes, levels[-1], 1, width, settings).drop("rank")
         return cls(levels, homes, projection, settings)
 
     def route(self, vectors: Vectors, beam: int, n_probes: int) -> DataFrame:
@@ -86,8 +99,7 @@ class CellTree:
         sketches = _sketches(vectors, self.projection)
         visits, counts = _at_root(sketches), [beam] * (len(self.centres) - 1) + [n_probes]
         for centres, count in zip(self.centres, counts):
-            seekers = sketches.join(visits, "id")
-            visits = _nearest_cells(seekers, centres, count, self.projection.shape[1], self.settings)
+            visits = _nearest_cells(sketches, visits, centres, count, self.projection.shape[1], self.settings)
         return visits
 
 
@@ -95,19 +107,48 @@ def nearest_neighbors(vectors: Vectors, k: int, settings: SearchSettings = Searc
     """``k`` rows per ``id``, each with a near ``other``, their true ``distance`` and its ``rank``."""
     if vectors.size < 2:
         return small_table(vectors.rows.sparkSession, [], f"{_MATCH_SCHEMA}, rank int")
-    seekers, held = plan_search(vectors, k, settings)
-    matches = _closest_in_cells(seekers, held, k + 1, vectors.width, settings)
+    visits, held = plan_search(vectors, k, settings)
+    tasks = search_tasks(vectors.rows, visits, held, settings.cell_size, vectors.width, settings)
+    matches = _closest_in_cells(tasks, k + 1, vectors.width, settings)
     return top_k(matches.where("id != other"), ["id"], _NEAREST_FIRST, k, "rank")
 
 
 def plan_search(vectors: Vectors, k: int, settings: SearchSettings) -> tuple[DataFrame, DataFrame]:
-    """The vectors that search each ``cell``, and those that it holds: always more than ``k`` if there are."""
+    """The ids that search each ``cell``, and the vectors that it holds: always more than ``k`` if there are."""
     # Nobody needs more than k copies of one vector besides itself, so a flood of copies stays out.
     filed = top_k(vectors.rows, [F.xxhash64("vector")], ["id"], k + 1, "copy").drop("copy")
     filed = replace(vectors, rows=materialize(filed, "filed-vectors"))
     tree = CellTree.of(filed, k + 1, settings)
     visits = tree.route(vectors, *_reach_for_recall(vectors, filed, tree, k))
-    return vectors.rows.join(visits, "id"), filed.rows.join(tree.homes, "id")
+    return visits, filed.rows.join(tree.homes, "id")
+
+
+def search_tasks(
+    vectors: DataFrame, visits: DataFrame, held: DataFrame, cell_size: int, width: int, settings: SearchSettings
+) -> DataFrame:
+    """Task by task, the vectors held in a pack, and then those that are ``seeking`` in some of its ``cells``.
+
+    A crowded pack is a grid of tasks, and a vector goes to one line of that.
+    """
+    per_pack = settings.cells_per_pack(cell_size, width)
+    pack = F.expr(f"cell DIV {per_pack} AS pack")
+    calls = visits.repartition("id").groupBy("id", pack).agg(F.collect_list("cell").alias("cells"))
+    calls, held = materialize(calls, "pack-visits"), held.select("id", "vector", "cell", pack)
+
+    # Seekers only pass through a task, so it takes more of them than of the vectors that it holds.
+    max_held = max(settings.task_side, 2 * per_pack * cell_size)
+    sides = union_all([calls.selectExpr("pack", "1 AS rows"), held.selectExpr("pack", "1 AS columns")])
+    lines = [f"ceil(sum(rows) / {2 * max_held}) AS n_rows", f"ceil(sum(columns) / {max_held}) AS n_columns"]
+    grids = LookupTable.of(sides.groupBy("pack").agg(*map(F.expr, lines)).dropna(), ["pack"])
+    n_tasks = grids.entries.selectExpr("sum(n_rows * n_columns)").first()[0] or 0
+
+    seekers = _on_grid(vectors.join(calls, "id"), grids, own="row", across="column")
+    return (
+        union_all([seekers, _on_grid(held, grids, own="column", across="row")])
+        .repartition(max(shuffle_partitions(vectors.sparkSession), 2 * n_tasks), *_TASK)
+        .sortWithinPartitions(*_TASK, F.asc_nulls_last("cell"), "id")
+        .select(*_TASK, F.isnull("cell").alias("seeking"), "id", "vector", "cells", F.expr("nvl(cell, -1) AS cell"))
+    )
 
 
 def _reach_for_recall(vectors: Vectors, filed: Vectors, tree: CellTree, k: int) -> tuple[int, int]:
@@ -151,42 +192,63 @@ def _local_centres(points: np.ndarray, count: int, min_members: int) -> np.ndarr
     return centres[(sizes >= min_members) | (np.arange(len(sizes)) == sizes.argmax())]
 
 
-def _nearest_cells(
-    seekers: DataFrame, centres: DataFrame, count: int, width: int, settings: SearchSettings
-) -> DataFrame:
-    matches = top_k(_closest_in_cells(seekers, centres, count, width, settings), ["id"], _NEAREST_FIRST, count, "rank")
-    return materialize(matches.selectExpr("id", "other AS cell", "rank"), "visits")
+def _in_pack_order(centres: np.ndarray, per_pack: int) -> np.ndarray:
+    """The centres, halved along their main axis again and again, so that each ``per_pack`` in a row are close."""
+    if len(centres) <= per_pack or not centres.size:
+        return centres
+    axis = np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False).Vh[0]
+    halves = np.split(centres[np.argsort(centres @ axis)], [ceil(len(centres) / per_pack) // 2 * per_pack])
+    return np.vstack([_in_pack_order(half, per_pack) for half in halves])
 
 
-def _closest_in_cells(
-    seekers: DataFrame, held: DataFrame, count: int, width: int, settings: SearchSettings
+def _nearest_cells(
+    sketches: DataFrame, visits: DataFrame, centres: DataFrame, count: int, width: int, settings: SearchSettings
 ) -> DataFrame:
-    """For each seeker and its ``cell``, the ``count`` closest vectors held there."""
-    sides = union_all([seekers.selectExpr("cell", "1 AS rows"), held.selectExpr("cell", "1 AS columns")])
-    lines = (F.expr(f"ceil(sum({side}) / {settings.task_side}) AS n_{side}") for side in ("rows", "columns"))
-    grids = LookupTable.of(sides.groupBy("cell").agg(*lines).dropna(), ["cell"])
-
-    def search(seeking: pa.Table, holding: pa.Table) -> pa.Table:
-        return pa.table(_closest(*_unpack(seeking, width), *_unpack(holding, width), count))
-
-    tasks = _on_grid(seekers, grids, own="row", across="column")
-    return tasks.cogroup(_on_grid(held, grids, own="column", across="row")).applyInArrow(search, _MATCH_SCHEMA)
+    tasks = search_tasks(sketches, visits, centres, settings.max_branches, width, settings)
+    matches = top_k(_closest_in_cells(tasks, count, width, settings), ["id"], _NEAREST_FIRST, count, "rank")
+    return materialize(matches.selectExpr("id", "other AS cell", "rank"), "visits")
 
 
-def _on_grid(rows: DataFrame, grids: LookupTable, own: str, across: str) -> GroupedData:
-    """Group by task. A crowded cell is a grid of tasks, and a vector goes to one line of that."""
-    task = ["cell", "row", "column"]
-    return (
-        grids.join_to(rows, salt_by=["id"])
-        .selectExpr(
-            "id AS id",
-            "vector AS vector",
-            "cell AS cell",
-            f"pmod(xxhash64(id), n_{own}s) AS {own}",
-            f"explode(sequence(0, n_{across}s - 1)) AS {across}",
-        )
-        .repartition(shuffle_partitions(rows.sparkSession), *task)
-        .groupBy(task)
+def _closest_in_cells(tasks: DataFrame, count: int, width: int, settings: SearchSettings) -> DataFrame:
+    """For each seeker of each of the ``search_tasks``, the ``count`` closest vectors held in its cells."""
+    side = settings.task_side
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch[start : start + side] for batch in batches for start in range(0, len(batch), side))
+        stretches = key_stretches(slices, [*_TASK, "seeking", "cell"])
+        for _, task in groupby(stretches, lambda stretch: stretch[0][: len(_TASK)]):
+            held = []
+            for (*_, is_seeking, cell), rows in task:
+                if not is_seeking:
+                    held.append((cell, *_unpack(rows, width)))
+                else:
+                    yield pa.record_batch(_closest_in_pack(rows, held, count, width))
+
+    return tasks.mapInArrow(search, _MATCH_SCHEMA)
+
+
+def _closest_in_pack(seekers: pa.RecordBatch, held: list[tuple], count: int, width: int) -> dict[str, np.ndarray]:
+    (ids, points), (visitors, visited) = _unpack(seekers, width), to_entries(seekers["cells"])
+    others, distances = np.zeros((len(ids), count), np.int64), np.zeros((len(ids), count))
+    is_vacant = np.ones(others.shape, bool)
+    for cell, *members in held:
+        own = visitors[visited == cell]
+        if len(own):
+            found = _closest(ids[own], points[own], *members, count)
+            columns = (found["other"], found["distance"], np.zeros(len(found["id"]), bool))
+            best = (others, distances, is_vacant)
+            merged = [np.hstack([old[own], new.reshape(-1, len(own)).T]) for old, new in zip(best, columns)]
+            order = np.lexsort(merged)[:, :count]
+            for old, both in zip(best, merged):
+                old[own] = np.take_along_axis(both, order, axis=1)
+    rows, places = np.nonzero(~is_vacant)
+    return {"id": ids[rows], "other": others[rows, places], "distance": distances[rows, places]}
+
+
+def _on_grid(rows: DataFrame, grids: LookupTable, own: str, across: str) -> DataFrame:
+    """A copy of each row for every task in one line of its pack's grid."""
+    return grids.join_to(rows, salt_by=["id"]).selectExpr(
+        *rows.columns, f"pmod(xxhash64(id), n_{own}s) AS {own}", f"explode(sequence(0, n_{across}s - 1)) AS {across}"
     )
 
 

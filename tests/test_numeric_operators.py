@@ -12,7 +12,7 @@ import pytest
 
 from screenforge.errors import NotConvergedError
 from screenforge.functions.arrays import ENTRIES_PER_SLICE, to_lists
-from screenforge.operators import clustering, pair_moments, sparse_ridge, tiles
+from screenforge.operators import clustering, neighbors, pair_moments, sparse_ridge, tiles
 from screenforge.operators.bounded import small_table
 from screenforge.operators.clustering import k_means
 from screenforge.operators.item_matrix import ItemMatrix, Tiling
@@ -334,3 +334,17 @@ def test_ten_times_the_vectors_need_about_as_many_comparisons_each(spark):
     checked = found[found.id < 500]
     assert (checked.distance <= fifth[checked.id] + 1e-9).mean() >= 0.9
     assert many < 2 * few
+
+
+def test_a_vector_travels_once_per_pack_and_finds_the_nearest_in_all_its_cells(spark):
+    points = np.random.default_rng(0).normal(size=(320, 6))
+    vectors, settings = as_vectors(spark, points).rows, SearchSettings(cell_size=20, pack_entries=8 * 20 * 6)
+    visits = vectors.selectExpr("id", "explode(sequence(0L, 15L)) AS cell").where("(id + cell) % 4 > 0")
+    held = vectors.selectExpr("*", "id % 16 AS cell")
+    tasks = neighbors.search_tasks(vectors, visits, held, settings.cell_size, 6, settings)
+    assert tasks.where("seeking").count() == 2 * len(points)
+
+    found = frame(neighbors._closest_in_cells(tasks, 3, 6, settings)).sort_values(["id", "distance"])
+    ids, distances = np.arange(len(points)), np.linalg.norm(points[:, None] - points, axis=2)
+    distances[np.add.outer(ids, ids) % 4 == 0] = np.inf
+    assert found.groupby("id").head(3).other.tolist() == distances.argsort()[:, :3].ravel().tolist()
