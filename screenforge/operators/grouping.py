@@ -1,6 +1,6 @@
 """Aggregating into very many small groups, in tasks whose memory does not grow with the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -25,10 +25,31 @@ def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks else rows
 
 
+def reduced(
+    rows: DataFrame, keys: Sequence[str], within: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """An ``aggregate`` on at least ``keys`` and ``within``, ``gathered`` by the keys.
+
+    If one key would overfill a task, the rows are first dealt and aggregated by both, so that the
+    tasks keep their size even then.
+    """
+    n_tasks, has_hot_key = _load(rows, keys)
+    if has_hot_key:
+        return aggregate(gathered(rows, [*keys, *within])).repartition(n_tasks, *keys)
+    return aggregate(rows.repartition(n_tasks, *keys) if n_tasks else rows)
+
+
 def tasks_for(rows: DataFrame, keys: Sequence[str]) -> int | None:
     """How many tasks the rows need if dealt by ``keys``; None if they fit one, or one key would overfill one."""
+    n_tasks, has_hot_key = _load(rows, keys)
+    return None if has_hot_key else n_tasks
+
+
+def _load(rows: DataFrame, keys: Sequence[str]) -> tuple[int | None, bool]:
+    """The number of tasks for the rows, None if they fit one, and whether a key would overfill a task."""
     sizes = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_BINS))).count()
     total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
-    if total <= ROWS_PER_TASK or largest > ROWS_PER_TASK + 2 * total / _BINS:
-        return None
-    return max(shuffle_partitions(rows.sparkSession), ceil(total / ROWS_PER_TASK))
+    if total <= ROWS_PER_TASK:
+        return None, False
+    n_tasks = max(shuffle_partitions(rows.sparkSession), ceil(total / ROWS_PER_TASK))
+    return n_tasks, largest > ROWS_PER_TASK + 2 * total / _BINS

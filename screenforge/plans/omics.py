@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenforge.functions.values import is_finite, nan_to_null
-from screenforge.operators.grouping import gathered
+from screenforge.operators.grouping import reduced
 from screenforge.schemas import OMICS_KINDS, UNMAPPED_GENE
 from screenforge.sources.screens import Screens
 
@@ -47,7 +47,7 @@ def of_owners(cells: DataFrame) -> DataFrame:
 
 def owned_cells(readings: DataFrame) -> DataFrame:
     """The ``dataset_cells`` of each sample's owner, including those without a usable reading."""
-    return of_owners(dataset_cells(gathered(readings, ["sample_id"])))
+    return of_owners(reduced(readings, ["sample_id"], ["entrez_id"], dataset_cells))
 
 
 def merged_cells(screens: Screens, kind: str) -> DataFrame:

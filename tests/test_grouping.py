@@ -8,9 +8,9 @@ from screenforge.audits.inventory import replicate_variability
 from screenforge.audits.overlap import cross_study_overlap
 from screenforge.jobs.features import merged_omics_cells
 from screenforge.operators import grouping
-from screenforge.plans.omics import merged_cells
+from screenforge.plans.omics import merged_cells, owned_cells
 from screenforge.sources.screens import Screens
-from tests.support import assert_same_rows, run_plain_sql
+from tests.support import assert_same_rows, rows_of, run_plain_sql
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +38,15 @@ def test_many_omics_readings_are_merged_in_one_shuffle(spark, screens_dir, shuff
     assert_same_rows(merged_omics_cells(spark, screens_dir).toArrow(), run_plain_sql("merged_omics_cells", screens_dir))
 
 
+def test_one_sample_with_very_many_readings_leaves_the_merge_in_sized_tasks(spark, shuffles_of):
+    readings = spark.range(120_000).selectExpr(
+        "least(id DIV 100, 1000) AS sample_id", "id % 50 AS entrez_id", "int(id DIV 50 % 2) AS dataset_rank"
+    )
+    cells = owned_cells(readings.selectExpr("*", "double(entrez_id + dataset_rank) AS reading"))
+    assert [", 12), REPARTITION_BY_NUM" in shuffle for shuffle in shuffles_of(cells)] == [True, True]
+    assert rows_of(cells.where("reading = entrez_id").groupBy("n_readings").count()) == [(1, 50_000), (200, 50)]
+
+
 def test_many_replicates_are_found_in_one_shuffle_before_their_summary(spark, screens_dir, shuffles_of):
     result = replicate_variability(spark, screens_dir)
     assert len(shuffles_of(result)) == 2
