build_benchmark_with_settings: bound what its largest tasks hold

Symptom: The tasks that merge readings into matrix lines, and those that join the lists to the response, hold the most and are the first to spill.
Evidence: On 0.09 GB a merge task took 319 MB, since it was sized for one copy of its rows and keeps several. A join task took 113 MB, since it sorts every list line and nothing bounds its share.
Fix: Take both task counts from the row counts: four copies per reading for the lines, also beside a hot sample, and 200,000 response rows per join task, which the lists stream past unsorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3362 -> 2759 s, shuffle 4.42 -> 4.55 GB, spill 0.10 -> 0.00 GB, read 10.39 -> 10.33 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 940 -> 436 MB; at 6 GB of input CPU 14822 -> 14116 s, shuffle 27.21 -> 27.63 GB, spill 3.84 -> 0.00 GB, read 63.78 -> 63.53 GB, longest task 66 -> 41 s, peak JVM execution memory of a task 1141 -> 772 MB; with hot keys, at 1 GB of input CPU 2769 -> 3339 s, shuffle 7.43 -> 7.65 GB, spill 0.11 -> 0.00 GB, read 10.84 -> 10.78 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 973 -> 436 MB.

@@ -14,42 +14,48 @@ ROWS_PER_TASK = 1_000_000
 _BINS = 1_024
 
 
-def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gathered(rows: DataFrame, keys: Sequence[str], copies: int = 1) -> DataFrame:
     """The rows, dealt by ``keys`` to as many tasks as their number asks for.
 
     Aggregates and windows on those keys, or on more, then need no shuffle. By itself Spark would first
     aggregate all that a task scans, which fills its memory and saves nothing if few rows share a group.
     That way is kept for rows that fit one task, and if one key would overfill a task.
+
+    If a task is to hold several ``copies`` of its rows, in sorts and hash tables, it gets that many times fewer.
     """
-    n_tasks = tasks_for(rows, keys)
+    n_tasks = tasks_for(rows, keys, copies)
     return rows.repartition(n_tasks, *keys) if n_tasks else rows
 
 
 def reduced(
-    rows: DataFrame, keys: Sequence[str], within: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    within: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    copies: int = 1,
 ) -> DataFrame:
     """An ``aggregate`` on at least ``keys`` and ``within``, ``gathered`` by the keys.
 
     If one key would overfill a task, the rows are first dealt and aggregated by both, so that the
     tasks keep their size even then.
     """
-    n_tasks, has_hot_key = _load(rows, keys)
+    n_tasks, has_hot_key = _load(rows, keys, copies)
     if has_hot_key:
-        return aggregate(gathered(rows, [*keys, *within])).repartition(n_tasks, *keys)
+        return aggregate(gathered(rows, [*keys, *within], copies)).repartition(n_tasks, *keys)
     return aggregate(rows.repartition(n_tasks, *keys) if n_tasks else rows)
 
 
-def tasks_for(rows: DataFrame, keys: Sequence[str]) -> int | None:
+def tasks_for(rows: DataFrame, keys: Sequence[str], copies: int = 1) -> int | None:
     """How many tasks the rows need if dealt by ``keys``; None if they fit one, or one key would overfill one."""
-    n_tasks, has_hot_key = _load(rows, keys)
+    n_tasks, has_hot_key = _load(rows, keys, copies)
     return None if has_hot_key else n_tasks
 
 
-def _load(rows: DataFrame, keys: Sequence[str]) -> tuple[int | None, bool]:
+def _load(rows: DataFrame, keys: Sequence[str], copies: int) -> tuple[int | None, bool]:
     """The number of tasks for the rows, None if they fit one, and whether a key would overfill a task."""
     sizes = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_BINS))).count()
     total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
     if total <= ROWS_PER_TASK:
         return None, False
-    n_tasks = max(shuffle_partitions(rows.sparkSession), ceil(total / ROWS_PER_TASK))
+    n_tasks = max(shuffle_partitions(rows.sparkSession), ceil(copies * total / ROWS_PER_TASK))
     return n_tasks, largest > ROWS_PER_TASK + 2 * total / _BINS

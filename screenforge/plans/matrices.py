@@ -26,6 +26,9 @@ from screenforge.sources.screens import Screens
 # A line of a matrix file has a field per gene column. A human genome needs some 60,000.
 MAX_GENE_COLUMNS = 1_000_000
 
+# A task that makes lines holds its rows in both halves of two aggregates: by cell and by sample.
+_COPIES_FOR_LINES = 4
+
 
 @dataclass(frozen=True)
 class MatrixLayout:
@@ -142,16 +145,17 @@ def matrix_genes(screens: Screens, layout: MatrixLayout) -> DataFrame:
     return genes.join(gene_annotations(screens), "entrez_id", "left").where(layout.gene_filter)
 
 
-def matrix_cells(screens: Screens, layout: MatrixLayout) -> DataFrame:
+def matrix_cells(screens: Screens, layout: MatrixLayout, copies: int = 1) -> DataFrame:
     """A matrix's ``value`` per sample and gene with any row; null where it is to be filled.
 
     ``dataset_rank`` is the sample's owner. Mutation counts have none, since all datasets add up.
+    ``copies`` sizes the tasks as in ``gathered``.
     """
     rows = matrix_rows(screens, layout)
     if layout.table == "mutations":
-        counts = count_mutations(gathered(rows, ["sample_id"])).withColumnRenamed("n_mutations", "value")
+        counts = count_mutations(gathered(rows, ["sample_id"], copies)).withColumnRenamed("n_mutations", "value")
         return counts.withColumn("dataset_rank", F.lit(None).cast("int"))
-    return owned_cells(rows).withColumnRenamed("reading", "value")
+    return owned_cells(rows, copies).withColumnRenamed("reading", "value")
 
 
 def sample_axis(screens: Screens, layout: MatrixLayout) -> DataFrame:
@@ -170,11 +174,11 @@ def _numbered_lines(screens: Screens, layout: MatrixLayout, genes: GeneAxis) ->
     """Many readings are merged in ranges of samples, so that the lines come out in order and stay where they are."""
     readings = matrix_rows(screens, layout)
     is_by_owner = layout.table in OMICS_KINDS and layout.sample_order == MatrixLayout.sample_order
-    if is_by_owner and (n_tasks := tasks_for(readings, ["sample_id"])):
+    if is_by_owner and (n_tasks := tasks_for(readings, ["sample_id"], _COPIES_FOR_LINES)):
         cells = of_owners(dataset_cells(in_ranges(readings, ["sample_id"], n_tasks)))
         lines = _lines(cells.withColumnRenamed("reading", "value"), genes).select("*", sample_label())
         return number_ranges(lines, ["sample_id"], "sample_pos", "dataset_rank")
-    return _number_samples(_lines(matrix_cells(screens, layout), genes), layout)
+    return _number_samples(_lines(matrix_cells(screens, layout, _COPIES_FOR_LINES), genes), layout)
 
 
 def _lines(cells: DataFrame, genes: GeneAxis) -> DataFrame:

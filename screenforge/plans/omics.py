@@ -45,9 +45,12 @@ def of_owners(cells: DataFrame) -> DataFrame:
     return with_owner(cells).where("dataset_rank = owner_rank").drop("owner_rank")
 
 
-def owned_cells(readings: DataFrame) -> DataFrame:
-    """The ``dataset_cells`` of each sample's owner, including those without a usable reading."""
-    return of_owners(reduced(readings, ["sample_id"], ["entrez_id"], dataset_cells))
+def owned_cells(readings: DataFrame, copies: int = 1) -> DataFrame:
+    """The ``dataset_cells`` of each sample's owner, including those without a usable reading.
+
+    ``copies`` sizes the tasks as in ``gathered``.
+    """
+    return of_owners(reduced(readings, ["sample_id"], ["entrez_id"], dataset_cells, copies))
 
 
 def merged_cells(screens: Screens, kind: str) -> DataFrame:

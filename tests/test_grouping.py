@@ -1,6 +1,7 @@
 """Jobs with very many small groups, with tasks so small that the tables count as large."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -8,9 +9,10 @@ from screenforge.audits.inventory import replicate_variability
 from screenforge.audits.overlap import cross_study_overlap
 from screenforge.jobs.features import merged_omics_cells
 from screenforge.operators import grouping
+from screenforge.plans.matrices import EXPRESSION, MUTATION_COUNT, feature_matrix
 from screenforge.plans.omics import merged_cells, owned_cells
 from screenforge.sources.screens import Screens
-from tests.support import assert_same_rows, rows_of, run_plain_sql
+from tests.support import assert_same_rows, rows_of, run_plain_sql, stored_by, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -57,3 +59,23 @@ def test_many_shared_pairs_and_experiments_are_counted_in_sized_tasks(spark, scr
     result = cross_study_overlap(spark, screens_dir)
     assert sum("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles_of(result)) == 2
     assert_same_rows(result.toArrow(), run_plain_sql("cross_study_overlap", screens_dir))
+
+
+@pytest.mark.parametrize(("layout", "n_resent"), [(EXPRESSION, 0), (EXPRESSION, 200), (MUTATION_COUNT, 0)])
+def test_matrix_lines_are_made_in_tasks_that_can_hold_their_rows_four_times(
+    spark, tmp_path, monkeypatch, capsys, layout, n_resent
+):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 100)
+    stored = stored_by("screenforge.operators.numbering", monkeypatch)
+    low, high = (1.0, 4.0) if layout is EXPRESSION else ("x", "y")
+    cells = [(7, low), (7, low), (7, high), (8, None), (None, high)]
+    rows = [(sample, "a", *cell) for sample in range(100) for cell in cells] + [(0, "a", 8, None)] * n_resent
+    tables = write_tables(
+        tmp_path, datasets=[("a", 0)], experiments=[(1, "a", "d", 24, "s", "auc", 0.5)], **{layout.table: rows}
+    )
+    matrix = feature_matrix(Screens.open(spark, tables), replace(layout, gene_filter="true"))
+
+    stored["numbered"].explain()
+    widths = re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert set(map(int, widths)) == {4 * (400 + n_resent) // 100}
+    assert rows_of(matrix.vectors(), "sample_pos", "values") == [(sample, [2, 0]) for sample in range(100)]
