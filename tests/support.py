@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from screenforge.plain_sql import plain_sql
 from screenforge.schemas import COLUMN_TYPES, TABLE_COLUMNS
@@ -87,6 +87,13 @@ def stored_by(module: str, monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFra
     return stored
 
 
+def executed_plans(spark: SparkSession) -> dict[int, str]:
+    """The physical plans of the application's latest actions, by their rising numbers."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+    return {run.executionId(): run.physicalPlanDescription() for run in map(latest.apply, range(latest.size()))}
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-11) -> None:
     """Equal columns and rows, in any order, with doubles equal up to rounding."""
     assert actual.column_names == expected.column_names

@@ -9,7 +9,7 @@ from screenforge.sinks.pieces import write_pieces
 from screenforge.sinks.row_lists import RowListFiles
 from screenforge.sinks.tsv import write_table
 from screenforge.sources.catalog import Catalog
-from tests.support import file_fields, file_text, listed_numbers
+from tests.support import executed_plans, file_fields, file_text, listed_numbers
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +49,7 @@ def test_the_writer_sorts_nothing_and_leaves_the_callers_session_alone(spark, tm
     assert [file_text(tmp_path / f"out/side={side}") for side in (0, 1)] == ["13\n11\n", "12\n10\n"]
     assert session.conf.getAll == settings
 
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    _, plan = max(executed_plans(spark).items())
     assert "WriteFiles" in plan and "Sort" not in plan
     assert session.catalog.listTables("global_temp") == []
 
